@@ -66,22 +66,24 @@ def frequent_phrases(
     # The sketch errs by at most 3.5 / slots of the total, and fills three quarters of its slots.
     tracked = math.ceil(0.75 * 3.5 / max_error)
     most_results = math.ceil(1 / (min_share - 2 * max_error))
+    shifted = (f"slice(tokens, {start}, size(tokens))" for start in (1, 2, 3))
     phrases = (
-        clean.select(tokenize("body").alias("first"))
-        .selectExpr(
-            "first", "slice(first, 2, size(first)) AS second", "slice(first, 3, size(first)) AS third"
-        )
-        .select(F.inline(F.arrays_zip("first", "second", "third")))
+        clean.select(tokenize("body").alias("tokens"))
+        .selectExpr(f"inline(arrays_zip({', '.join(shifted)})) AS (first, second, third)")
         .where("third IS NOT NULL")
-        .select(
-            F.concat_ws(" ", "first", "second", "third").alias("phrase"),
-            F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE} AS tasks"),
+        .selectExpr(
+            "concat_ws(' ', first, second, third) AS phrase",
+            f"spark_partition_id() DIV {TASKS_PER_MERGE} AS tasks",
         )
     )
+    sketch = F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    # Grouping by a constant gives no row for no phrases; Spark cannot combine zero sketches.
     return (
         phrases.groupBy("tasks")
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
+        .agg(sketch, F.count("*").alias("n"))
+        .groupBy(F.lit("all"))
+        .agg(merged, F.sum("n").alias("n"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_results}))", "n")
         .toDF("phrase", "estimate", "n_total")
         .where(F.col("estimate") >= F.col("n_total") * (min_share - max_error))

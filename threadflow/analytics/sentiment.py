@@ -34,7 +34,7 @@ def with_polarity(rows: DataFrame, text: str, lexicon: WordList) -> DataFrame:
             "tokens",
             "array_size(hits) AS n_hits",
             "polarity_sum",
-            f"array{SENTIMENTS}[int(sign(polarity_sum)) + 1] AS sentiment",
+            f"get(array{SENTIMENTS}, int(sign(polarity_sum)) + 1) AS sentiment",
         )
     )
 

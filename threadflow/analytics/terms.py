@@ -15,9 +15,8 @@ from threadflow.operators.word_lists import (
     remove_words,
     word_list,
 )
-from threadflow.plans.layers import bronze
 from threadflow.plans.posts import latest_posts
-from threadflow.plans.sightings import drop_redeliveries
+from threadflow.plans.sightings import drop_redeliveries, parse_only
 from threadflow.workspace import materialize
 
 BASELINE_DAYS = 7
@@ -73,9 +72,9 @@ def keywords(counts: DataFrame, limit: int = 5) -> DataFrame:
 
 def top_terms(log: DataFrame, stop_words: WordList, limit: int = 20) -> DataFrame:
     """The most frequent terms in the post bodies of each listing."""
-    posts = drop_redeliveries(bronze(log)).where("category IS NOT NULL")
+    posts = drop_redeliveries(parse_only(log, "category", "post_body"))
     counts = (
-        with_terms(posts, "post_body", stop_words)
+        with_terms(posts.where("category IS NOT NULL"), "post_body", stop_words)
         .select("category", each_token("terms").alias("term"))
         .groupBy("category", "term")
         .agg(F.count("*").alias("n_occurrences"))
@@ -86,8 +85,11 @@ def top_terms(log: DataFrame, stop_words: WordList, limit: int = 20) -> DataFram
 
 def stop_word_impact(log: DataFrame, stop_word_table: DataFrame) -> DataFrame:
     """For each stop word, the tokens and messages it touches and its share of all tokens."""
-    bodies = drop_redeliveries(bronze(log)).select(tokenize("post_body").alias("tokens"))
-    sized = bodies.withColumn("length", F.array_size("tokens"))
+    sized = (
+        drop_redeliveries(parse_only(log, "post_body"))
+        .select(tokenize("post_body").alias("tokens"))
+        .withColumn("length", F.array_size("tokens"))
+    )
     # Each message has one row at index 0 or null, which carries its length into the total.
     uses = materialize(
         keep_words(sized, "tokens", word_list(stop_word_table))

@@ -16,11 +16,12 @@ from threadflow.plans.validation import check_payloads, check_posts
 from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
 from threadflow.sources.archive import Archive
 from threadflow.sources.dumps import land_dump, read_dump
-from threadflow.sources.message_log import DEFAULT_TOPIC, open_log
+from threadflow.sources.message_log import DEFAULT_TOPIC, FolderLog, KafkaLog
 from threadflow.sources.stores import FolderStore
-from threadflow.sources.tables import new_label, write_table
+from threadflow.sources.tables import write_table
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.poller import POLL_PAUSE_SECONDS, Poller
+from threadflow.streaming.runner import progress_folder
 from threadflow.workspace import output_folder, run_together
 
 
@@ -28,12 +29,19 @@ def _publisher(
     spark: SparkSession, out_dir: str | None, topic: str, brokers: str | None
 ) -> Publisher:
     folder = output_folder(spark, out_dir)
-    return Publisher(open_log(f"{folder}/messages", topic, brokers), folder)
+    log = KafkaLog(brokers, topic) if brokers else FolderLog(f"{folder}/messages", topic)
+    return Publisher(log, folder)
+
+
+def _pass_label(archive: Archive, settings: ExtractSettings) -> str:
+    """A pass is known by its input files and settings, so repeating it publishes nothing."""
+    return archive.fingerprint(["forum_posts", "forum_comments"], repr(settings))
 
 
 def _publish_listings(
-    archive: Archive, publisher: Publisher, settings: ExtractSettings, label: str
+    archive: Archive, publisher: Publisher, settings: ExtractSettings
 ) -> DataFrame:
+    label = _pass_label(archive, settings)
     listed = current_listings(archive.posts(), archive.comments(), settings)
     return publisher.publish(check_posts(listed), ["community", "category", "post_id"], label)
 
@@ -87,7 +95,6 @@ def extract_and_publish(
         Archive(spark, data_dir),
         _publisher(spark, out_dir, topic, brokers),
         ExtractSettings(communities, listing_size),
-        new_label(),
     )
     return outcomes.withColumn("n_comments", F.size("comments")).select(
         "community", "category", "post_id", "status", "n_comments", "topic", "preview", "message"
@@ -126,7 +133,9 @@ def validate_and_publish(
     brokers: str | None = None,
 ) -> DataFrame:
     """Check pulled JSON records, convert lenient values and publish the valid records."""
-    checked = check_payloads(Archive(spark, data_dir).pulled_records(), "payload").selectExpr(
+    archive = Archive(spark, data_dir)
+    label = archive.fingerprint(["pulled_records"])
+    checked = check_payloads(archive.pulled_records(), "payload").selectExpr(
         "record_id",
         "pulled_at",
         "if(post IS NULL, payload, NULL) AS payload",
@@ -137,7 +146,7 @@ def validate_and_publish(
         "array_size(post.comments) AS n_comments",
     )
     publisher = _publisher(spark, out_dir, topic, brokers)
-    return publisher.publish(checked, ["record_id"], new_label()).select(
+    return publisher.publish(checked, ["record_id"], label).select(
         "record_id", "status", "score", "created_utc", "n_comments", "preview", "message"
     )
 
@@ -167,17 +176,17 @@ def dumps_to_gold(
 ) -> DataFrame:
     """Run everything: extract, validate, publish, and stream the messages into the three layers.
 
-    A pass is known by its input files and settings, so running it again publishes nothing.
+    Running it again on unchanged dumps adds no row.
     """
     archive = Archive(spark, data_dir)
     publisher = _publisher(spark, out_dir, topic, brokers)
-    settings = ExtractSettings(communities and sorted(communities), listing_size)
-    label = archive.fingerprint(["forum_posts", "forum_comments"], repr(settings))
-    _publish_listings(archive, publisher, settings, label)
+    settings = ExtractSettings(communities, listing_size)
+    if not publisher.has_published(spark, _pass_label(archive, settings)):
+        _publish_listings(archive, publisher, settings)
 
     store = FolderStore(publisher.folder)
     feed = LayerFeed(store, gold_rules=GoldRules(archive.stop_words()))
-    feed.run(publisher.log.stream(spark), f"{publisher.folder}/progress/layers")
+    feed.run(publisher.log.stream(spark), progress_folder(spark, f"{store.path}/progress/layers"))
 
     bronze, silver, gold = (store.layer(spark, name).read() for name in feed.layers)
     published = bronze.selectExpr(

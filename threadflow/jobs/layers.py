@@ -1,4 +1,9 @@
-"""Jobs that stream the message log into the bronze, silver and gold tables."""
+"""Jobs that stream the message log into the bronze, silver and gold tables.
+
+``source`` is a Kafka address or a message folder, and by default the archive's own log. ``sink``
+is a Cassandra address or a folder, and by default ``out_dir``, which also holds the progress.
+A job ends when it has caught up, unless ``every_seconds`` keeps it looking for more.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -8,33 +13,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import NOTICE_OPENINGS, comment_text
-from threadflow.functions.text import LINK, UNICODE_WORD
+from threadflow.functions.text import ASCII_WORD, LINK, UNICODE_WORD
 from threadflow.plans.layers import LEGACY_SILVER, GoldRules, SilverRules, bronze, from_stored, gold
-from threadflow.plans.sightings import drop_redeliveries
+from threadflow.plans.sightings import drop_redeliveries, parse_only
 from threadflow.schemas import LAYERS, POSITION, TOKENIZED_COMMENTS
 from threadflow.sources.archive import Archive
-from threadflow.sources.message_log import FolderLog
-from threadflow.sources.stores import FolderStore
+from threadflow.sources.message_log import FolderLog, open_log
+from threadflow.sources.stores import FolderStore, open_store
 from threadflow.streaming.dead_letters import GuardedFeed
 from threadflow.streaming.layers import LayerFeed
+from threadflow.streaming.runner import progress_folder
 from threadflow.workspace import output_folder
 
 # Where the restart and replay drills cut the log in two.
 DRILL_CUT = datetime(2025, 3, 17, tzinfo=UTC)
 
 
-def _fill_layer(archive: Archive, out_dir: str | None, name: str, **rules) -> DataFrame:
-    """Stream the log into one layer and read its table back."""
-    spark = archive.spark
-    store = FolderStore(output_folder(spark, out_dir))
-    feed = LayerFeed(store, [name], **rules)
-    feed.run(archive.stream("post_messages"), f"{store.path}/progress/{name}")
-    return store.layer(spark, name).read()
+def _messages(archive: Archive, source: str | None) -> DataFrame:
+    return open_log(source).stream(archive.spark) if source else archive.stream("post_messages")
+
+
+def _fill_layer(
+    name: str,
+    messages: DataFrame,
+    out_dir: str | None,
+    sink: str | None,
+    every_seconds: float | None,
+    **rules,
+) -> DataFrame:
+    """Stream messages into one layer and read its table back."""
+    spark = messages.sparkSession
+    folder = output_folder(spark, out_dir)
+    feed = LayerFeed(open_store(sink or folder), [name], **rules)
+    feed.run(messages, f"{folder}/progress/{name}", every_seconds)
+    return feed.store.layer(spark, name).read()
 
 
-def _full_feed(archive: Archive, out_dir: str | None) -> LayerFeed:
-    store = FolderStore(output_folder(archive.spark, out_dir))
-    return LayerFeed(store, gold_rules=GoldRules(archive.stop_words()))
+def _full_feed(archive: Archive, sink: str) -> LayerFeed:
+    return LayerFeed(open_store(sink), gold_rules=GoldRules(archive.stop_words()))
+
+
+def _progress(spark: SparkSession, folder: str, replay: bool = False) -> str:
+    return progress_folder(spark, f"{folder}/progress/layers", replay)
+
+
+def _position(stored: DataFrame) -> list[str]:
+    """The position columns of a layer, where its store keeps them."""
+    return [name for name in POSITION if name in stored.columns]
 
 
 def _stacked_layers(spark: SparkSession, feed: LayerFeed) -> DataFrame:
@@ -51,9 +76,17 @@ def _joined_tokens(name: str = "cleaned_post_body_tokens") -> Column:
     return F.array_join("cleaned_post_body_tokens", " ").alias(name)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
+    every_seconds: float | None = None,
+) -> DataFrame:
     """Stream the log into bronze: decode each message, parse it and give it an id."""
-    stored = _fill_layer(Archive(spark, data_dir), out_dir, "bronze")
+    messages = _messages(Archive(spark, data_dir), source)
+    stored = _fill_layer("bronze", messages, out_dir, sink, every_seconds)
     return stored.withColumn("n_comments", F.json_array_length("comments"))
 
 
@@ -61,12 +94,16 @@ def silver_clean(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
+    every_seconds: float | None = None,
     notice_openings: Sequence[str] = NOTICE_OPENINGS,
     link_pattern: str = LINK,
 ) -> DataFrame:
     """Stream the log into silver: drop notices, strip links from comments, convert the epoch."""
+    messages = _messages(Archive(spark, data_dir), source)
     rules = SilverRules(notice_openings, link_pattern)
-    stored = _fill_layer(Archive(spark, data_dir), out_dir, "silver", silver_rules=rules)
+    stored = _fill_layer("silver", messages, out_dir, sink, every_seconds, silver_rules=rules)
     parsed = from_stored(stored.withColumn("as_text", F.col("comments")))
     return parsed.withColumns(
         {
@@ -77,12 +114,21 @@ def silver_clean(
     ).drop("as_text")
 
 
-def gold_tokenize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gold_tokenize(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
+    every_seconds: float | None = None,
+    token_pattern: str = ASCII_WORD,
+) -> DataFrame:
     """Stream the log into gold: lower-case each body, tokenize it and remove stop words."""
     archive = Archive(spark, data_dir)
-    stored = _fill_layer(archive, out_dir, "gold", gold_rules=GoldRules(archive.stop_words()))
+    messages, rules = _messages(archive, source), GoldRules(archive.stop_words(), token_pattern)
+    stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
     return stored.select(
-        *POSITION,
+        *_position(stored),
         "id",
         "category",
         "title",
@@ -96,15 +142,21 @@ def gold_tokenize(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def gold_comment_tokens(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Build gold with tokenized comments, and return one row per stored comment."""
     archive = Archive(spark, data_dir)
+    messages = _messages(archive, source)
     rules = GoldRules(archive.stop_words(), tokenize_comments=True)
-    stored = _fill_layer(archive, out_dir, "gold", gold_rules=rules)
+    stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
     comments = F.posexplode(F.from_json("comments", TOKENIZED_COMMENTS)).alias("index", "comment")
-    return stored.select(*POSITION, comments).selectExpr(
-        *POSITION,
+    return stored.select("*", comments).selectExpr(
+        *(_position(stored) or ["id"]),
         "index + 1 AS ordinal",
         "comment.score",
         "comment.created_utc",
@@ -118,7 +170,7 @@ def gold_tokenize_unicode(
 ) -> DataFrame:
     """Gold tokens under a rule that keeps accented words and other scripts."""
     archive = Archive(spark, data_dir)
-    parsed = drop_redeliveries(bronze(archive.messages()))
+    parsed = drop_redeliveries(parse_only(archive.messages(), "post_body"))
     return gold(parsed, GoldRules(archive.stop_words(), token_pattern)).select(
         *POSITION,
         _joined_tokens("tokens"),
@@ -150,12 +202,26 @@ def silver_legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layers_fanout_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
+    every_seconds: float | None = None,
+    replay: bool = False,
+    batches: int = 3,
 ) -> DataFrame:
-    """Feed all three layers from one read of the log, and return the tables matched on id."""
-    archive = Archive(spark, data_dir)
-    feed = _full_feed(archive, out_dir)
-    feed.run(archive.stream("post_messages", batches), f"{feed.store.path}/progress/layers")
+    """Feed all three layers from one read of the log, and return the tables matched on id.
+
+    With ``replay`` it starts again at the earliest offset and overwrites the rows it knows.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    feed = _full_feed(archive, sink or folder)
+    if source:
+        messages = _messages(archive, source)
+    else:
+        messages = archive.stream_in_batches("post_messages", batches, f"{folder}/split_log")
+    feed.run(messages, _progress(spark, folder, replay), every_seconds)
 
     raw, cleaned, tokenized = (feed.store.layer(spark, name).read() for name in feed.layers)
     length = F.json_array_length("comments")
@@ -165,7 +231,7 @@ def layers_fanout_stream(
         .join(cleaned.select("id", "created", length.alias("silver_comments")), "id")
         .join(tokenized.select("id", "title", _joined_tokens()), "id")
         .select(
-            *POSITION,
+            *_position(raw),
             "id",
             "category",
             "score",
@@ -184,16 +250,20 @@ def layers_supervised_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
+    sink: str | None = None,
     every_seconds: float | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Run the three layers and report the rows written to each, next to the rows it holds.
 
-    With ``every_seconds`` they keep running until one fails or the user interrupts.
+    An interrupt stops all layers and still gives the report. A failure stops all and is raised
+    with the rows written so far as a note.
     """
-    archive = Archive(spark, data_dir)
-    feed = _full_feed(archive, out_dir)
-    progress_dir = f"{feed.store.path}/progress/layers"
-    written = feed.run_and_report(archive.stream("post_messages"), progress_dir, every_seconds)
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    feed = _full_feed(archive, sink or folder)
+    messages = _messages(archive, source)
+    written = feed.run_and_report(messages, _progress(spark, folder, replay), every_seconds)
     reports = (
         feed.store.layer(spark, name)
         .read()
@@ -210,15 +280,15 @@ def layers_resume_after_stop(
 
     Returns the size of each table after each run, which shows that no message is lost or doubled.
     """
-    archive = Archive(spark, data_dir)
-    feed = _full_feed(archive, out_dir)
-    log = FolderLog(f"{feed.store.path}/messages")
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    feed = _full_feed(archive, folder)
+    log = FolderLog(f"{folder}/messages")
     is_early = F.col("msg_time") < cut
     states = []
     for run, arrivals in enumerate([is_early, ~is_early, None], start=1):
         if arrivals is not None:
             log.table(spark).append(archive.read("post_messages").where(arrivals), f"run{run}")
-        feed.run(log.stream(spark), f"{feed.store.path}/progress/layers")
+        feed.run(log.stream(spark), _progress(spark, folder))
         # The rows without an id keep empty tables in the report.
         names = spark.range(1).selectExpr(f"explode(array{tuple(LAYERS)}) AS layer")
         state = _stacked_layers(spark, feed).unionByName(names, allowMissingColumns=True)
@@ -249,12 +319,12 @@ def layers_replay_from_start(
 
     Returns the rows per layer and category, and how many of them were stored before the replay.
     """
-    archive = Archive(spark, data_dir)
-    feed = _full_feed(archive, out_dir)
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    feed = _full_feed(archive, folder)
     early = archive.stream("post_messages").where(F.col("msg_time") < cut)
-    feed.run(early, f"{feed.store.path}/progress/first-fill")
+    feed.run(early, _progress(spark, folder))
     known = _stacked_layers(spark, feed).selectExpr("layer", "id", "true AS is_known")
-    feed.run(archive.stream("post_messages"), f"{feed.store.path}/progress/replay")
+    feed.run(archive.stream("post_messages"), _progress(spark, folder, replay=True))
     return (
         _stacked_layers(spark, feed)
         .withColumn("n_comments", F.json_array_length("comments"))
@@ -269,13 +339,17 @@ def layers_replay_from_start(
 
 
 def stream_dead_letter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Validate messages in front of bronze, divert bad ones, and tell where each one went."""
     store = FolderStore(output_folder(spark, out_dir))
     guarded = GuardedFeed(LayerFeed(store, ["bronze"]), f"{store.path}/dead_letters")
-    messages = Archive(spark, data_dir).stream("post_messages", batches)
-    guarded.run(messages, f"{store.path}/progress/guarded")
+    messages = _messages(Archive(spark, data_dir), source)
+    guarded.run(messages, f"{store.path}/progress/guarded", every_seconds)
 
     passed = store.layer(spark, "bronze").read()
     diverted = guarded.dead_letters(spark).read()

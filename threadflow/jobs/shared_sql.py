@@ -42,10 +42,13 @@ def comment_text(comments: str) -> str:
 
 
 def json_number(value: str) -> str:
-    """A double as Spark spells it in JSON, for the magnitudes that epochs have."""
-    digits = f"rtrim(replace(abs({value})::VARCHAR, '.', ''), '0')"
-    return f"""CASE WHEN abs({value}) >= 1e7 THEN if({value} < 0, '-', '') || {digits}[1] || '.'
-        || coalesce(nullif({digits}[2:], ''), '0') || 'E' || (strpos(abs({value})::VARCHAR, '.') - 2)
+    """A double as Spark spells it in JSON: with an exponent from ten million up."""
+    digits = f"rtrim(replace(split_part(abs({value})::VARCHAR, 'e', 1), '.', ''), '0')"
+    return f"""CASE
+        WHEN isnan({value}) THEN '"NaN"'
+        WHEN isinf({value}) THEN if({value} < 0, '"-Infinity"', '"Infinity"')
+        WHEN abs({value}) >= 1e7 THEN if({value} < 0, '-', '') || {digits}[1] || '.'
+          || coalesce(nullif({digits}[2:], ''), '0') || 'E' || floor(log10(abs({value})))::INT
         ELSE {value}::VARCHAR END"""
 
 

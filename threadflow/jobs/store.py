@@ -28,7 +28,7 @@ def keyed_table_upsert(
     folder = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{folder}/raw", STORED_POSTS, key=["id"], recency=["written_at"])
     run_stream(
-        Archive(spark, data_dir).stream("stored_posts", batches),
+        Archive(spark, data_dir).stream_in_batches("stored_posts", batches, f"{folder}/writes"),
         lambda writes, label: table.upsert(maintenance.latest_writes(writes), label),
         f"{folder}/progress/raw",
     )

@@ -15,6 +15,8 @@ from threadflow.workspace import materialize
 
 CONTEXT_REACH = 3
 VECTOR_SIZE = 100
+# Words seen in fewer contexts resemble others by chance, and are not suggested.
+MIN_CONTEXTS = 10
 
 
 def context_counts(clean: DataFrame, stop_words: WordList, min_count: int = 2) -> DataFrame:
@@ -33,7 +35,7 @@ def context_counts(clean: DataFrame, stop_words: WordList, min_count: int = 2) -
 
 
 def word_vectors(counts: DataFrame) -> DataFrame:
-    """Unit vectors as rows of (word, context, weight)."""
+    """Unit vectors as rows of (word, context, weight, n_contexts)."""
     counts = materialize(counts)
     totals = counts.groupBy("word").agg(F.sum("n"))
     weighed = counts.withColumn("n_all", counts.select(F.sum("n")).scalar())
@@ -42,8 +44,13 @@ def word_vectors(counts: DataFrame) -> DataFrame:
     weighed = weighed.withColumn("weight", F.expr("sqrt(n) * ln(n / n_word / n_context * n_all)"))
     order = [F.round("weight", TIE_DECIMALS).desc(), "context"]
     telling = top_rows(weighed.where("weight > 1e-9"), ["word"], order, VECTOR_SIZE)
-    length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("word")))
-    return telling.select("word", "context", (F.col("weight") / length).alias("weight"))
+    vector = Window.partitionBy("word")
+    return telling.select(
+        "word",
+        "context",
+        (F.col("weight") / F.sqrt(F.sum(F.expr("weight * weight")).over(vector))).alias("weight"),
+        F.count("*").over(vector).alias("n_contexts"),
+    )
 
 
 def closest_words(vectors: DataFrame, watch_terms: DataFrame, limit: int = 10) -> DataFrame:
@@ -54,10 +61,10 @@ def closest_words(vectors: DataFrame, watch_terms: DataFrame, limit: int = 10) -
     """
     vectors = materialize(vectors)
     terms = watch_terms.select("term").distinct()
-    searches = vectors.toDF("term", "context", "term_weight").join(terms, "term")
+    searches = vectors.selectExpr("word AS term", "context", "weight AS term_weight")
     similar = (
-        skew_join(vectors, searches, ["context"])
-        .where("word != term")
+        skew_join(vectors, searches.join(terms, "term"), ["context"])
+        .where(f"word != term AND n_contexts >= {MIN_CONTEXTS}")
         .groupBy("term", F.col("word").alias("neighbour"))
         .agg(F.expr("sum(weight * term_weight) AS similarity"))
     )

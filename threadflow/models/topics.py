@@ -1,5 +1,6 @@
 """Topic models (latent Dirichlet allocation) over the term counts of posts."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from functools import partial
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.analytics.terms import counts_by_term_id, vocabulary
@@ -17,6 +18,8 @@ from threadflow.operators.ranking import top_rows
 from threadflow.schemas import LONG, TEXT, record
 from threadflow.workspace import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 N_TOPICS = 10
 SEED = 7
 ITERATIONS = 20
@@ -30,6 +33,13 @@ DOCUMENTS_PER_STEP = 10_000
 _VOCABULARY = record(term=TEXT, term_id=LONG)
 
 
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """The column ``features``. Spark has no function for it, but reads a vector's JSON form."""
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+    as_json = F.expr(f"to_json(struct({fields} AS vector))")
+    return F.from_json(as_json, record(vector=VectorUDT()))["vector"].alias("features")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Posts as sparse count vectors (``features``) over a numbered vocabulary."""
@@ -59,12 +69,7 @@ class Corpus:
                 F.expr("sort_array(collect_list(struct(column, tf))) AS entries"),
             )
         )
-        # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
-        sparse = F.expr(
-            "to_json(struct(named_struct("
-            f"'type', 0, 'size', {width}, 'indices', entries.column, 'values', entries.tf) AS v))"
-        )
-        features = F.from_json(sparse, record(v=VectorUDT()))["v"].alias("features")
+        features = _sparse_vector(width, "entries.column", "entries.tf")
         return cls(terms, width, materialize(entries.select("post_id", "n_tokens", features)))
 
 
@@ -79,9 +84,12 @@ class TopicModel:
     def fit(cls, corpus: Corpus, n_topics: int = N_TOPICS, seed: int = SEED) -> "TopicModel":
         """Learn topics by online variational Bayes. Equal input and seed give the same model."""
         spark = corpus.documents.sparkSession
-        n_documents = corpus.documents.count()
+        documents = corpus.documents
+        n_documents = documents.count()
         if n_documents == 0:
-            raise NoDocuments("no two posts share a term")
+            log.warning("no two posts share a term, so the topics will mean nothing")
+            blank = _sparse_vector(corpus.width, "array(0)", "array(0)")
+            documents, n_documents = spark.range(1).select(F.expr("id AS post_id"), blank), 1
         most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(math.ceil(n_documents / DOCUMENTS_PER_TASK), most_tasks)
         # Each step draws a share of the documents: two to six passes over them in all.
@@ -96,7 +104,7 @@ class TopicModel:
             topicConcentration=0.3,
             optimizeDocConcentration=False,
         )
-        in_order = corpus.documents.repartition(n_tasks, "post_id").sortWithinPartitions("post_id")
+        in_order = documents.repartition(n_tasks, "post_id").sortWithinPartitions("post_id")
         return cls(learner.fit(in_order), corpus.vocabulary)
 
     @classmethod
@@ -133,10 +141,6 @@ class TopicModel:
         return self.lda.transform(corpus.documents).select("post_id", "n_tokens", weights)
 
 
-class NoDocuments(ValueError):
-    """There is nothing to learn topics from."""
-
-
 def weekly_trends(mixes: DataFrame, scored_posts: DataFrame) -> DataFrame:
     """Per week and topic, the topic's share of the posts and their tone weighted by it."""
     week = utc_week(epoch_to_timestamp(F.col("created_utc"))).alias("week")

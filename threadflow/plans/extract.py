@@ -7,7 +7,7 @@ listing, so the bulk of the archive is scanned but never shuffled.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER
@@ -32,7 +32,7 @@ class ExtractSettings:
 
     communities: Sequence[str] | None = None
     listing_size: int = LISTING_SIZE
-    heat: Column | str = "score"
+    heat: str = "score"
     bot_marker: str = BOT_MARKER
 
 

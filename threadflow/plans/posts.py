@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.operators.ranking import drop_copies, latest_rows, top_rows
@@ -26,16 +26,15 @@ def list_posts(
     posts: DataFrame,
     per: Sequence[str] = ("community",),
     size: int = LISTING_SIZE,
-    heat: Column | str = "score",
+    heat: str = "score",
 ) -> DataFrame:
     """The newest and the hottest posts of each group, with their ``category`` and ``place``.
 
     Posts without a usable value come last, and ties go to the lower post_id. A post in both
-    listings appears twice. ``heat`` is what the hot listing ranks by.
+    listings appears twice. ``heat`` is the SQL expression that the hot listing ranks by.
     """
-    entries = posts.withColumn("_heat", F.col(heat) if isinstance(heat, str) else heat).selectExpr(
-        *posts.columns,
-        "stack(2, 'new', created_utc, 'hot', CAST(_heat AS DOUBLE)) AS (category, _merit)",
+    entries = posts.selectExpr(
+        "*", f"stack(2, 'new', created_utc, 'hot', double({heat})) AS (category, _merit)"
     )
     order = [F.expr("nanvl(_merit, NULL)").desc_nulls_last(), "post_id"]
     return top_rows(entries, [*per, "category"], order, size, "place").drop("_merit")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.messages import title_preview, to_json_text
+from threadflow.schemas import record
 from threadflow.sources.message_log import MessageLog
 from threadflow.sources.tables import BatchTable
 from threadflow.workspace import materialize, run_together
@@ -32,11 +33,15 @@ class Publisher:
     log: MessageLog
     folder: str
 
+    def has_published(self, spark: SparkSession, label: str) -> bool:
+        """Whether a batch went out in full. Its audit is written last."""
+        return BatchTable(spark, f"{self.folder}/audit", record()).holds(label)
+
     def publish(self, checked: DataFrame, key: Sequence[str], label: str) -> DataFrame:
         """Publish one batch and return all its rows with their outcome.
 
         ``key`` names a post in the audit table. A rejected row is stored with all its columns.
-        The audit is written last, so a label that it holds is never sent again.
+        A label that was published before is not sent again.
         """
         spark = checked.sparkSession
         outcomes = materialize(with_messages(checked, self.log.topic))

@@ -5,10 +5,11 @@ A message carries no post id, so a post is known by its url and creation time.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadflow.operators.ranking import drop_copies
-from threadflow.plans.layers import bronze, silver
-from threadflow.schemas import POSITION
+from threadflow.plans.layers import SilverRules, bronze
+from threadflow.schemas import POSITION, POST
 
 POST_KEY = ("url", "created")
 SENT_ORDER = ("msg_time", *POSITION)
@@ -19,12 +20,21 @@ def drop_redeliveries(rows: DataFrame) -> DataFrame:
     return drop_copies(rows, POSITION)
 
 
+def parse_only(log: DataFrame, *fields: str) -> DataFrame:
+    """Bronze rows with just these fields of the post. The parser skips the others."""
+    return bronze(log, StructType([field for field in POST if field.name in fields]))
+
+
 def delivered_sightings(log: DataFrame, *columns: str) -> DataFrame:
     """Silver rows of messages that name a post, redeliveries included. Works on streams.
 
     ``columns`` picks silver columns, or ``n_comments``, beside the post key, time and position.
     """
-    rows = silver(bronze(log)).withColumn("n_comments", F.array_size("comments"))
+    rules = SilverRules()
+    derived = {"comments": rules.comments, "n_comments": lambda: F.array_size(rules.comments())}
+    wanted = {name: derive() for name, derive in derived.items() if name in columns}
+    parsed = parse_only(log, "url", "created_utc", *columns, *(["comments"] if wanted else []))
+    rows = parsed.withColumns({"created": rules.created(), **wanted})
     sighting = F.struct(*POST_KEY, *columns)
     names_post = F.expr("url IS NOT NULL AND created IS NOT NULL")
     # A filter would be pushed below the parsing and repeat it; a generator stays above.

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from threadflow import schemas
 from threadflow.operators.word_lists import WordList, word_list
 from threadflow.sources.files import Folder
-from threadflow.workspace import new_folder
+from threadflow.sources.tables import BatchTable
 
 TABLES = {
     "forum_posts": schemas.FORUM_POSTS,
@@ -29,18 +29,14 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files under ``path`` as a stream, oldest first. A backlog comes in bounded batches."""
     if files_per_batch:
         bound = {"maxFilesPerTrigger": files_per_batch}
     else:
         bound = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **bound)
+    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **bound)
 
 
 class Archive:
@@ -51,30 +47,38 @@ class Archive:
         self._root = str(data_dir).rstrip("/")
 
     def _path(self, table: str) -> str:
-        return f"{self._root}/{table}.parquet"
+        path = f"{self._root}/{table}.parquet"
+        if not Folder(self.spark, path).exists():
+            raise FileNotFoundError(f"the table {table} is not in {self._root}")
+        return path
 
     def _pattern(self, table: str) -> str:
         """The path for streams. Spark follows only folders, but a pattern may match one file."""
-        return f"{self._root}/{{{table}.parquet}}"
+        return self._path(table).removesuffix("parquet") + "{parquet}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
 
-    def stream(self, table: str, batches: int = 1) -> DataFrame:
-        """The whole table as a stream of at least this many batches, if it has the rows for it.
+    def stream(self, table: str) -> DataFrame:
+        """The whole table as a stream, followed by the files that are added to it."""
+        return stream_files(self.spark, self._pattern(table), TABLES[table])
 
-        It is read in place, unless it has too few files to fill the batches.
+    def stream_in_batches(self, table: str, batches: int, split_dir: str) -> DataFrame:
+        """The table as a stream that comes in several batches, so progress is saved on the way.
+
+        A folder is read in place. A single file would be one batch, so it is split into
+        ``split_dir`` first, once.
         """
         spark, schema = self.spark, TABLES[table]
-        path = self._pattern(table)
-        if batches == 1:
-            return stream_files(spark, path, schema)
-        n_files = len(Folder(spark, self._path(table)).names("*.parquet"))
-        if n_files < batches:
-            n_files = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-            path = new_folder(spark, table)
-            self.read(table).repartition(n_files).write.parquet(path)
-        return stream_files(spark, path, schema, n_files // batches)
+        cores = spark.sparkContext.defaultParallelism
+        location = Folder(spark, self._path(table))
+        if not location.is_file():
+            per_batch = min(max(location.summary().files // batches, 1), cores)
+            return stream_files(spark, self._pattern(table), schema, per_batch)
+        per_batch = math.ceil(cores / batches)
+        parts = self.read(table).repartition(batches * per_batch)
+        BatchTable(spark, split_dir, schema).append(parts, self.fingerprint([table]))
+        return stream_files(spark, split_dir, schema, per_batch)
 
     def posts(self) -> DataFrame:
         return self.read("forum_posts")
@@ -96,13 +100,13 @@ class Archive:
     def _read_for_parsing(self, table: str, key: Sequence[str]) -> DataFrame:
         """A table of JSON texts. One too small to give each core a split is spread out."""
         cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path(table)).total_bytes() < cores * SMALLEST_SPLIT_BYTES:
+        if Folder(self.spark, self._path(table)).summary().bytes < cores * SMALLEST_SPLIT_BYTES:
             return self.read(table).repartition(cores, *key)
         return self.read(table)
 
-    def fingerprint(self, tables: Sequence[str], settings: str) -> str:
+    def fingerprint(self, tables: Sequence[str], settings: str = "") -> str:
         """A label that changes when the settings do, or the files of these tables."""
-        states = [Folder(self.spark, self._path(table)).state() for table in tables]
+        states = [Folder(self.spark, self._path(table)).summary() for table in tables]
         return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:32]
 
     def labels(self) -> DataFrame:

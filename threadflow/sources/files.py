@@ -1,10 +1,17 @@
 """The few file system calls that the library needs, on any storage that Spark can reach."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Summary(NamedTuple):
+    files: int
+    bytes: int
+    changed_at_millis: int
+
+
 class Folder:
     """A path on the cluster's storage. It need not exist yet."""
 
@@ -23,14 +30,13 @@ class Folder:
         """Whether the path is a plain or network-mounted disk, not HDFS or an object store."""
         return self._storage.getUri().getScheme() == "file"
 
-    def total_bytes(self) -> int:
-        return self._storage.getContentSummary(self._path).getLength()
+    def is_file(self) -> bool:
+        return self._storage.getFileStatus(self._path).isFile()
 
-    def state(self) -> tuple[int, int, int]:
-        """The number of files, their bytes and the time of the last change to the path."""
-        summary = self._storage.getContentSummary(self._path)
+    def summary(self) -> Summary:
+        content = self._storage.getContentSummary(self._path)
         changed = self._storage.getFileStatus(self._path).getModificationTime()
-        return summary.getFileCount(), summary.getLength(), changed
+        return Summary(content.getFileCount(), content.getLength(), changed)
 
     def names(self, pattern: str) -> Sequence[str]:
         """The sorted names of the entries that match a glob pattern."""

@@ -6,6 +6,7 @@ Both kinds publish a column ``message`` as unkeyed UTF-8 values and stream ``sch
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,12 @@ class KafkaLog:
     servers: str
     topic: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
-    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send the messages at least once: a broker cannot tell that a label was seen before."""
         values = messages.selectExpr("CAST(message AS BINARY) AS value")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
-        values.write.save(format=self.connector, mode="append", **options)
+        values.write.save(format="kafka", mode="append", **options)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest offset, in bounded batches that use every core."""
@@ -46,7 +46,7 @@ class KafkaLog:
             "maxOffsetsPerTrigger": cores * OFFSETS_PER_CORE,
             **self.options,
         }
-        return spark.readStream.load(format=self.connector, **options).selectExpr(
+        return spark.readStream.load(format="kafka", **options).selectExpr(
             "topic",
             "partition AS msg_partition",
             "offset AS msg_offset",
@@ -107,6 +107,10 @@ class FolderLog:
 MessageLog = KafkaLog | FolderLog
 
 
-def open_log(path: str, topic: str = DEFAULT_TOPIC, brokers: str | None = None) -> MessageLog:
-    """The topic on these brokers, or without any the folder at ``path``."""
-    return KafkaLog(brokers, topic) if brokers else FolderLog(path, topic)
+def open_log(location: str) -> MessageLog:
+    """The log at ``kafka://host:port[,host:port]/topic[?option=value]``, or in a folder."""
+    address = urlsplit(location)
+    if address.scheme != "kafka":
+        return FolderLog(location)
+    topic = address.path.strip("/") or DEFAULT_TOPIC
+    return KafkaLog(address.netloc, topic, dict(parse_qsl(address.query)))

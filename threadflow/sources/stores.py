@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,7 +50,6 @@ class CassandraStore:
     host: str
     keyspace: str
     tables: Mapping[str, str] = field(default_factory=dict)
-    connector: str = "org.apache.spark.sql.cassandra"
 
     def layer(self, spark: SparkSession, name: str) -> ConnectorTable:
         options = {
@@ -57,7 +57,15 @@ class CassandraStore:
             "keyspace": self.keyspace,
             "table": self.tables.get(name, name),
         }
-        return ConnectorTable(spark, self.connector, options, LAYERS[name])
+        return ConnectorTable(spark, "org.apache.spark.sql.cassandra", options, LAYERS[name])
 
 
 LayerStore = FolderStore | CassandraStore
+
+
+def open_store(location: str) -> LayerStore:
+    """The store at ``cassandra://host[:port]/keyspace[?layer=table]``, or in a folder."""
+    address = urlsplit(location)
+    if address.scheme != "cassandra":
+        return FolderStore(location)
+    return CassandraStore(address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))

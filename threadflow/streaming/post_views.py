@@ -11,8 +11,13 @@ from threadflow.functions.times import DAY, HOUR, period_start, seconds_between
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import drop_copies
 from threadflow.operators.word_lists import WordList
-from threadflow.plans.layers import bronze
-from threadflow.plans.sightings import POST_KEY, SENT_ORDER, delivered_sightings, drop_redeliveries
+from threadflow.plans.sightings import (
+    POST_KEY,
+    SENT_ORDER,
+    delivered_sightings,
+    drop_redeliveries,
+    parse_only,
+)
 from threadflow.schemas import (
     BYTES,
     DOUBLE,
@@ -107,7 +112,7 @@ class HourlyActivity(LiveView):
         self.sightings = self.table("sightings", facts, [*self.key, *POSITION])
 
     def update(self, batch: DataFrame, label: str) -> None:
-        rows = bronze(batch).withColumns(
+        rows = parse_only(batch, "category", "url", "score", "comments").withColumns(
             {"hour_start": period_start("msg_time", HOUR), "n_comments": F.array_size("comments")}
         )
         self.sightings.upsert(drop_redeliveries(rows.select(*self.sightings.schema.names)), label)
@@ -137,8 +142,8 @@ class HourlySubjectSentiment(LiveView):
         self.mentions = self.table("mentions", facts, [*self.key, *POSITION])
 
     def update(self, batch: DataFrame, label: str) -> None:
-        posts = bronze(batch).withColumn("hour_start", period_start("msg_time", HOUR))
-        scored = with_polarity(posts, "post_body", self.lexicon)
+        scored = with_polarity(parse_only(batch, "post_body"), "post_body", self.lexicon)
+        scored = scored.withColumn("hour_start", period_start("msg_time", HOUR))
         found = mentions(scored, self.watch_terms, *POSITION, "hour_start", "polarity_sum")
         self.mentions.upsert(found, label)
         measures = [

@@ -1,6 +1,7 @@
 """Start streams that hand each batch to a function, and watch over them."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadflow.sources.files import Folder
+from threadflow.workspace import is_local
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,16 @@ _MOUNTED_PROGRESS = {
     )
 }
 _WATCH_SECONDS = 0.05
+_starting = threading.Lock()
+
+
+def progress_folder(spark: SparkSession, path: str, replay: bool = False) -> str:
+    """The newest saved progress under ``path``, or with ``replay`` a new, empty one.
+
+    Later runs go on from the replay. Older progress is left where it is.
+    """
+    saved = Folder(spark, path).names("[0-9]" * 6)
+    return f"{path}/{int(saved[-1]) + replay if saved else 0:06d}"
 
 
 @contextmanager
@@ -61,8 +73,13 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-    mounted = _MOUNTED_PROGRESS if Folder(spark, progress_dir).is_mounted() else {}
-    with _defaults(spark, _STATE_ON_DISK | mounted):
+    settings = dict(_STATE_ON_DISK)
+    if Folder(spark, progress_dir).is_mounted():
+        settings |= _MOUNTED_PROGRESS
+    if is_local(spark):
+        # Every shuffle partition has a state store of its own, which nothing merges later.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, _defaults(spark, settings):
         return writer.start(checkpointLocation=progress_dir)
 
 

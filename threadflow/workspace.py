@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="threadflow-")
     if context.getCheckpointDir() is None:
@@ -32,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that the user chose for a job's tables, or else a new one."""
-    return out_dir or new_folder(spark, "run")
+    return str(out_dir or new_folder(spark, "run"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
