@@ -2,16 +2,15 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
-from pathlib import Path
 from statistics import mean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 from threadflow.analytics.terms import term_counts
-from threadflow.jobs import layers, models, terms_sql
+from threadflow.jobs import layers, models, models_sql, terms_sql
 from threadflow.models import neighbours, topics
 from threadflow.models.hot_posts import predict_hot
 from threadflow.models.sentiment import SentimentModel
@@ -142,8 +141,9 @@ def test_words_used_alike_become_neighbours(spark):
     bodies = [
         (f"{theme}{n} {word} {theme}{n + 1}",) for word, theme in frames.items() for n in range(15)
     ]
-    counts = neighbours.context_counts(frame(spark, bodies, "body string"), InlineWords([]))
     watched = frame(spark, [("tax",), ("tram",), ("bus",), ("unheard",)], "term string")
+    texts = frame(spark, bodies, "body string")
+    counts = neighbours.context_counts(texts, InlineWords([]), watched)
     found = neighbours.closest_words(neighbours.word_vectors(counts), watched, limit=1)
     assert_rows(
         found.select("term", "neighbour", "watched"),
@@ -151,13 +151,16 @@ def test_words_used_alike_become_neighbours(spark):
     )
 
 
-def test_neighbours_rediscover_terms_of_the_same_issue(spark, sample_dir):
-    found = models.watch_term_neighbours(spark, sample_dir).select("term", "neighbour")
-    assert {("clinic", "hospital"), ("budget", "tax"), ("school", "tuition")} <= set(rows_of(found))
+def test_neighbours_rediscover_the_subjects_which_the_model_never_sees(spark, large_dir):
+    subjects = Archive(spark, large_dir).watch_terms()
+    found = models.watch_term_neighbours(spark, large_dir)
+    assert_matches_sql(found, large_dir, models_sql.CLOSEST_WORDS)
+    alike = found.join(subjects, "term").join(subjects.toDF("neighbour", "subject"), ["neighbour", "subject"])
+    assert alike.select("term").distinct().count() > subjects.select("term").distinct().count() / 2
 
 
-def test_posts_that_turn_hot_get_higher_probabilities(spark, sample_dir):
-    found = models.hot_post_prediction(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
+def test_posts_that_turn_hot_get_higher_probabilities(spark, large_dir):
+    found = models.hot_post_prediction(spark, large_dir).toPandas()
     hot, other = (found.probability[found.became_hot == turned].values for turned in (True, False))
     assert np.mean(np.sign(hot[:, None] - other)) / 2 + 0.5 >= 0.7
 

@@ -120,8 +120,9 @@ def sentiment_stream_scoring(
 def watch_term_neighbours(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Suggest the words closest in meaning to each watched term, to widen the watch list."""
     archive = Archive(spark, data_dir)
-    counts = neighbours.context_counts(clean_comments(archive.comments()), archive.stop_words())
-    return neighbours.closest_words(neighbours.word_vectors(counts), archive.watch_terms(), limit)
+    clean, watched = clean_comments(archive.comments()), archive.watch_terms()
+    counts = neighbours.context_counts(clean, archive.stop_words(), watched)
+    return neighbours.closest_words(neighbours.word_vectors(counts), watched, limit)
 
 
 def hot_post_prediction(

@@ -1,6 +1,6 @@
 """Word meanings from the company that words keep, to suggest additions to the watch list.
 
-A word's vector holds its most telling context words, weighted by pointwise mutual information.
+A word's vector holds its most telling context words, weighted by count and mutual information.
 The vectors are ordinary rows, so their number is not limited by the memory of any machine.
 """
 
@@ -13,24 +13,29 @@ from threadflow.operators.ranking import top_rows
 from threadflow.operators.word_lists import WordList
 from threadflow.workspace import materialize
 
-CONTEXT_REACH = 3
+CONTEXT_REACH = 4
 VECTOR_SIZE = 100
 # Words seen in fewer contexts resemble others by chance, and are not suggested.
 MIN_CONTEXTS = 10
 
 
-def context_counts(clean: DataFrame, stop_words: WordList, min_count: int = 2) -> DataFrame:
-    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side."""
+def context_counts(clean: DataFrame, stop_words: WordList, watch_terms: DataFrame) -> DataFrame:
+    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side.
+
+    A pair seen once is mostly noise, and counts only for watched terms, which may be rare.
+    """
     ahead = ", ".join(f"get(terms, i + {step})" for step in range(1, CONTEXT_REACH + 1))
     return (
         with_terms(clean, "body", stop_words)
-        .selectExpr(f"inline(transform(terms, (term, i) -> struct(term AS word, array({ahead}))))")
-        .selectExpr("word", "explode(col2) AS context")
-        .where("word != context")
-        .groupBy(F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b"))
+        .selectExpr(f"inline(transform(terms, (term, i) -> (term, array({ahead})))) AS (a, ahead)")
+        .selectExpr("a", "explode(ahead) AS b")
+        .where("a != b")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("n"))
-        .where(f"n >= {min_count:d}")
         .selectExpr("stack(2, a, b, b, a) AS (word, context)", "n")
+        .join(watch_terms.selectExpr("term AS word", "true AS watched").distinct(), "word", "left")
+        .where("n > 1 OR watched")
+        .drop("watched")
     )
 
 
@@ -41,7 +46,7 @@ def word_vectors(counts: DataFrame) -> DataFrame:
     weighed = counts.withColumn("n_all", counts.select(F.sum("n")).scalar())
     for side in ("word", "context"):
         weighed = skew_join(weighed, totals.toDF(side, f"n_{side}"), [side])
-    weighed = weighed.withColumn("weight", F.expr("sqrt(n) * ln(n / n_word / n_context * n_all)"))
+    weighed = weighed.withColumn("weight", F.expr("n * ln(n / n_word / n_context * n_all)"))
     order = [F.round("weight", TIE_DECIMALS).desc(), "context"]
     telling = top_rows(weighed.where("weight > 1e-9"), ["word"], order, VECTOR_SIZE)
     vector = Window.partitionBy("word")
