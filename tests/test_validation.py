@@ -3,6 +3,8 @@
 import json
 import math
 
+import pytest
+
 from tests.posts import comment, post
 from tests.support import frame, rows_of
 from threadflow.plans.validation import check_payloads, check_posts
@@ -39,6 +41,14 @@ def test_empty_strings_and_the_limits_of_a_score_pass(spark):
     assert checked(spark, *valid) == [(item, {}) for item in valid]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_whole_scores_may_end_in_zeros(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    scores = [0, 10, -2_000, 1_000_000_000]
+    found = checked(spark, *(post(score=float(score)) for score in scores))
+    assert found == [(post(score=score), {}) for score in scores]
+
+
 def test_other_scores_are_invalid(spark):
     scores = [12.5, 2**31, "12.0", "+1", " 1", "1\n", "", True, [1], {}]
     found = checked(spark, *(post(score=score) for score in scores))

@@ -49,7 +49,7 @@ class SentimentModel:
             CountVectorizer(
                 inputCol="_words", outputCol="features", minDF=2, vocabSize=MAX_WORDS, binary=True
             ),
-            NaiveBayes(),
+            NaiveBayes(rawPredictionCol="", predictionCol=""),
         ]
         return cls(Pipeline(stages=stages).fit(materialize(examples)))
 
@@ -62,10 +62,16 @@ class SentimentModel:
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add the ``predicted`` class of each non-null ``body`` and the model's ``confidence``."""
-        return self.stages.transform(texts).select(
-            *texts.columns,
-            F.expr(f"array{SENTIMENTS}[int(prediction)] AS predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        chances = vector_to_array(F.col("probability"))
+        likeliest = "int(array_position(_chances, array_max(_chances)))"
+        return (
+            self.stages.transform(texts)
+            .withColumn("_chances", chances)
+            .selectExpr(
+                *texts.columns,
+                f"element_at(array{SENTIMENTS}, {likeliest}) AS predicted",
+                "array_max(_chances) AS confidence",
+            )
         )
 
 

@@ -41,9 +41,16 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for results that are read again."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a reliable checkpoint, for results that are read again.
+
+    A checkpoint inherits the planner's guess of its size, which is far too low after an explode
+    and would get it broadcast. An empty input of unknown size voids the guess, so that only
+    sizes measured at run time can lead to a broadcast.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema)
+    return rows.union(unknown_size).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
