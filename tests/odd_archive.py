@@ -30,6 +30,7 @@ WORDS = (
 GAPS = [" "] * 8 + ["\n", "\t", "\x0b", " ", ". ", "\r\n"]
 NOTICES = ["\nWelcome to r/Morocco! Rules", "Welcome to r/Morocco!", "\nwelcome to r/morocco!"]
 ODD_EPOCHS = [None, math.nan, math.inf, -1.0, 0.5, 1741564800123.0, 253402300800.0]
+ODD_BODIES = [None, "", "the a", "tax rent"]
 ODD_SCORES = [None, 0, INT_MAX, -INT_MAX - 1]
 ODD_JSON_VALUES = [
     *[None, True, 7, 12.0, 12.5, -0.0, INT_MAX + 1, 10**19, 1741564800123],
@@ -68,7 +69,7 @@ class _Maker:
                         "polled_at": polled_at,
                         "author": self.random.choice(AUTHORS),
                         "title": self.rarely(self.text(), [None, "", "😀" * 60]),
-                        "selftext": self.rarely(self.text(30), [None, "", "the a", "tax rent"], 0.2),
+                        "selftext": self.rarely(self.text(30), ODD_BODIES, 0.2),
                         "url": self.rarely(f"https://forum.example/{post}", [None, ""]),
                         "score": self.rarely(self.random.randrange(6), ODD_SCORES, 0.2),
                         "created_utc": self.rarely(created, ODD_EPOCHS, 0.15),
@@ -159,7 +160,8 @@ class _Maker:
 
     def stored_posts(self) -> list[dict]:
         comments = json.dumps([{"body": body, "score": 1} for body in [*NOTICES, self.text()]])
-        odd_comments = [None, "", "[]", comments[:-3], '{"body": "x"}', '[{"body": 4, "score": "1"}]']
+        mistyped = ['{"body": "x"}', '[{"body": 4, "score": "1"}]']
+        odd_comments = [None, "", "[]", comments[:-3], *mistyped]
         return [
             {
                 "id": self.random.choice(["a", "A", "é", "😀", "ｚ"]) + str(number % 9),

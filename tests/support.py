@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from threadflow.sources.archive import TABLES
 
+Rows = DataFrame | pa.Table
+
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -42,7 +44,7 @@ def _plain(value):
     return value
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     """Rows as tuples, with times in UTC and without a zone."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -61,9 +63,9 @@ def _same(found, wanted) -> bool:
     return type(found) is type(wanted) and found == wanted
 
 
-def assert_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(found: Rows, wanted: Rows | Iterable[tuple]) -> None:
     """Both sides hold the same rows, in any order."""
-    wanted = rows_of(wanted) if isinstance(wanted, DataFrame | pa.Table) else wanted
+    wanted = rows_of(wanted) if isinstance(wanted, Rows) else wanted
     found, wanted = sorted(rows_of(found), key=_sort_key), sorted(wanted, key=_sort_key)
     for one, other in zip(found, wanted):
         assert len(one) == len(other), f"{one} != {other}"
@@ -72,7 +74,7 @@ def assert_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iter
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(found: DataFrame | pa.Table, data_dir: str | Path, statement: str) -> None:
+def assert_matches_sql(found: Rows, data_dir: str | Path, statement: str) -> None:
     """A result has the columns, number types and rows of a DuckDB statement."""
     found = found.toArrow() if isinstance(found, DataFrame) else found
     wanted = run_sql(data_dir, statement)

@@ -16,7 +16,9 @@ from threadflow.sources.message_log import FolderLog, KafkaLog, open_log
 from threadflow.sources.stores import CassandraStore, FolderStore, open_store
 from threadflow.streaming.layers import LayerFeed
 
-KAFKA_ROW = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+KAFKA_ROW = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+)
 
 
 def test_addresses_choose_the_log_and_the_store():
@@ -48,8 +50,8 @@ def test_a_topic_is_read_from_its_start_as_messages(spark):
 def test_messages_are_published_as_unkeyed_bytes(spark):
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
         KafkaLog("a:1", "news").publish(frame(spark, [(1, "é")], "id int, message string"), "x")
-    wanted = {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "a:1", "topic": "news"}
-    assert save.call_args.kwargs == wanted
+    address = {"kafka.bootstrap.servers": "a:1", "topic": "news"}
+    assert save.call_args.kwargs == {"format": "kafka", "mode": "append", **address}
     sent = save.call_args.args[0]._df
     assert sent.columns == ["value"]
     assert_rows(sent, [("é".encode(),)])

@@ -24,7 +24,9 @@ def test_active_authors_are_within_five_percent(spark, data_dir):
 
 def test_author_sketches_stay_small_and_accurate_for_many_authors(spark):
     comments = spark.range(600_000).selectExpr(
-        "'big' AS community", "string(id DIV 2) AS author", "timestamp_seconds(id % 3 * 86400) created"
+        "'big' AS community",
+        "string(id DIV 2) AS author",
+        "timestamp_seconds(id % 3 * 86400) AS created",
     )
     sketches = estimates.daily_author_sketches(comments)
     assert all(len(row.sketch) < 17_000 for row in sketches.collect())
@@ -35,17 +37,17 @@ def test_author_sketches_stay_small_and_accurate_for_many_authors(spark):
 def test_reply_delays_stand_near_their_quantiles(spark, data_dir):
     exact = dict(rows_of(run_sql(data_dir, authors_sql.REPLY_DELAYS)))
     found = rows_of(authors.approx_reply_delay(spark, data_dir))
-    assert {row[0]: row[1] for row in found} == {name: len(delays) for name, delays in exact.items()}
+    assert {row[:2] for row in found} == {(name, len(delays)) for name, delays in exact.items()}
     for community, n, *quantiles in found:
+        delays, slack = exact[community], 0.01 * n + 1
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(exact[community], value) + 1, bisect_right(exact[community], value)
-            slack = 0.01 * n + 1
+            first, last = bisect_left(delays, value) + 1, bisect_right(delays, value)
             assert first <= last and first - slack <= share * n <= last + slack
 
 
 def assert_phrases(found, exact: dict[str, int], total: int) -> None:
     rows = rows_of(found)
-    assert {row[0] for row in rows} >= {phrase for phrase, n in exact.items() if n >= 0.0004 * total}
+    assert {row[0] for row in rows} >= {text for text, n in exact.items() if n >= 0.0004 * total}
     for phrase, estimate, n_total in rows:
         assert n_total == total and exact[phrase] >= 0.0002 * total
         assert abs(estimate - exact[phrase]) <= 0.0001 * total

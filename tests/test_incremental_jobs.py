@@ -56,7 +56,8 @@ def run_in_parts(spark, job, folder: Path):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.path == request.path]
+    selected = [item for item in request.session.items if item.path == request.path]
+    jobs = [item.callspec.params["job"] for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {
         job: pool.submit(run_in_parts, spark, job, tmp_path_factory.mktemp(job.__name__))

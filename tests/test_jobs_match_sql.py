@@ -53,6 +53,7 @@ STATEMENTS = {
     threads.thread_order: threads_sql.PLACES_IN_THREADS,
     threads.comment_subtree_totals: threads_sql.SUBTREE_TOTALS,
     threads.nest_all_threads: threads_sql.NESTED_THREADS,
+    threads.nest_thread_pages: threads_sql.THREAD_PAGES,
     threads.clean_comments: threads_sql.CLEAN_COMMENTS,
     threads.comment_table_merge: threads_sql.CURRENT_COMMENTS,
     history.post_edit_history: history_sql.BODY_VERSIONS,
@@ -60,6 +61,7 @@ STATEMENTS = {
     history.hot_listing_spells: history_sql.HOT_SPELLS,
     history.comments_from_log: history_sql.RECOVERED_COMMENTS,
     audits.comment_filter_audit: audits_sql.FILTER_VERDICTS,
+    audits.missed_notice_openings: audits_sql.MISSED_NOTICES,
     audits.listing_coverage: audits_sql.LISTING_COVERAGE,
     audits.dump_integrity_audit: audits_sql.INTEGRITY_PROBLEMS,
     audits.schema_drift_report: audits_sql.FIELDS_AND_TYPES,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.posts import NOTICE, comment, messages, post
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from threadflow.jobs import layers
 from threadflow.plans.layers import SilverRules
 from threadflow.schemas import LAYERS
@@ -66,6 +66,20 @@ def test_a_restart_reads_only_new_messages_and_absorbs_redeliveries(spark, log,
     assert_rows(run(), [(name, 2, 4) for name in LAYERS])
 
 
+def test_compaction_folds_redeliveries_away(spark, log, store, sample_dir):
+    layers.layers_supervised_run(spark, sample_dir, store.path, source=log.path)
+    log.table(spark).append(messages(spark, b'{"title', post(), first_offset=2), "second")
+    report = layers.layers_compact(spark, sample_dir, store.path, source=log.path)
+    assert_rows(report, [(name, 4, 1) for name in LAYERS])
+    assert "Exchange" not in plan_of(store.layer(spark, "gold").read())
+
+
+def test_a_single_file_reaches_the_layers_in_several_batches(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        layers.layers_fanout_stream(spark, sample_dir, tmp_path, batches=3)
+    assert [len(list(tmp_path.glob(f"{name}/batch=*"))) for name in LAYERS] == [3, 3, 3]
+
+
 def test_a_replay_overwrites_rows_and_later_runs_follow_it(spark, log, store):
     root = f"{store.path}/progress"
     LayerFeed(store, ["silver"]).run(log.stream(spark), progress_folder(spark, root))

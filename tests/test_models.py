@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and by the laws that their outputs must obey."""
+"""Models are measured on held-out data, and checked for the laws that their outputs must obey."""
 
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -48,12 +48,14 @@ def test_terms_of_one_topic_occur_together(topic_run, documents):
     leading = topic_run[0].sort_values(["topic_id", "rank"])
     assert list(leading["rank"]) == list(range(1, 11)) * 10 and leading.term.nunique() >= 40
     for _, probability in leading.groupby("topic_id").probability:
-        assert probability.is_monotonic_decreasing and 0 < probability.min() < probability.sum() <= 1
+        assert probability.is_monotonic_decreasing
+        assert 0 < probability.min() < probability.sum() <= 1
     posts = {term: {post for post in documents if term in documents[post]} for term in leading.term}
     overlaps = defaultdict(list)
     for one, other in combinations(leading.itertuples(), 2):
         if one.term != other.term:
-            overlaps[one.topic_id == other.topic_id].append(jaccard(posts[one.term], posts[other.term]))
+            overlap = jaccard(posts[one.term], posts[other.term])
+            overlaps[one.topic_id == other.topic_id].append(overlap)
     assert mean(overlaps[True]) >= 2 * mean(overlaps[False])
 
 
@@ -155,7 +157,8 @@ def test_neighbours_rediscover_the_subjects_which_the_model_never_sees(spark, la
     subjects = Archive(spark, large_dir).watch_terms()
     found = models.watch_term_neighbours(spark, large_dir)
     assert_matches_sql(found, large_dir, models_sql.CLOSEST_WORDS)
-    alike = found.join(subjects, "term").join(subjects.toDF("neighbour", "subject"), ["neighbour", "subject"])
+    mates = subjects.withColumnRenamed("term", "neighbour")
+    alike = found.join(subjects, "term").join(mates, mates.columns)
     assert alike.select("term").distinct().count() > subjects.select("term").distinct().count() / 2
 
 

@@ -53,7 +53,8 @@ def test_scan_in_order_spreads_a_hot_group(lopsided, many_tasks):
 
 
 def test_ranking_cuts_groups_before_the_shuffle(lopsided):
-    for ranked in (top_rows(lopsided, ["name"], ["step"], 5), latest_rows(lopsided, ["name"], "step")):
+    best = top_rows(lopsided, ["name"], ["step"], 5)
+    for ranked in (best, latest_rows(lopsided, ["name"], "step")):
         before_shuffle = plan_of(ranked).partition("Exchange")[2]
         assert "WindowGroupLimit" in before_shuffle
 
@@ -69,7 +70,8 @@ def test_skew_join_splits_a_hot_key_between_aggregations(spark, configure):
     )
     rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id % 500) AS key", "id")
     totals = rows.groupBy("key").count()
-    joined = skew_join(rows, totals, ["key"]).groupBy("key", "count").agg(F.expr("count_if(id >= 0)"))
+    recount = F.expr("count_if(id >= 0)")
+    joined = skew_join(rows, totals, ["key"]).groupBy("key", "count").agg(recount)
     assert all(row[1] == row[2] for row in joined.collect())
     assert "skew=true" in plan_of(joined)
 

@@ -106,7 +106,8 @@ def test_dumps_come_back_unchanged_for_any_community_name(spark, odd_dir, tmp_pa
     land_dump(posts, path)
     assert_rows(read_dump(spark, path, FORUM_POSTS), posts)
     for name in {*COMMUNITIES, "unknown"}:
-        assert_rows(read_dump(spark, path, FORUM_POSTS, [name]), posts.where(posts.community == name))
+        wanted = posts.where(posts.community == name)
+        assert_rows(read_dump(spark, path, FORUM_POSTS, [name]), wanted)
 
 
 def test_a_missing_table_is_an_error_for_streams_too(spark, tmp_path):

@@ -57,7 +57,7 @@ def test_links_end_at_ascii_white_space(spark):
 
 def test_hosts_come_only_from_the_start_of_a_link(spark):
     cases = {
-        "https://WWW.News.example./x http://www.www.b.example:80": ["news.example", "www.b.example"],
+        "https://WWW.A.example./x http://www.www.b.example:80": ["a.example", "www.b.example"],
         "httpd(http://hidden.example) https://www. HTTP://loud.example": [],
     }
     assert applied(spark, text.link_hosts, cases) == cases
@@ -127,6 +127,6 @@ def test_epochs_outside_the_calendar_become_null(spark):
 
 
 def test_days_and_weeks_ignore_the_session_zone(spark):
-    late_sunday = {datetime(2025, 3, 9, 23, 59, 59, tzinfo=UTC): None}
-    assert [*applied(spark, times.utc_day, late_sunday, "timestamp").values()] == [date(2025, 3, 9)]
-    assert [*applied(spark, times.utc_week, late_sunday, "timestamp").values()] == [date(2025, 3, 3)]
+    sunday = frame(spark, [(datetime(2025, 3, 9, 23, 59, 59, tzinfo=UTC),)], "time timestamp")
+    periods = sunday.select(times.utc_day("time"), times.utc_week("time"))
+    assert_rows(periods, [(date(2025, 3, 9), date(2025, 3, 3))])

@@ -52,7 +52,8 @@ def activity_rollup(clean: DataFrame) -> DataFrame:
 
 def repetitive_accounts(clean: DataFrame, min_comments: int = 3) -> DataFrame:
     """Authors with at most half as many distinct bodies as comments, and their posting rhythm."""
-    comments = materialize(clean.where("body != ''").select("author", "body", "community", "created"))
+    narrow = materialize(clean.select("author", "body", "community", "created"))
+    comments = narrow.where("body != ''")
     suspects = materialize(
         comments.groupBy("author", "body")
         .count()
@@ -93,7 +94,7 @@ def _median_gaps(comments: DataFrame) -> DataFrame:
 def cited_hosts(kept: DataFrame) -> DataFrame:
     """The sites that comments link to, with how many comments, authors and communities do so."""
     citations = (
-        kept.select("comment_id", "author", "community", F.explode(link_hosts("body")).alias("host"))
+        kept.withColumn("host", F.explode(link_hosts("body")))
         .groupBy("host", "comment_id", "author", "community")
         .count()
     )

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from threadflow.functions.times import is_sound_epoch
 from threadflow.operators.joins import skew_join
-from threadflow.plans.comments import drop_placeholders, latest_comments, verdict
+from threadflow.plans.comments import drop_placeholders, kept_comments, latest_comments, verdict
 from threadflow.plans.posts import LISTING_SIZE, POLL, distinct_snapshots, list_posts
 
+# A greeting for any community, in any case and after any white space.
+GREETING = r"(?i)^\s*welcome to r/[^!\s]+!"
+
 
 def filter_audit(fetches: DataFrame) -> DataFrame:
     """Per community, the comments and authors that each cleaning rule removes or keeps."""
@@ -19,6 +22,16 @@ def filter_audit(fetches: DataFrame) -> DataFrame:
     )
 
 
+def missed_notices(fetches: DataFrame) -> DataFrame:
+    """The exact openings of greetings that pass the notice rule, with who writes them how often."""
+    return (
+        kept_comments(fetches)
+        .where(F.col("body").rlike(GREETING))
+        .groupBy(F.regexp_extract("body", GREETING, 0).alias("opening"))
+        .agg(F.count("*").alias("n_comments"), F.count_distinct("author").alias("n_authors"))
+    )
+
+
 def listing_coverage(polls: DataFrame, size: int = LISTING_SIZE) -> DataFrame:
     """Per community, how many posts listings of this size catch, miss and repeat."""
     entries = list_posts(distinct_snapshots(polls), POLL, size)

@@ -26,8 +26,9 @@ def with_polarity(rows: DataFrame, text: str, lexicon: WordList) -> DataFrame:
     """
     tokenized, polarity = lexicon.lookup(rows.withColumn("tokens", tokenize(text)), "tokens")
     worth = f"({polarity}) * if(get(tokens, i - 1) IN {NEGATIONS}, -1, 1)"
+    hits = F.expr(f"array_compact(transform(tokens, (token, i) -> {worth}))")
     return (
-        tokenized.withColumn("hits", F.expr(f"array_compact(transform(tokens, (token, i) -> {worth}))"))
+        tokenized.withColumn("hits", hits)
         .withColumn("polarity_sum", F.expr("aggregate(hits, 0L, (total, hit) -> total + hit)"))
         .selectExpr(
             *rows.columns,

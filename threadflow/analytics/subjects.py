@@ -1,9 +1,9 @@
 """What is said about the watched parties, offices and issues."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from threadflow.analytics.terms import BASELINE_DAYS, TIE_DECIMALS, post_terms
+from threadflow.analytics.terms import TIE_DECIMALS, post_terms, week_before
 from threadflow.functions.text import tokenize
 from threadflow.functions.times import utc_day, utc_week
 from threadflow.operators.joins import skew_join
@@ -26,7 +26,7 @@ def _watched_words(watch_terms: DataFrame) -> WordList:
     return word_list(watch_terms.selectExpr("term AS word"))
 
 
-def _daily_mentions(scored: DataFrame, watch_terms: DataFrame):
+def _daily_mentions(scored: DataFrame, watch_terms: DataFrame) -> GroupedData:
     dated = scored.where("created IS NOT NULL").withColumn("day", utc_day("created"))
     found = mentions(dated, watch_terms, "comment_id", "day", "author", "polarity_sum")
     return found.groupBy("subject", "day")
@@ -53,7 +53,7 @@ def shift_alerts(
         F.expr("sum(double(polarity_sum)) AS total"),
         F.expr("sum(pow(polarity_sum, 2)) AS squares"),
     )
-    week = Window.partitionBy("subject").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
+    week = week_before("subject")
     baseline = {f"base_{name}": F.sum(name).over(week) for name in ("n", "total", "squares")}
     # The test is multiplied out to whole numbers, so a day exactly on the limit is no alert.
     spread = "abs(base_n * base_squares - pow(base_total, 2))"
@@ -66,7 +66,7 @@ def shift_alerts(
         "coalesce(base_n, 0) AS n_baseline",
         "base_total / base_n AS baseline_mean",
         f"sqrt({spread}) / base_n AS baseline_sd",
-        f"(n >= {min_comments:d} AND base_n >= {min_comments:d} AND {breaks_away}) IS TRUE AS alert",
+        f"(least(n, base_n) >= {min_comments:d} AND {breaks_away}) IS TRUE AS alert",
     )
 
 
@@ -101,7 +101,8 @@ def associated_terms(
 ) -> DataFrame:
     """The terms whose comments overlap most (Jaccard) with the comments about each subject."""
     texts = clean.select("comment_id", F.array_distinct(tokenize("body")).alias("terms"))
-    texts = keep_words(texts.withColumn("watched", F.col("terms")), "watched", _watched_words(watch_terms))
+    texts = texts.withColumn("watched", F.col("terms"))
+    texts = keep_words(texts, "watched", _watched_words(watch_terms))
     texts = materialize(remove_words(texts, "terms", stop_words))
     named = texts.withColumn("term", F.explode("watched")).join(watch_terms, "term")
     about = drop_copies(named, ["comment_id", "subject"])

@@ -1,6 +1,6 @@
 """Term statistics: frequencies, vocabulary, keywords, phrases and trends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadflow.functions.text import each_token, tokenize
@@ -24,6 +24,11 @@ BASELINE_DAYS = 7
 TIE_DECIMALS = 9
 
 
+def week_before(series: str) -> WindowSpec:
+    """The seven calendar days before a row's ``day``, in a table of one row per series and day."""
+    return Window.partitionBy(series).orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
+
+
 def with_terms(rows: DataFrame, text: str, stop_words: WordList) -> DataFrame:
     """Add ``terms``: the tokens of a text column that are no stop words."""
     return remove_words(rows.withColumn("terms", tokenize(text)), "terms", stop_words)
@@ -171,10 +176,9 @@ def trending_terms(
         .agg(F.count("*").alias("n_comments"))
     )
     first_full_day = daily.select(F.date_add(F.min("day"), BASELINE_DAYS)).scalar()
-    before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
     surges = (
         daily.where("term IS NOT NULL")
-        .withColumn("n_before", F.zeroifnull(F.sum("n_comments").over(before)))
+        .withColumn("n_before", F.zeroifnull(F.sum("n_comments").over(week_before("term"))))
         .where((F.col("day") >= first_full_day) & (F.col("n_comments") >= min_comments))
         .withColumn("surge", F.expr("n_comments / (n_before + 1)"))
     )

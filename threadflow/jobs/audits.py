@@ -14,17 +14,22 @@ def comment_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_health.filter_audit(Archive(spark, data_dir).comments())
 
 
+def missed_notice_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greetings that the notice rule lets through, as candidates for silver's notice openings."""
+    return dump_health.missed_notices(Archive(spark, data_dir).comments())
+
+
 def listing_coverage(
     spark: SparkSession, data_dir: str, listing_size: int = LISTING_SIZE
 ) -> DataFrame:
     """How many posts the listings miss and how often they repeat one, to choose their size."""
-    return dump_health.listing_coverage(Archive(spark, data_dir).posts(), listing_size)
+    return dump_health.listing_coverage(Archive(spark, data_dir).read("forum_posts"), listing_size)
 
 
 def dump_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed comments whose post or parent is missing, or whose time is impossible."""
     archive = Archive(spark, data_dir)
-    return dump_health.integrity_problems(archive.posts(), archive.comments())
+    return dump_health.integrity_problems(archive.read("forum_posts"), archive.comments())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

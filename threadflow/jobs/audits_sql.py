@@ -12,6 +12,11 @@ FROM (SELECT community,
              count(*) AS n_comments, count(DISTINCT author) AS n_authors
       FROM latest GROUP BY ALL)"""
 
+MISSED_NOTICES = rf"""WITH {sql.CLEAN}
+SELECT regexp_extract(body, '(?i)^[[:space:]]*welcome to r/[^![:space:]]+!') AS opening,
+       count(*) AS n_comments, count(DISTINCT author) AS n_authors
+FROM kept WHERE opening != '' GROUP BY ALL"""
+
 LISTING_COVERAGE = f"""
 WITH {listed("(SELECT DISTINCT * FROM forum_posts)", "community, polled_at")},
 per_post AS (

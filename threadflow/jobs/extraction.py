@@ -42,7 +42,7 @@ def _publish_listings(
     archive: Archive, publisher: Publisher, settings: ExtractSettings
 ) -> DataFrame:
     label = _pass_label(archive, settings)
-    listed = current_listings(archive.posts(), archive.comments(), settings)
+    listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
     return publisher.publish(check_posts(listed), ["community", "category", "post_id"], label)
 
 
@@ -60,7 +60,7 @@ def extract_listings(
     """
     archive = Archive(spark, data_dir)
     settings = ExtractSettings(communities, listing_size)
-    listed = current_listings(archive.posts(), archive.comments(), settings)
+    listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
     stored = write_table(listed, f"{output_folder(spark, out_dir)}/listings")
     return stored.select("*", F.posexplode_outer("comments").alias("index", "comment")).selectExpr(
         "community",
@@ -218,7 +218,7 @@ def community_dump_read(
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     run_together(
         spark,
-        partial(land_dump, archive.posts(), f"{folder}/posts"),
+        partial(land_dump, archive.read("forum_posts"), f"{folder}/posts"),
         partial(land_dump, archive.comments(), f"{folder}/comments"),
     )
     posts = latest_posts(read_dump(spark, f"{folder}/posts", FORUM_POSTS, [community]))

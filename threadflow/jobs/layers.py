@@ -5,9 +5,10 @@ is a Cassandra address or a folder, and by default ``out_dir``, which also holds
 A job ends when it has caught up, unless ``every_seconds`` keeps it looking for more.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,19 @@ from threadflow.plans.layers import LEGACY_SILVER, GoldRules, SilverRules, bronz
 from threadflow.plans.sightings import drop_redeliveries, parse_only
 from threadflow.schemas import LAYERS, POSITION, TOKENIZED_COMMENTS
 from threadflow.sources.archive import Archive
-from threadflow.sources.message_log import FolderLog, open_log
+from threadflow.sources.message_log import FolderLog
 from threadflow.sources.stores import FolderStore, open_store
 from threadflow.streaming.dead_letters import GuardedFeed
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.runner import progress_folder
-from threadflow.workspace import output_folder
+from threadflow.workspace import output_folder, run_together
+
+log = logging.getLogger(__name__)
 
 # Where the restart and replay drills cut the log in two.
 DRILL_CUT = datetime(2025, 3, 17, tzinfo=UTC)
 
 
-def _messages(archive: Archive, source: str | None) -> DataFrame:
-    return open_log(source).stream(archive.spark) if source else archive.stream("post_messages")
-
-
 def _fill_layer(
     name: str,
     messages: DataFrame,
@@ -85,7 +84,7 @@ def bronze_ingest(
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Stream the log into bronze: decode each message, parse it and give it an id."""
-    messages = _messages(Archive(spark, data_dir), source)
+    messages = Archive(spark, data_dir).message_stream(source)
     stored = _fill_layer("bronze", messages, out_dir, sink, every_seconds)
     return stored.withColumn("n_comments", F.json_array_length("comments"))
 
@@ -101,7 +100,7 @@ def silver_clean(
     link_pattern: str = LINK,
 ) -> DataFrame:
     """Stream the log into silver: drop notices, strip links from comments, convert the epoch."""
-    messages = _messages(Archive(spark, data_dir), source)
+    messages = Archive(spark, data_dir).message_stream(source)
     rules = SilverRules(notice_openings, link_pattern)
     stored = _fill_layer("silver", messages, out_dir, sink, every_seconds, silver_rules=rules)
     parsed = from_stored(stored.withColumn("as_text", F.col("comments")))
@@ -125,7 +124,8 @@ def gold_tokenize(
 ) -> DataFrame:
     """Stream the log into gold: lower-case each body, tokenize it and remove stop words."""
     archive = Archive(spark, data_dir)
-    messages, rules = _messages(archive, source), GoldRules(archive.stop_words(), token_pattern)
+    messages = archive.message_stream(source)
+    rules = GoldRules(archive.stop_words(), token_pattern)
     stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
     return stored.select(
         *_position(stored),
@@ -151,7 +151,7 @@ def gold_comment_tokens(
 ) -> DataFrame:
     """Build gold with tokenized comments, and return one row per stored comment."""
     archive = Archive(spark, data_dir)
-    messages = _messages(archive, source)
+    messages = archive.message_stream(source)
     rules = GoldRules(archive.stop_words(), tokenize_comments=True)
     stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
     comments = F.posexplode(F.from_json("comments", TOKENIZED_COMMENTS)).alias("index", "comment")
@@ -218,7 +218,7 @@ def layers_fanout_stream(
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     feed = _full_feed(archive, sink or folder)
     if source:
-        messages = _messages(archive, source)
+        messages = archive.message_stream(source)
     else:
         messages = archive.stream_in_batches("post_messages", batches, f"{folder}/split_log")
     feed.run(messages, _progress(spark, folder, replay), every_seconds)
@@ -262,7 +262,7 @@ def layers_supervised_run(
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     feed = _full_feed(archive, sink or folder)
-    messages = _messages(archive, source)
+    messages = archive.message_stream(source)
     written = feed.run_and_report(messages, _progress(spark, folder, replay), every_seconds)
     reports = (
         feed.store.layer(spark, name)
@@ -273,6 +273,30 @@ def layers_supervised_run(
     return reduce(DataFrame.union, reports)
 
 
+def layers_compact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Catch up with the log, then fold each layer into one snapshot that is read without a shuffle.
+
+    Nothing is deleted. The batch folders that are no longer needed are counted and logged.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    feed = _full_feed(archive, folder)
+    feed.run(archive.message_stream(source), _progress(spark, folder))
+
+    def compact(name: str) -> DataFrame:
+        table = feed.store.layer(spark, name)
+        spare = table.compact()
+        if spare:
+            log.warning("%s no longer needs the folders from %s to %s", name, spare[0], spare[-1])
+        return table.read().selectExpr(
+            f"'{name}' AS layer", "count(*) AS n_rows", f"{len(spare)} AS n_spare_folders"
+        )
+
+    reports = run_together(spark, *(partial(compact, name) for name in feed.layers))
+    return reduce(DataFrame.union, reports)
+
+
 def layers_resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: datetime = DRILL_CUT
 ) -> DataFrame:
@@ -282,13 +306,13 @@ def layers_resume_after_stop(
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     feed = _full_feed(archive, folder)
-    log = FolderLog(f"{folder}/messages")
+    landed = FolderLog(f"{folder}/messages")
     is_early = F.col("msg_time") < cut
     states = []
     for run, arrivals in enumerate([is_early, ~is_early, None], start=1):
         if arrivals is not None:
-            log.table(spark).append(archive.read("post_messages").where(arrivals), f"run{run}")
-        feed.run(log.stream(spark), _progress(spark, folder))
+            landed.table(spark).append(archive.read("post_messages").where(arrivals), f"run{run}")
+        feed.run(landed.stream(spark), _progress(spark, folder))
         # The rows without an id keep empty tables in the report.
         names = spark.range(1).selectExpr(f"explode(array{tuple(LAYERS)}) AS layer")
         state = _stacked_layers(spark, feed).unionByName(names, allowMissingColumns=True)
@@ -348,7 +372,7 @@ def stream_dead_letter(
     """Validate messages in front of bronze, divert bad ones, and tell where each one went."""
     store = FolderStore(output_folder(spark, out_dir))
     guarded = GuardedFeed(LayerFeed(store, ["bronze"]), f"{store.path}/dead_letters")
-    messages = _messages(Archive(spark, data_dir), source)
+    messages = Archive(spark, data_dir).message_stream(source)
     guarded.run(messages, f"{store.path}/progress/guarded", every_seconds)
 
     passed = store.layer(spark, "bronze").read()

@@ -1,7 +1,8 @@
 """Jobs that keep a result table up to date from a stream.
 
 Each catches up with its input and returns the result. Run one again with the same ``out_dir``
-to go on from there, or pass ``every_seconds`` to keep it running.
+to go on from there, or pass ``every_seconds`` to keep it running. ``source`` is a Kafka address
+or a message folder to read in place of the archive's own log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,26 @@ def post_state_merge(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Merge repeated sightings into a table with one current row per post."""
     view = post_views.PostState(spark, f"{output_folder(spark, out_dir)}/post_state")
-    return view.follow(Archive(spark, data_dir).stream("post_messages"), every_seconds)
+    return view.follow(Archive(spark, data_dir).message_stream(source), every_seconds)
 
 
 def stream_distinct_posts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Pass each text of a post on only once, although every poll sends it again."""
     archive = Archive(spark, data_dir)
     folder = f"{output_folder(spark, out_dir)}/distinct_texts"
     view = post_views.DistinctTexts(spark, folder, archive.stop_words())
-    return view.follow(archive.stream("post_messages"), every_seconds).selectExpr(
+    return view.follow(archive.message_stream(source), every_seconds).selectExpr(
         "url", "created", "post_body", "array_join(terms, ' ') AS cleaned_post_body_tokens"
     )
 
@@ -41,28 +44,31 @@ def stream_hourly_activity(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep hourly counts of the sightings in each listing."""
     view = post_views.HourlyActivity(spark, f"{output_folder(spark, out_dir)}/hourly_activity")
-    return view.follow(Archive(spark, data_dir).stream("post_messages"), every_seconds)
+    return view.follow(Archive(spark, data_dir).message_stream(source), every_seconds)
 
 
 def stream_new_to_hot(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Match new posts with their first sighting in the hot listing, and report the wait."""
     view = post_views.NewToHot(spark, f"{output_folder(spark, out_dir)}/new_to_hot")
-    return view.follow(Archive(spark, data_dir).stream("post_messages"), every_seconds)
+    return view.follow(Archive(spark, data_dir).message_stream(source), every_seconds)
 
 
 def stream_subject_sentiment(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep an hourly view of how the listed posts speak about each watched subject."""
@@ -71,7 +77,7 @@ def stream_subject_sentiment(
     view = post_views.HourlySubjectSentiment(
         spark, folder, archive.watch_terms(), archive.lexicon()
     )
-    return view.follow(archive.stream("post_messages"), every_seconds)
+    return view.follow(archive.message_stream(source), every_seconds)
 
 
 def stream_sliding_terms(

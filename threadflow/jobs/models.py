@@ -102,6 +102,7 @@ def sentiment_stream_scoring(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
+    source: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Label the posts and comments of arriving messages with a saved sentiment model.
@@ -114,7 +115,7 @@ def sentiment_stream_scoring(
         if not Folder(spark, model_dir).exists():
             SentimentModel.fit(clean_comments(archive.comments()), archive.labels()).save(model_dir)
     view = PredictedSentiment(spark, f"{folder}/predicted_sentiment", model_dir)
-    return view.follow(archive.stream("post_messages"), every_seconds)
+    return view.follow(archive.message_stream(source), every_seconds)
 
 
 def watch_term_neighbours(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -19,22 +19,22 @@ def created(epoch: str) -> str:
                THEN make_timestamp(floor({epoch})::BIGINT * 1000000) END"""
 
 
-def tokens(text: str, pattern: str = "[a-z0-9_]+") -> str:
-    # DuckDB lower-cases a dotted capital I to a bare i; Unicode keeps the dot as a mark.
-    return f"regexp_extract_all({lower(text)}, '{pattern}')"
-
-
 def lower(text: str) -> str:
+    """DuckDB lower-cases a dotted capital I to a bare i; Unicode keeps the dot as a mark."""
     return f"lower(replace({text}, chr(304), 'i' || chr(775)))"
 
 
+def tokens(text: str, pattern: str = "[a-z0-9_]+") -> str:
+    return f"regexp_extract_all({lower(text)}, '{pattern}')"
+
+
 def terms(text: str, pattern: str = "[a-z0-9_]+") -> str:
     """Needs the one-row table ``stops`` in the FROM clause."""
     return f"list_filter({tokens(text, pattern)}, lambda t: NOT list_contains(stop_list, t))"
 
 
 def joined(items: str, separator: str = "' '") -> str:
-    return f"CASE WHEN {items} IS NOT NULL THEN coalesce(array_to_string({items}, {separator}), '') END"
+    return f"if({items} IS NULL, NULL, coalesce(array_to_string({items}, {separator}), ''))"
 
 
 def comment_text(comments: str) -> str:
@@ -55,7 +55,8 @@ def json_number(value: str) -> str:
 def comments_json(comments: str) -> str:
     fields = f"""concat_ws(',', '"body":' || CASE WHEN c.body IS NOT NULL THEN to_json(c.body) END,
         '"score":' || c.score, '"created_utc":' || {json_number("c.created_utc")})"""
-    objects = f"list_transform({comments}, lambda c: '{{' || {fields} || '}}')"
+    item = f"if(c IS NULL, 'null', '{{' || {fields} || '}}')"
+    objects = f"list_transform({comments}, lambda c: {item})"
     return f"'[' || {joined(objects, "','")} || ']'"
 
 
@@ -71,8 +72,9 @@ def json_double(value: str) -> str:
 def json_comments(value: str) -> str:
     return f"""CASE WHEN json_type({value}) = 'ARRAY' THEN list_transform(
         json_extract({value}, '$[*]'),
-        lambda c: {{body: c ->> 'body', score: {json_int("(c -> 'score')")},
-                   created_utc: {json_double("(c -> 'created_utc')")}}}) END"""
+        lambda c: CASE WHEN json_type(c) = 'OBJECT' THEN {{
+            body: c ->> 'body', score: {json_int("(c -> 'score')")},
+            created_utc: {json_double("(c -> 'created_utc')")}}} END) END"""
 
 
 def json_object(text: str) -> str:
@@ -132,7 +134,8 @@ latest AS (
 CLEAN = f"""{LATEST},
 kept AS (
     SELECT * FROM latest
-    WHERE kind != 'more' AND NOT contains(lower(author), 'bot') AND NOT starts_with(body, {NOTICE})),
+    WHERE kind != 'more' AND NOT contains(lower(author), 'bot')
+      AND NOT starts_with(body, {NOTICE})),
 clean AS (
     SELECT comment_id, post_id, parent_id, community, author,
            regexp_replace(body, {LINK}, '', 'g') AS body, score, {created("created_utc")} AS created
@@ -186,7 +189,7 @@ def lenient_double(value: str) -> str:
         WHEN json_type({value}) = 'VARCHAR'
           AND regexp_full_match({value} ->> '$', '-?[0-9]+(\.[0-9]+)?')
           THEN ({value} ->> '$')::DOUBLE
-        ELSE {json_double(value)} END"""
+        ELSE {json_double(value)} + 0.0 END"""
 
 
 def problems(source: str, key: str) -> str:

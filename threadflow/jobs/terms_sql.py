@@ -13,7 +13,8 @@ uses AS (
     SELECT DISTINCT comment_id, created, unnest({sql.terms("body")}) AS term FROM clean, stops)"""
 
 TOP_TERMS = f"""WITH {sql.BRONZE}, {sql.STOPS}
-SELECT category, row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, term)::INT AS rank,
+SELECT category,
+       row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, term)::INT AS rank,
        term, count(*) AS n_occurrences
 FROM (SELECT category, unnest({sql.terms("post_body")}) AS term FROM bronze, stops)
 WHERE category IS NOT NULL GROUP BY category, term QUALIFY rank <= 20"""

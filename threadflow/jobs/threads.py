@@ -12,7 +12,13 @@ from threadflow.operators.trees import place_in_threads, subtree_totals
 from threadflow.plans import comments
 from threadflow.plans.comment_table import comment_table, merge_load
 from threadflow.plans.posts import latest_posts
-from threadflow.plans.threads import attach_comments, tree_nodes
+from threadflow.plans.threads import (
+    PAGE_SIZE,
+    attach_comments,
+    human_comments_in_order,
+    nest_in_pages,
+    tree_nodes,
+)
 from threadflow.sources.archive import Archive
 from threadflow.sources.tables import write_table
 from threadflow.workspace import output_folder
@@ -49,6 +55,20 @@ def nest_all_threads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def nest_thread_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write every thread as ordered pages of comments, so that no record grows with a thread."""
+    latest = comments.latest_comments(Archive(spark, data_dir).comments())
+    pages = nest_in_pages(human_comments_in_order(latest), page_size)
+    return write_table(pages, f"{output_folder(spark, out_dir)}/thread_pages").select(
+        "post_id",
+        "page",
+        F.size("comments").alias("n_comments"),
+        comment_text(F.col("comments")).alias("comment_text"),
+    )
+
+
 def clean_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flat table of comments that pass all cleaning rules, the base for analysis."""
     clean = comments.clean_comments(Archive(spark, data_dir).comments())

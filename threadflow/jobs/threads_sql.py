@@ -20,6 +20,11 @@ SELECT post_id, community, title, score, {sql.comments_json("items")} AS comment
        len(items)::INT AS n_comments, {sql.comment_text("items")} AS comment_text
 FROM (SELECT *, coalesce(comments, []) AS items FROM posts LEFT JOIN nested USING (post_id))"""
 
+THREAD_PAGES = f"""{_TREES}
+SELECT post_id, (ordinal - 1) // 100 + 1 AS page, count(*)::INT AS n_comments,
+       string_agg(coalesce(body, ''), chr(10) ORDER BY ordinal) AS comment_text
+FROM placed WHERE NOT contains(lower(author), 'bot') GROUP BY ALL"""
+
 CLEAN_COMMENTS = f"WITH {sql.CLEAN} SELECT * FROM clean"
 
 CURRENT_COMMENTS = f"""WITH {sql.LATEST}

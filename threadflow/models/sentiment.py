@@ -78,7 +78,8 @@ class SentimentModel:
 def with_splits(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Comments with their ``actual`` label and ``split``: 'train', 'test' or 'unlabelled'."""
     split = "CASE holdout WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'unlabelled' END"
-    return clean.join(usable_labels(labels), "comment_id", "left").withColumn("split", F.expr(split))
+    labelled = clean.join(usable_labels(labels), "comment_id", "left")
+    return labelled.withColumn("split", F.expr(split))
 
 
 def held_out_metrics(predictions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from threadflow.analytics.terms import counts_by_term_id, vocabulary
 from threadflow.functions.times import epoch_to_timestamp, utc_week
 from threadflow.operators.ranking import top_rows
 from threadflow.schemas import LONG, TEXT, record
-from threadflow.workspace import materialize, run_together
+from threadflow.workspace import materialize, run_together, stage, task_count
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class Corpus:
     @classmethod
     def learn(cls, counts: DataFrame) -> "Corpus":
         """The corpus over the terms that at least two of these posts use."""
-        terms = materialize(vocabulary(counts).select(*_VOCABULARY.names))
+        terms = stage(vocabulary(counts).select(*_VOCABULARY.names))
         return cls.encode(counts, terms, min(max(terms.count(), 1), OWN_COLUMNS + SHARED_COLUMNS))
 
     @classmethod
@@ -60,7 +60,7 @@ class Corpus:
         column = F.expr(f"int(least(term_id, {OWN_COLUMNS} + term_id % {SHARED_COLUMNS}))")
         entries = (
             counts_by_term_id(counts, terms)
-            .repartition("post_id")
+            .repartition(task_count(counts.sparkSession), "post_id")
             .groupBy("post_id", column.alias("column"))
             .agg(F.sum("tf").alias("tf"))
             .groupBy("post_id")
@@ -90,18 +90,17 @@ class TopicModel:
             log.warning("no two posts share a term, so the topics will mean nothing")
             blank = _sparse_vector(corpus.width, "array(0)", "array(0)")
             documents, n_documents = spark.range(1).select(F.expr("id AS post_id"), blank), 1
-        most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(math.ceil(n_documents / DOCUMENTS_PER_TASK), most_tasks)
-        # Each step draws a share of the documents: two to six passes over them in all.
-        share = min(max(DOCUMENTS_PER_STEP / n_documents, 0.1), 0.3)
+        n_tasks = min(math.ceil(n_documents / DOCUMENTS_PER_TASK), task_count(spark))
+        # Each step draws a share of the documents: two to five passes over them in all.
+        share = min(max(DOCUMENTS_PER_STEP / n_documents, 2 / ITERATIONS), 5 / ITERATIONS)
         learner = LDA(
             k=n_topics,
             seed=seed,
             maxIter=ITERATIONS,
             subsamplingRate=share,
             learningOffset=1.0,
-            docConcentration=[0.5],
-            topicConcentration=0.3,
+            docConcentration=[1.0],
+            topicConcentration=0.2,
             optimizeDocConcentration=False,
         )
         in_order = documents.repartition(n_tasks, "post_id").sortWithinPartitions("post_id")

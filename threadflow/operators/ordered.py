@@ -18,8 +18,8 @@ def scan_in_order(
     group: Sequence[str],
     order: Sequence[str],
     *,
-    totals: Mapping[str, Column | str] = {},
-    peaks: Mapping[str, Column | str] = {},
+    totals: Mapping[str, Column | str] | None = None,
+    peaks: Mapping[str, Column | str] | None = None,
     neighbours: Sequence[str] = (),
 ) -> DataFrame:
     """Walk each group in ascending ``order``, which must not have ties.
@@ -28,6 +28,7 @@ def scan_in_order(
     ``neighbours``, the structs ``previous`` and ``following`` hold these columns of the adjacent
     rows, and are null at the ends of the group. An empty ``group`` walks the whole table.
     """
+    totals, peaks = totals or {}, peaks or {}
     piece = Window.partitionBy("_range", *group).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = {name: F.sum(value).over(so_far) for name, value in totals.items()}

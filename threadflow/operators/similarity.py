@@ -8,6 +8,9 @@ from threadflow.operators.ranking import top_rows
 from threadflow.workspace import materialize
 
 SIGNATURE_SIZE = 256
+# Signatures of large sets that just reach a threshold of 0.2 share at least this part of the
+# expected members, except about twice in a billion pairs.
+SURELY_SHARED = 0.35
 SKETCH_BITS = 12
 
 
@@ -18,6 +21,8 @@ def similar_sets(members: DataFrame, threshold: float, margin: float) -> DataFra
     overlap is exact for small sets and has a standard error below 0.008 for large ones. A set is
     only ever handled as a signature and a sketch of fixed size.
     """
+    if threshold < 0.2:
+        raise ValueError("the signatures are too short for a threshold below 0.2")
     hashed = materialize(members.select("name", F.xxhash64("member").alias("hash")).distinct())
     sketches = hashed.groupBy("name").agg(F.theta_sketch_agg("hash", SKETCH_BITS).alias("sketch"))
     pairs = _candidates(hashed, threshold)
@@ -41,7 +46,7 @@ def _candidates(hashed: DataFrame, threshold: float) -> DataFrame:
     signatures = top_rows(hashed, ["name"], ["hash"], SIGNATURE_SIZE).drop("rank")
     spread = signatures.groupBy("hash").agg(F.count("*").alias("n_sets"))
     per_set = Window.partitionBy("name")
-    size = F.least(F.count("*").over(per_set), F.lit(threshold * SIGNATURE_SIZE))
+    size = F.least(F.count("*").over(per_set), F.lit(SURELY_SHARED * SIGNATURE_SIZE))
     commonness = F.row_number().over(per_set.orderBy(F.desc("n_sets"), "hash"))
     rare = materialize(
         skew_join(signatures, spread, ["hash"])

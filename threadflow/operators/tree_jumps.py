@@ -39,7 +39,8 @@ def _climb(nodes: DataFrame, thread: Sequence[str]) -> DataFrame:
         climbing = state.where("ancestor IS NOT NULL")
         if path_length >= MAX_PATH_LENGTH:
             ranked = number_rows(climbing, thread, ["path"], "rank")
-            climbing, path_length = stage(ranked.withColumn("path", F.array("rank")).drop("rank")), 1
+            climbing = stage(ranked.withColumn("path", F.array("rank")).drop("rank"))
+            path_length = 1
         targets = climbing.unionByName(arrived).selectExpr(
             *thread, "comment_id AS ancestor", "struct(ancestor, depth, root_id, path) AS above"
         )

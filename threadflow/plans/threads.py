@@ -12,6 +12,7 @@ from threadflow.schemas import COMMENT
 from threadflow.workspace import materialize
 
 THREAD = ("post_id",)
+PAGE_SIZE = 100
 
 
 def tree_nodes(comments: DataFrame, *columns: str) -> DataFrame:
@@ -27,17 +28,28 @@ def human_comments_in_order(
     The tree is ordered before authors are filtered, so replies to bots and deleted accounts stay.
     """
     places = place_in_threads(tree_nodes(comments, *thread), thread)
-    reachable = places.where("ordinal IS NOT NULL").select(*thread, "comment_id", "ordinal")
-    return comments.where(is_human("author", bot_marker)).join(reachable, [*thread, "comment_id"])
+    # A comment has one post. Leaving that out of the key reuses a partitioning by comment_id.
+    key = [name for name in (*thread, "comment_id") if name != "post_id"]
+    reachable = places.where("ordinal IS NOT NULL").select(*key, "ordinal")
+    return comments.where(is_human("author", bot_marker)).join(reachable, key)
 
 
 def nest_comments(ordered: DataFrame, group: Sequence[str] = THREAD) -> DataFrame:
-    """One row per group, with its ``comments`` as an array sorted by ordinal."""
+    """One row per group, with its ``comments`` as an array sorted by ordinal.
+
+    A row has to fit a task. Where a thread may outgrow that, use ``nest_in_pages``.
+    """
     entry = F.struct("ordinal", F.struct(*COMMENT.names).alias("comment"))
     in_order = F.sort_array(F.collect_list(entry))["comment"]
     return ordered.groupBy(*group).agg(in_order.alias("comments"))
 
 
+def nest_in_pages(ordered: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row per post and ``page``, which covers ``page_size`` places of the tree from 1 on."""
+    page = F.expr(f"int((ordinal - 1) DIV {page_size:d}) + 1")
+    return nest_comments(ordered.withColumn("page", page), [*THREAD, "page"])
+
+
 def attach_comments(
     posts: DataFrame,
     comments: DataFrame,

@@ -59,6 +59,10 @@ def _all_problems(of_post: list[str], of_comment: str) -> str:
     return f"array_compact(concat(array({', '.join(of_post)}), coalesce({nested}, array())))"
 
 
+def _without_invalid(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("post", F.expr("if(size(problems) = 0, post, NULL)"))
+
+
 def check_payloads(rows: DataFrame, payload: Column | str) -> DataFrame:
     """Check JSON text. Adds ``problems`` and the converted struct ``post``, null if invalid.
 
@@ -83,7 +87,7 @@ def check_payloads(rows: DataFrame, payload: Column | str) -> DataFrame:
     checked = rows.withColumn("given", parse_variant(payload).try_cast(_as_variants(POST)))
     for name, sql in steps.items():
         checked = checked.withColumn(name, F.expr(sql))
-    return checked.selectExpr(*rows.columns, "if(size(problems) = 0, post, NULL) AS post", "problems")
+    return _without_invalid(checked).select(*rows.columns, "post", "problems")
 
 
 def check_posts(posts: DataFrame) -> DataFrame:
@@ -101,8 +105,5 @@ def check_posts(posts: DataFrame) -> DataFrame:
 
     of_comment = ", ".join(problems("comment", COMMENT, "'comments[' || i || '].'"))
     every = _all_problems(problems("post", POST, "''"), f"array({of_comment})")
-    return (
-        posts.withColumn("post", F.struct(*POST.names))
-        .withColumn("problems", F.expr(every))
-        .withColumn("post", F.expr("if(size(problems) = 0, post, NULL)"))
-    )
+    whole = posts.withColumn("post", F.struct(*POST.names))
+    return _without_invalid(whole.withColumn("problems", F.expr(every)))

@@ -8,16 +8,19 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def open_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def open_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, the launcher decides where it runs."""
     conf = SparkConf().setAppName("threadflow")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **settings}.items()))
+    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

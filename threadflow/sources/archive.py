@@ -5,12 +5,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from threadflow import schemas
 from threadflow.operators.word_lists import WordList, word_list
-from threadflow.sources.files import Folder
+from threadflow.sources.files import Folder, stream_files
+from threadflow.sources.message_log import open_log
 from threadflow.sources.tables import BatchTable
+from threadflow.workspace import task_count
 
 TABLES = {
     "forum_posts": schemas.FORUM_POSTS,
@@ -24,21 +25,9 @@ TABLES = {
     "watch_terms": schemas.WATCH_TERMS,
 }
 
-BATCH_BYTES_PER_CORE = 128 << 20
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files under ``path`` as a stream, oldest first. A backlog comes in bounded batches."""
-    if files_per_batch:
-        bound = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        bound = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **bound)
-
-
 class Archive:
     """Tables named ``<table>.parquet`` in one folder; each is a file or a folder of files."""
 
@@ -70,18 +59,16 @@ class Archive:
         ``split_dir`` first, once.
         """
         spark, schema = self.spark, TABLES[table]
-        cores = spark.sparkContext.defaultParallelism
-        location = Folder(spark, self._path(table))
-        if not location.is_file():
-            per_batch = min(max(location.summary().files // batches, 1), cores)
-            return stream_files(spark, self._pattern(table), schema, per_batch)
-        per_batch = math.ceil(cores / batches)
-        parts = self.read(table).repartition(batches * per_batch)
-        BatchTable(spark, split_dir, schema).append(parts, self.fingerprint([table]))
-        return stream_files(spark, split_dir, schema, per_batch)
+        path, location = self._pattern(table), Folder(spark, self._path(table))
+        if location.is_file():
+            parts = self.read(table).repartition(batches * math.ceil(task_count(spark) / batches))
+            BatchTable(spark, split_dir, schema).append(parts, self.fingerprint([table]))
+            path, location = split_dir, Folder(spark, split_dir)
+        # Files are taken whole, so a batch needs some room beyond its exact share.
+        return stream_files(spark, path, schema, location.summary().bytes / (batches - 0.5))
 
     def posts(self) -> DataFrame:
-        return self.read("forum_posts")
+        return self._read_texts("forum_posts", ["post_id"])
 
     def comments(self) -> DataFrame:
         return self.read("forum_comments")
@@ -92,13 +79,17 @@ class Archive:
         return reader.parquet(self._pattern("forum_posts"), recursiveFileLookup=True)
 
     def messages(self) -> DataFrame:
-        return self._read_for_parsing("post_messages", schemas.POSITION)
+        return self._read_texts("post_messages", schemas.POSITION)
+
+    def message_stream(self, source: str | None = None) -> DataFrame:
+        """The archive's own log as a stream, or the Kafka topic or folder that ``source`` names."""
+        return open_log(source).stream(self.spark) if source else self.stream("post_messages")
 
     def pulled_records(self) -> DataFrame:
-        return self._read_for_parsing("pulled_records", ["record_id"])
+        return self._read_texts("pulled_records", ["record_id"])
 
-    def _read_for_parsing(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table of JSON texts. One too small to give each core a split is spread out."""
+    def _read_texts(self, table: str, key: Sequence[str]) -> DataFrame:
+        """A table of costly texts. One too small to give each core a split is spread by key."""
         cores = self.spark.sparkContext.defaultParallelism
         if Folder(self.spark, self._path(table)).summary().bytes < cores * SMALLEST_SPLIT_BYTES:
             return self.read(table).repartition(cores, *key)

@@ -1,9 +1,25 @@
-"""The few file system calls that the library needs, on any storage that Spark can reach."""
+"""Folders and their files, on any storage that Spark can reach."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+BATCH_BYTES_PER_CORE = 128 << 20
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: float = math.inf
+) -> DataFrame:
+    """The Parquet files under ``path`` as a stream, oldest first.
+
+    A backlog comes in batches that the cluster can hold, or of ``batch_bytes`` if that is less.
+    """
+    bound = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", int(bound) + 1)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 class Summary(NamedTuple):

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.schemas import MESSAGE
-from threadflow.sources.archive import stream_files
-from threadflow.sources.files import Folder
+from threadflow.sources.files import Folder, stream_files
 from threadflow.sources.tables import BatchTable
 from threadflow.workspace import materialize
 
@@ -62,7 +61,6 @@ class FolderLog:
 
     path: str
     topic: str = DEFAULT_TOPIC
-    files_per_batch: int | None = None
 
     def table(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, self.path, MESSAGE)
@@ -101,7 +99,7 @@ class FolderLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the start, then those that are added."""
         Folder(spark, self.path).create()
-        return stream_files(spark, self.path, MESSAGE, self.files_per_batch)
+        return stream_files(spark, self.path, MESSAGE)
 
 
 MessageLog = KafkaLog | FolderLog

@@ -13,7 +13,7 @@ from threadflow.plans.comments import drop_placeholders, latest_comments, verdic
 from threadflow.schemas import INT, LONG, TEXT, TIME, WORDS, record
 from threadflow.sources.tables import BatchTable
 from threadflow.streaming.views import LiveView
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, task_count
 
 BURST_PAUSE_SECONDS = 1_800
 
@@ -100,8 +100,9 @@ class SlidingTerms(LiveView):
 
     @staticmethod
     def _count_changes(newer: DataFrame) -> DataFrame:
+        new_and_old = "stack(2, step, terms, 1, old.step, old.terms, -1) AS (step, terms, n)"
         return (
-            newer.selectExpr("stack(2, step, terms, 1, old.step, old.terms, -1) AS (step, terms, n)")
+            newer.selectExpr(new_and_old)
             .where("step IS NOT NULL")
             .select("step", F.explode("terms").alias("term"), "n")
             .groupBy("step", "term")
@@ -118,8 +119,10 @@ class SlidingTerms(LiveView):
         touched = by_window(changed.select("step")).select("window_start").distinct()
         length = F.expr(f"INTERVAL {self.window_seconds} SECONDS")
         first, last = (touched.select(bound("window_start")).scalar() for bound in (F.min, F.max))
+        nearby = self.changes.read().where(F.col("step").between(first, last + length))
+        # Shuffling by term first moves each change once, not once per window.
         counts = (
-            by_window(self.changes.read().where(F.col("step").between(first, last + length)))
+            by_window(nearby.repartition(task_count(self.spark), "term"))
             .join(touched, "window_start", "left_semi")
             .groupBy("window_start", "term")
             .agg(F.sum("change").alias("n_comments"))

@@ -93,7 +93,8 @@ class DistinctTexts(LiveView):
         bodies = delivered_sightings(batch, "post_body").where("post_body IS NOT NULL")
         texts = bodies.select(*POST_KEY, "post_body", digest("post_body").alias("text"))
         texts = materialize(drop_copies(texts, self.key))
-        unseen = texts.join(self.result.lookup(texts.select(*self.key)), list(self.key), "left_anti")
+        known = self.result.lookup(texts.select(*self.key))
+        unseen = texts.join(known, list(self.key), "left_anti")
         self.result.upsert(with_terms(unseen, "post_body", self.stop_words), label)
 
 

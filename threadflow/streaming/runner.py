@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadflow.sources.files import Folder
-from threadflow.workspace import is_local
+from threadflow.workspace import SHUFFLE_PARTITIONS, task_count
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +73,10 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
-    settings = dict(_STATE_ON_DISK)
+    # Every shuffle partition has a state store of its own, which nothing splits or merges later.
+    settings = _STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(task_count(spark))}
     if Folder(spark, progress_dir).is_mounted():
         settings |= _MOUNTED_PROGRESS
-    if is_local(spark):
-        # Every shuffle partition has a state store of its own, which nothing merges later.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting, _defaults(spark, settings):
         return writer.start(checkpointLocation=progress_dir)
 
