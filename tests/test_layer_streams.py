@@ -1,7 +1,7 @@
 """Stops, failures, replays and interrupts of the layer job."""
 
 import _thread
-import threading
+import time
 from dataclasses import dataclass
 
 import pytest
@@ -16,7 +16,7 @@ from threadflow.sources.message_log import FolderLog
 from threadflow.sources.stores import FolderStore
 from threadflow.streaming.dead_letters import GuardedFeed
 from threadflow.streaming.layers import LayerFeed
-from threadflow.streaming.runner import progress_folder, start_stream, supervise
+from threadflow.streaming.runner import progress_folder, run_stream, start_stream, supervise
 
 
 @pytest.fixture
@@ -111,13 +111,21 @@ def test_one_failing_stream_stops_the_others(spark, log, tmp_path):
     assert not healthy.isActive
 
 
-def test_an_interrupt_stops_the_streams_without_an_error(spark, log, tmp_path):
-    def interrupt_soon(batch, label):
-        threading.Timer(0.5, _thread.interrupt_main).start()
+def interrupt(batch, label) -> None:
+    time.sleep(0.3)
+    _thread.interrupt_main()
+    time.sleep(0.3)
 
-    query = start_stream(log.stream(spark), interrupt_soon, str(tmp_path / "a"), every_seconds=1)
-    supervise(query)
-    assert not query.isActive
+
+def test_an_interrupt_is_the_normal_end_of_an_endless_stream(spark, log, tmp_path):
+    run_stream(log.stream(spark), interrupt, str(tmp_path / "a"), every_seconds=1)
+    assert not spark.streams.active
+
+
+def test_an_interrupt_is_raised_if_the_stream_has_not_caught_up(spark, log, tmp_path):
+    with pytest.raises(KeyboardInterrupt):
+        run_stream(log.stream(spark), interrupt, str(tmp_path / "a"))
+    assert not spark.streams.active
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, log, tmp_path):

@@ -113,6 +113,8 @@ def test_dumps_come_back_unchanged_for_any_community_name(spark, odd_dir, tmp_pa
 def test_a_missing_table_is_an_error_for_streams_too(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="post_messages"):
         Archive(spark, str(tmp_path)).stream("post_messages")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        FolderLog(str(tmp_path / "mistyped")).stream(spark)
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:

@@ -83,6 +83,7 @@ class FolderLog:
         )
         per_task = dict(numbered.groupBy("task").count().collect())
         if not per_task:
+            Folder(table.spark, self.path).create()
             return
         sizes = [per_task.get(task, 0) for task in range(max(per_task) + 1)]
         starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=table.last_number()))
@@ -98,7 +99,6 @@ class FolderLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the start, then those that are added."""
-        Folder(spark, self.path).create()
         return stream_files(spark, self.path, MESSAGE)
 
 

@@ -71,10 +71,15 @@ class LayerFeed:
     def run_and_report(
         self, messages: DataFrame, progress_dir: str, every_seconds: float | None = None
     ) -> dict[str, int]:
-        """Like ``run``, and return the rows written per layer. An error carries them as a note."""
+        """Like ``run``, and return the rows written per layer, also after an interrupt.
+
+        An error carries them as a note.
+        """
         tally = Counter(dict.fromkeys(self.layers, 0))
         try:
             self.run(messages, progress_dir, every_seconds, tally)
+        except KeyboardInterrupt:
+            return dict(tally)
         except Exception as error:
             error.add_note(f"rows written per layer: {dict(tally)}")
             raise

@@ -1,6 +1,6 @@
 """Start streams that hand each batch to a function, and watch over them."""
 
-import logging
+import signal
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -12,8 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from threadflow.sources.files import Folder
 from threadflow.workspace import SHUFFLE_PARTITIONS, task_count
 
-log = logging.getLogger(__name__)
-
 BatchHandler = Callable[[DataFrame, str], object]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -81,26 +79,51 @@ def start_stream(
         return writer.start(checkpointLocation=progress_dir)
 
 
+@contextmanager
+def _noting_interrupts() -> Iterator[list]:
+    """Collect interrupts in a list. Raised at once, one could break a call into the JVM."""
+    received = []
+    if threading.current_thread() is not threading.main_thread():
+        yield received
+        return
+    usual = signal.signal(signal.SIGINT, lambda number, frame: received.append(number))
+    try:
+        yield received
+    finally:
+        signal.signal(signal.SIGINT, usual)
+
+
 def supervise(*queries: StreamingQuery) -> None:
-    """Wait until all queries end, one fails or the user interrupts; stop all; raise any error."""
+    """Wait until all queries end, one fails or the user interrupts. Then stop all of them.
+
+    The failure or the interrupt is raised once they have stopped.
+    """
     try:
-        while any(query.isActive for query in queries):
-            if any(query.exception() for query in queries):
-                break
-            time.sleep(_WATCH_SECONDS)
-        errors = [error for query in queries if (error := query.exception())]
-    except KeyboardInterrupt:
-        log.info("interrupted, stopping %d streams", len(queries))
-        errors = []
+        with _noting_interrupts() as interrupts:
+            while not interrupts and any(query.isActive for query in queries):
+                if any(query.exception() for query in queries):
+                    break
+                time.sleep(_WATCH_SECONDS)
+        for query in queries:
+            if error := query.exception():
+                raise error
+        if interrupts:
+            raise KeyboardInterrupt
     finally:
         for query in queries:
             query.stop()
-    if errors:
-        raise errors[0]
 
 
 def run_stream(
     stream: DataFrame, handle: BatchHandler, progress_dir: str, every_seconds: float | None = None
 ) -> None:
-    """Start one stream and supervise it."""
-    supervise(start_stream(stream, handle, progress_dir, every_seconds))
+    """Start one stream and supervise it.
+
+    An interrupt is the normal end of a stream that keeps looking for input. For one that should
+    catch up it is raised, so that a partial result does not pass for a whole one.
+    """
+    try:
+        supervise(start_stream(stream, handle, progress_dir, every_seconds))
+    except KeyboardInterrupt:
+        if every_seconds is None:
+            raise
