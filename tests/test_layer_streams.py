@@ -3,6 +3,7 @@
 import _thread
 import time
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -66,6 +67,12 @@ def test_a_restart_reads_only_new_messages_and_absorbs_redeliveries(spark, log,
     assert_rows(run(), [(name, 2, 4) for name in LAYERS])
 
 
+def test_a_small_batch_is_one_file_per_layer(spark, log, store, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    LayerFeed(store).run(log.stream(spark), f"{store.path}/progress")
+    assert len(list(Path(store.path).glob("*/batch=*/*.parquet"))) == len(LAYERS)
+
+
 def test_compaction_folds_redeliveries_away(spark, log, store, sample_dir):
     layers.layers_supervised_run(spark, sample_dir, store.path, source=log.path)
     log.table(spark).append(messages(spark, b'{"title', post(), first_offset=2), "second")

@@ -22,15 +22,13 @@ def _climb(nodes: DataFrame, thread: Sequence[str]) -> DataFrame:
     A path lists the sibling order of a node's ancestors from the top down. Paths that grow long
     are replaced by their rank, which sorts the same way and keeps rows small in deep chains.
     """
-    state = stage(
-        nodes.selectExpr(
-            *thread,
-            "comment_id",
-            "parent_id AS ancestor",
-            "0 AS depth",
-            "comment_id AS root_id",
-            "array(CAST(sibling_pos AS BIGINT), comment_id) AS path",
-        )
+    state = nodes.selectExpr(
+        *thread,
+        "comment_id",
+        "parent_id AS ancestor",
+        "0 AS depth",
+        "comment_id AS root_id",
+        "array(CAST(sibling_pos AS BIGINT), comment_id) AS path",
     )
     arrived = state.where("ancestor IS NULL")
     path_length = 2

@@ -18,7 +18,9 @@ from threadflow.operators import tree_jumps, tree_walk
 from threadflow.schemas import INT, LONG, record
 from threadflow.workspace import stage
 
-MAX_NODES_IN_TASK = 250_000
+# A node is a few integers, so the largest thread that a task takes is about 30 MB of input.
+MAX_NODES_IN_TASK = 1_000_000
+NODES_PER_BUNDLE = 30_000
 LINKS = ("comment_id", "parent_id", "sibling_pos")
 
 # The walk is sent along with its tasks, so executors need not have this package installed.
@@ -68,7 +70,7 @@ def _by_thread_size(
     thread = list(thread)
     sizes = nodes.groupBy(*thread).count()
     total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-    n_bundles = 2 * total // max_in_task + 1
+    n_bundles = total // min(NODES_PER_BUNDLE, max_in_task) + 1
     schema = record(nodes.select(*thread, "comment_id").schema, added)
     arrow_schema = to_arrow_schema(schema)
 

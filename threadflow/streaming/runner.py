@@ -3,14 +3,14 @@
 import signal
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadflow.sources.files import Folder
-from threadflow.workspace import SHUFFLE_PARTITIONS, task_count
+from threadflow.workspace import SHUFFLE_PARTITIONS, default_settings, task_count
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -27,7 +27,6 @@ _MOUNTED_PROGRESS = {
     )
 }
 _WATCH_SECONDS = 0.05
-_starting = threading.Lock()
 
 
 def progress_folder(spark: SparkSession, path: str, replay: bool = False) -> str:
@@ -39,19 +38,6 @@ def progress_folder(spark: SparkSession, path: str, replay: bool = False) -> str
     return f"{path}/{int(saved[-1]) + replay if saved else 0:06d}"
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_stream(
     stream: DataFrame, handle: BatchHandler, progress_dir: str, every_seconds: float | None = None
 ) -> StreamingQuery:
@@ -75,7 +61,7 @@ def start_stream(
     settings = _STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(task_count(spark))}
     if Folder(spark, progress_dir).is_mounted():
         settings |= _MOUNTED_PROGRESS
-    with _starting, _defaults(spark, settings):
+    with default_settings(spark, settings):
         return writer.start(checkpointLocation=progress_dir)
 
 
