@@ -1,6 +1,7 @@
 """Stops, failures, replays and interrupts of the layer job."""
 
 import _thread
+import os
 import time
 from dataclasses import dataclass
 from pathlib import Path
@@ -67,6 +68,15 @@ def test_a_restart_reads_only_new_messages_and_absorbs_redeliveries(spark, log,
     assert_rows(run(), [(name, 2, 4) for name in LAYERS])
 
 
+def test_a_file_that_lands_with_an_old_date_still_counts(spark, log, store):
+    feed, progress = LayerFeed(store, ["bronze"]), f"{store.path}/progress"
+    feed.run(log.stream(spark), progress)
+    log.table(spark).append(messages(spark, post(), first_offset=3), "restored")
+    for file in Path(log.path).glob("*restored/*.parquet"):
+        os.utime(file, (1_000_000, 1_000_000))
+    assert feed.run_and_report(log.stream(spark), progress) == {"bronze": 1}
+
+
 def test_a_small_batch_is_one_file_per_layer(spark, log, store, configure):
     configure({"spark.sql.shuffle.partitions": "200"})
     LayerFeed(store).run(log.stream(spark), f"{store.path}/progress")
@@ -135,7 +145,8 @@ def test_an_interrupt_is_raised_if_the_stream_has_not_caught_up(spark, log, tmp_
     assert not spark.streams.active
 
 
-def test_starting_a_stream_leaves_the_session_settings_alone(spark, log, tmp_path):
+def test_a_stream_gets_its_settings_without_changing_the_session(spark, log, tmp_path):
     before = spark.conf.getAll
     supervise(start_stream(log.stream(spark), lambda *_: None, str(tmp_path / "a")))
     assert spark.conf.getAll == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "a" / "offsets" / "0").read_text()

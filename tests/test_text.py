@@ -96,6 +96,12 @@ def test_short_and_long_word_lists_filter_alike(spark, words):
     assert_rows(blank_words(rows, "tokens", words), [(["x", None, "x", None],), *texts[1:]])
 
 
+def test_listed_words_are_never_read_as_sql(spark):
+    odd = ["${env:HOME}", "') OR true --", "{value}", "\\"]
+    rows = frame(spark, [([*odd, "kept"],)], "tokens array<string>")
+    assert_rows(remove_words(rows, "tokens", InlineWords(odd)), [(["kept"],)])
+
+
 def test_short_and_long_word_lists_reach_into_comments(spark, words):
     items = [{"tokens": ["bad", "x"]}, {"tokens": None}, {"tokens": ["good"]}]
     rows = frame(spark, [(items,), (None,)], "items array<struct<tokens: array<string>>>")

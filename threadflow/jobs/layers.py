@@ -274,18 +274,24 @@ def layers_supervised_run(
 
 
 def layers_compact(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    skip_catch_up: bool = False,
 ) -> DataFrame:
     """Catch up with the log, then fold each layer into one snapshot that is read without a shuffle.
 
-    Nothing is deleted. The batch folders that are no longer needed are counted and logged.
+    Use ``skip_catch_up`` while another job feeds the layers. Nothing is deleted: the batch folders
+    that are no longer needed are counted and logged.
     """
-    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
-    feed = _full_feed(archive, folder)
-    feed.run(archive.message_stream(source), _progress(spark, folder))
+    archive, store = Archive(spark, data_dir), FolderStore(output_folder(spark, out_dir))
+    if not skip_catch_up:
+        feed = _full_feed(archive, store.path)
+        feed.run(archive.message_stream(source), _progress(spark, store.path))
 
     def compact(name: str) -> DataFrame:
-        table = feed.store.layer(spark, name)
+        table = store.layer(spark, name)
         spare = table.compact()
         if spare:
             log.warning("%s no longer needs the folders from %s to %s", name, spare[0], spare[-1])
@@ -293,7 +299,7 @@ def layers_compact(
             f"'{name}' AS layer", "count(*) AS n_rows", f"{len(spare)} AS n_spare_folders"
         )
 
-    reports = run_together(spark, *(partial(compact, name) for name in feed.layers))
+    reports = run_together(spark, *(partial(compact, name) for name in LAYERS))
     return reduce(DataFrame.union, reports)
 
 

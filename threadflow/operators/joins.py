@@ -1,4 +1,4 @@
-"""A join that stays parallel when one key holds a large share of the rows."""
+"""Joins for tables with hot keys, and for a few keys in a large table."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,13 @@ def skew_join(
     key = F.struct(*on)
     packed = other.withColumn("_key", key).drop(*on)
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
+
+
+def in_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies between its least and greatest value in ``keys``.
+
+    Ahead of a join, this lets a Parquet scan skip files: where the column is a time or a growing
+    id, recent keys read only recent files.
+    """
+    low, high = (keys.select(bound(column)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(column).between(low, high))

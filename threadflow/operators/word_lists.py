@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from threadflow.functions.text import digest
 
 MAX_INLINE_WORDS = 20_000
+# A bare dollar sign could start one of Spark's variable substitutions.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 
 def _quoted(words: Iterable[str]) -> str:
-    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in sorted(words))
-    return ", ".join(f"'{word}'" for word in escaped)
+    return ", ".join(f"'{word.translate(_SQL_ESCAPES)}'" for word in sorted(words))
 
 
 class InlineWords:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER
+from threadflow.operators.joins import in_range_of
 from threadflow.operators.ordered import scan_in_order
 from threadflow.operators.ranking import drop_copies
 from threadflow.plans.comments import FETCH, latest_comments
@@ -41,20 +42,23 @@ def current_listings(
 ) -> DataFrame:
     """Both listings of each community, from the latest state of posts and comments."""
     entries = _listing_entries(latest_posts(posts), ["community"], settings)
-    comments = materialize(latest_comments(_fetches_around(entries, fetches)))
+    seen = _comments_under(entries, fetches)
+    comments = materialize(latest_comments(fetches.join(seen, "comment_id", "left_semi")))
     return attach_comments(_listed_posts(entries, posts), comments, bot_marker=settings.bot_marker)
 
 
 def listings_per_poll(
     polls: DataFrame, fetches: DataFrame, settings: ExtractSettings = ExtractSettings()
 ) -> DataFrame:
-    """Both listings of every poll, with the comments as they stood at the time of that poll."""
+    """Both listings of every poll, with the comments as they stood at the time of that poll.
+
+    Polls list recent posts, so files of older comments are skipped by their ranges of ids.
+    """
     entries = _listing_entries(distinct_snapshots(polls), POLL, settings)
+    seen = _comments_under(entries, in_range_of(fetches, entries, "post_id"))
+    history = in_range_of(fetches, seen, "comment_id").join(seen, "comment_id", "left_semi")
     versions = scan_in_order(
-        drop_copies(_fetches_around(entries, fetches), FETCH),
-        ["comment_id"],
-        ["fetched_at"],
-        neighbours=["fetched_at"],
+        drop_copies(history, FETCH), ["comment_id"], ["fetched_at"], neighbours=["fetched_at"]
     )
     at_poll_time = (
         versions.join(entries.select(*SNAPSHOT).distinct(), "post_id")
@@ -87,7 +91,6 @@ def _listed_posts(entries: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def _fetches_around(entries: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Every fetch of the comments ever seen under a listed post; a later one may move them."""
-    seen = stage(fetches.join(entries, "post_id", "left_semi").select("comment_id").distinct())
-    return fetches.join(seen, "comment_id", "left_semi")
+def _comments_under(entries: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ids ever seen under a listed post. All their fetches count, as one may move them."""
+    return stage(fetches.join(entries, "post_id", "left_semi").select("comment_id").distinct())

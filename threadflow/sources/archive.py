@@ -75,8 +75,8 @@ class Archive:
 
     def polls(self) -> DataFrame:
         """The posts as a stream whose batches take all landed files, so no poll is cut in two."""
-        reader = self.spark.readStream.schema(TABLES["forum_posts"])
-        return reader.parquet(self._pattern("forum_posts"), recursiveFileLookup=True)
+        path = self._pattern("forum_posts")
+        return stream_files(self.spark, path, schemas.FORUM_POSTS, batch_bytes=None)
 
     def messages(self) -> DataFrame:
         return self._read_texts("post_messages", schemas.POSITION)

@@ -11,14 +11,18 @@ BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: float = math.inf
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: float | None = math.inf
 ) -> DataFrame:
     """The Parquet files under ``path`` as a stream, oldest first.
 
     A backlog comes in batches that the cluster can hold, or of ``batch_bytes`` if that is less.
+    With None, each batch takes all files that have landed.
     """
-    bound = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", int(bound) + 1)
+    # By default Spark would ignore a file that lands with a date over a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if batch_bytes is not None:
+        bound = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", int(bound) + 1)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

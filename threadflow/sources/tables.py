@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadflow.operators.joins import in_range_of
 from threadflow.operators.ranking import latest_rows
 from threadflow.schemas import FLAG, TEXT, conform, record
 from threadflow.sources.files import Folder
@@ -130,17 +131,14 @@ class KeyedTable(BatchTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are part of the key.
 
-        The range of its first column, which must not be null, lets the scan skip files. Put a
-        time or a growing id there, and a batch of recent rows reads only recent files.
+        Its first column must not be null, and should be one that lets the scan skip files.
         """
-        lead = wanted.columns[0]
-        low, high = (wanted.select(bound(lead)).scalar() for bound in (F.min, F.max))
-        renamed = wanted.toDF(*(f"_{name}" for name in wanted.columns))
+        renamed = wanted.toDF(*(f"_{name}" for name in wanted.columns)).distinct()
         matches = F.expr(" AND ".join(f"{name} <=> _{name}" for name in wanted.columns))
 
         def matching(versions: DataFrame) -> DataFrame:
-            in_range = versions.where(F.col(lead).between(low, high))
-            return in_range.join(renamed.distinct(), matches, "left_semi")
+            nearby = in_range_of(versions, wanted, wanted.columns[0])
+            return nearby.join(renamed, matches, "left_semi")
 
         return self._current(self._newest(), matching)
 
