@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from threadflow.jobs import extraction, extraction_sql, store, terms
-from threadflow.schemas import LAYERS, POST
+from threadflow.schemas import LAYERS, POST, SchemaMismatch
 from threadflow.sources.archive import Archive
 
 
@@ -62,6 +62,13 @@ def test_dumps_reach_gold_once_however_often_the_job_runs(request, spark, tmp_pa
     assert all(len(list(tmp_path.glob(f"{name}/batch=*"))) <= 1 for name in LAYERS)
 
 
+def test_writes_that_lack_a_column_are_refused(spark, odd_dir, tmp_path):
+    writes = Archive(spark, odd_dir).read("stored_posts").drop("title")
+    writes.write.parquet(str(tmp_path / "stored_posts.parquet"))
+    with pytest.raises(SchemaMismatch, match="title is missing"):
+        store.keyed_table_upsert(spark, str(tmp_path))
+
+
 def test_cleanup_splits_the_ids_into_survivors_and_removed(spark, odd_dir, tmp_path, written):
     verdicts = store.store_duplicate_cleanup(spark, odd_dir, tmp_path)
     assert_rows(written("raw").select("id"), verdicts.select("kept_id").distinct())

@@ -24,11 +24,15 @@ WIDER_FROM = datetime(2025, 3, 20, tzinfo=UTC)
 def keyed_table_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Apply a stream of writes to a table keyed by id, where the latest write wins."""
-    folder = output_folder(spark, out_dir)
+    """Apply a stream of writes to a table keyed by id, where the latest write wins.
+
+    Writes with other columns are refused, since a missing one would overwrite values with null.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    archive.check_columns("stored_posts")
     table = KeyedTable(spark, f"{folder}/raw", STORED_POSTS, key=["id"], recency=["written_at"])
     run_stream(
-        Archive(spark, data_dir).stream_in_batches("stored_posts", batches, f"{folder}/writes"),
+        archive.stream_in_batches("stored_posts", batches, f"{folder}/writes"),
         lambda writes, label: table.upsert(maintenance.latest_writes(writes), label),
         f"{folder}/progress/raw",
     )

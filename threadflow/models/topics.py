@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadflow.analytics.terms import counts_by_term_id, vocabulary
 from threadflow.functions.times import epoch_to_timestamp, utc_week
+from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import top_rows
 from threadflow.schemas import LONG, TEXT, record
 from threadflow.workspace import materialize, run_together, stage, task_count
@@ -33,6 +34,10 @@ DOCUMENTS_PER_STEP = 10_000
 _VOCABULARY = record(term=TEXT, term_id=LONG)
 
 
+def _column_of_term() -> Column:
+    return F.expr(f"int(least(term_id, {OWN_COLUMNS} + term_id % {SHARED_COLUMNS}))")
+
+
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """The column ``features``. Spark has no function for it, but reads a vector's JSON form."""
     fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
@@ -57,11 +62,10 @@ class Corpus:
     @classmethod
     def encode(cls, counts: DataFrame, terms: DataFrame, width: int) -> "Corpus":
         """The corpus over a given vocabulary. Posts without any of its terms are left out."""
-        column = F.expr(f"int(least(term_id, {OWN_COLUMNS} + term_id % {SHARED_COLUMNS}))")
         entries = (
             counts_by_term_id(counts, terms)
             .repartition(task_count(counts.sparkSession), "post_id")
-            .groupBy("post_id", column.alias("column"))
+            .groupBy("post_id", _column_of_term().alias("column"))
             .agg(F.sum("tf").alias("tf"))
             .groupBy("post_id")
             .agg(
@@ -125,12 +129,8 @@ class TopicModel:
     def leading_terms(self, limit: int = 10) -> DataFrame:
         """The most probable terms of each topic."""
         n_shared = max(self.lda.vocabSize() - OWN_COLUMNS, 0)
-        columns = (
-            self.lda.describeTopics(limit + n_shared)
-            .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-            .toDF("topic_id", "term_id", "probability")
-        )
-        named = columns.where(f"term_id < {OWN_COLUMNS}").join(self.vocabulary, "term_id")
+        own = self._probabilities(limit + n_shared).where(f"column < {OWN_COLUMNS}")
+        named = own.join(self.vocabulary, F.expr("column = term_id"))
         best = top_rows(named, ["topic_id"], [F.desc("probability"), "term"], limit)
         return best.select("topic_id", "rank", "term", "probability")
 
@@ -139,6 +139,27 @@ class TopicModel:
         weights = vector_to_array(F.col("topicDistribution")).alias("weights")
         return self.lda.transform(corpus.documents).select("post_id", "n_tokens", weights)
 
+    def completion_score(self, shown: Corpus, hidden: DataFrame) -> DataFrame:
+        """One row on how well the ``shown`` part of each post predicts its ``hidden`` counts."""
+        by_topic = F.expr("sort_array(collect_list(struct(topic_id, probability))).probability")
+        columns = self._probabilities(self.lda.vocabSize()).groupBy("column")
+        uses = (
+            counts_by_term_id(hidden, self.vocabulary)
+            .withColumn("column", _column_of_term())
+            .join(self.mixes(shown), "post_id")
+        )
+        chance = "aggregate(zip_with(weights, by_topic, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        return skew_join(uses, columns.agg(by_topic.alias("by_topic")), ["column"]).selectExpr(
+            f"sum(tf * ln({chance})) AS log_likelihood", "coalesce(sum(tf), 0) AS n_scored_tokens"
+        )
+
+    def _probabilities(self, per_topic: int) -> DataFrame:
+        return (
+            self.lda.describeTopics(per_topic)
+            .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+            .toDF("topic_id", "column", "probability")
+        )
+
 
 def weekly_trends(mixes: DataFrame, scored_posts: DataFrame) -> DataFrame:
     """Per week and topic, the topic's share of the posts and their tone weighted by it."""
@@ -162,30 +183,25 @@ def weekly_trends(mixes: DataFrame, scored_posts: DataFrame) -> DataFrame:
 def compare_sizes(counts: DataFrame, sizes: Sequence[int], seed: int = SEED) -> DataFrame:
     """Fit a model of each size on four fifths of the posts and mark the best on the rest.
 
-    A model sees half of a held-out post's terms and is scored on the other half. Taking the
-    difference of two likelihood bounds cancels their penalty for the size of the model.
+    A model sees half of a held-out post's terms and is scored on the other half, so that a
+    larger model gains nothing by merely fitting what it is shown.
     """
     is_held_out = F.expr(f"pmod(xxhash64({seed:d}, post_id), 5) = 0")
     is_shown = F.expr(f"xxhash64({seed:d}, post_id, term) < 0")
     training = Corpus.learn(counts.where(~is_held_out))
-    whole, shown = (
-        Corpus.encode(counts.where(part), training.vocabulary, training.width).documents
-        for part in (is_held_out, is_held_out & is_shown)
-    )
-    hidden = whole.select("n_tokens").union(shown.select(F.negative("n_tokens")))
-    n_hidden = hidden.agg(F.sum("n_tokens")).first()[0] or 0
-
-    def score(n_topics: int) -> str:
-        lda = TopicModel.fit(training, n_topics, seed).lda
-        return f"struct({n_topics:d}, {lda.logLikelihood(whole) - lda.logLikelihood(shown)!r}D)"
-
-    spark = counts.sparkSession
-    scores = run_together(spark, *(partial(score, size) for size in sorted(set(sizes))))
-    compared = (
-        spark.range(1)
-        .selectExpr(f"inline(array({', '.join(scores)})) AS (n_topics, log_likelihood)")
-        .withColumn("n_scored_tokens", F.lit(n_hidden).cast("long"))
-        .withColumn("perplexity", F.expr("exp(try_divide(-log_likelihood, n_scored_tokens))"))
-    )
+    shown = Corpus.encode(counts.where(is_held_out & is_shown), training.vocabulary, training.width)
+    hidden = counts.where(is_held_out & ~is_shown)
+
+    def score(n_topics: int) -> DataFrame:
+        scored = TopicModel.fit(training, n_topics, seed).completion_score(shown, hidden)
+        return materialize(scored.select(F.lit(n_topics).alias("n_topics"), "*"))
+
+    scores = run_together(counts.sparkSession, *(partial(score, size) for size in set(sizes)))
+    compared = reduce(DataFrame.union, scores)
     best = compared.selectExpr("min(struct(-log_likelihood, n_topics)).n_topics").scalar()
-    return compared.withColumn("chosen", F.col("n_topics") == best)
+    return compared.withColumns(
+        {
+            "perplexity": F.expr("exp(try_divide(-log_likelihood, n_scored_tokens))"),
+            "chosen": F.col("n_topics") == best,
+        }
+    )

@@ -30,7 +30,7 @@ def human_comments_in_order(
     places = place_in_threads(tree_nodes(comments, *thread), thread)
     # A comment has one post. Leaving that out of the key reuses a partitioning by comment_id.
     key = [name for name in (*thread, "comment_id") if name != "post_id"]
-    reachable = places.where("ordinal IS NOT NULL").select(*key, "ordinal")
+    reachable = places.where("ordinal IS NOT NULL").select(*key, "ordinal").hint("merge")
     return comments.where(is_human("author", bot_marker)).join(reachable, key)
 
 

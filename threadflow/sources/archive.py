@@ -48,6 +48,10 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
 
+    def check_columns(self, table: str) -> None:
+        """Refuse files whose columns differ from the declared ones, which a read would hide."""
+        schemas.conform(self.spark.read.parquet(self._path(table), mergeSchema=True), TABLES[table])
+
     def stream(self, table: str) -> DataFrame:
         """The whole table as a stream, followed by the files that are added to it."""
         return stream_files(self.spark, self._pattern(table), TABLES[table])
