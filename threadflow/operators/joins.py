@@ -15,9 +15,10 @@ def skew_join(
     nothing later relies on the join's partitioning. Joining rows to their own group totals breaks
     that condition. Packing the key into a struct restores it. Null keys match each other.
     """
-    key = F.struct(*on)
-    packed = other.withColumn("_key", key).drop(*on)
-    return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
+    # The hash comes first, because Spark sorts by a number much faster than by a struct.
+    key = {"_hash": F.xxhash64(*on), "_key": F.struct(*on)}
+    packed = other.withColumns(key).drop(*on)
+    return rows.withColumns(key).join(packed, list(key), how).drop(*key)
 
 
 def in_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import top_rows
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, stage, task_count
 
 SIGNATURE_SIZE = 256
 # Signatures of large sets that just reach a threshold of 0.2 share at least this part of the
@@ -24,15 +24,16 @@ def similar_sets(members: DataFrame, threshold: float, margin: float) -> DataFra
     if threshold < 0.2:
         raise ValueError("the signatures are too short for a threshold below 0.2")
     hashed = materialize(members.select("name", F.xxhash64("member").alias("hash")).distinct())
-    sketches = hashed.groupBy("name").agg(F.theta_sketch_agg("hash", SKETCH_BITS).alias("sketch"))
-    pairs = _candidates(hashed, threshold)
+    sketch = F.theta_sketch_agg("hash", SKETCH_BITS).alias("sketch")
+    sketches = stage(hashed.groupBy("name").agg(sketch))
+    pairs = _candidates(hashed, threshold).repartition(task_count(members.sparkSession))
     for side in "ab":
         pairs = skew_join(pairs, sketches.toDF(f"name_{side}", f"sketch_{side}"), [f"name_{side}"])
     # Intersecting with the union makes both estimates use the same sample.
     either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     overlap = F.try_divide(F.theta_sketch_estimate(both), F.theta_sketch_estimate(either))
-    scored = pairs.select("name_a", "name_b", overlap.alias("overlap"))
+    scored = materialize(pairs.select("name_a", "name_b", overlap.alias("overlap")))
     return scored.where(F.col("overlap") >= threshold - margin)
 
 
