@@ -68,6 +68,12 @@ def test_a_restart_reads_only_new_messages_and_absorbs_redeliveries(spark, log,
     assert_rows(run(), [(name, 2, 4) for name in LAYERS])
 
 
+def test_the_layers_need_no_table_besides_the_log(spark, log, store, tmp_path):
+    layers.layers_supervised_run(spark, str(tmp_path), store.path, source=log.path)
+    tokens = store.layer(spark, "gold").read().select("cleaned_post_body_tokens")
+    assert_rows(tokens, [(["new", "tax", "tax"],)] * 2 + [(None,)])
+
+
 def test_a_file_that_lands_with_an_old_date_still_counts(spark, log, store):
     feed, progress = LayerFeed(store, ["bronze"]), f"{store.path}/progress"
     feed.run(log.stream(spark), progress)

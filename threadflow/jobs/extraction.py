@@ -1,4 +1,7 @@
-"""The extractor's jobs: list posts, validate them and publish them as messages."""
+"""The extractor's jobs: list posts, validate them and publish them as messages.
+
+``heat`` is the SQL expression over a post's columns that the hot listing ranks by.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,9 +13,9 @@ from threadflow.functions.comments import comment_text, is_placeholder
 from threadflow.plans.comments import latest_comments
 from threadflow.plans.extract import ExtractSettings, current_listings
 from threadflow.plans.layers import GoldRules, from_stored
-from threadflow.plans.posts import LISTING_SIZE, latest_posts
-from threadflow.plans.publishing import Publisher
-from threadflow.plans.validation import check_payloads, check_posts
+from threadflow.plans.posts import HEAT, LISTING_SIZE, latest_posts
+from threadflow.plans.publishing import Publisher, check_listings
+from threadflow.plans.validation import check_payloads
 from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
 from threadflow.sources.archive import Archive
 from threadflow.sources.dumps import land_dump, read_dump
@@ -43,7 +46,7 @@ def _publish_listings(
 ) -> DataFrame:
     label = _pass_label(archive, settings)
     listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
-    return publisher.publish(check_posts(listed), ["community", "category", "post_id"], label)
+    return publisher.publish(check_listings(listed), ["community", "category", "post_id"], label)
 
 
 def extract_listings(
@@ -52,6 +55,7 @@ def extract_listings(
     out_dir: str | None = None,
     communities: Sequence[str] | None = None,
     listing_size: int = LISTING_SIZE,
+    heat: str = HEAT,
 ) -> DataFrame:
     """Write each community's new and hot listings, with human comments nested in thread order.
 
@@ -59,7 +63,7 @@ def extract_listings(
     post that has none.
     """
     archive = Archive(spark, data_dir)
-    settings = ExtractSettings(communities, listing_size)
+    settings = ExtractSettings(communities, listing_size, heat)
     listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
     stored = write_table(listed, f"{output_folder(spark, out_dir)}/listings")
     return stored.select("*", F.posexplode_outer("comments").alias("index", "comment")).selectExpr(
@@ -84,6 +88,7 @@ def extract_and_publish(
     out_dir: str | None = None,
     communities: Sequence[str] | None = None,
     listing_size: int = LISTING_SIZE,
+    heat: str = HEAT,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
 ) -> DataFrame:
@@ -94,9 +99,9 @@ def extract_and_publish(
     outcomes = _publish_listings(
         Archive(spark, data_dir),
         _publisher(spark, out_dir, topic, brokers),
-        ExtractSettings(communities, listing_size),
+        ExtractSettings(communities, listing_size, heat),
     )
-    return outcomes.withColumn("n_comments", F.size("comments")).select(
+    return outcomes.select(
         "community", "category", "post_id", "status", "n_comments", "topic", "preview", "message"
     )
 
@@ -107,6 +112,7 @@ def poll_and_publish_stream(
     out_dir: str | None = None,
     communities: Sequence[str] | None = None,
     listing_size: int = LISTING_SIZE,
+    heat: str = HEAT,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
     pause_seconds: float = POLL_PAUSE_SECONDS,
@@ -119,7 +125,7 @@ def poll_and_publish_stream(
     poller = Poller(
         lambda session: Archive(session, data_dir).comments(),
         _publisher(spark, out_dir, topic, brokers),
-        ExtractSettings(communities, listing_size),
+        ExtractSettings(communities, listing_size, heat),
     )
     poller.run(Archive(spark, data_dir).polls(), pause_seconds if follow else None)
     return poller.report(spark).read()
@@ -171,6 +177,7 @@ def dumps_to_gold(
     out_dir: str | None = None,
     communities: Sequence[str] | None = None,
     listing_size: int = LISTING_SIZE,
+    heat: str = HEAT,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
 ) -> DataFrame:
@@ -180,7 +187,7 @@ def dumps_to_gold(
     """
     archive = Archive(spark, data_dir)
     publisher = _publisher(spark, out_dir, topic, brokers)
-    settings = ExtractSettings(communities, listing_size)
+    settings = ExtractSettings(communities, listing_size, heat)
     if not publisher.has_published(spark, _pass_label(archive, settings)):
         _publish_listings(archive, publisher, settings)
 

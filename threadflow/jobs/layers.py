@@ -254,6 +254,10 @@ def layers_supervised_run(
     sink: str | None = None,
     every_seconds: float | None = None,
     replay: bool = False,
+    notice_openings: Sequence[str] = NOTICE_OPENINGS,
+    link_pattern: str = LINK,
+    token_pattern: str = ASCII_WORD,
+    tokenize_comments: bool = False,
 ) -> DataFrame:
     """Run the three layers and report the rows written to each, next to the rows it holds.
 
@@ -261,7 +265,11 @@ def layers_supervised_run(
     with the rows written so far as a note.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
-    feed = _full_feed(archive, sink or folder)
+    feed = LayerFeed(
+        open_store(sink or folder),
+        silver_rules=SilverRules(notice_openings, link_pattern),
+        gold_rules=GoldRules(archive.stop_words(), token_pattern, tokenize_comments),
+    )
     messages = archive.message_stream(source)
     written = feed.run_and_report(messages, _progress(spark, folder, replay), every_seconds)
     reports = (

@@ -16,6 +16,7 @@ from threadflow.operators.ordered import scan_in_order
 from threadflow.operators.ranking import drop_copies
 from threadflow.plans.comments import FETCH, latest_comments
 from threadflow.plans.posts import (
+    HEAT,
     LISTING_SIZE,
     POLL,
     SNAPSHOT,
@@ -33,7 +34,7 @@ class ExtractSettings:
 
     communities: Sequence[str] | None = None
     listing_size: int = LISTING_SIZE
-    heat: str = "score"
+    heat: str = HEAT
     bot_marker: str = BOT_MARKER
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadflow.operators.ranking import drop_copies, latest_rows, top_rows
 
 LISTING_SIZE = 5
+HEAT = "score"
 POLL = ("community", "polled_at")
 SNAPSHOT = ("post_id", "polled_at")
 
@@ -26,7 +27,7 @@ def list_posts(
     posts: DataFrame,
     per: Sequence[str] = ("community",),
     size: int = LISTING_SIZE,
-    heat: str = "score",
+    heat: str = HEAT,
 ) -> DataFrame:
     """The newest and the hottest posts of each group, with their ``category`` and ``place``.
 

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.messages import title_preview, to_json_text
+from threadflow.plans.validation import check_posts
 from threadflow.schemas import record
 from threadflow.sources.message_log import MessageLog
 from threadflow.sources.tables import BatchTable
 from threadflow.workspace import materialize, run_together
 
 
+def check_listings(listed: DataFrame) -> DataFrame:
+    """Check listed posts and add ``n_comments``. Valid ones hold comments only in ``post``."""
+    return check_posts(listed).withColumns(
+        {"n_comments": F.size("comments"), "comments": F.expr("if(post IS NULL, comments, NULL)")}
+    )
+
+
 def with_messages(checked: DataFrame, topic: str) -> DataFrame:
     """Add ``status`` and, for valid posts, ``topic``, ``preview`` and the JSON ``message``."""
     is_valid = F.isnotnull("post")

@@ -1,18 +1,22 @@
 """The folder of Parquet tables that the jobs read, always with declared schemas."""
 
 import hashlib
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadflow import schemas
-from threadflow.operators.word_lists import WordList, word_list
+from threadflow.functions.text import default_stop_words
+from threadflow.operators.word_lists import InlineWords, WordList, word_list
 from threadflow.sources.files import Folder, stream_files
 from threadflow.sources.message_log import open_log
 from threadflow.sources.tables import BatchTable
 from threadflow.workspace import task_count
 
+log = logging.getLogger(__name__)
+
 TABLES = {
     "forum_posts": schemas.FORUM_POSTS,
     "forum_comments": schemas.FORUM_COMMENTS,
@@ -111,7 +115,12 @@ class Archive:
         return self.read("watch_terms")
 
     def stop_words(self) -> WordList:
-        return word_list(self.read("stop_words"))
+        """The archive's stop words, or the default list if it has no such table."""
+        try:
+            return word_list(self.read("stop_words"))
+        except FileNotFoundError as missing:
+            log.warning("%s; using the default stop words", missing)
+            return InlineWords(default_stop_words())
 
     def lexicon(self) -> WordList:
         return word_list(self.read("sentiment_lexicon"), "polarity")

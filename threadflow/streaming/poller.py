@@ -4,12 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadflow.plans.extract import ExtractSettings, listings_per_poll
 from threadflow.plans.posts import POLL
-from threadflow.plans.publishing import Publisher
-from threadflow.plans.validation import check_posts
+from threadflow.plans.publishing import Publisher, check_listings
 from threadflow.schemas import INT, LONG, TEXT, TIME, record
 from threadflow.sources.tables import BatchTable
 from threadflow.streaming.runner import run_stream
@@ -46,9 +44,8 @@ class Poller:
     def publish_polls(self, polls: DataFrame, label: str) -> None:
         spark = polls.sparkSession
         listed = listings_per_poll(polls, self.read_comments(spark), self.settings)
-        counted = listed.withColumn("n_comments", F.size("comments"))
         key = [*POLL, "category", "post_id"]
-        outcomes = self.publisher.publish(check_posts(counted), key, label)
+        outcomes = self.publisher.publish(check_listings(listed), key, label)
         self.report(spark).append(outcomes.select(*POLL_REPORT.names), label)
 
     def run(self, polls: DataFrame, every_seconds: float | None = POLL_PAUSE_SECONDS) -> None:

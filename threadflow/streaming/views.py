@@ -1,5 +1,6 @@
 """The frame of a live view: a result table that a stream brings up to date after each batch."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from threadflow.sources.tables import KeyedTable
 from threadflow.streaming.runner import run_stream
 
 
-class LiveView:
+class LiveView(ABC):
     """Keeps its result, helper tables and progress together in one folder.
 
     Late input always counts, and the final result does not depend on how input is cut into
@@ -32,9 +33,9 @@ class LiveView:
         """The part of the work that runs inside the stream and may use its state store."""
         return stream
 
+    @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
         """Apply one batch of prepared rows to the tables."""
-        raise NotImplementedError
 
     def follow(self, stream: DataFrame, every_seconds: float | None = None) -> DataFrame:
         """Go on from the saved progress, and return the result once the stream has stopped."""
