@@ -9,6 +9,7 @@ from tests.odd_archive import odd_tables, write_archive, write_rows
 from tests.support import assert_matches_sql
 from tests.test_jobs_match_sql import STATEMENTS
 from threadflow.jobs import audits, extraction, layers, live, store, threads
+from threadflow.streaming import views
 
 PARTS = 3
 
@@ -59,11 +60,14 @@ def outcomes(request, spark, tmp_path_factory):
     selected = [item for item in request.session.items if item.path == request.path]
     jobs = [item.callspec.params["job"] for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {
-        job: pool.submit(run_in_parts, spark, job, tmp_path_factory.mktemp(job.__name__))
-        for job in jobs
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        # Three batches are then enough for the views to merge their tables.
+        patch.setattr(views, "MAX_FOLDERS", 1)
+        yield {
+            job: pool.submit(run_in_parts, spark, job, tmp_path_factory.mktemp(job.__name__))
+            for job in jobs
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)

@@ -84,7 +84,8 @@ def test_lookup_hands_the_range_of_keys_to_the_scan(table, rows):
 def test_compaction_keeps_the_rows_and_frees_older_batches(table, rows):
     table.upsert(rows((1, 1, "a"), (2, 1, "b")), "first")
     table.replace(table.read(), rows((2, 2, "c")), "second")
-    [spare] = table.compact()
+    table.compact()
+    [spare] = table.spare_folders()
     for file in Path(spare).glob("*.parquet"):
         file.write_bytes(b"no longer read")
     assert "Exchange" not in plan_of(table.read())
@@ -93,6 +94,16 @@ def test_compaction_keeps_the_rows_and_frees_older_batches(table, rows):
     assert table.holds("second")
 
 
+def test_merging_recent_batches_bounds_the_folders_and_keeps_drops(table, rows):
+    table.upsert(rows((0, 0, "dropped later")), "first")
+    for number in range(1, 9):
+        gone = table.read().where(f"id = 0 AND {number} = 6")
+        table.replace(gone, rows((number % 3 + 1, number, "x")), f"write{number}")
+        table.compact(max_folders=3)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert_rows(table.read(), [(1, 6, "x"), (2, 7, "x"), (3, 8, "x")])
+
+
 def test_the_folder_log_numbers_messages_without_gaps(spark, tmp_path):
     log = FolderLog(str(tmp_path), "news")
     for label, size in [("a", 7), ("nothing", 0), ("b", 3), ("a", 7)]:

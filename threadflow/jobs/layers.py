@@ -300,8 +300,8 @@ def layers_compact(
 
     def compact(name: str) -> DataFrame:
         table = store.layer(spark, name)
-        spare = table.compact()
-        if spare:
+        table.compact()
+        if spare := table.spare_folders():
             log.warning("%s no longer needs the folders from %s to %s", name, spare[0], spare[-1])
         return table.read().selectExpr(
             f"'{name}' AS layer", "count(*) AS n_rows", f"{len(spare)} AS n_spare_folders"

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadflow.workspace import stage
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -29,3 +31,14 @@ def in_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """
     low, high = (keys.select(bound(column)).scalar() for bound in (F.min, F.max))
     return rows.where(F.col(column).between(low, high))
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, of which the first must not be null.
+
+    The keys are stored first. While they are few, ``rows`` is filtered without a shuffle.
+    """
+    keys = stage(keys.distinct())
+    renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
+    matches = F.expr(" AND ".join(f"{name} <=> _{name}" for name in keys.columns))
+    return in_range_of(rows, keys, keys.columns[0]).join(renamed, matches, "left_semi")

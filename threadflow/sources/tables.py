@@ -6,19 +6,21 @@ retries harmless. A table has one writer at a time and needs storage with atomic
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadflow.operators.joins import in_range_of
+from threadflow.operators.joins import matching_rows
 from threadflow.operators.ranking import latest_rows
 from threadflow.schemas import FLAG, TEXT, conform, record
 from threadflow.sources.files import Folder
 
-# Sorts after every label, so a snapshot stands right behind the last batch that it covers.
-_SNAPSHOT = "~snapshot"
+# Starts the label of a merged folder, followed by how many batches it stands for. It sorts after
+# every other label, so the folder comes right behind the last of them.
+_MERGED = "~"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -38,8 +40,16 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
-def _number(batch: str) -> int:
-    return int(batch.partition("_")[0])
+def _folder_name(number: int, label: str) -> str:
+    return f"batch={number:019d}_{label}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.removeprefix("batch=").partition("_")[0])
+
+
+def _batches_in(folder: str) -> int:
+    return int(folder.partition(_MERGED)[2] or 1)
 
 
 class BatchTable:
@@ -49,16 +59,16 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._folder = Folder(spark, path)
+        self._root = Folder(spark, path)
 
     def holds(self, label: str) -> bool:
         """Whether the batch with this label was written."""
-        return self._newest(label) is not None
+        return bool(self._folders(label))
 
     def last_number(self) -> int:
         """The number of the newest batch, or 0."""
-        newest = self._newest()
-        return _number(newest) if newest else 0
+        folders = self._folders()
+        return _number(folders[-1]) if folders else 0
 
     def append(self, rows: DataFrame, label: str, step: int = 1) -> None:
         """Add a batch, numbered ``step`` above the last, unless its label is present."""
@@ -66,31 +76,25 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Columns that older batches lack are null there."""
-        return self._scan(self.schema).drop("batch")
+        if not self._folders():
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def batch(self, label: str) -> DataFrame:
         """The rows that one batch wrote."""
-        folder = f"{self.path}/batch={self._newest(label)}"
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._folders(label)[0]}")
 
-    def _newest(self, label: str = "*") -> str | None:
-        names = self._folder.names(f"batch={'[0-9]' * 19}_{label}")
-        return names[-1].removeprefix("batch=") if names else None
+    def _folders(self, label: str = "*") -> Sequence[str]:
+        return self._root.names(f"batch={'[0-9]' * 19}_{label}")
 
     def _commit(self, rows: DataFrame, label: str, step: int = 1) -> None:
         if not self.holds(label):
-            self._write(rows, self.last_number() + step, label)
+            self._write(rows, _folder_name(self.last_number() + step, label))
 
-    def _write(self, rows: DataFrame, number: int, label: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{pending}")
-        self._folder.rename(pending, f"batch={number:019d}_{label}")
-
-    def _scan(self, schema: StructType) -> DataFrame:
-        schema = record(schema, batch=TEXT)
-        if self._newest() is None:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        self._root.rename(pending, folder)
 
 
 class KeyedTable(BatchTable):
@@ -118,63 +122,75 @@ class KeyedTable(BatchTable):
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Upsert ``new`` and, in the same step, drop the keys that only ``old`` has."""
-        new = conform(new, self.schema).withColumn("_dropped", F.lit(False))
-        marks = old.select(*self.key, *self.recency, F.lit(True).alias("_dropped"))
-        both = new.unionByName(marks, allowMissingColumns=True)
-        changes = latest_rows(both.withColumn("_kept", ~F.col("_dropped")), self.key, "_kept")
-        self._commit(changes.drop("_kept"), label)
+        marks = old.select(*self.key, *self.recency, F.lit(False).alias("_kept"))
+        rows = conform(new, self.schema).withColumn("_kept", F.lit(True))
+        both = rows.unionByName(marks, allowMissingColumns=True)
+        self._commit(latest_rows(both, self.key, "_kept"), label)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._newest())
+        """The current row of every key. Later writes do not change the frame."""
+        return self._visible(self._winners(self._live_folders()))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are part of the key.
 
         Its first column must not be null, and should be one that lets the scan skip files.
         """
-        renamed = wanted.toDF(*(f"_{name}" for name in wanted.columns)).distinct()
-        matches = F.expr(" AND ".join(f"{name} <=> _{name}" for name in wanted.columns))
-
-        def matching(versions: DataFrame) -> DataFrame:
-            nearby = in_range_of(versions, wanted, wanted.columns[0])
-            return nearby.join(renamed, matches, "left_semi")
-
-        return self._current(self._newest(), matching)
+        return self._visible(self._winners(self._live_folders(), wanted))
 
     def touched_by(self, label: str, group: Sequence[str]) -> DataFrame:
         """All current rows of the groups that one batch wrote to."""
-        if self._has_one_batch():
+        if self.last_number() == 1:
             return self.read()
         return self.lookup(self.batch(label).select(*group))
 
-    def compact(self) -> list[str]:
-        """Write the current rows as one snapshot, from which later reads start.
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the newest folders, so that a read needs at most this many.
 
-        Returns the folders that no new read needs, for the owner to remove in due course.
+        Older folders join in while they are no larger than the merge. So a table that is compacted
+        after every batch still copies each row only a logarithmic number of times.
         """
-        newest = self._newest()
-        if newest is None:
-            return []
-        if not newest.endswith(_SNAPSHOT):
-            self._write(self._current(newest), _number(newest), _SNAPSHOT)
-        # The last batch stays, because its label guards against a retry.
-        needed = f"batch={_number(newest):019d}"
-        return [f"{self.path}/{name}" for name in self._folder.names("batch=*") if name < needed]
-
-    def _has_one_batch(self) -> bool:
-        return len(self._folder.names("batch=*")) == 1
-
-    def _current(
-        self, newest: str | None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The table as of the batch ``newest``, for the keys that ``narrow`` keeps."""
-        if newest is None:
-            return no_rows(self.spark, self.schema)
-        snapshot = self._newest(_SNAPSHOT)
-        oldest = snapshot if snapshot and snapshot <= newest else ""
-        stored = self._scan(record(self.schema, _dropped=FLAG))
-        versions = narrow(stored.where(f"batch BETWEEN '{oldest}' AND '{newest}'"))
-        if oldest != newest and not self._has_one_batch():
-            versions = latest_rows(versions, self.key, *self.recency, "batch")
-        return versions.where("_dropped IS NOT TRUE").select(*self.schema.names)
+        live = self._live_folders()
+        if len(live) <= max_folders:
+            return
+        sizes = [_batches_in(folder) for folder in live]
+        count = len(live) - max_folders + 1
+        while count < len(live) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        label = f"{_MERGED}{sum(sizes[:count]):019d}"
+        self._write(self._winners(live[:count]), _folder_name(_number(live[0]), label))
+
+    def spare_folders(self) -> list[str]:
+        """The folders that no new read needs, for the owner to remove in due course.
+
+        The last batch is never among them, because its label guards against a retry.
+        """
+        last, live = self.last_number(), self._live_folders()
+        older = (folder for folder in self._folders() if _number(folder) < last)
+        return [f"{self.path}/{folder}" for folder in older if folder not in live]
+
+    def _live_folders(self) -> list[str]:
+        """The folders that no merged one stands for, newest first."""
+        folders, live = self._folders(), []
+        end = len(folders)
+        while end:
+            live.append(folders[end - 1])
+            first = _number(live[-1]) - _batches_in(live[-1]) + 1
+            end = bisect_left(folders, _folder_name(first, ""), hi=end)
+        return live
+
+    def _winners(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The winning write of each key in these folders, which may be one that drops it."""
+        stored = record(self.schema, _kept=FLAG)
+        if not folders:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(record(stored, batch=TEXT)).option("basePath", self.path)
+        writes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if wanted is not None:
+            writes = matching_rows(writes, wanted)
+        if len(folders) > 1:
+            writes = latest_rows(writes, self.key, *self.recency, "batch")
+        return writes.drop("batch")
+
+    def _visible(self, winners: DataFrame) -> DataFrame:
+        return winners.where("_kept IS NOT FALSE").drop("_kept")

@@ -11,9 +11,8 @@ from threadflow.operators.spans import join_spans, short_spans
 from threadflow.operators.word_lists import WordList
 from threadflow.plans.comments import drop_placeholders, latest_comments, verdict
 from threadflow.schemas import INT, LONG, TEXT, TIME, WORDS, record
-from threadflow.sources.tables import BatchTable
 from threadflow.streaming.views import LiveView
-from threadflow.workspace import materialize, task_count
+from threadflow.workspace import materialize, stage, task_count
 
 BURST_PAUSE_SECONDS = 1_800
 
@@ -48,7 +47,7 @@ class SlidingTerms(LiveView):
     """The most used comment terms of each sliding window.
 
     A later fetch replaces a comment, so a batch first takes back what the earlier text counted.
-    Counts are kept as changes per step of the window, and only touched windows are ranked again.
+    Counts are kept per step of the window, and only touched windows are ranked again.
     """
 
     schema = record(window_start=TIME, rank=INT, term=TEXT, n_comments=LONG)
@@ -72,17 +71,15 @@ class SlidingTerms(LiveView):
         self.step_seconds = step_seconds
         counted = record(comment_id=LONG, fetched_at=TIME, step=TIME, terms=WORDS)
         self.counted = self.table("counted", counted, ["comment_id"])
-        self.changes = BatchTable(
-            spark, f"{folder}/changes", record(step=TIME, term=TEXT, change=LONG)
-        )
+        self.counts = self.table("counts", record(step=TIME, term=TEXT, n=LONG), ["step", "term"])
 
     def update(self, batch: DataFrame, label: str) -> None:
-        # Changes are relative to the counted comments, so they must be stored before those move.
+        # Counts change relative to the counted comments, so they are stored before those move on.
         if not self.counted.holds(label):
             newer = self._newer_than_counted(batch)
-            self.changes.append(self._count_changes(newer), label)
+            self.counts.upsert(self._changed_counts(newer), label)
             self.counted.upsert(newer.drop("old"), label)
-        self._rank_windows(self.changes.batch(label), label)
+        self._rank_windows(self.counts.batch(label), label)
 
     def _newer_than_counted(self, batch: DataFrame) -> DataFrame:
         """The batch's comments that replace what was counted, which is in the struct ``old``."""
@@ -98,16 +95,16 @@ class SlidingTerms(LiveView):
         distinct = texts.withColumn("terms", F.array_distinct("terms"))
         return materialize(distinct.select(*self.counted.schema.names, "old"))
 
-    @staticmethod
-    def _count_changes(newer: DataFrame) -> DataFrame:
-        new_and_old = "stack(2, step, terms, 1, old.step, old.terms, -1) AS (step, terms, n)"
+    def _changed_counts(self, newer: DataFrame) -> DataFrame:
+        new_and_old = "stack(2, step, terms, 1, old.step, old.terms, -1) AS (step, terms, change)"
+        texts = newer.selectExpr(new_and_old).where("step IS NOT NULL")
         return (
-            newer.selectExpr(new_and_old)
-            .where("step IS NOT NULL")
-            .select("step", F.explode("terms").alias("term"), "n")
+            texts.select("step", F.explode("terms").alias("term"), "change")
+            .unionByName(self.counts.lookup(texts.select("step")), allowMissingColumns=True)
             .groupBy("step", "term")
-            .agg(F.sum("n").alias("change"))
+            .agg(F.sum("change").alias("change"), F.expr("sum(coalesce(n, change)) AS n"))
             .where("change != 0")
+            .drop("change")
         )
 
     def _rank_windows(self, changed: DataFrame, label: str) -> None:
@@ -116,16 +113,16 @@ class SlidingTerms(LiveView):
             windows = steps.withColumn("window", F.window("step", *sizes))
             return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
-        touched = by_window(changed.select("step")).select("window_start").distinct()
-        length = F.expr(f"INTERVAL {self.window_seconds} SECONDS")
-        first, last = (touched.select(bound("window_start")).scalar() for bound in (F.min, F.max))
-        nearby = self.changes.read().where(F.col("step").between(first, last + length))
-        # Shuffling by term first moves each change once, not once per window.
+        touched = stage(by_window(changed.select("step").distinct()).select("window_start"))
+        offsets = f"sequence(0, {self.window_seconds - 1}, {self.step_seconds})"
+        steps = f"transform({offsets}, s -> timestamp_seconds(unix_seconds(window_start) + s))"
+        nearby = self.counts.lookup(touched.selectExpr(f"explode({steps}) AS step"))
+        # Shuffling by term first moves each count once, not once per window.
         counts = (
             by_window(nearby.repartition(task_count(self.spark), "term"))
             .join(touched, "window_start", "left_semi")
             .groupBy("window_start", "term")
-            .agg(F.sum("change").alias("n_comments"))
+            .agg(F.sum("n").alias("n_comments"))
             .where("n_comments > 0")
         )
         best = top_rows(counts, ["window_start"], [F.desc("n_comments"), "term"], self.limit)

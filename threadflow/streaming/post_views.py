@@ -35,6 +35,8 @@ from threadflow.streaming.views import LiveView
 from threadflow.workspace import materialize
 
 _POST = record(url=TEXT, created=TIME)
+# With the time first in a key, looking up recent posts skips the files of old ones.
+_BY_AGE = ("created", "url")
 
 
 class PostState(LiveView):
@@ -83,7 +85,7 @@ class DistinctTexts(LiveView):
     """
 
     schema = record(_POST, text=BYTES, post_body=TEXT, terms=WORDS)
-    key = ("created", "url", "text")
+    key = (*_BY_AGE, "text")
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: WordList):
         super().__init__(spark, folder)
@@ -164,12 +166,12 @@ class NewToHot(LiveView):
     """
 
     schema = record(_POST, first_new=TIME, first_hot=TIME, wait_seconds=DOUBLE)
-    key = POST_KEY
+    key = _BY_AGE
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_seconds: int = DAY):
         super().__init__(spark, folder)
         self.max_wait_seconds = max_wait_seconds
-        self.hot = self.table("hot", record(_POST, msg_time=TIME), [*POST_KEY, "msg_time"])
+        self.hot = self.table("hot", record(_POST, msg_time=TIME), [*_BY_AGE, "msg_time"])
 
     def update(self, batch: DataFrame, label: str) -> None:
         seen = materialize(delivered_sightings(batch, "category").drop(*POSITION).distinct())
@@ -177,7 +179,7 @@ class NewToHot(LiveView):
             seen.where(f"category = '{listing}'").select(*POST_KEY, "msg_time")
             for listing in ("new", "hot")
         )
-        known = self.result.lookup(seen.select("created", "url"))
+        known = self.result.lookup(seen.select(*_BY_AGE))
         starts = (
             new.union(known.select(*POST_KEY, "first_new"))
             .groupBy(*POST_KEY)
@@ -185,7 +187,7 @@ class NewToHot(LiveView):
         )
         # The rows without a time keep posts that were never hot in the result.
         candidates = (
-            hot.union(self.hot.lookup(new.select("created", "url")))
+            hot.union(self.hot.lookup(new.select(*_BY_AGE)))
             .union(known.select(*POST_KEY, "first_hot"))
             .union(new.withColumn("msg_time", F.lit(None)))
         )

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from threadflow.sources.tables import KeyedTable
 from threadflow.streaming.runner import run_stream
 
+# A view reads its own tables for every batch, so it keeps them to this many folders.
+MAX_FOLDERS = 24
+
 
 class LiveView(ABC):
     """Keeps its result, helper tables and progress together in one folder.
@@ -24,10 +27,13 @@ class LiveView(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[KeyedTable] = []
         self.result = self.table("result", self.schema, self.key)
 
     def table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        """Declare a table of this view."""
+        self.tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return self.tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the stream and may use its state store."""
@@ -39,5 +45,11 @@ class LiveView(ABC):
 
     def follow(self, stream: DataFrame, every_seconds: float | None = None) -> DataFrame:
         """Go on from the saved progress, and return the result once the stream has stopped."""
-        run_stream(self.prepare(stream), self.update, f"{self.folder}/progress", every_seconds)
+
+        def apply(batch: DataFrame, label: str) -> None:
+            self.update(batch, label)
+            for table in self.tables:
+                table.compact(MAX_FOLDERS)
+
+        run_stream(self.prepare(stream), apply, f"{self.folder}/progress", every_seconds)
         return self.result.read()
