@@ -214,10 +214,11 @@ def layers_fanout_stream(
     """Feed all three layers from one read of the log, and return the tables matched on id.
 
     With ``replay`` it starts again at the earliest offset and overwrites the rows it knows.
+    Catching up with the archive's own log takes about ``batches`` batches.
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     feed = _full_feed(archive, sink or folder)
-    if source:
+    if source or every_seconds is not None:
         messages = archive.message_stream(source)
     else:
         messages = archive.stream_in_batches("post_messages", batches, f"{folder}/split_log")

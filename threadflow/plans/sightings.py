@@ -16,7 +16,7 @@ SENT_ORDER = ("msg_time", *POSITION)
 
 
 def drop_redeliveries(rows: DataFrame) -> DataFrame:
-    """One row per log position. Apply it after parsing, so only the columns in use are moved."""
+    """One row per log position. After parsing, it moves only the columns that are used later."""
     return drop_copies(rows, POSITION)
 
 

@@ -12,6 +12,7 @@ from threadflow.functions.messages import parse_variant
 from threadflow.schemas import COMMENT, DOUBLE, INT, POST, TEXT
 
 # SQL that converts a variant to each declared type, and gives null where the rules refuse it.
+# Variants drop trailing zeros, so the digit rule covers 12.0 as well as "12".
 _CONVERSIONS = {
     TEXT: "if(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
     INT: """
@@ -33,10 +34,12 @@ _CONVERSIONS = {
 
 
 def _as_variants(schema: StructType) -> str:
+    """The type that holds each field as it was written: SQL null if absent, else a variant."""
     return "struct<" + ", ".join(f"{name}: variant" for name in schema.names) + ">"
 
 
 def _converted(source: str, schema: StructType) -> str:
+    """SQL for the scalar fields of a struct of variants, converted to their declared types."""
     return ", ".join(
         _CONVERSIONS[field.dataType].format(f"{source}.{field.name}") + f" AS {field.name}"
         for field in schema
@@ -49,6 +52,7 @@ def _problem(failed: str, path: str, problem: str) -> str:
 
 
 def _json_problem(path: str, given: str, converted: str) -> str:
+    """SQL for the problem of a value that could not be converted, else null."""
     why = f"if({given} IS NULL, 'missing', if(is_variant_null({given}), 'null', 'invalid'))"
     return _problem(f"{converted} IS NULL", path, why)
 

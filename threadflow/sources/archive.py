@@ -29,7 +29,8 @@ TABLES = {
     "watch_terms": schemas.WATCH_TERMS,
 }
 
-SMALLEST_SPLIT_BYTES = 4 << 20
+# Up to this size a table has too few splits to occupy the cores, and is cheap to shuffle whole.
+SMALL_TABLE_BYTES = 32 << 20
 
 
 class Archive:
@@ -97,11 +98,10 @@ class Archive:
         return self._read_texts("pulled_records", ["record_id"])
 
     def _read_texts(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table of costly texts. One too small to give each core a split is spread by key."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path(table)).summary().bytes < cores * SMALLEST_SPLIT_BYTES:
-            return self.read(table).repartition(cores, *key)
-        return self.read(table)
+        """A table of texts that are costly to process, spread over the cores if it is small."""
+        if Folder(self.spark, self._path(table)).summary().bytes > SMALL_TABLE_BYTES:
+            return self.read(table)
+        return self.read(table).repartition(self.spark.sparkContext.defaultParallelism, *key)
 
     def fingerprint(self, tables: Sequence[str], settings: str = "") -> str:
         """A label that changes when the settings do, or the files of these tables."""

@@ -24,6 +24,7 @@ def land_dump(rows: DataFrame, path: str) -> None:
 
 
 def _folder_name(community: str) -> str:
+    """The folder that ``land_dump`` uses for a community."""
     encoded = quote_plus(community, safe="*").replace("~", "%7E")
     return "folder=r_" + encoded.translate(str.maketrans("%*+", "___"))
 
@@ -32,6 +33,8 @@ def read_dump(
     spark: SparkSession, path: str, schema: StructType, communities: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows of the named communities, or of all. Other folders are not even listed."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no dump at {path}")
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, timeZone="UTC")
     if communities is None:
         return reader.json(path)
