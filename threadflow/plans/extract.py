@@ -66,9 +66,8 @@ def listings_per_poll(
         .where("fetched_at <= polled_at AND (following.fetched_at <= polled_at) IS NOT TRUE")
         .drop("following", "community")
     )
-    return attach_comments(
-        _listed_posts(entries, polls), materialize(at_poll_time), SNAPSHOT, settings.bot_marker
-    )
+    listed = _listed_posts(entries, polls)
+    return attach_comments(listed, at_poll_time, SNAPSHOT, settings.bot_marker)
 
 
 def _listing_entries(posts: DataFrame, per: Sequence[str], settings: ExtractSettings) -> DataFrame:
