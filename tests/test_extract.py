@@ -3,9 +3,12 @@
 import math
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, frame
 from threadflow.plans.extract import ExtractSettings, current_listings, listings_per_poll
 from threadflow.plans.posts import list_posts
+from threadflow.plans.validation import is_faulty_comment
 from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
 
 
@@ -55,6 +58,16 @@ def test_replies_to_dropped_authors_stay_but_not_those_below_a_placeholder(spark
     assert_rows(listed.select("comments.body"), [(["1@0", "4@0", "3@0", "6@0"],)] * 2)
 
 
+def test_a_post_that_will_be_rejected_gathers_only_its_faulty_comments(spark):
+    threads = [fetched(1), fetched(2), fetched(3, post=2), fetched(4, post=2, author="a bot")]
+    body = F.expr("if(comment_id IN (2, 4), NULL, body)")
+    fetches = frame(spark, threads, FORUM_COMMENTS).withColumn("body", body)
+    posts = frame(spark, [polled(1), polled(2)], FORUM_POSTS)
+    listed = current_listings(posts, fetches, is_faulty=is_faulty_comment())
+    wanted = [(1, 2, [None]), (2, 1, ["3@0"])]
+    assert_rows(listed.select("post_id", "n_comments", "comments.body"), wanted * 2)
+
+
 def test_each_poll_sees_the_thread_as_it_stood_then(spark):
     thread = [fetched(2, parent=1), fetched(1, hour=2), fetched(2, parent=1, hour=3)]
     thread.append(fetched(1, hour=4, post=99))

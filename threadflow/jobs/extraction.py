@@ -15,7 +15,7 @@ from threadflow.plans.extract import ExtractSettings, current_listings
 from threadflow.plans.layers import GoldRules, from_stored
 from threadflow.plans.posts import HEAT, LISTING_SIZE, latest_posts
 from threadflow.plans.publishing import Publisher, check_listings
-from threadflow.plans.validation import check_payloads
+from threadflow.plans.validation import check_payloads, is_faulty_comment
 from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
 from threadflow.sources.archive import Archive
 from threadflow.sources.dumps import land_dump, read_dump
@@ -45,7 +45,8 @@ def _publish_listings(
     archive: Archive, publisher: Publisher, settings: ExtractSettings
 ) -> DataFrame:
     label = _pass_label(archive, settings)
-    listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
+    posts = archive.read("forum_posts")
+    listed = current_listings(posts, archive.comments(), settings, is_faulty_comment())
     return publisher.publish(check_listings(listed), ["community", "category", "post_id"], label)
 
 

@@ -191,7 +191,7 @@ def silver_legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         current.created().alias("created"),
         current.comments().alias("comments"),
     )
-    differing = "filter(legacy_comments, (old, i) -> old.body != comments[i].body)"
+    differing = "filter(zip_with(legacy_comments, comments, (a, b) -> a.body != b.body), x -> x)"
     return both.select(
         *POSITION,
         "legacy_created",

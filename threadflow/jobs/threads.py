@@ -50,7 +50,7 @@ def nest_all_threads(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "title",
         "score",
         to_json_text("comments").alias("comments"),
-        F.size("comments").alias("n_comments"),
+        "n_comments",
         comment_text(F.col("comments")).alias("comment_text"),
     )
 
@@ -64,7 +64,7 @@ def nest_thread_pages(
     return write_table(pages, f"{output_folder(spark, out_dir)}/thread_pages").select(
         "post_id",
         "page",
-        F.size("comments").alias("n_comments"),
+        "n_comments",
         comment_text(F.col("comments")).alias("comment_text"),
     )
 

@@ -2,12 +2,15 @@
 
 Posts are ranked on a few narrow columns. Texts are fetched only for the posts that made a
 listing, so the bulk of the archive is scanned but never shuffled.
+
+One faulty comment rejects a post, which is the usual fate of the largest threads. Jobs that go on
+to validate pass ``is_faulty``, so that such a post carries only its faulty comments.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER
@@ -24,7 +27,7 @@ from threadflow.plans.posts import (
     latest_posts,
     list_posts,
 )
-from threadflow.plans.threads import attach_comments
+from threadflow.plans.threads import THREAD, attach_comments
 from threadflow.workspace import materialize, stage
 
 
@@ -39,17 +42,24 @@ class ExtractSettings:
 
 
 def current_listings(
-    posts: DataFrame, fetches: DataFrame, settings: ExtractSettings = ExtractSettings()
+    posts: DataFrame,
+    fetches: DataFrame,
+    settings: ExtractSettings = ExtractSettings(),
+    is_faulty: Column | None = None,
 ) -> DataFrame:
     """Both listings of each community, from the latest state of posts and comments."""
     entries = _listing_entries(latest_posts(posts), ["community"], settings)
     seen = _comments_under(entries, fetches)
     comments = materialize(latest_comments(fetches.join(seen, "comment_id", "left_semi")))
-    return attach_comments(_listed_posts(entries, posts), comments, bot_marker=settings.bot_marker)
+    listed = _listed_posts(entries, posts)
+    return attach_comments(listed, comments, THREAD, settings.bot_marker, is_faulty)
 
 
 def listings_per_poll(
-    polls: DataFrame, fetches: DataFrame, settings: ExtractSettings = ExtractSettings()
+    polls: DataFrame,
+    fetches: DataFrame,
+    settings: ExtractSettings = ExtractSettings(),
+    is_faulty: Column | None = None,
 ) -> DataFrame:
     """Both listings of every poll, with the comments as they stood at the time of that poll.
 
@@ -67,7 +77,7 @@ def listings_per_poll(
         .drop("following", "community")
     )
     listed = _listed_posts(entries, polls)
-    return attach_comments(listed, at_poll_time, SNAPSHOT, settings.bot_marker)
+    return attach_comments(listed, at_poll_time, SNAPSHOT, settings.bot_marker, is_faulty)
 
 
 def _listing_entries(posts: DataFrame, per: Sequence[str], settings: ExtractSettings) -> DataFrame:

@@ -15,10 +15,8 @@ from threadflow.workspace import materialize, run_together
 
 
 def check_listings(listed: DataFrame) -> DataFrame:
-    """Check listed posts and add ``n_comments``. Valid ones hold comments only in ``post``."""
-    return check_posts(listed).withColumns(
-        {"n_comments": F.size("comments"), "comments": F.expr("if(post IS NULL, comments, NULL)")}
-    )
+    """Check listed posts. Valid ones then hold their comments only in ``post``."""
+    return check_posts(listed).withColumn("comments", F.expr("if(post IS NULL, comments, NULL)"))
 
 
 def with_messages(checked: DataFrame, topic: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER, is_human
+from threadflow.operators.joins import skew_join
 from threadflow.operators.trees import LINKS, place_in_threads
 from threadflow.plans.comments import drop_placeholders
 from threadflow.schemas import COMMENT
@@ -30,18 +31,25 @@ def human_comments_in_order(
     places = place_in_threads(tree_nodes(comments, *thread), thread)
     # A comment has one post. Leaving that out of the key reuses a partitioning by comment_id.
     key = [name for name in (*thread, "comment_id") if name != "post_id"]
-    reachable = places.where("ordinal IS NOT NULL").select(*key, "ordinal").hint("merge")
-    return comments.where(is_human("author", bot_marker)).join(reachable, key)
+    reachable = materialize(places.where("ordinal IS NOT NULL").select(*key, "ordinal"))
+    return comments.where(is_human("author", bot_marker)).join(reachable.hint("merge"), key)
 
 
-def nest_comments(ordered: DataFrame, group: Sequence[str] = THREAD) -> DataFrame:
-    """One row per group, with its ``comments`` as an array sorted by ordinal.
+def nest_comments(
+    ordered: DataFrame, group: Sequence[str] = THREAD, is_faulty: Column | None = None
+) -> DataFrame:
+    """One row per group, with ``n_comments`` and its ``comments`` as an array sorted by ordinal.
 
-    A row has to fit a task. Where a thread may outgrow that, use ``nest_in_pages``.
+    A row has to fit a task. Where a thread may outgrow that, use ``nest_in_pages``. With
+    ``is_faulty``, a group that has faulty comments gathers only those, though it counts all.
     """
     entry = F.struct("ordinal", F.struct(*COMMENT.names).alias("comment"))
-    in_order = F.sort_array(F.collect_list(entry))["comment"]
-    return ordered.groupBy(*group).agg(in_order.alias("comments"))
+    if is_faulty is not None:
+        spoiled = ordered.where(is_faulty).selectExpr(*group, "true AS _spoiled").distinct()
+        ordered = skew_join(ordered, spoiled, group, "left")
+        entry = F.when(F.isnull("_spoiled") | is_faulty, entry)
+    in_order = F.sort_array(F.collect_list(entry))["comment"].alias("comments")
+    return ordered.groupBy(*group).agg(F.expr("int(count(*)) AS n_comments"), in_order)
 
 
 def nest_in_pages(ordered: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -55,8 +63,10 @@ def attach_comments(
     comments: DataFrame,
     thread: Sequence[str] = THREAD,
     bot_marker: str = BOT_MARKER,
+    is_faulty: Column | None = None,
 ) -> DataFrame:
-    """Give each post its array of ``comments``, empty if none is left."""
-    nested = nest_comments(human_comments_in_order(comments, thread, bot_marker), thread)
-    joined = posts.join(nested, list(thread), "left")
-    return joined.withColumn("comments", F.coalesce("comments", F.array()))
+    """Give each post ``n_comments`` and its array of ``comments``, empty if none is left."""
+    nested = nest_comments(human_comments_in_order(comments, thread, bot_marker), thread, is_faulty)
+    return posts.join(nested, list(thread), "left").withColumns(
+        {"n_comments": F.zeroifnull("n_comments"), "comments": F.coalesce("comments", F.array())}
+    )

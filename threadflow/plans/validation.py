@@ -6,7 +6,7 @@ is 'unreadable', 'missing', 'null' or 'invalid', and one bad comment fails the w
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from threadflow.functions.messages import parse_variant
 from threadflow.schemas import COMMENT, DOUBLE, INT, POST, TEXT
@@ -94,6 +94,17 @@ def check_payloads(rows: DataFrame, payload: Column | str) -> DataFrame:
     return _without_invalid(checked).select(*rows.columns, "post", "problems")
 
 
+def _lacks_value(value: str, kind: DataType) -> str:
+    if kind == DOUBLE:
+        return f"(abs({value}) < double('infinity')) IS NOT TRUE"
+    return f"{value} IS NULL"
+
+
+def is_faulty_comment() -> Column:
+    """Whether a row with the typed columns of a comment would make its post fail."""
+    return F.expr(" OR ".join(_lacks_value(field.name, field.dataType) for field in COMMENT))
+
+
 def check_posts(posts: DataFrame) -> DataFrame:
     """Check rows that already have the typed columns of a post. Adds ``post`` and ``problems``."""
 
@@ -101,8 +112,7 @@ def check_posts(posts: DataFrame) -> DataFrame:
         found = []
         for field in schema:
             value = f"{source}.{field.name}"
-            finite = f"(abs({value}) < double('infinity'))"
-            failed = f"{finite} IS NOT TRUE" if field.dataType == DOUBLE else f"{value} IS NULL"
+            failed = _lacks_value(value, field.dataType)
             why = f"if({value} IS NULL, 'null', 'invalid')"
             found.append(_problem(failed, f"{prefix} || '{field.name}'", why))
         return found
