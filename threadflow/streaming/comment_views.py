@@ -18,7 +18,11 @@ BURST_PAUSE_SECONDS = 1_800
 
 
 class ThreadBursts(LiveView):
-    """Each thread's bursts of comments. A late comment may extend a burst or join two."""
+    """Each thread's bursts of comments. A late comment may extend a burst or join two.
+
+    A table of the events seen so far makes refetches count once. New events are merged with the
+    stored bursts of their threads, so old events are never ordered again.
+    """
 
     schema = record(post_id=LONG, started=TIME, ended=TIME, n_comments=LONG)
     key = ("post_id", "started")
@@ -26,18 +30,18 @@ class ThreadBursts(LiveView):
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = BURST_PAUSE_SECONDS):
         super().__init__(spark, folder)
         self.pause_seconds = pause_seconds
+        event = record(comment_id=LONG, post_id=LONG, created=TIME)
+        self.events = self.table("events", event, event.names)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def update(self, batch: DataFrame, label: str) -> None:
         created = epoch_to_timestamp(F.col("created_utc")).alias("created")
-        events = drop_placeholders(stream).select("post_id", "comment_id", created)
-        return events.where("created IS NOT NULL").dropDuplicates()
+        events = drop_placeholders(batch).select("comment_id", "post_id", created).dropna()
+        self.events.upsert(events.subtract(self.events.lookup(events)), label)
 
-    def update(self, batch: DataFrame, label: str) -> None:
         thread, pause = ["post_id"], self.pause_seconds
-        fresh = materialize(
-            short_spans(batch, thread, "created", pause, F.count("*").alias("n_comments"))
-        )
-        known = self.result.lookup(fresh.select(*thread))
+        unseen = self.events.batch(label)
+        fresh = short_spans(unseen, thread, "created", pause, F.count("*").alias("n_comments"))
+        known = self.result.lookup(unseen.select(*thread))
         total = F.sum("n_comments").alias("n_comments")
         bursts = join_spans(known.unionByName(fresh), thread, pause, total)
         self.result.replace(known, bursts.drop("span"), label)
