@@ -73,12 +73,25 @@ def test_replace_drops_the_keys_that_are_gone(table, rows):
     assert_rows(table.read(), [(2, 2, "new"), (3, 1, "c"), (4, 2, "d")])
 
 
-def test_lookup_hands_the_range_of_keys_to_the_scan(table, rows):
-    table.upsert(rows((1, 1, "a"), (2, 1, "b"), (3, 1, "c")), "first")
-    table.upsert(rows((3, 2, "new")), "second")
-    found = table.lookup(rows((1, 0, ""), (3, 0, ""), (3, 0, ""), (9, 0, "")).select("id"))
-    assert "DataFilters: [isnotnull(id" in plan_of(found) and "ubquery" in plan_of(found)
-    assert_rows(found, [(1, 1, "a"), (3, 2, "new")])
+@pytest.mark.parametrize("key", ["id", "timestamp_seconds(id)"])
+def test_lookup_skips_the_files_outside_the_range_of_keys(spark, tmp_path, rows, key):
+    def keyed(*items):
+        return rows(*items).withColumn("id", F.expr(key))
+
+    table = KeyedTable(spark, str(tmp_path), keyed().schema, key=["id"])
+    table.upsert(keyed((0, 1, "below the range")), "old")
+    table.upsert(keyed((1, 1, "a"), (2, 1, "b"), (3, 1, "c")), "first")
+    table.upsert(keyed((3, 2, "new")), "second")
+    # The old batch is deliberately damaged: only its footers, with the ranges, can still be read.
+    for file in tmp_path.glob("*_old/*.parquet"):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+        file.with_name(f".{file.name}.crc").unlink()
+    found = table.lookup(keyed((1, 0, ""), (3, 0, ""), (3, 0, ""), (9, 0, "")).select("id"))
+    assert_rows(found.select("value"), [("a",), ("new",)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
 
 
 def test_compaction_keeps_the_rows_and_frees_older_batches(table, rows):

@@ -29,8 +29,9 @@ def in_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     Ahead of a join, this lets a Parquet scan skip files: where the column is a time or a growing
     id, recent keys read only recent files.
     """
-    low, high = (keys.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(column).between(low, high))
+    # Only literal bounds reach the reader. Arrow hands times over with their zone.
+    [bounds] = keys.agg(F.min(column), F.max(column)).toArrow().to_pylist()
+    return rows.where(F.col(column).between(*bounds.values()))
 
 
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
