@@ -1,5 +1,6 @@
 """Column expressions and adapters that the operators share."""
 
+import hashlib
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threadflow.llm.words import parts_of
+from threadflow.llm.words import Texts, parts_of
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
@@ -29,6 +30,12 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256), 1, 32))
 
 
+def digests_of(texts: Texts) -> pa.Array:
+    """The same as ``digest``, inside a kernel."""
+    texts = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return pa.array([hashlib.sha256(text).digest()[:16] for text in texts], pa.binary())
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

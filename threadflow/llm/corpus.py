@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadflow.llm.secret_examples import starter_findings
 from threadflow.sources.archive import SMALL_TABLE_BYTES
 from threadflow.sources.files import Folder
 
@@ -11,10 +12,6 @@ def _path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return Folder(spark, _path(data_dir, table)).exists()
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, table))
 
@@ -27,6 +24,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def labelled_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's reviewed ``secret_findings``, or the starter set if it has no such table."""
+    if Folder(spark, _path(data_dir, "secret_findings")).exists():
+        return read_table(spark, data_dir, "secret_findings")
+    return starter_findings(spark)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves this remainder. A null id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadflow.llm.corpus import in_fold, read_documents, read_table
+from threadflow.llm.corpus import in_fold, labelled_findings, read_documents, read_table
+from threadflow.llm.decontamination import find_contamination
 from threadflow.llm.language import identify_languages, train_language_model
 from threadflow.llm.license_templates import FAMILY_NAMES
 from threadflow.llm.licenses import scan_licenses
+from threadflow.llm.near_duplicates import group_near_duplicates
+from threadflow.llm.neighbours import build_index, search
+from threadflow.llm.packing import pack_documents
+from threadflow.llm.secrets import scan_secrets, train_secret_forest
+from threadflow.llm.substrings import remove_repeated_passages
+from threadflow.llm.suffix_tree import score_texts, train_suffix_tree
+from threadflow.llm.tokens import Tokenizer
 from threadflow.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -45,9 +53,59 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_held_out(identify_languages(docs, model), held_out)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether, where and with which items it overlaps the benchmark."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the credentials in each document, and give its text without them."""
+    forest = train_secret_forest(labelled_findings(spark, data_dir))
+    return scan_secrets(read_documents(spark, data_dir), forest)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity. A fifth of them is held out from training."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     labels = read_table(spark, data_dir, "labels")
     model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
     return _mark_held_out(score_toxicity(docs, model), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the log10 probability of each document. A seventh of them is held out from training."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    model = train_suffix_tree(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "mean_depth",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """Find the ten nearest embeddings of each row whose id is divisible by ``every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % every == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 13-word windows that an earlier document holds, and digest what is left."""
+    trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of 512 to 8,192 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(tokenizer))

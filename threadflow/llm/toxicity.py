@@ -42,14 +42,14 @@ LANGUAGE_SAMPLE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
-class _Sequence:
+class Sequence:
     """The embedding rows of some texts end to end, with padding around every text."""
 
     rows: np.ndarray
     windows: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Sequence":
+    def of(cls, texts: pa.Array) -> "Sequence":
         words, padding = Words.split(pc.utf8_lower(texts), ALPHANUMERIC), max(WIDTHS) - 1
         hashes, windows = words.hashes(), words.counts + padding
         places = ranges(bounds_of(windows)[:-1] + padding, words.counts)
@@ -78,11 +78,11 @@ class Network:
         self.output = np.full(len(self.filters), 0.1, np.float32)
         self.intercept = np.full(1, -2, np.float32)
 
-    def logits(self, sequence: _Sequence, inputs: np.ndarray | None = None) -> np.ndarray:
+    def logits(self, sequence: Sequence, inputs: np.ndarray | None = None) -> np.ndarray:
         peaks, _ = self._pool(sequence, inputs)
         return np.maximum(peaks + self.biases, 0).astype(float) @ self.output + self.intercept
 
-    def _pool(self, sequence: _Sequence, inputs: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    def _pool(self, sequence: Sequence, inputs: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """Per text and filter, the strongest response and the window that gave it."""
         bounds, width = bounds_of(sequence.windows), max(WIDTHS)
         peaks = np.full((len(sequence.windows), len(self.filters)), -np.inf, np.float32)
@@ -104,7 +104,7 @@ class Network:
         return self.embeddings.take(rows, axis=0).reshape(len(rows), -1)
 
     def gradients(
-        self, sequence: _Sequence, inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray
+        self, sequence: Sequence, inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the weighted log loss: for ``dense()``, then the embedding rows and theirs."""
         peaks, places = self._pool(sequence, inputs)
@@ -131,7 +131,7 @@ class _Evidence:
     all other texts only, so the filters learn how far it can be trusted on unseen ones.
     """
 
-    def __init__(self, batches: list[tuple[_Sequence, np.ndarray]], size: int):
+    def __init__(self, batches: list[tuple[Sequence, np.ndarray]], size: int):
         self.uses, self.texts = np.zeros((2, size), np.float32), np.ones(2)
         for sequence, toxic in batches:
             used = distinct((sequence.owners()[:, None] << 32 | sequence.rows).ravel())
@@ -148,7 +148,7 @@ class _Evidence:
     def of_all(self) -> np.ndarray:
         return np.append(0, self._log_ratio(*self.uses[:, 1:]))
 
-    def of_others(self, sequence: _Sequence, toxic: np.ndarray) -> np.ndarray:
+    def of_others(self, sequence: Sequence, toxic: np.ndarray) -> np.ndarray:
         own = toxic.astype(np.float32)[sequence.owners(), None]
         clean_uses, toxic_uses = (uses.take(sequence.rows) for uses in self.uses)
         return self._log_ratio(clean_uses - (1 - own), toxic_uses - own) * (sequence.rows > 0)
@@ -166,7 +166,7 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> Columns:
         languages = self.languages.predict(texts)["lang_pred"]
         limits = [self.thresholds.get(name, self.default_threshold) for name in languages.tolist()]
-        scores = sigmoid(self.network.logits(_Sequence.of(texts)) - limits)
+        scores = sigmoid(self.network.logits(Sequence.of(texts)) - limits)
         return {"score": scores, "predicted": scores >= 0.5, "lang_pred": languages}
 
 
@@ -183,10 +183,10 @@ def calibrate(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior:
 def _fit_network(texts: pa.Array, toxic: np.ndarray, fitted: np.ndarray) -> tuple[Network, np.ndarray]:
     """Train on the texts marked ``fitted``. Also give the logit of every text."""
     network, parts = Network(), list(parts_of(texts, BATCH_BYTES))
-    batches = [(_Sequence.of(texts[part]), toxic[part]) for part in parts]
+    batches = [(Sequence.of(texts[part]), toxic[part]) for part in parts]
     evidence = _Evidence(batches, len(network.embeddings))
 
-    def inputs_of(sequence: _Sequence, labels: np.ndarray) -> np.ndarray:
+    def inputs_of(sequence: Sequence, labels: np.ndarray) -> np.ndarray:
         inputs = network.embed(sequence.rows)
         inputs[:, ::ROW_SIZE] = evidence.of_others(sequence, labels)
         return inputs
