@@ -18,7 +18,9 @@ def brute_force(text: str, items: list[tuple], rules: OverlapRules) -> tuple[set
         item = re.findall(r"\w+", item.lower())
         width = min(len(item), rules.window)
         allowed = rules.substitutions if width == rules.window else -(width < rules.min_words)
-        for start, offset in itertools.product(range(len(words) - width + 1), range(len(item) - width + 1)):
+        for start, offset in itertools.product(
+            range(len(words) - width + 1), range(len(item) - width + 1)
+        ):
             changed = sum(words[start + at] != item[offset + at] for at in range(width))
             if changed <= allowed:
                 best[start, width] = min(best.get((start, width), (99, 0)), (changed, item_id))
@@ -36,7 +38,9 @@ def test_some_mask_ignores_any_allowed_substitutions(window, substitutions):
 @pytest.mark.parametrize("filter_bytes", [16, 1 << 20])
 def test_overlaps_are_those_of_brute_force_with_any_filter(spark, filter_bytes):
     dice, rules = random.Random(3), OverlapRules()
-    items = [(number, prose(f"item{number}", size)) for number, size in enumerate([30, 22, 13, 10, 5])]
+    items = [
+        (number, prose(f"item{number}", size)) for number, size in enumerate([30, 22, 13, 10, 5])
+    ]
     items.append((7, items[0][1].replace(" ", " other ", 1)))
     rows = []
     for number in range(60):
@@ -46,7 +50,9 @@ def test_overlaps_are_those_of_brute_force_with_any_filter(spark, filter_bytes):
             changed = ["zzz" if dice.random() < number / 150 else word for word in words]
             passages += [prose(number, dice.randrange(4), "bb"), ", ".join(changed).upper()]
         rows.append((number, "\n".join(passages)))
-    found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), rules, filter_bytes)
+    found = find_contamination(
+        documents(spark, rows), frame(spark, items, ITEMS), rules, filter_bytes
+    )
     found = found.collect()
     assert 20 < sum(row.contaminated for row in found) < 55
     for row in found:

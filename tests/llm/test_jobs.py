@@ -43,11 +43,17 @@ def test_toxicity_of_held_out_documents(spark, large_dir):
     truth = {label["doc_id"]: label["toxic"] for label in sample_rows(large_dir, "labels")}
     found = jobs.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) for row in found)
-    assert mean(row.predicted for row in found if row.held_out and truth.get(row.doc_id) == 1) > 0.85
-    assert mean(row.predicted for row in found if row.held_out and truth.get(row.doc_id) == 0) < 0.02
+    assert mean(
+        row.predicted for row in found if row.held_out and truth.get(row.doc_id) == 1
+    ) > 0.85
+    assert mean(
+        row.predicted for row in found if row.held_out and truth.get(row.doc_id) == 0
+    ) < 0.02
 
 
-@pytest.mark.parametrize(("job", "folds", "fold"), [(jobs.language_id, 4, 2), (jobs.toxicity_scores, 5, 0)])
+@pytest.mark.parametrize(
+    ("job", "folds", "fold"), [(jobs.language_id, 4, 2), (jobs.toxicity_scores, 5, 0)]
+)
 def test_held_out_labels_and_sources_change_nothing(spark, sample_dir, tmp_path, job, folds, fold):
     held_out = f"crc32(string(doc_id)) % {folds} = {fold}"
     changes = {
@@ -67,7 +73,9 @@ def test_contaminated_documents_are_those_that_hold_an_item(spark, sample_dir):
     items = list(map(plain, sample_rows(sample_dir, "benchmark")))
     texts = {doc["doc_id"]: plain(doc) for doc in sample_rows(sample_dir, "documents")}
     wanted = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
-    assert_rows(jobs.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated"), wanted)
+    assert_rows(
+        jobs.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated"), wanted
+    )
 
 
 def test_secrets_go_and_nothing_else_changes(spark, sample_dir):
@@ -95,7 +103,9 @@ def test_base_scores_are_exact_and_the_tree_beats_them_on_held_out_documents(spa
 def test_recall_of_nearest_neighbours(spark, large_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in sample_rows(large_dir, "embeddings")]
     wanted = {(row[0], row[2]) for row in brute_force(rows, [r for r in rows if r[0] % 100 == 0])}
-    found = {(row.query_id, row.vec_id) for row in jobs.nearest_neighbours(spark, large_dir).collect()}
+    found = {
+        (row.query_id, row.vec_id) for row in jobs.nearest_neighbours(spark, large_dir).collect()
+    }
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 

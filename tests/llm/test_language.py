@@ -97,7 +97,9 @@ def test_no_language_or_one_language(spark):
     assert_rows(identify_languages(docs, blank).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert_rows(keep_identified(docs, blank).select("doc_id"), [(1,)])
     single = train_language_model(docs.withColumn("lang", F.lit("aa")))
-    assert_rows(identify_languages(docs, single).select("lang_pred", "score"), [("aa", 1.0), ("und", 0.0)])
+    assert_rows(
+        identify_languages(docs, single).select("lang_pred", "score"), [("aa", 1.0), ("und", 0.0)]
+    )
     assert identify_languages(docs.limit(0), train_language_model(docs.limit(0))).collect() == []
 
 

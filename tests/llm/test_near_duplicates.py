@@ -32,7 +32,11 @@ def edited(words: list[str], edits: int, dice: random.Random) -> str:
 
 
 def test_collisions_estimate_similarity_without_bias():
-    texts = [" ".join(numbered(str(n), 74)[cut]) for n in range(300) for cut in (slice(64), slice(10, 74))]
+    texts = [
+        " ".join(numbered(str(n), 74)[cut])
+        for n in range(300)
+        for cut in (slice(64), slice(10, 74))
+    ]
     signatures = sign(shingle_sets(pa.array(texts), 5), 128)
     collisions = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(128 * 5 / 7, abs=1)

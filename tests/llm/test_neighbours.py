@@ -52,7 +52,9 @@ def test_recall_against_brute_force(spark, spread):
     assert measure_recall(index, queries) == pytest.approx(recall)
     assert index.probes < len(index.layout.sizes) / (4 if spread else 1)
     for row in found:
-        assert row.score == pytest.approx(math.dist(rows[row.query_id][1], rows[row.vec_id][1]), 1e-14)
+        assert row.score == pytest.approx(
+            math.dist(rows[row.query_id][1], rows[row.vec_id][1]), 1e-14
+        )
 
 
 def test_a_hot_vector_is_split_over_cells_and_ties_go_to_smaller_ids(spark):
@@ -64,9 +66,15 @@ def test_a_hot_vector_is_split_over_cells_and_ties_go_to_smaller_ids(spark):
 
 
 def test_awkward_vectors_and_tiny_tables(spark):
-    sound = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0]), (4, [2.0**100, 1.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    sound = [
+        (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0]), (4, [2.0**100, 1.0])
+    ]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]
+    ]
     vectors = table(spark, [*sound, *enumerate(unusable, 10), (None, [1.0, 1.0])])
-    assert_rows(search(build_index(vectors), vectors), brute_force(sound, list(dict(sound).items())))
+    assert_rows(
+        search(build_index(vectors), vectors), brute_force(sound, list(dict(sound).items()))
+    )
     for few in ([], sound[:1]):
         assert search(build_index(table(spark, few)), table(spark, few)).collect() == []

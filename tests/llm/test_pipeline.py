@@ -22,7 +22,9 @@ def folder(spark, tmp_path):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
-    rows = [(n, prose(n, 80, ("aa", "bb")[n % 2]), ("aa", "bb")[n % 2], "web", 0) for n in range(60)]
+    rows = [
+        (n, prose(n, 80, ("aa", "bb")[n % 2]), ("aa", "bb")[n % 2], "web", 0) for n in range(60)
+    ]
     planted = [
         (100, "1234 ..."),
         (101, prose(2, 80)),

@@ -67,8 +67,12 @@ def test_a_teams_own_labels_decide(spark):
     paths = [("app/.env", True), ("tests/data.py", False)]
     reviewed = [(value, "token=", None, *paths[n % 2]) for n, value in enumerate(values)]
     reviewed += [(None, None, None, None, False), (HEX, "", "", "", None)]
-    findings = frame(spark, reviewed, "value string, before string, after string, path string, is_secret boolean")
-    docs = documents(spark, [(n, f"token={HEX[:32]}", paths[n][0]) for n in (0, 1)], "source string")
+    findings = frame(
+        spark, reviewed, "value string, before string, after string, path string, is_secret boolean"
+    )
+    docs = documents(
+        spark, [(n, f"token={HEX[:32]}", paths[n][0]) for n in (0, 1)], "source string"
+    )
     for labels, wanted in ((findings, [(0, 1), (1, 0)]), (findings.limit(0), [(0, 1), (1, 1)])):
         found = scan_secrets(docs, train_secret_forest(labels))
         assert_rows(found.select("doc_id", "n_secrets"), wanted)

@@ -15,7 +15,9 @@ def brute_force(rows: list[tuple], width: int = 13) -> list[tuple]:
         for start in range(len(words) - width + 1):
             first.setdefault(tuple(words[start : start + width]), rank)
     for doc_id, rank, words in docs:
-        lost = [s for s in range(len(words) - width + 1) if first[tuple(words[s : s + width])] < rank]
+        lost = [
+            s for s in range(len(words) - width + 1) if first[tuple(words[s : s + width])] < rank
+        ]
         gone = {start + at for start in lost for at in range(width)}
         starts = sorted(at for at in gone if at - 1 not in gone)
         ends = sorted(at + 1 for at in gone if at + 1 not in gone)
@@ -38,7 +40,9 @@ def test_a_single_window_is_found_at_every_alignment(spark, many_tasks):
     for case in range(7 * 7 * 2):
         passage = numbered(f"p{case}", 13 - case % 2)
         for copy, lead in enumerate(divmod(case // 2, 7)):
-            words = numbered(f"l{case}c{copy}", lead) + passage + numbered(f"t{case}c{copy}", case % 3)
+            words = numbered(f"l{case}c{copy}", lead) + passage + numbered(
+                f"t{case}c{copy}", case % 3
+            )
             rows.append((2 * case + copy, " ".join(words)))
     found = remove_repeated_passages(documents(spark, rows), block_bytes=2000)
     assert sum(row[2] for row in brute_force(rows)) == 13 * 7 * 7

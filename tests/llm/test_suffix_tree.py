@@ -35,7 +35,9 @@ class PlainTree:
             kept = {token: (n - discount) / uses for token, n in counts[context].items() if n > 1}
             factor = (1 - sum(kept.values())) / (1 - sum(map(parent.get, kept)))
             own = self.chances[context] = {t: kept.get(t, factor * p) for t, p in parent.items()}
-            if kept and uses * sum(p * math.log(p / parent[t]) for t, p in own.items()) >= len(kept):
+            if kept and uses * sum(
+                p * math.log(p / parent[t]) for t, p in own.items()
+            ) >= len(kept):
                 self.retained.update(context[: n + 1] for n in range(len(context)))
 
     def score(self, text: str | None) -> tuple:
@@ -88,5 +90,7 @@ def test_order_matters_to_the_tree_but_not_to_its_root(spark):
 def test_empty_tables(spark):
     model = train_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0
-    assert_rows(score_texts(documents(spark, [(1, prose(1, 4))]), model), [(1, 5, 0, 0.0, 0.0, 0.0)])
+    assert_rows(
+        score_texts(documents(spark, [(1, prose(1, 4))]), model), [(1, 5, 0, 0.0, 0.0, 0.0)]
+    )
     assert score_texts(documents(spark, []), model).collect() == []

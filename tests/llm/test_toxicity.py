@@ -72,12 +72,16 @@ def test_gradients_match_finite_differences():
         values[place] -= 1e-3
         return (after - before) / 1e-3
 
-    dense, rows, moves = network.gradients(sequence, network.embed(sequence.rows), toxic, np.ones(2))
+    dense, rows, moves = network.gradients(
+        sequence, network.embed(sequence.rows), toxic, np.ones(2)
+    )
     for values, gradient in zip(network.dense(), map(np.atleast_1d, dense)):
         place = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         assert slope(values, place) == pytest.approx(gradient[place], rel=0.02)
     row, column = np.unravel_index(np.abs(moves).argmax(), moves.shape)
-    assert slope(network.embeddings, (rows[row], column)) == pytest.approx(moves[row, column], rel=0.02)
+    assert slope(
+        network.embeddings, (rows[row], column)
+    ) == pytest.approx(moves[row, column], rel=0.02)
 
 
 def test_calibration_finds_a_shifted_threshold_and_falls_back_without_examples():

@@ -31,7 +31,9 @@ def test_joining_keeps_the_chosen_words(texts):
 
 
 def test_every_byte_of_a_word_counts_in_its_hash():
-    variants = {"a" * at + odd + "a" * rest for at in range(30) for rest in range(20) for odd in "ab\0"}
+    variants = {
+        "a" * at + odd + "a" * rest for at in range(30) for rest in range(20) for odd in "ab\0"
+    }
     words = Words.split(pa.array([" ".join(variants), "\n".join(variants)]), NON_SPACE)
     first, second = np.split(words.hashes(), 2)
     assert (first == second).all()

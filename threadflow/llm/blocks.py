@@ -39,7 +39,7 @@ def busy_block_count(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYT
 
 
 def _packets(records: np.ndarray, blocks: np.ndarray, shards: np.ndarray) -> pa.Table:
-    """Pack each run of records with the same two ends. Byte planes compress far better than rows."""
+    """Pack each run of records with the same two ends. Byte planes compress better than rows."""
     starts, codec = run_starts(blocks, shards), pa.Codec("zstd", 1)
     counts = np.diff(starts, append=len(records))
     rows = records.view(np.uint8).reshape(len(records), records.itemsize)

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threadflow.llm.arrays import GOLDEN, bounds_of, find, mix, ranges, run_starts
-from threadflow.llm.blocks import BLOCK_BYTES, PACKETS, answer, records_of, to_blocks, to_shards, unpack
+from threadflow.llm.blocks import (
+    BLOCK_BYTES,
+    PACKETS,
+    answer,
+    records_of,
+    to_blocks,
+    to_shards,
+    unpack,
+)
 from threadflow.llm.words import NON_SPACE, Texts, Words, parts_of
 
 # The token that ends every text, and that stands before its first word.
@@ -150,6 +158,7 @@ def frequent_contexts(
     levels = [shortlist["key"][shortlist["depth"] == depth] for depth in range(max_depth + 1)]
     found = _count_contexts(docs, shards, max_depth, lambda _, depth, __: levels[depth], min_share)
     found = found[(found["count"] >= min_count) | (found["depth"] == 0)]
-    found = found[np.lexsort((found["key"], found["depth"]))] if len(found) else np.zeros(1, CONTEXT)
+    order = np.lexsort((found["key"], found["depth"]))
+    found = found[order] if len(found) else np.zeros(1, CONTEXT)
     keys, parents, depths, counts = (np.ascontiguousarray(found[name]) for name in CONTEXT.names)
     return ContextTree(keys, find(parents, keys), depths, counts)

@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. One small file would make one task, so it is spread over the cores."""
-    docs, place = read_table(spark, data_dir, "documents"), Folder(spark, _path(data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    place = Folder(spark, _path(data_dir, "documents"))
     if place.is_file() and place.summary().bytes <= SMALL_TABLE_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return docs

@@ -53,7 +53,9 @@ class Quantizer:
 
     def assign(self, points: np.ndarray) -> np.ndarray:
         parts = row_slices(len(points), len(self.centroids))
-        return np.concatenate([squared_distances(points[p], self.centroids).argmin(1) for p in parts])
+        return np.concatenate(
+            [squared_distances(points[p], self.centroids).argmin(1) for p in parts]
+        )
 
     def rank_lists(self, points: np.ndarray) -> np.ndarray:
         """For each point, all lists from the nearest to the farthest."""
@@ -86,7 +88,8 @@ def surviving_pairs(
     squared_radii = radii**2 * (1 + 1e-9) + 1e-12 * (queries * queries).sum(axis=1) + 1e-300
     for block in blocks:
         coordinates, seen = queries[:, seen : seen + len(block)], seen + len(block)
-        limits = squared_radii * seen / total * (1 + confidence * np.sqrt(1 / seen - 1 / total)) ** 2
+        allowance = (1 + confidence * np.sqrt(1 / seen - 1 / total)) ** 2
+        limits = squared_radii * seen / total * allowance
         if pairs is None:
             partial += squared_distances(coordinates, block.T)
             alive = partial <= limits[:, None]
@@ -102,7 +105,9 @@ def surviving_pairs(
 def exact_distances(
     queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray
 ) -> np.ndarray:
-    gaps = (queries[query[p]] - vectors[vector[p]] for p in row_slices(len(query), queries.shape[1]))
+    gaps = (
+        queries[query[p]] - vectors[vector[p]] for p in row_slices(len(query), queries.shape[1])
+    )
     return np.sqrt(np.concatenate([(gap * gap).sum(axis=1) for gap in gaps]))
 
 

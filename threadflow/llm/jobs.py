@@ -103,7 +103,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 100) ->
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 13-word windows that an earlier document holds, and digest what is left."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return trimmed.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

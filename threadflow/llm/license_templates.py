@@ -65,7 +65,10 @@ NOTICES = (
         for label, (name, versions) in _GNU.items()
     ),
     *(
-        (f"cc-{terms}-{version}", f"{_var('name', f'CC {terms}|Creative Commons {name}')} {version}")
+        (
+            f"cc-{terms}-{version}",
+            f"{_var('name', f'CC {terms}|Creative Commons {name}')} {version}",
+        )
         for terms, name in _COMMONS.items()
         for version in ("3.0", "4.0")
     ),
@@ -73,7 +76,9 @@ NOTICES = (
     (
         "apache-2.0",
         f"{_optional(_GRANTED)} Apache {_LICENSE}, {_optional('Version')} 2.0 "
-        + _optional("(the License); you may not use this file except in compliance with the License"),
+        + _optional(
+            "(the License); you may not use this file except in compliance with the License"
+        ),
     ),
     ("mpl-2.0", f"Mozilla Public {_LICENSE}, {_optional(_var('version', 'v|version'))} 2.0"),
     ("mit-notice", f"{_GRANTED} MIT {_LICENSE}"),

@@ -48,7 +48,9 @@ def _cells(posted: DataFrame, tile_shingles: int) -> DataFrame:
         .agg(F.max(F.struct("centrality", "node")).alias("centre"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    around = stage(skew_join(postings, centres, ["key"]).select("centre", "node", "weight").distinct())
+    around = stage(
+        skew_join(postings, centres, ["key"]).select("centre", "node", "weight").distinct()
+    )
     # Copies that lost the same shingle share a list without their original; this brings them back.
     hubs = around.groupBy(F.col("node").alias("centre")).agg(F.max("centre").node.alias("cell"))
     members = skew_join(around.withColumn("centre", F.col("centre.node")), hubs, ["centre"])

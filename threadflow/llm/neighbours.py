@@ -63,7 +63,8 @@ class Layout:
         return vectors.astype(self.precision).tobytes()
 
     def load(self, data: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(data.as_py(), self.precision).astype(float).reshape(-1, self.dimensions)
+        values = np.frombuffer(data.as_py(), self.precision)
+        return values.astype(float).reshape(-1, self.dimensions)
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,8 @@ def build_index(
     vectors = vectors.where(F.size("embedding") == dimensions)
     size = max(max_sample_values // dimensions, 1)
     sample = _sample(vectors, count, size, dimensions) if count else np.zeros((1, 1))
-    quantizer = Quantizer.fit(sample, max(min(math.isqrt(count), len(sample) // SAMPLE_PER_LIST), 1))
+    lists = max(min(math.isqrt(count), len(sample) // SAMPLE_PER_LIST), 1)
+    quantizer = Quantizer.fit(sample, lists)
 
     @F.arrow_udf("int")
     def list_of(embeddings: pa.Array) -> pa.Array:
@@ -169,10 +171,11 @@ class _Search:
                 found = [as_table(self._scan(row), found_schema) for row in batch.to_struct_array()]
                 yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-        return queries.mapInArrow(route, PROBES).join(cells, ["list", "part"]).mapInArrow(scan, FOUND)
+        meetings = queries.mapInArrow(route, PROBES).join(cells, ["list", "part"])
+        return meetings.mapInArrow(scan, FOUND)
 
     def _probes(self, rows: pa.RecordBatch) -> Iterator[dict]:
-        """The first pass takes the nearest lists until they hold enough rows; the second, the rest."""
+        """The first pass takes the nearest lists that hold enough rows; the second, the rest."""
         layout, vectors = self.layout, matrix_of(rows["embedding"], self.layout.dimensions)
         ranked = layout.quantizer.rank_lists(layout.quantizer.rotate(vectors))
         earlier_rows = np.cumsum(layout.sizes[ranked], axis=1) - layout.sizes[ranked]
@@ -225,9 +228,8 @@ def search(
     once, with its least vector. Empty tables give an empty result.
     """
     queries = usable_vectors(queries).where(F.size("embedding") == index.layout.dimensions)
-    queries = stage(
-        queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    )
+    by_id = queries.groupBy(F.col("vec_id").alias("query_id"))
+    queries = stage(by_id.agg(F.min("embedding").alias("embedding")))
     plan = _Search(index.layout, neighbours, probes or index.probes, confidence)
 
     def nearest(found: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import bounds_of, nest, owners_of, ranges
+from threadflow.llm.arrays import nest, owners_of, ranges
 from threadflow.llm.blocks import BLOCK_BYTES, ROW_BYTES, Blocks, count_blocks
 from threadflow.llm.columns import Columns, ids_and_texts, valid_text
 from threadflow.llm.tokens import Tokenizer
@@ -28,7 +28,9 @@ SEQUENCES = (
 
 # What a sequence costs to train on, in tokens: a fixed part, its length, and attention, which
 # grows with the square and matches the rest at 12 times a model width of 4,096.
-DEFAULT_COSTS = {length: 64 + length + length**2 / 49152 for length in (512, 1024, 2048, 4096, 8192)}
+DEFAULT_COSTS = {
+    length: 64 + length + length**2 / 49152 for length in (512, 1024, 2048, 4096, 8192)
+}
 
 
 def _best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> np.ndarray:
@@ -129,6 +131,7 @@ def pack_documents(
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("lengths and their costs must be positive")
     docs = ids_and_texts(docs).withColumn("text", valid_text(F.col("text")))
-    blocks, packer = Blocks.deal(docs, count_blocks(docs, block_bytes)), _Packer(tokenizer, dict(costs))
+    blocks = Blocks.deal(docs, count_blocks(docs, block_bytes))
+    packer = _Packer(tokenizer, dict(costs))
     ordinary, spread = (Blocks(rows, blocks.count) for rows in _spread_copies(blocks, block_bytes))
     return ordinary.apply(packer, SEQUENCES).union(spread.apply(packer, SEQUENCES))

@@ -68,18 +68,27 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
     prose, secret_name = _one_of("prose", _PROSE), _assigned_to(_SECRET_NAMES)
     any_name = _one_of("setting", [prose, secret_name, _assigned_to(_PLAIN_NAMES)])
     hexadecimal = _random("hex", _HEX, 24, 64)
-    uuid = F.concat_ws("-", *(_random(f"uuid{n}", _HEX, size, size) for n, size in enumerate((8, 4, 4, 4, 12))))
+    uuid = F.concat_ws(
+        "-", *(_random(f"uuid{n}", _HEX, size, size) for n, size in enumerate((8, 4, 4, 4, 12)))
+    )
     hashed = _one_of("hashed", [hexadecimal, hexadecimal, F.upper(hexadecimal), uuid])
-    encoded = _one_of("code", [_random("b62", _BASE62, 16, 64), _random("b64", _BASE62 + "+/", 24, 88)])
+    encoded = _one_of(
+        "code", [_random("b62", _BASE62, 16, 64), _random("b64", _BASE62 + "+/", 24, 88)]
+    )
     password = _random("password", _BASE62 + "!#%*_", 8, 20)
-    weak_password = F.concat(F.initcap(_one_of("w0", _OTHER_WORDS)), _random("year", "0123456789!", 2, 5))
+    weak_password = F.concat(
+        F.initcap(_one_of("w0", _OTHER_WORDS)), _random("year", "0123456789!", 2, 5)
+    )
     prefixed = F.concat(_one_of("prefix", _KEY_PREFIXES), _random("key", _BASE62, 16, 48))
     key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), _random("block", _BASE62, 64, 400))
     words = [_one_of(f"w{n}", _WORDS + _OTHER_WORDS) for n in range(3)]
     joined = F.array_join(F.array(*words, _number("suffix", 2030).cast("string")), " ")
     identifier = _one_of(
         "style",
-        [F.replace(joined, F.lit(" "), _one_of("joint", "_-/.")), F.replace(F.initcap(joined), F.lit(" "))],
+        [
+            F.replace(joined, F.lit(" "), _one_of("joint", "_-/.")),
+            F.replace(F.initcap(joined), F.lit(" ")),
+        ],
     )
     word = _one_of("case", [words[0], F.initcap(words[0]), F.upper(words[0]), F.concat(*words)])
     return [

@@ -193,7 +193,7 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str | None, threshold: fl
 def scan_secrets(
     docs: DataFrame, forest: SecretForest, path: str | None = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_candidates``, ``n_secrets``, ``findings`` and redacted ``text``.
+    """For each row: ``doc_id``, ``n_candidates``, ``n_secrets``, ``findings`` and clean ``text``.
 
     ``path`` names the column that says where a document came from, if there is one. A finding
     spans the characters from ``start``, counted from 0, to just before ``end``. It ``is_secret``

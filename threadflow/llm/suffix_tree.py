@@ -31,7 +31,14 @@ from threadflow.llm.blocks import (
     unpack,
 )
 from threadflow.llm.columns import Columns, ids_and_texts
-from threadflow.llm.contexts import ROOT, ContextTree, Tokens, extend, frequent_contexts, post_from_texts
+from threadflow.llm.contexts import (
+    ROOT,
+    ContextTree,
+    Tokens,
+    extend,
+    frequent_contexts,
+    post_from_texts,
+)
 from threadflow.workspace import stage
 
 SCORES = (
@@ -56,7 +63,9 @@ def _symbol_pairs(tree: ContextTree, tokens: Tokens, nodes: np.ndarray) -> tuple
     """The distinct symbols in order, and each token's symbol number and node in one integer."""
     hashes, token = number_values(tokens.hashes)
     node = find(extend(np.zeros_like(hashes), hashes), tree.keys[tree.level(1)]) + 1
-    symbols, rank = np.unique(np.where(node > 0, node.view("u8"), hashes | RARE), return_inverse=True)
+    symbols, rank = np.unique(
+        np.where(node > 0, node.view("u8"), hashes | RARE), return_inverse=True
+    )
     return symbols, rank[token] << 32 | nodes
 
 
@@ -106,7 +115,9 @@ class _Counter:
         kept = np.flatnonzero(np.where(node == ROOT, ~known, counts > 1))
         weights = _weights(counts, node, self.discount)
         own, parent = weights[kept], weights[np.searchsorted(pairs, self._in_parent(pairs[kept]))]
-        sums = _sum_by_node(records_of(SUMS, node[kept], 1, own, parent, own * np.log(own / parent)))
+        sums = _sum_by_node(
+            records_of(SUMS, node[kept], 1, own, parent, own * np.log(own / parent))
+        )
         table = records_of(ENTRY, symbol[kept], node[kept], counts[kept])
         return pa.concat_tables(
             [
@@ -127,7 +138,9 @@ def _weights(counts: np.ndarray, nodes: np.ndarray, discount: float) -> np.ndarr
 def _sum_by_node(sums: np.ndarray) -> np.ndarray:
     node = sums["node"].astype(np.int64)
     nodes = np.flatnonzero(np.bincount(node))
-    return records_of(SUMS, nodes, *(np.bincount(node, sums[name])[nodes] for name in SUMS.names[1:]))
+    return records_of(
+        SUMS, nodes, *(np.bincount(node, sums[name])[nodes] for name in SUMS.names[1:])
+    )
 
 
 def _merge_sums(shard: int, packets: pa.Table) -> pa.Table:
@@ -281,7 +294,9 @@ def train_suffix_tree(
     return SuffixTreeModel(states, built.where(F.col("block") == ENTRY_PACKETS))
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``mean_depth``.
 
     ``score`` is the log10 probability of the text under the tree, and ``base_score`` under its

@@ -33,7 +33,8 @@ class Tokenizer:
     def __init__(self, ranks_path: str | None = None):
         if ranks_path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
-        self._ranks = Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes()
+        path = Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
+        self._ranks = path.read_bytes()
         self.end_of_text = 1 + max(map(int, self._ranks.split()[1::2]))
         self._encoding = None
 

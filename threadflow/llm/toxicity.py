@@ -54,7 +54,8 @@ class Sequence:
         hashes, windows = words.hashes(), words.counts + padding
         places = ranges(bounds_of(windows)[:-1] + padding, words.counts)
         rows = np.zeros((windows.sum() + padding, HASHES), np.int32)
-        for table, key in enumerate((hashes, hashes >> np.uint64(32), mix(words.heads(STEM_BYTES)))):
+        keys = hashes, hashes >> np.uint64(32), mix(words.heads(STEM_BYTES))
+        for table, key in enumerate(keys):
             rows[places, table] = key % np.uint64(1 << BUCKET_BITS) + (1 + (table << BUCKET_BITS))
         return cls(rows, windows)
 
@@ -180,7 +181,9 @@ def calibrate(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior:
     return (low + high) / 2
 
 
-def _fit_network(texts: pa.Array, toxic: np.ndarray, fitted: np.ndarray) -> tuple[Network, np.ndarray]:
+def _fit_network(
+    texts: pa.Array, toxic: np.ndarray, fitted: np.ndarray
+) -> tuple[Network, np.ndarray]:
     """Train on the texts marked ``fitted``. Also give the logit of every text."""
     network, parts = Network(), list(parts_of(texts, BATCH_BYTES))
     batches = [(Sequence.of(texts[part]), toxic[part]) for part in parts]
