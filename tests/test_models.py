@@ -1,6 +1,7 @@
 """Models are measured on held-out data, and checked for the laws that their outputs must obey."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 from statistics import mean
 
@@ -8,16 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_archive import START, odd_tables, write_archive
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
-from threadflow.analytics.terms import term_counts
 from threadflow.jobs import layers, models, models_sql, terms_sql
 from threadflow.models import neighbours, topics
 from threadflow.models.hot_posts import predict_hot
 from threadflow.models.sentiment import SentimentModel
 from threadflow.operators.word_lists import InlineWords
 from threadflow.plans.comments import clean_comments
+from threadflow.plans.sightings import SENT_ORDER, sightings
+from threadflow.schemas import LOG_POSITION, POSITION, SENTIMENT_LABELS
 from threadflow.sources.archive import Archive
 
+MIXES = "post_id long, weights array<double>"
+
 
 def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
@@ -87,16 +92,54 @@ def test_topic_tones_add_up_to_the_tone_of_the_week(spark, odd_dir):
         assert rows.share @ rows.topic_polarity == pytest.approx(rows.week_polarity.iloc[0])
 
 
-def test_terms_beyond_the_model_width_share_columns(spark, odd_dir, monkeypatch):
-    archive = Archive(spark, odd_dir)
-    counts = term_counts(archive.posts(), archive.stop_words())
-    whole = topics.Corpus.learn(counts)
-    monkeypatch.setattr(topics, "OWN_COLUMNS", 12)
-    monkeypatch.setattr(topics, "SHARED_COLUMNS", 4)
-    folded = topics.Corpus.learn(counts)
-    assert folded.width == 16 < whole.width
-    assert_rows(*(corpus.documents.select("post_id", "n_tokens") for corpus in (folded, whole)))
-    assert topics.TopicModel.fit(folded, n_topics=2).leading_terms().count() == 20
+def test_weeks_count_the_latest_state_of_posts_that_have_shared_terms(spark, tmp_path):
+    monday = START.timestamp()
+    polled = [
+        (1, 0, "tax awful", monday),
+        (1, 1, "tax good", monday),
+        (2, 0, "tax not good like", monday + 7 * 86_400 - 1),
+        (3, 0, "rent tax awful", monday - 1),
+        (4, 0, "bad alone", monday),
+        (5, 0, "rent", None),
+    ]
+    posts = [
+        {"post_id": n, "polled_at": START.replace(hour=hour), "selftext": body, "created_utc": at}
+        for n, hour, body, at in polled
+    ]
+    folder = write_archive(tmp_path, odd_tables() | {"forum_posts": posts})
+    weeks = models.topic_trends(spark, folder).select("week", "n_posts", "week_polarity")
+    assert_rows(weeks, [(date(2025, 3, 3), 1, -3.0), (date(2025, 3, 10), 2, 0.5)] * 10)
+
+
+def test_topic_shares_and_tones_are_weighted_means(spark):
+    mixes = frame(spark, [(1, [0.75, 0.25, 0.0]), (2, [0.25, 0.75, 0.0])], MIXES)
+    scored = frame(
+        spark, [(1, 0.0, 4), (2, 0.0, -2)], "post_id long, created_utc double, polarity_sum long"
+    )
+    found = topics.weekly_trends(mixes, scored).select("topic_id", "share", "topic_polarity")
+    assert_rows(found, [(0, 0.5, 2.5), (1, 0.5, -0.5), (2, 0.0, None)])
+
+
+def test_every_document_and_term_reaches_the_model(spark):
+    size = 3000
+    counts = spark.range(size).selectExpr("id AS post_id", "string(id) AS term", "5L AS tf")
+    terms = spark.range(size + 1).selectExpr("string(id) AS term", "id AS term_id")
+    model = topics.TopicModel.fit(topics.Corpus.encode(counts, terms, size + 1), n_topics=2)
+    *used, unused = model.lda.topicsMatrix().toArray().sum(axis=1)
+    assert np.allclose(used, 5) and unused == 0
+
+
+def test_a_model_too_large_to_score_with_is_refused(spark):
+    corpus = topics.Corpus(spark.range(0), topics.MAX_WEIGHTS, spark.range(0))
+    with pytest.raises(ValueError, match="ask for fewer topics"):
+        topics.TopicModel.fit(corpus)
+
+
+def test_the_size_with_the_least_perplexity_is_chosen(spark, sample_dir):
+    found = models.topic_count_selection(spark, sample_dir, sizes=[2, 10]).toPandas()
+    assert sorted(found.n_topics) == [2, 10] and found.n_scored_tokens.nunique() == 1
+    assert list(found.chosen) == list(found.perplexity == found.perplexity.min())
+    assert np.allclose(np.log(found.perplexity) * found.n_scored_tokens, -found.log_likelihood)
 
 
 def test_held_out_posts_prefer_enough_topics(spark):
@@ -107,13 +150,20 @@ def test_held_out_posts_prefer_enough_topics(spark):
     assert_rows(compared.select("n_topics", "chosen"), [(2, False), (8, True)])
 
 
-def test_the_classifier_beats_the_commonest_label(spark, sample_dir, tmp_path):
-    found = models.sentiment_classifier(spark, sample_dir, tmp_path).toPandas()
+@pytest.mark.parametrize(
+    ("tables", "examples", "margin"), [("sample_dir", 500, 0.05), ("large_dir", 5000, 0.2)]
+)
+def test_the_classifier_beats_the_commonest_label(
+    request, spark, tmp_path, tables, examples, margin
+):
+    data_dir = request.getfixturevalue(tables)
+    found = models.sentiment_classifier(spark, data_dir, tmp_path).toPandas()
+    assert (found.split == "train").sum() >= examples
     test = found[found.split == "test"]
     right = test.actual == test.predicted
-    assert right.mean() >= test.actual.value_counts(normalize=True).max() + 0.05
+    assert right.mean() >= test.actual.value_counts(normalize=True).max() + margin
     assert found.confidence.between(1 / 3, 1).all()
-    assert len(found) == clean_comments(Archive(spark, sample_dir).comments()).count()
+    assert len(found) == clean_comments(Archive(spark, data_dir).comments()).count()
     wanted = [
         (name, *map(float, [right[test.predicted == name].mean(), rows.mean(), right.mean()]))
         for name, rows in right.groupby(test.actual)
@@ -121,6 +171,18 @@ def test_the_classifier_beats_the_commonest_label(spark, sample_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/held_out_metrics"), wanted)
 
 
+def test_a_word_seen_once_counts_and_negation_makes_another_word(spark):
+    clean = frame(
+        spark, [(1, "Splendid"), (2, "not splendid"), (3, "")], "comment_id long, body string"
+    )
+    marks = [(1, "positive", False), (2, "negative", False)]
+    model = SentimentModel.fit(clean, frame(spark, marks, SENTIMENT_LABELS))
+    found = {row.comment_id: row for row in model.predict(clean).collect()}
+    assert [found[number].predicted for number in (1, 2)] == ["positive", "negative"]
+    assert found[1].confidence == pytest.approx(2 * 2 / 4 / (2 * 2 / 4 + 2 * 1 / 5 + 1 * 1 / 3))
+    assert found[3].confidence == pytest.approx(2 / 5)
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, odd_dir):
     archive = Archive(spark, odd_dir)
     clean, labels = clean_comments(archive.comments()), archive.labels()
@@ -145,7 +207,7 @@ def test_words_used_alike_become_neighbours(spark):
     ]
     watched = frame(spark, [("tax",), ("tram",), ("bus",), ("unheard",)], "term string")
     texts = frame(spark, bodies, "body string")
-    counts = neighbours.context_counts(texts, InlineWords([]), watched)
+    counts = neighbours.context_counts(texts, InlineWords([]))
     found = neighbours.closest_words(neighbours.word_vectors(counts), watched, limit=1)
     assert_rows(
         found.select("term", "neighbour", "watched"),
@@ -168,6 +230,22 @@ def test_posts_that_turn_hot_get_higher_probabilities(spark, large_dir):
     assert np.mean(np.sign(hot[:, None] - other)) / 2 + 0.5 >= 0.7
 
 
+def test_recent_posts_are_judged_by_their_first_new_sighting_alone(spark, sample_dir):
+    log, post = Archive(spark, sample_dir).messages(), ["url", "created"]
+    recent = sightings(log, "category").where(F.col("created") >= models.TRAIN_BEFORE)
+    seen = recent.toPandas().sort_values(list(SENT_ORDER))
+    firsts = seen[seen.category == "new"].drop_duplicates(post)
+    hot = set(seen[seen.category == "hot"][post].itertuples(index=False))
+    later = frame(spark, seen.drop(firsts.index)[list(POSITION)].values.tolist(), LOG_POSITION)
+    whole, cut = (
+        predict_hot(messages, models.TRAIN_BEFORE).toPandas().set_index(post).sort_index()
+        for messages in (log, log.join(later, list(POSITION), "left_anti"))
+    )
+    assert whole.became_hot.to_dict() == {key: key in hot for key in firsts[post].itertuples(False)}
+    assert whole.became_hot.any() and not cut.became_hot.any()
+    assert np.allclose(whole.probability, cut.probability, atol=1e-6)
+
+
 def test_hot_post_probabilities_exist_without_any_history(spark, odd_dir):
     found = predict_hot(Archive(spark, odd_dir).messages(), models.TRAIN_BEFORE.replace(year=1960))
     assert {row.probability for row in found.collect()} == {0.5}

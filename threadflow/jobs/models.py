@@ -118,12 +118,17 @@ def sentiment_stream_scoring(
     return view.follow(archive.message_stream(source), every_seconds)
 
 
-def watch_term_neighbours(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Suggest the words closest in meaning to each watched term, to widen the watch list."""
+def watch_term_neighbours(
+    spark: SparkSession, data_dir: str, limit: int = 10, min_contexts: int = 1
+) -> DataFrame:
+    """Suggest the words closest in meaning to each watched term, to widen the watch list.
+
+    Raise ``min_contexts`` to leave out rare words, which may resemble others by chance.
+    """
     archive = Archive(spark, data_dir)
-    clean, watched = clean_comments(archive.comments()), archive.watch_terms()
-    counts = neighbours.context_counts(clean, archive.stop_words(), watched)
-    return neighbours.closest_words(neighbours.word_vectors(counts), watched, limit)
+    counts = neighbours.context_counts(clean_comments(archive.comments()), archive.stop_words())
+    vectors = neighbours.word_vectors(counts)
+    return neighbours.closest_words(vectors, archive.watch_terms(), limit, min_contexts)
 
 
 def hot_post_prediction(

@@ -8,13 +8,12 @@ pairs AS (
     FROM (SELECT {sql.terms("body")} AS terms FROM clean, stops), range(1, 5) steps(step)),
 counts AS (
     SELECT word, context, count(*) AS n FROM (FROM pairs UNION ALL SELECT context, word FROM pairs)
-    WHERE word != context GROUP BY ALL HAVING n > 1 OR word IN (SELECT term FROM watch_terms)),
+    WHERE word != context GROUP BY ALL),
 totals AS (SELECT word, sum(n) AS total FROM counts GROUP BY ALL),
 telling AS (
     SELECT c.word, context, n * ln(n / w.total / x.total * (SELECT sum(n) FROM counts)) AS weight
     FROM counts c JOIN totals w ON w.word = c.word JOIN totals x ON x.word = context
-    WHERE weight > 1e-9
-    QUALIFY row_number() OVER (PARTITION BY c.word ORDER BY round(weight, 9) DESC, context) <= 100),
+    WHERE weight > 1e-9),
 vectors AS (
     SELECT word, context, weight / sqrt(sum(weight * weight) OVER (PARTITION BY word)) AS weight,
            count(*) OVER (PARTITION BY word) AS n_contexts
@@ -22,7 +21,7 @@ vectors AS (
 scored AS (
     SELECT t.word AS term, v.word AS neighbour, sum(t.weight * v.weight) AS similarity
     FROM vectors t JOIN vectors v USING (context)
-    WHERE t.word IN (SELECT term FROM watch_terms) AND v.word != t.word AND v.n_contexts >= 10
+    WHERE t.word IN (SELECT term FROM watch_terms) AND v.word != t.word
     GROUP BY ALL)
 SELECT term,
        row_number() OVER (

@@ -1,10 +1,10 @@
 """Word meanings from the company that words keep, to suggest additions to the watch list.
 
-A word's vector holds its most telling context words, weighted by count and mutual information.
+A word's vector holds every context word it attracts, weighted by count and mutual information.
 The vectors are ordinary rows, so their number is not limited by the memory of any machine.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.analytics.terms import TIE_DECIMALS, with_terms
@@ -14,16 +14,10 @@ from threadflow.operators.word_lists import WordList
 from threadflow.workspace import materialize
 
 CONTEXT_REACH = 4
-VECTOR_SIZE = 100
-# Words seen in fewer contexts resemble others by chance, and are not suggested.
-MIN_CONTEXTS = 10
 
 
-def context_counts(clean: DataFrame, stop_words: WordList, watch_terms: DataFrame) -> DataFrame:
-    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side.
-
-    A pair seen once is mostly noise, and counts only for watched terms, which may be rare.
-    """
+def context_counts(clean: DataFrame, stop_words: WordList) -> DataFrame:
+    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side."""
     ahead = ", ".join(f"get(terms, i + {step})" for step in range(1, CONTEXT_REACH + 1))
     return (
         with_terms(clean, "body", stop_words)
@@ -33,9 +27,6 @@ def context_counts(clean: DataFrame, stop_words: WordList, watch_terms: DataFram
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("n"))
         .selectExpr("stack(2, a, b, b, a) AS (word, context)", "n")
-        .join(watch_terms.selectExpr("term AS word", "true AS watched").distinct(), "word", "left")
-        .where("n > 1 OR watched")
-        .drop("watched")
     )
 
 
@@ -47,29 +38,30 @@ def word_vectors(counts: DataFrame) -> DataFrame:
     for side in ("word", "context"):
         weighed = skew_join(weighed, totals.toDF(side, f"n_{side}"), [side])
     weighed = weighed.withColumn("weight", F.expr("n * ln(n / n_word / n_context * n_all)"))
-    order = [F.round("weight", TIE_DECIMALS).desc(), "context"]
-    telling = top_rows(weighed.where("weight > 1e-9"), ["word"], order, VECTOR_SIZE)
-    vector = Window.partitionBy("word")
-    return telling.select(
-        "word",
-        "context",
-        (F.col("weight") / F.sqrt(F.sum(F.expr("weight * weight")).over(vector))).alias("weight"),
-        F.count("*").over(vector).alias("n_contexts"),
+    attracted = materialize(weighed.where("weight > 1e-9").select("word", "context", "weight"))
+    lengths = attracted.groupBy("word").agg(
+        F.expr("sqrt(sum(weight * weight)) AS length"), F.count("*").alias("n_contexts")
+    )
+    return skew_join(attracted, lengths, ["word"]).selectExpr(
+        "word", "context", "weight / length AS weight", "n_contexts"
     )
 
 
-def closest_words(vectors: DataFrame, watch_terms: DataFrame, limit: int = 10) -> DataFrame:
+def closest_words(
+    vectors: DataFrame, watch_terms: DataFrame, limit: int = 10, min_contexts: int = 1
+) -> DataFrame:
     """For each watched term, the words of greatest cosine similarity.
 
     Vectors meet through the contexts they share, so the work grows with the vocabulary and not
-    with its square. ``watched`` marks words that are on the list already.
+    with its square. ``watched`` marks words that are on the list already. Words with fewer than
+    ``min_contexts`` contexts are not suggested; by default every word may be.
     """
     vectors = materialize(vectors)
     terms = watch_terms.select("term").distinct()
     searches = vectors.selectExpr("word AS term", "context", "weight AS term_weight")
     similar = (
         skew_join(vectors, searches.join(terms, "term"), ["context"])
-        .where(f"word != term AND n_contexts >= {MIN_CONTEXTS}")
+        .where(f"word != term AND n_contexts >= {min_contexts:d}")
         .groupBy("term", F.col("word").alias("neighbour"))
         .agg(F.expr("sum(weight * term_weight) AS similarity"))
     )

@@ -6,72 +6,90 @@ the same model on every run.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.analytics.sentiment import NEGATIONS, SENTIMENTS, confusion_matrix, usable_labels
-from threadflow.functions.text import ASCII_WORD
-from threadflow.workspace import materialize
+from threadflow.functions.text import ASCII_WORD, digest
+from threadflow.operators.joins import skew_join
+from threadflow.workspace import materialize, run_together, stage
 
-MAX_WORDS = 2**20
+# SQL for the distinct words of a ``body``. The outer transform only names the token list.
+_WORDS = f"""transform(
+    array(regexp_extract_all(lower(body), r'{ASCII_WORD}', 0)),
+    tokens -> array_distinct(transform(
+        tokens, (word, i) -> if(get(tokens, i - 1) IN {NEGATIONS}, '-' || word, word))))[0]"""
 
-_PREPARE_TEXT = f"""
-SELECT * EXCEPT (_tokens),
-       transform(_tokens, (word, i) -> if(get(_tokens, i - 1) IN {NEGATIONS}, '-' || word, word))
-         AS _words
-FROM (SELECT *, regexp_extract_all(lower(body), r'{ASCII_WORD}', 0) AS _tokens FROM __THIS__)"""
+# Every text holds this empty word, whose weights are the priors of the classes.
+_PRIOR = "''"
+# Log probabilities are whole multiples of this, so their sums do not depend on the order of rows.
+_UNIT = 2.0**-32
+
+
+def _words_of(texts: DataFrame, words: str, *columns: str) -> DataFrame:
+    return texts.selectExpr(*columns, f"explode(array_append({words}, {_PRIOR})) AS word")
 
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Text preparation and classifier in one, so that training and scoring cannot drift apart."""
+    """Text preparation and classifier in one, so that training and scoring cannot drift apart.
+
+    ``weights`` has a row per word and a column per class. It is only ever joined, so the
+    vocabulary may have any size.
+    """
 
-    stages: PipelineModel
+    words: str
+    weights: DataFrame
 
     @classmethod
     def fit(cls, clean: DataFrame, labels: DataFrame) -> "SentimentModel":
-        """Learn from the bodies of labelled comments that are not held out."""
+        """Learn from all words of the labelled comments that are not held out."""
         labelled = clean.join(usable_labels(labels).where("NOT holdout"), "comment_id")
-        # One extra count per class smooths the priors, so a class without labels still exists.
-        prior = clean.sparkSession.range(1).selectExpr("'_'", f"explode(array{SENTIMENTS})")
-        examples = (
-            labelled.select("body", "actual")
-            .union(prior)
-            .selectExpr("body", f"array_position(array{SENTIMENTS}, actual) - 1D AS label")
+        # The row without a label keeps the priors in the model when there is no example.
+        blank = clean.sparkSession.range(1).selectExpr("NULL", _PRIOR)
+        counts = materialize(
+            _words_of(labelled, _WORDS, "actual")
+            .union(blank)
+            .groupBy("word")
+            .agg(*(F.expr(f"count_if(actual = '{name}') + 1 AS {name}") for name in SENTIMENTS))
+            .withColumn("is_prior", F.expr(f"word = {_PRIOR}"))
         )
-        stages = [
-            SQLTransformer(statement=_PREPARE_TEXT),
-            CountVectorizer(
-                inputCol="_words", outputCol="features", minDF=2, vocabSize=MAX_WORDS, binary=True
-            ),
-            NaiveBayes(rawPredictionCol="", predictionCol=""),
-        ]
-        return cls(Pipeline(stages=stages).fit(materialize(examples)))
+        totals = counts.groupBy("is_prior").agg(*(F.sum(n).alias(f"all_{n}") for n in SENTIMENTS))
+        weights = (
+            f"bigint(ln({name} / if(is_prior, 1, all_{name})) / {_UNIT!r}D) AS {name}"
+            for name in SENTIMENTS
+        )
+        weighed = counts.join(F.broadcast(totals), "is_prior").selectExpr("word", *weights)
+        return cls(_WORDS, stage(weighed))
 
     @classmethod
-    def load(cls, path: str) -> "SentimentModel":
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
+        words = spark.read.parquet(f"{path}/preparation").first().words
+        return cls(words, spark.read.parquet(f"{path}/weights"))
 
     def save(self, path: str) -> None:
-        self.stages.save(path)
+        spark = self.weights.sparkSession
+        preparation = spark.range(1, numPartitions=1).select(F.lit(self.words).alias("words"))
+        run_together(
+            spark,
+            partial(self.weights.write.parquet, f"{path}/weights"),
+            partial(preparation.write.parquet, f"{path}/preparation"),
+        )
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add the ``predicted`` class of each non-null ``body`` and the model's ``confidence``."""
-        chances = vector_to_array(F.col("probability"))
-        likeliest = "int(array_position(_chances, array_max(_chances)))"
-        return (
-            self.stages.transform(texts)
-            .withColumn("_chances", chances)
-            .selectExpr(
-                *texts.columns,
-                f"element_at(array{SENTIMENTS}, {likeliest}) AS predicted",
-                "array_max(_chances) AS confidence",
-            )
+        keyed = materialize(texts.withColumn("_text", digest("body")))
+        sums = ", ".join(f"sum({name})" for name in SENTIMENTS)
+        words = _words_of(keyed.select("_text", "body").distinct(), self.words, "_text")
+        scores = words.join(self.weights, "word").groupBy("_text")
+        likeliest = "int(array_position(_scores, array_max(_scores)))"
+        odds = f"transform(_scores, score -> exp((score - array_max(_scores)) * {_UNIT!r}D))"
+        return skew_join(keyed, scores.agg(F.expr(f"array({sums}) _scores")), ["_text"]).selectExpr(
+            *texts.columns,
+            f"element_at(array{SENTIMENTS}, {likeliest}) AS predicted",
+            f"1 / aggregate({odds}, 0D, (a, b) -> a + b) AS confidence",
         )
 
 

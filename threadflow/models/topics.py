@@ -23,21 +23,14 @@ log = logging.getLogger(__name__)
 
 N_TOPICS = 10
 SEED = 7
-ITERATIONS = 20
-# Every task holds the topic matrix, so its width is bounded. The most frequent terms get a
-# column each, and any others share a few more.
-OWN_COLUMNS = 2**18
-SHARED_COLUMNS = 2**12
-DOCUMENTS_PER_TASK = 500
-DOCUMENTS_PER_STEP = 10_000
+ITERATIONS = 40
+# Training keeps the model distributed, but scoring hands every task a weight per term and topic.
+MAX_WEIGHTS = 2**27
+DOCUMENTS_PER_TASK = 2000
 
 _VOCABULARY = record(term=TEXT, term_id=LONG)
 
 
-def _column_of_term() -> Column:
-    return F.expr(f"int(least(term_id, {OWN_COLUMNS} + term_id % {SHARED_COLUMNS}))")
-
-
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """The column ``features``. Spark has no function for it, but reads a vector's JSON form."""
     fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
@@ -57,7 +50,7 @@ class Corpus:
     def learn(cls, counts: DataFrame) -> "Corpus":
         """The corpus over the terms that at least two of these posts use."""
         terms = stage(vocabulary(counts).select(*_VOCABULARY.names))
-        return cls.encode(counts, terms, min(max(terms.count(), 1), OWN_COLUMNS + SHARED_COLUMNS))
+        return cls.encode(counts, terms, max(terms.count(), 1))
 
     @classmethod
     def encode(cls, counts: DataFrame, terms: DataFrame, width: int) -> "Corpus":
@@ -65,15 +58,13 @@ class Corpus:
         entries = (
             counts_by_term_id(counts, terms)
             .repartition(task_count(counts.sparkSession), "post_id")
-            .groupBy("post_id", _column_of_term().alias("column"))
-            .agg(F.sum("tf").alias("tf"))
             .groupBy("post_id")
             .agg(
                 F.expr("int(sum(tf)) AS n_tokens"),
-                F.expr("sort_array(collect_list(struct(column, tf))) AS entries"),
+                F.expr("sort_array(collect_list(struct(term_id, tf))) AS entries"),
             )
         )
-        features = _sparse_vector(width, "entries.column", "entries.tf")
+        features = _sparse_vector(width, "entries.term_id", "entries.tf")
         return cls(terms, width, materialize(entries.select("post_id", "n_tokens", features)))
 
 
@@ -86,29 +77,34 @@ class TopicModel:
 
     @classmethod
     def fit(cls, corpus: Corpus, n_topics: int = N_TOPICS, seed: int = SEED) -> "TopicModel":
-        """Learn topics by online variational Bayes. Equal input and seed give the same model."""
+        """Learn topics by expectation-maximization, with every document and term in every step.
+
+        Equal input and seed give the same model. A model too large to score with is refused.
+        """
+        if corpus.width * n_topics > MAX_WEIGHTS:
+            raise ValueError(
+                f"{n_topics} topics of {corpus.width} terms exceed the {MAX_WEIGHTS} weights that "
+                "a task can hold; ask for fewer topics or extend the stop words"
+            )
         spark = corpus.documents.sparkSession
         documents = corpus.documents
         n_documents = documents.count()
         if n_documents == 0:
             log.warning("no two posts share a term, so the topics will mean nothing")
-            blank = _sparse_vector(corpus.width, "array(0)", "array(0)")
+            blank = _sparse_vector(corpus.width, "array(0)", "array(1)")
             documents, n_documents = spark.range(1).select(F.expr("id AS post_id"), blank), 1
         n_tasks = min(math.ceil(n_documents / DOCUMENTS_PER_TASK), task_count(spark))
-        # Each step draws a share of the documents: two to five passes over them in all.
-        share = min(max(DOCUMENTS_PER_STEP / n_documents, 2 / ITERATIONS), 5 / ITERATIONS)
         learner = LDA(
             k=n_topics,
             seed=seed,
+            optimizer="em",
             maxIter=ITERATIONS,
-            subsamplingRate=share,
-            learningOffset=1.0,
-            docConcentration=[1.0],
-            topicConcentration=0.2,
-            optimizeDocConcentration=False,
+            docConcentration=[1.1],
+            topicConcentration=1.1,
+            checkpointInterval=10,
         )
         in_order = documents.repartition(n_tasks, "post_id").sortWithinPartitions("post_id")
-        return cls(learner.fit(in_order), corpus.vocabulary)
+        return cls(learner.fit(in_order).toLocal(), corpus.vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
@@ -128,9 +124,7 @@ class TopicModel:
 
     def leading_terms(self, limit: int = 10) -> DataFrame:
         """The most probable terms of each topic."""
-        n_shared = max(self.lda.vocabSize() - OWN_COLUMNS, 0)
-        own = self._probabilities(limit + n_shared).where(f"column < {OWN_COLUMNS}")
-        named = own.join(self.vocabulary, F.expr("column = term_id"))
+        named = self._probabilities(limit).join(self.vocabulary, "term_id")
         best = top_rows(named, ["topic_id"], [F.desc("probability"), "term"], limit)
         return best.select("topic_id", "rank", "term", "probability")
 
@@ -142,14 +136,10 @@ class TopicModel:
     def completion_score(self, shown: Corpus, hidden: DataFrame) -> DataFrame:
         """One row on how well the ``shown`` part of each post predicts its ``hidden`` counts."""
         by_topic = F.expr("sort_array(collect_list(struct(topic_id, probability))).probability")
-        columns = self._probabilities(self.lda.vocabSize()).groupBy("column")
-        uses = (
-            counts_by_term_id(hidden, self.vocabulary)
-            .withColumn("column", _column_of_term())
-            .join(self.mixes(shown), "post_id")
-        )
+        terms = self._probabilities(self.lda.vocabSize()).groupBy("term_id")
+        uses = counts_by_term_id(hidden, self.vocabulary).join(self.mixes(shown), "post_id")
         chance = "aggregate(zip_with(weights, by_topic, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        return skew_join(uses, columns.agg(by_topic.alias("by_topic")), ["column"]).selectExpr(
+        return skew_join(uses, terms.agg(by_topic.alias("by_topic")), ["term_id"]).selectExpr(
             f"sum(tf * ln({chance})) AS log_likelihood", "coalesce(sum(tf), 0) AS n_scored_tokens"
         )
 
@@ -157,7 +147,8 @@ class TopicModel:
         return (
             self.lda.describeTopics(per_topic)
             .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-            .toDF("topic_id", "column", "probability")
+            .toDF("topic_id", "term_id", "probability")
+            .withColumn("term_id", F.col("term_id").cast("long"))
         )
 
 

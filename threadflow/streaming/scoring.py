@@ -19,7 +19,7 @@ class PredictedSentiment(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str):
         super().__init__(spark, folder)
-        self.model = SentimentModel.load(model_dir)
+        self.model = SentimentModel.load(spark, model_dir)
 
     def update(self, batch: DataFrame, label: str) -> None:
         bodies = F.array_prepend(F.coalesce("comments.body", F.array()), strip_links("post_body"))
