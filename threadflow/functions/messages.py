@@ -1,18 +1,19 @@
 """Reading and writing the JSON that travels through the message log."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from threadflow.schemas import COMMENTS, FLAG, POSITION, TEXT, record
+from threadflow.schemas import COMMENTS, FLAG, POSITION, record
 
 PREVIEW_LENGTH = 50
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "faulty_text",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string, with its colon if it is a key, or whatever stands between two strings.
+_JSON_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*:)?|[^"]++|"'
+_KEY_DIGITS = 10
 
 
 def decode_text(value: Column) -> Column:
@@ -20,17 +21,26 @@ def decode_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _enclosed(text: Column | str) -> Column:
-    """JSON text inside an object that ends with a marker.
+def _using(value: Column, expression) -> Column:
+    """``expression(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
+def _whole_value(text: Column | str, parse: Callable[[Column], Column]) -> Column:
+    """The ``value`` that ``parse`` reads from an envelope around the text, if nothing trails it.
 
-    Spark's parsers stop after the first value. They reach the marker only if nothing trails it.
+    Spark's parsers stop after the first value and pass over the rest. So the text is read inside
+    an object, and checked inside an array. Whatever follows a value may continue or close one of
+    the two, but never both.
     """
-    return F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
 
+    def checked(text: Column) -> Column:
+        in_array = F.concat(F.lit("["), text, F.lit(",0]"))
+        in_object = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+        value = _using(parse(in_object), lambda found: F.when(found["whole"], found["value"]))
+        return F.when(F.json_array_length(in_array) == 2, value)
 
-def _using(value: Column, expression) -> Column:
-    """``expression(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), expression), 0)
+    return _using(text, checked)
 
 
 def parse_json(text: Column | str, kind: DataType) -> Column:
@@ -38,21 +48,60 @@ def parse_json(text: Column | str, kind: DataType) -> Column:
 
     Unknown keys are ignored. A missing or mistyped field is null and leaves the others intact.
     """
-    envelope = record(value=kind, whole=FLAG, faulty_text=TEXT)
+    envelope = record(value=kind, whole=FLAG)
+    return _whole_value(text, lambda enclosed: F.from_json(enclosed, envelope, _STRICT_JSON))
 
-    def unless_malformed(parsed: Column) -> Column:
-        # Spark flags wrong types and broken syntax alike; a second look tells them apart.
-        flagged = parsed["faulty_text"]
-        well_formed = F.isnull(flagged) | F.isnotnull(F.json_object_keys(flagged))
-        return F.when(parsed["whole"] & well_formed, parsed["value"])
 
-    return _using(F.from_json(_enclosed(text), envelope, _STRICT_JSON), unless_malformed)
+def parse_variant(text: Column | str) -> Column:
+    """JSON text as a variant, which keeps each value's JSON type; null if it is malformed.
 
+    Of a repeated key the last value counts, in an object and in the objects of its arrays. Where
+    a text repeats any key, the keys of objects further down come out numbered.
+    """
 
-def parse_variant(text: Column | str) -> Column:
-    """JSON text as a variant, which keeps each value's JSON type; null if it is malformed."""
-    parsed = F.try_parse_json(_enclosed(text)).try_cast("struct<value:variant,whole:boolean>")
-    return _using(parsed, lambda envelope: F.when(envelope["whole"], envelope["value"]))
+    def parse(enclosed: Column) -> Column:
+        mended = F.try_parse_json(_without_repeated_keys(enclosed))
+        parsed = F.coalesce(F.try_parse_json(enclosed), mended)
+        return parsed.try_cast("struct<value:variant,whole:boolean>")
+
+    return _whole_value(text, parse)
+
+
+def _without_repeated_keys(enclosed: Column) -> Column:
+    """Variants refuse repeated keys. So all keys are numbered, parsed, and written out again."""
+
+    def numbered(piece: Column, place: Column) -> Column:
+        number = F.lpad(place.cast("string"), _KEY_DIGITS, "0")
+        is_key = piece.startswith('"') & piece.endswith(":")
+        return F.when(is_key, F.overlay(piece, number, 2, 0)).otherwise(piece)
+
+    def field_text(value: Column) -> Column:
+        items = F.transform(value.try_cast("array<variant>"), lambda i: _object_text(i, F.to_json))
+        return F.coalesce(
+            F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")), F.to_json(value)
+        )
+
+    pieces = F.transform(F.regexp_extract_all(enclosed, F.lit(_JSON_PIECE), 0), numbered)
+    envelope = F.try_parse_json(F.array_join(pieces, ""))
+    return _using(
+        envelope, lambda whole: _object_text(whole, lambda v: _object_text(v, field_text))
+    )
+
+
+def _object_text(value: Column, field_text: Callable[[Column], Column]) -> Column:
+    """A variant as JSON text. An object loses the numbers of its keys, and all but their last."""
+
+    def entry(field: Column) -> Column:
+        key = F.substr(field["key"], F.lit(_KEY_DIGITS + 1))
+        text = F.concat(F.to_json(key.cast("variant")), F.lit(":"), field_text(field["value"]))
+        return F.struct(key.alias("key"), field["key"].alias("number"), text.alias("text"))
+
+    def last_ones(entries: Column) -> Column:
+        return F.filter(entries, lambda e, i: ~e["key"].eqNullSafe(F.get(entries, i + 1)["key"]))
+
+    entries = F.sort_array(F.transform(F.map_entries(value.try_cast("map<string,variant>")), entry))
+    fields = F.array_join(_using(entries, last_ones)["text"], ",")
+    return F.coalesce(F.concat(F.lit("{"), fields, F.lit("}")), F.to_json(value))
 
 
 def to_json_text(value: Column | str) -> Column:
