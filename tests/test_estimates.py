@@ -4,9 +4,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql
 from threadflow.analytics import estimates
 from threadflow.jobs import authors, authors_sql, terms, terms_sql
+from threadflow.operators import similarity
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -70,3 +71,14 @@ def test_overlapping_audiences_are_found(spark, data_dir):
     assert found.keys() >= {pair for pair, overlap in exact.items() if overlap >= 0.2}
     for pair, overlap in found.items():
         assert exact[pair] >= 0.1 and overlap == pytest.approx(exact[pair], abs=0.05)
+
+
+def test_a_common_member_pairs_only_the_sets_that_could_be_similar(spark):
+    members = spark.range(2000 * 5).selectExpr(
+        "id DIV 5 AS name", "CASE WHEN id % 5 = 0 THEN -1 WHEN id = 6 THEN 1 ELSE id END AS member"
+    )
+    members = members.union(spark.range(1).selectExpr("-1", "-1"))
+    hashed = members.selectExpr("name", "xxhash64(member) AS hash")
+    assert similarity._candidates(hashed, 0.2).count() == 2001
+    found = similarity.similar_sets(members, 0.2, margin=0.05)
+    assert_rows(found, [(0, 1, 0.25), *((-1, name, 0.2) for name in range(2000))])

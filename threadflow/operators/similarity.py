@@ -42,18 +42,33 @@ def _candidates(hashed: DataFrame, threshold: float) -> DataFrame:
 
     A signature holds a set's least hashes. Similar sets share several of them: surely when they
     are small, and all but surely otherwise. So each set can leave its most widespread members
-    out, and a member of every set does not pair them all.
+    out, and a member of every set does not pair them all. The rarest member that two sets share
+    must have enough commoner ones behind it in both. That depends on both sizes, so the join is
+    on the sizes too, and a pair that cannot reach the threshold is never formed.
     """
+
+    def needed(one: str, other: str) -> str:
+        whole = f"greatest({one}, {other}) < {SIGNATURE_SIZE}"
+        exact = f"greatest(({one} + {other}) / {1 + threshold!r}D, {one}, {other})"
+        sampled = f"least({one}, {other}, {SURELY_SHARED * SIGNATURE_SIZE})"
+        return f"round({threshold!r}D * if({whole}, {exact}, {sampled}), 9)"
+
     signatures = top_rows(hashed, ["name"], ["hash"], SIGNATURE_SIZE).drop("rank")
     spread = signatures.groupBy("hash").agg(F.count("*").alias("n_sets"))
     per_set = Window.partitionBy("name")
-    size = F.least(F.count("*").over(per_set), F.lit(SURELY_SHARED * SIGNATURE_SIZE))
-    commonness = F.row_number().over(per_set.orderBy(F.desc("n_sets"), "hash"))
+    sure_size = F.least("size", F.lit(SURELY_SHARED * SIGNATURE_SIZE))
     rare = materialize(
         skew_join(signatures, spread, ["hash"])
-        .withColumn("is_rare", commonness >= F.round(size * threshold, 9))
-        .where("is_rare AND n_sets > 1")
-        .select("hash", "name")
+        .withColumn("size", F.count("*").over(per_set))
+        .withColumn("behind", F.row_number().over(per_set.orderBy(F.desc("n_sets"), "hash")))
+        .where((F.col("n_sets") > 1) & (F.col("behind") >= F.round(sure_size * threshold, 9)))
+    )
+    sizes = rare.groupBy("hash").agg(F.collect_set("size").alias("sizes"))
+    partners = f"explode(filter(sizes, other -> behind >= {needed('size', 'other')}))"
+    offers = skew_join(rare, sizes, ["hash"]).selectExpr("hash", "name", "size", partners)
+    pairs = skew_join(
+        offers.toDF("hash", "name_a", "size_a", "size_b"),
+        offers.toDF("hash", "name_b", "size_b", "size_a"),
+        ["hash", "size_a", "size_b"],
     )
-    pairs = skew_join(rare.toDF("hash", "name_a"), rare.toDF("hash", "name_b"), ["hash"])
     return pairs.where("name_a < name_b").select("name_a", "name_b").distinct()
