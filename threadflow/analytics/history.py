@@ -8,18 +8,30 @@ from threadflow.functions.times import HOUR, epoch_to_timestamp, seconds_between
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ordered import scan_in_order
 from threadflow.operators.spans import join_spans, short_spans
-from threadflow.plans.sightings import POST_KEY, SENT_ORDER, sightings
+from threadflow.plans.sightings import (
+    POST_KEY,
+    SENT_ORDER,
+    delivered_sightings,
+    drop_redeliveries,
+    parse_only,
+    sightings,
+)
 from threadflow.schemas import POSITION
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, stage
 
 SPELL_PAUSE_SECONDS = 1_800
 
 
 def edit_history(log: DataFrame) -> DataFrame:
-    """Each unbroken run of one body as a numbered version, with the period it was current."""
-    bodies = sightings(log, "post_body").where("post_body IS NOT NULL")
+    """Each unbroken run of one body as a numbered version, with the period it was current.
+
+    Messages are ordered by a digest of their body. Only those that open a version are parsed a
+    second time, for the body itself.
+    """
+    bodies = delivered_sightings(log, "post_body").where("post_body IS NOT NULL")
+    digests = bodies.withColumn("text", digest("post_body")).drop("post_body")
     messages = scan_in_order(
-        bodies.withColumn("text", digest("post_body")),
+        drop_redeliveries(digests),
         POST_KEY,
         SENT_ORDER,
         totals={"number": F.lit(1)},
@@ -31,7 +43,7 @@ def edit_history(log: DataFrame) -> DataFrame:
         .where("opens OR following IS NULL")
         .selectExpr(
             *POST_KEY,
-            "post_body",
+            *POSITION,
             "if(opens, msg_time, NULL) AS valid_from",
             "if(opens, number, number + 1) AS number",
         )
@@ -43,7 +55,9 @@ def edit_history(log: DataFrame) -> DataFrame:
         totals={"version": F.lit(1)},
         neighbours=["valid_from", "number"],
     )
-    return versions.where("valid_from IS NOT NULL").selectExpr(
+    versions = stage(versions.where("valid_from IS NOT NULL"))
+    openers = parse_only(log.join(versions, list(POSITION), "left_semi"), "post_body")
+    return versions.join(drop_redeliveries(openers), list(POSITION)).selectExpr(
         *POST_KEY,
         "CAST(version AS INT)",
         "post_body",

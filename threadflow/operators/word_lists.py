@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.text import digest
+from threadflow.operators.joins import skew_join
 
 MAX_INLINE_WORDS = 20_000
 # A bare dollar sign could start one of Spark's variable substitutions.
@@ -53,7 +54,7 @@ class JoinedWords:
             .groupBy("_text")
             .agg(F.expr("map_from_entries(collect_set(struct(word, value))) AS _found"))
         )
-        return keyed.join(found, "_text", "left"), "try_element_at(_found, token)"
+        return skew_join(keyed, found, ["_text"], "left"), "try_element_at(_found, token)"
 
 
 WordList = InlineWords | JoinedWords
