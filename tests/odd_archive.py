@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from threadflow.schemas import LAYERS
 from threadflow.sources.archive import TABLES
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
@@ -186,7 +187,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
     sentiments = ["positive", "negative", "neutral"] * 3 + ["Positive", None]
     english = ["the", "a", "t", "not", "no", "just", "isn't", "back\\slash"]
-    return {
+    tables = {
         "forum_posts": make.shuffled_with_repeats(make.posts()),
         "forum_comments": make.shuffled_with_repeats(make.comments()),
         "post_messages": make.shuffled_with_repeats(make.messages()),
@@ -216,6 +217,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             for term in terms
         ],
     }
+    log = tables["post_messages"]
+    return tables | {f"stored_{layer}": _layer_export(make.random, log) for layer in LAYERS}
+
+
+def _layer_export(dice: random.Random, log: list[dict]) -> list[dict]:
+    """Rows that repeat, lose and misplace messages, and are written early, on time or late."""
+    return [
+        {
+            **message,
+            "row_id": number,
+            "msg_offset": message["msg_offset"] - dice.choice([0] * 9 + [10**6]),
+            "score": dice.choice([None, None, 1]),
+            "written_at": message["msg_time"] + timedelta(hours=dice.choice([-1, 0, 0.01, 1, 30])),
+        }
+        for number, message in enumerate(dice.choices(log, k=len(log) // 2))
+    ]
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:

@@ -3,13 +3,16 @@
 import math
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from threadflow.plans.extract import ExtractSettings, current_listings, listings_per_poll
 from threadflow.plans.posts import list_posts
-from threadflow.plans.validation import is_faulty_comment
+from threadflow.plans.publishing import Publisher, check_listings
+from threadflow.plans.threads import ThreadTooLarge
 from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
+from threadflow.sources.message_log import FolderLog
 
 
 def at(hour: int) -> datetime:
@@ -37,7 +40,7 @@ def test_unusable_values_come_last_and_ties_go_to_the_lower_id(spark):
 def test_the_hot_listing_can_rank_by_any_expression(spark):
     posts = frame(spark, [polled(1, 100, 0.0), polled(2, 10, 90_000.0)], FORUM_POSTS)
     settings = ExtractSettings(listing_size=1, heat="log10(score) + created_utc / 45000")
-    listed = current_listings(posts, frame(spark, [], FORUM_COMMENTS), settings)
+    listed = current_listings(posts, frame(spark, [], FORUM_COMMENTS), settings).nested()
     assert_rows(listed.select("category", "post_id", "comments"), [("new", 2, []), ("hot", 2, [])])
 
 
@@ -54,25 +57,60 @@ def test_replies_to_dropped_authors_stay_but_not_those_below_a_placeholder(spark
         fetched(9, parent=8),
     ]
     posts = frame(spark, [polled(1)], FORUM_POSTS)
-    listed = current_listings(posts, frame(spark, thread, FORUM_COMMENTS))
+    listed = current_listings(posts, frame(spark, thread, FORUM_COMMENTS)).nested()
     assert_rows(listed.select("comments.body"), [(["1@0", "4@0", "3@0", "6@0"],)] * 2)
 
 
-def test_a_post_that_will_be_rejected_gathers_only_its_faulty_comments(spark):
-    threads = [fetched(1), fetched(2), fetched(3, post=2), fetched(4, post=2, author="a bot")]
-    body = F.expr("if(comment_id IN (2, 4), NULL, body)")
-    fetches = frame(spark, threads, FORUM_COMMENTS).withColumn("body", body)
-    posts = frame(spark, [polled(1), polled(2)], FORUM_POSTS)
-    listed = current_listings(posts, fetches, is_faulty=is_faulty_comment())
-    wanted = [(1, 2, [None]), (2, 1, ["3@0"])]
-    assert_rows(listed.select("post_id", "n_comments", "comments.body"), wanted * 2)
+def test_a_rejected_post_keeps_all_comments_and_reasons_name_their_true_places(spark, tmp_path):
+    threads = [
+        fetched(n, pos=n, author="a bot" if n in (2, 7) else "ana", post=1 + n // 6)
+        for n in range(1, 8)
+    ]
+    faults = {
+        "body": F.expr("if(comment_id IN (2, 4, 7), NULL, body)"),
+        "created_utc": F.expr("if(comment_id IN (4, 5), double('nan'), created_utc)"),
+    }
+    fetches = frame(spark, [*threads, fetched(8, post=3)], FORUM_COMMENTS).withColumns(faults)
+    posts = frame(spark, [polled(1), polled(2), polled(3, None, math.inf)], FORUM_POSTS)
+    publisher = Publisher(FolderLog(f"{tmp_path}/log"), str(tmp_path))
+    outcomes = publisher.publish_listings(current_listings(posts, fetches), ["post_id"], "pass")
+    third = ["comments[2].body", "comments[2].created_utc"]
+    assert_rows(
+        outcomes.select("post_id", "status", "n_comments", "problems.path", "problems.problem"),
+        [
+            (1, "rejected", 4, third, ["null", "invalid"]),
+            (2, "published", 1, [], []),
+            (3, "rejected", 1, ["score", "created_utc"], ["null", "invalid"]),
+        ]
+        * 2,
+    )
+    stored = spark.read.parquet(f"{tmp_path}/rejected_comments")
+    assert_rows(
+        stored.select("post_id", "ordinal", "body", "problems.path"),
+        [
+            (1, 1, "1@0", []),
+            (1, 2, "3@0", []),
+            (1, 3, None, third),
+            (1, 4, "5@0", ["comments[3].created_utc"]),
+            (3, 1, "8@0", []),
+        ],
+    )
+
+
+def test_an_oversized_thread_fails_by_name_unless_its_post_is_rejected(spark, monkeypatch):
+    monkeypatch.setattr("threadflow.plans.threads.MAX_THREAD_BYTES", 150)
+    fetches = frame(spark, [fetched(number, post=7) for number in range(3)], FORUM_COMMENTS)
+    listings = current_listings(frame(spark, [polled(1), polled(7, None)], FORUM_POSTS), fetches)
+    with pytest.raises(ThreadTooLarge, match="post 7 has 201 bytes"):
+        listings.nested()
+    assert check_listings(listings)[1].count() == 3
 
 
 def test_each_poll_sees_the_thread_as_it_stood_then(spark):
     thread = [fetched(2, parent=1), fetched(1, hour=2), fetched(2, parent=1, hour=3)]
     thread.append(fetched(1, hour=4, post=99))
     polls = frame(spark, [polled(1, score=hour, hour=hour) for hour in (1, 2, 3, 4)], FORUM_POSTS)
-    listed = listings_per_poll(polls, frame(spark, thread, FORUM_COMMENTS))
+    listed = listings_per_poll(polls, frame(spark, thread, FORUM_COMMENTS)).nested()
     assert_rows(
         listed.where("category = 'new'").select("score", "comments.body"),
         [(1, []), (2, ["1@2", "2@0"]), (3, ["1@2", "2@3"]), (4, [])],

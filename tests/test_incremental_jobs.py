@@ -27,7 +27,7 @@ GROWING = {
     store.keyed_table_upsert: ("stored_posts", None),
     store.layers_rebuild_from_store: ("stored_posts", None),
     audits.layer_metrics_daily: ("post_messages", None),
-    threads.comment_table_merge: ("forum_comments", lambda row: row["fetched_at"].date()),
+    threads.comment_table_merge: ("forum_comments", None),
     extraction.poll_and_publish_stream: ("forum_posts", lambda row: row["polled_at"]),
 }
 

@@ -66,6 +66,8 @@ STATEMENTS = {
     audits.dump_integrity_audit: audits_sql.INTEGRITY_PROBLEMS,
     audits.schema_drift_report: audits_sql.FIELDS_AND_TYPES,
     audits.offset_gap_audit: audits_sql.OFFSET_GAPS,
+    audits.layers_reconcile: audits_sql.LAYER_DISCREPANCIES,
+    audits.layer_backlog_hourly: audits_sql.HOURLY_BACKLOG,
     audits.layer_metrics_daily: audits_sql.DAILY_METRICS,
     terms.top_terms_by_category: terms_sql.TOP_TERMS,
     terms.stop_word_impact: terms_sql.STOP_WORD_IMPACT,

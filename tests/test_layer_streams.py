@@ -5,20 +5,23 @@ import os
 import time
 from dataclasses import dataclass
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.posts import NOTICE, comment, messages, post
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows
 from threadflow.jobs import layers
-from threadflow.plans.layers import SilverRules
+from threadflow.plans.layers import SilverRules, bronze
 from threadflow.schemas import LAYERS
+from threadflow.sources.files import Folder
 from threadflow.sources.message_log import FolderLog
 from threadflow.sources.stores import FolderStore
 from threadflow.streaming.dead_letters import GuardedFeed
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.runner import progress_folder, run_stream, start_stream, supervise
+from threadflow.workspace import run_together, stage
 
 
 @pytest.fixture
@@ -54,7 +57,8 @@ def test_a_batch_cut_off_between_layers_is_completed_on_restart(spark, log, stor
     assert "{'bronze': 3, 'silver': 3, 'gold': 0}" in failure.value.__notes__[0]
     assert not spark.streams.active
 
-    LayerFeed(store).run(log.stream(spark), progress)
+    retry = LayerFeed(store).run_and_report(log.stream(spark), progress)
+    assert retry == {"bronze": 0, "silver": 0, "gold": 3}
     assert rows_on_disk(spark, store) == [3, 3, 3]
 
 
@@ -89,17 +93,37 @@ def test_a_small_batch_is_one_file_per_layer(spark, log, store, configure):
     assert len(list(Path(store.path).glob("*/batch=*/*.parquet"))) == len(LAYERS)
 
 
-def test_compaction_folds_redeliveries_away(spark, log, store, sample_dir):
-    layers.layers_supervised_run(spark, sample_dir, store.path, source=log.path)
-    log.table(spark).append(messages(spark, b'{"title', post(), first_offset=2), "second")
-    report = layers.layers_compact(spark, sample_dir, store.path, source=log.path)
-    assert_rows(report, [(name, 4, 1) for name in LAYERS])
-    assert "Exchange" not in plan_of(store.layer(spark, "gold").read())
+def test_a_long_stream_compacts_its_table_and_lists_it_only_at_the_start(spark, store, monkeypatch):
+    listings, list_names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *a: listings.append(a) or list_names(*a))
+    monkeypatch.setattr("threadflow.streaming.layers.MAX_FOLDERS", 3)
+    feed, counts = LayerFeed(store, ["bronze"]).for_stream(), []
+    for number in [*range(8), 7]:
+        parsed = bronze(messages(spark, post(score=number), first_offset=number // 2))
+        assert feed.write_layer("bronze", parsed, f"stream.{number}") == (len(counts) < 8)
+        counts.append(len(listings))
+    assert counts[0] == counts[-1]
+    stored = store.layer(spark, "bronze").read()
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= 3
+    assert_rows(stored.select("score"), [(1,), (3,), (5,), (7,)])
+
+
+def test_tables_staged_for_a_batch_go_with_it(spark, log, tmp_path):
+    files = []
+
+    def stage_twice(batch, label):
+        staged = [stage(batch), *run_together(spark, lambda: stage(batch))]
+        files.extend(urlsplit(file).path for rows in staged for file in rows.inputFiles())
+
+    run_stream(log.stream(spark), stage_twice, str(tmp_path / "a"))
+    assert len(files) >= 2 and not any(map(os.path.exists, files))
 
 
 def test_a_single_file_reaches_the_layers_in_several_batches(spark, sample_dir, tmp_path):
     for _ in range(2):
         layers.layers_fanout_stream(spark, sample_dir, tmp_path, batches=3)
+    report = layers.layers_supervised_run(spark, sample_dir, tmp_path)
+    assert_rows(report.select("rows_written"), [(0,)] * 3)
     assert [len(list(tmp_path.glob(f"{name}/batch=*"))) for name in LAYERS] == [3, 3, 3]
 
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from threadflow.analytics import dump_health, history, log_health, sentiment, subjects, terms
+from threadflow.operators.ordered import scan_in_order
 from threadflow.operators.word_lists import InlineWords
+from threadflow.plans import extract
 from threadflow.plans.comments import clean_comments
 from threadflow.plans.posts import latest_posts, list_posts
 from threadflow.plans.validation import check_payloads
 from threadflow.sources.archive import Archive
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, stage
 
 WORDS = InlineWords({"good": 1, "bad": -1})
 
@@ -39,7 +41,8 @@ def test_messages_are_parsed_once_and_before_any_shuffle(archive, report):
 
 def test_payloads_are_parsed_once_without_a_shuffle(archive):
     plan = plan_of(check_payloads(archive.read("pulled_records"), "payload"))
-    assert plan.count("parseJson") == 1 and "Exchange" not in plan
+    assert plan.count('{"value":') <= 2, "once, and once more where that fails on a repeated key"
+    assert plan.count("lengthOfJsonArray") == 1 and "Exchange" not in plan
 
 
 def test_mentions_and_polarity_share_their_tokens(archive):
@@ -59,6 +62,23 @@ def test_ranking_and_audits_read_no_texts(archive):
         assert "selftext" not in plan_of(report) and "body" not in plan_of(report)
 
 
+def test_no_body_is_carried_through_the_ordering_of_edits(archive, monkeypatch):
+    def checked_scan(rows, *arguments, **settings):
+        assert "post_body" not in rows.columns
+        return scan_in_order(rows, *arguments, **settings)
+
+    monkeypatch.setattr(history, "scan_in_order", checked_scan)
+    assert "post_body" in history.edit_history(archive.messages()).columns
+
+
+def test_the_community_filter_reaches_the_scan(archive, monkeypatch):
+    plans = []
+    monkeypatch.setattr(extract, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    settings = extract.ExtractSettings(["Morocco"])
+    listed = extract.current_listings(archive.read("forum_posts"), archive.comments(), settings)
+    assert all("EqualTo(community,Morocco)" in plan for plan in (plans[0], plan_of(listed.posts)))
+
+
 def test_exploded_rows_are_not_broadcast_on_a_guess(spark):
     exploded = materialize(spark.range(1).select(F.expr("explode(sequence(1L, 9999L)) AS id")))
     assert "Broadcast" not in plan_of(spark.range(10**9).join(exploded, "id"))

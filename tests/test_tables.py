@@ -94,6 +94,19 @@ def test_lookup_skips_the_files_outside_the_range_of_keys(spark, tmp_path, rows,
         table.read().collect()
 
 
+def test_an_old_and_a_new_key_leave_the_days_between_unread(spark, tmp_path):
+    days = spark.range(30).selectExpr("timestamp_seconds(id * 86400 + 5) AS created", "id")
+    table = KeyedTable(spark, str(tmp_path), days.schema, key=["created"], daily=True)
+    for label in ("first", "second"):
+        table.upsert(days, label)
+    table.compact()
+    # These files are deliberately destroyed, so that reading one would fail.
+    for file in tmp_path.glob("*/*/*.parquet"):
+        if file.parent.name not in ("epoch_day=0", "epoch_day=29"):
+            file.write_bytes(b"not read")
+    assert_rows(table.lookup(days.where("id IN (0, 29)").drop("id")).select("id"), [(0,), (29,)])
+
+
 def test_compaction_keeps_the_rows_and_frees_older_batches(table, rows):
     table.upsert(rows((1, 1, "a"), (2, 1, "b")), "first")
     table.replace(table.read(), rows((2, 2, "c")), "second")

@@ -1,14 +1,14 @@
 """The producer's rules. All faulty payloads are made up."""
 
 import json
-import math
 
 import pytest
 
-from tests.posts import comment, post
-from tests.support import frame, rows_of
-from threadflow.plans.validation import check_payloads, check_posts
-from threadflow.schemas import POST
+from tests.odd_archive import write_archive
+from tests.posts import SENT_AT, comment, post
+from tests.support import assert_rows, frame, rows_of
+from threadflow.jobs import audits, extraction, layers, store
+from threadflow.plans.validation import check_payloads
 
 
 def outcomes(checked) -> list[tuple]:
@@ -84,14 +84,52 @@ def test_text_that_is_no_json_object_is_unreadable(spark):
     assert checked(spark, *texts) == [(None, {"$": "unreadable"})] * len(texts)
 
 
-def test_typed_posts_need_every_value_and_finite_times(spark):
-    posts = [
-        post(comments=[comment("")]),
-        post(title=None, created_utc=math.inf),
-        post(comments=[comment(), comment(None, created_utc=math.nan)]),
-    ]
-    assert outcomes(check_posts(frame(spark, [item.values() for item in posts], POST))) == [
-        (posts[0], {}),
-        (None, {"title": "null", "created_utc": "invalid"}),
-        (None, {"comments[1].body": "null", "comments[1].created_utc": "invalid"}),
-    ]
+WHOLE = json.dumps(post(comments=[comment()]))
+TRAILERS = [',"x":1', ',"whole":true} junk', ",0] junk", ",0", "]", ',"value":{}']
+REPEATS = ['"x":1,"x":2', '"x":{"a":1,"a":2}', '"score":"many"']
+
+
+@pytest.fixture(scope="module")
+def tricky_dir(tmp_path_factory) -> str:
+    """Sound JSON with something behind it as numbers 0 to 5, and with repeated keys as 6 to 8."""
+    payloads = [WHOLE + rest for rest in TRAILERS] + [f"{{{keys},{WHOLE[1:]}" for keys in REPEATS]
+    position = {"topic": "posts", "msg_partition": 0, "msg_time": SENT_AT}
+    tables = {
+        "pulled_records": [{"record_id": n, "payload": text} for n, text in enumerate(payloads)],
+        "post_messages": [
+            {**position, "msg_offset": n, "msg_value": text.encode()}
+            for n, text in enumerate(payloads)
+        ],
+        "stored_posts": [
+            {"id": rest, "comments": f'[{{"body":"a"}}]{rest}'} for rest in [" ", *TRAILERS]
+        ],
+    }
+    return write_archive(tmp_path_factory.mktemp("tricky"), tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "malformed", "sound"),
+    [
+        (layers.bronze_ingest, ["msg_offset", "title"], None, "Rail plan"),
+        (layers.stream_dead_letter, ["msg_offset", "first_path"], "$", None),
+        (extraction.validate_and_publish, ["record_id", "score"], None, 12),
+    ],
+    ids=["bronze", "dead letters", "publishing"],
+)
+def test_trailing_text_is_refused_and_repeated_keys_pass(
+    spark, tricky_dir, job, columns, malformed, sound
+):
+    wanted = enumerate([malformed] * len(TRAILERS) + [sound] * len(REPEATS))
+    assert_rows(job(spark, tricky_dir).select(columns), wanted)
+
+
+def test_reports_agree_on_what_is_json_whatever_the_session_allows(spark, tricky_dir, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    rejects = extraction.quarantine_rejects(spark, tricky_dir).drop("pulled_at")
+    assert_rows(rejects, [(number, "$", "unreadable") for number in range(len(TRAILERS))])
+    drift = audits.schema_drift_report(spark, tricky_dir).where("path IN ('x', 'score')")
+    wanted = [("score", "number", 3), ("x", "number", 1), ("x", "object", 1)]
+    assert_rows(drift.select("path", "json_type", "n_messages"), wanted)
+    rebuilt = store.layers_rebuild_from_store(spark, tricky_dir).select("id", "n_comments")
+    assert_rows(rebuilt, [(" ", 1), *((rest, None) for rest in TRAILERS)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

@@ -2,13 +2,19 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_archive import START, write_rows
+from tests.posts import comment, messages, post
 from tests.support import assert_matches_sql, assert_rows, rows_of
-from threadflow.jobs import extraction, extraction_sql, store, terms
-from threadflow.schemas import LAYERS, POST, SchemaMismatch
+from threadflow.jobs import extraction, extraction_sql, store, store_sql, terms
+from threadflow.plans.layers import bronze
+from threadflow.schemas import LAYERS, POST, STORED_POSTS, SchemaMismatch
 from threadflow.sources.archive import Archive
+from threadflow.sources.stores import open_store
+from threadflow.streaming.layers import LayerFeed
 
 
 @pytest.fixture
@@ -62,6 +68,41 @@ def test_dumps_reach_gold_once_however_often_the_job_runs(request, spark, tmp_pa
     assert all(len(list(tmp_path.glob(f"{name}/batch=*"))) <= 1 for name in LAYERS)
 
 
+def test_dumps_of_one_community_reach_another_sink(spark, odd_dir, tmp_path, written):
+    extraction.community_dump_read(spark, odd_dir, tmp_path / "dumps")
+    settings = {"communities": ["007"], "dumps": f"{tmp_path}/dumps", "sink": f"{tmp_path}/sink"}
+    found = extraction.dumps_to_gold(spark, str(tmp_path), tmp_path / "out", **settings)
+    assert_rows(written("out/audit").select("community").distinct(), [("007",)])
+    assert found.count() == written("sink/gold").count() == written("out/audit").count()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_the_polls_of_one_community_reach_the_store_once(request, spark, tmp_path, tables):
+    data_dir, job = request.getfixturevalue(tables), extraction.community_polls_to_store
+    first, again = (job(spark, data_dir, tmp_path).toArrow() for _ in range(2))
+    assert_matches_sql(first.drop_columns("id"), data_dir, extraction_sql.LAYERS_OF_ONE_COMMUNITY)
+    assert_rows(again, first)
+    assert len(list(tmp_path.glob("polls/batch=*"))) > 1 or tables == "empty_dir"
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_old_raw_table_keeps_its_rows_and_types(request, spark, tmp_path, tables, written):
+    data_dir = request.getfixturevalue(tables)
+    for _ in range(2):
+        found = store.raw_table_takeover(spark, data_dir, tmp_path)
+    old_texts = found.withColumn("comments", F.expr("nvl2(stored_id, comments, NULL)"))
+    assert_matches_sql(old_texts, data_dir, store_sql.RAW_TABLE_WITH_LOG)
+    assert written("bronze").drop("batch").schema.fields == STORED_POSTS.fields[:-1]
+
+
+def test_a_table_with_coarse_times_rounds_those_of_comments_too(spark, tmp_path):
+    sink = open_store(f"{tmp_path}?epochs=float")
+    LayerFeed(sink, ["bronze"]).write(bronze(messages(spark, post(comments=[comment()]))), "x")
+    stored = sink.layer(spark, "bronze").read().first()
+    assert stored.created_utc == 1704067200
+    assert json.loads(stored.comments)[0]["created_utc"] == pytest.approx(1704067328, abs=32)
+
+
 def test_writes_that_lack_a_column_are_refused(spark, odd_dir, tmp_path):
     writes = Archive(spark, odd_dir).read("stored_posts").drop("title")
     writes.write.parquet(str(tmp_path / "stored_posts.parquet"))
@@ -69,6 +110,41 @@ def test_writes_that_lack_a_column_are_refused(spark, odd_dir, tmp_path):
         store.keyed_table_upsert(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda table: table.drop_columns("title"),
+        lambda table: table.append_column("flair", table["title"]),
+        lambda table: table.set_column(3, "score", table["score"].cast("int16")),
+    ],
+    ids=["missing", "extra", "mistyped"],
+)
+def test_a_faulty_file_beside_a_sound_one_overwrites_nothing(spark, tmp_path, spoil, written):
+    folder, write = tmp_path / "stored_posts.parquet", {"id": "a", "title": "kept", "score": 1}
+    write_rows(folder / "sound.parquet", "stored_posts", [{**write, "written_at": START}])
+    store.keyed_table_upsert(spark, str(tmp_path), tmp_path)
+    later = folder / "later [1].parquet"
+    write_rows(
+        later, "stored_posts", [{**write, "title": "new", "written_at": START.replace(hour=1)}]
+    )
+    pq.write_table(spoil(pq.read_table(later)), later)
+    with pytest.raises(
+        Exception, match="title is missing|flair is not declared|differ in their types"
+    ):
+        store.keyed_table_upsert(spark, str(tmp_path), tmp_path)
+    assert_rows(written("raw").select("title"), [("kept",)])
+
+
+def test_records_are_not_sent_again_when_their_table_grows(spark, tmp_path, written):
+    payloads = [json.dumps(post())] * 3 + [None, json.dumps(post())]
+    records = [{"record_id": number, "payload": text} for number, text in enumerate(payloads)]
+    for name, rows in {"first": records[:4], "second": records[4:]}.items():
+        write_rows(tmp_path / "pulled_records.parquet" / f"{name}.parquet", "pulled_records", rows)
+        report = extraction.validate_and_publish(spark, str(tmp_path), tmp_path)
+    counts = [written(table).count() for table in ("messages", "audit", "rejects")]
+    assert (report.count(), *counts) == (5, 4, 4, 1)
+
+
 def test_cleanup_splits_the_ids_into_survivors_and_removed(spark, odd_dir, tmp_path, written):
     verdicts = store.store_duplicate_cleanup(spark, odd_dir, tmp_path)
     assert_rows(written("raw").select("id"), verdicts.select("kept_id").distinct())

@@ -7,7 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from threadflow.jobs import (
@@ -40,10 +40,10 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -66,10 +66,10 @@ def _parsing(annotation) -> dict:
     return {"type": _moment if annotation is datetime else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadflow", description="Run a threadflow job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -86,9 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, then save its result or show the first rows."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(modules).parse_args(arguments))
     job, save, master = (settings.pop(name) for name in ("job", "save", "master"))
     result = job(open_session(master), **settings)
     if save:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadflow.analytics import dump_health, log_health
+from threadflow.analytics import dump_health, layer_health, log_health
 from threadflow.plans.posts import LISTING_SIZE
 from threadflow.sources.archive import Archive
 from threadflow.sources.tables import KeyedTable, new_label
@@ -42,6 +42,18 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.offset_gaps(Archive(spark, data_dir).read("post_messages"))
 
 
+def layers_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a stored layer lacks, repeats or holds with other values than the log."""
+    archive = Archive(spark, data_dir)
+    return layer_health.discrepancies(archive.messages(), archive.layer_exports())
+
+
+def layer_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored layer lagged behind the log, to find stalls and size the workers."""
+    archive = Archive(spark, data_dir)
+    return layer_health.hourly_backlog(archive.read("post_messages"), archive.layer_exports())
+
+
 def layer_metrics_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -89,3 +89,44 @@ FROM silver
 JOIN (SELECT {sql.POSITION}, count(*) AS n FROM post_messages GROUP BY ALL) USING ({sql.POSITION}),
      stops
 GROUP BY ALL"""
+
+_EXPORTS = """
+layers(layer) AS (VALUES ('bronze'), ('silver'), ('gold')),
+exports AS (
+    SELECT 'bronze' AS layer, * FROM stored_bronze UNION ALL SELECT 'silver', * FROM stored_silver
+    UNION ALL SELECT 'gold', * FROM stored_gold)"""
+
+LAYER_DISCREPANCIES = f"""WITH {sql.BRONZE}, {_EXPORTS},
+compared AS (
+    SELECT layer, {sql.POSITION}, count(row_id) AS n_stored, any_value(msg_time) AS msg_time,
+           bool_or(e.category IS DISTINCT FROM m.category OR e.title IS DISTINCT FROM m.title
+                   OR e.score IS DISTINCT FROM m.score) AS differs
+    FROM (FROM bronze, layers) m FULL JOIN exports e USING (layer, {sql.POSITION}) GROUP BY ALL),
+reached AS (SELECT layer, topic, msg_partition, max(msg_offset) AS last FROM exports GROUP BY ALL)
+SELECT layer, {sql.POSITION}, problem, n_stored, msg_time
+FROM (SELECT *, unnest([
+          CASE WHEN n_stored = 0 THEN if(last > msg_offset, 'missing', 'pending') END,
+          CASE WHEN msg_time IS NULL THEN 'orphan' END,
+          CASE WHEN n_stored > 1 THEN 'duplicate' END,
+          CASE WHEN n_stored > 0 AND msg_time IS NOT NULL AND differs THEN 'mismatch' END
+      ]) AS problem
+      FROM compared LEFT JOIN reached USING (layer, topic, msg_partition))
+WHERE problem IS NOT NULL"""
+
+HOURLY_BACKLOG = f"""WITH {_EXPORTS},
+fates AS (
+    SELECT layer, sent, if(first_row < sent, sent, first_row) AS written
+    FROM (SELECT DISTINCT layer, {sql.POSITION}, {sql.utc("msg_time")} AS sent
+          FROM post_messages, layers)
+    LEFT JOIN (SELECT layer, {sql.POSITION}, min({sql.utc("written_at")}) AS first_row
+               FROM exports GROUP BY ALL) USING (layer, {sql.POSITION})),
+hours AS (
+    SELECT DISTINCT date_trunc('hour', moment) AS hour_start, hour_start + INTERVAL 1 HOUR AS ends
+    FROM (SELECT unnest([sent, written]) AS moment FROM fates) WHERE moment IS NOT NULL)
+SELECT layer, hour_start, count(*) FILTER (sent >= hour_start) AS n_sent,
+       count(*) FILTER (written >= hour_start AND written < ends) AS n_written,
+       max(epoch_us(written) - epoch_us(sent)) FILTER (written >= hour_start AND written < ends)
+           / 1e6 AS max_delay,
+       count(*) FILTER (coalesce(written >= ends, true)) AS backlog,
+       min(sent) FILTER (coalesce(written >= ends, true)) AS oldest_waiting
+FROM hours JOIN fates ON sent < ends GROUP BY layer, hour_start"""

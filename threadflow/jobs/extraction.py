@@ -1,6 +1,8 @@
 """The extractor's jobs: list posts, validate them and publish them as messages.
 
-``heat`` is the SQL expression over a post's columns that the hot listing ranks by.
+``heat`` is the SQL expression over a post's columns that the hot listing ranks by. ``dumps``
+is a folder of JSON dumps, as ``community_dump_read`` lands them, to read instead of the archive's
+posts and comments. Only the files of the wanted communities are then opened.
 """
 
 from collections.abc import Sequence
@@ -11,17 +13,17 @@ from pyspark.sql import functions as F
 
 from threadflow.functions.comments import comment_text, is_placeholder
 from threadflow.plans.comments import latest_comments
-from threadflow.plans.extract import ExtractSettings, current_listings
+from threadflow.plans.extract import ExtractSettings, Listings, current_listings
 from threadflow.plans.layers import GoldRules, from_stored
-from threadflow.plans.posts import HEAT, LISTING_SIZE, latest_posts
-from threadflow.plans.publishing import Publisher, check_listings
-from threadflow.plans.validation import check_payloads, is_faulty_comment
-from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
+from threadflow.plans.posts import HEAT, LISTING_SIZE, POLL, latest_posts
+from threadflow.plans.publishing import Publisher
+from threadflow.plans.validation import check_payloads
 from threadflow.sources.archive import Archive
-from threadflow.sources.dumps import land_dump, read_dump
+from threadflow.sources.dumps import Dumps, land_dump
+from threadflow.sources.files import Folder
 from threadflow.sources.message_log import DEFAULT_TOPIC, FolderLog, KafkaLog
-from threadflow.sources.stores import FolderStore
-from threadflow.sources.tables import write_table
+from threadflow.sources.stores import open_store
+from threadflow.sources.tables import new_label, write_table
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.poller import POLL_PAUSE_SECONDS, Poller
 from threadflow.streaming.runner import progress_folder
@@ -36,18 +38,63 @@ def _publisher(
     return Publisher(log, folder)
 
 
-def _pass_label(archive: Archive, settings: ExtractSettings) -> str:
+def _listings(archive: Archive, dumps: str | None, settings: ExtractSettings) -> Listings:
+    if not dumps:
+        return current_listings(archive.read("forum_posts"), archive.comments(), settings)
+    landed = Dumps(archive.spark, dumps, settings.communities)
+    return current_listings(landed.posts(), landed.comments(), settings)
+
+
+def _pass_label(archive: Archive, dumps: str | None, settings: ExtractSettings) -> str:
     """A pass is known by its input files and settings, so repeating it publishes nothing."""
+    if dumps:
+        return Dumps(archive.spark, dumps, settings.communities).fingerprint(repr(settings))
     return archive.fingerprint(["forum_posts", "forum_comments"], repr(settings))
 
 
 def _publish_listings(
-    archive: Archive, publisher: Publisher, settings: ExtractSettings
+    archive: Archive, dumps: str | None, publisher: Publisher, settings: ExtractSettings
 ) -> DataFrame:
-    label = _pass_label(archive, settings)
-    posts = archive.read("forum_posts")
-    listed = current_listings(posts, archive.comments(), settings, is_faulty_comment())
-    return publisher.publish(check_listings(listed), ["community", "category", "post_id"], label)
+    key, label = ["community", "category", "post_id"], _pass_label(archive, dumps, settings)
+    return publisher.publish_listings(_listings(archive, dumps, settings), key, label)
+
+
+def _land(archive: Archive, folder: str, post_unit: Sequence[str] = ()) -> None:
+    run_together(
+        archive.spark,
+        partial(land_dump, archive.read("forum_posts"), f"{folder}/posts", post_unit),
+        partial(land_dump, archive.comments(), f"{folder}/comments"),
+    )
+
+
+def _layer_feed(archive: Archive, publisher: Publisher, sink: str | None) -> tuple[LayerFeed, str]:
+    """The feed from a publisher's log into the three layers, and its progress folder."""
+    store = open_store(sink or publisher.folder)
+    progress = progress_folder(archive.spark, f"{publisher.folder}/progress/layers")
+    return LayerFeed(store, gold_rules=GoldRules(archive.stop_words())), progress
+
+
+def _matched_layers(spark: SparkSession, feed: LayerFeed) -> DataFrame:
+    bronze, silver, gold = (feed.store.layer(spark, name).read() for name in feed.layers)
+    published = bronze.selectExpr(
+        "id", "category", "title", "score", "url", "json_array_length(comments) AS bronze_comments"
+    )
+    cleaned = from_stored(silver).select(
+        "id",
+        "created",
+        F.array_size("comments").alias("n_comments"),
+        comment_text(F.col("comments")).alias("comment_text"),
+    )
+    tokens = F.array_join("cleaned_post_body_tokens", " ").alias("cleaned_post_body_tokens")
+    matched = published.join(cleaned, "id").join(gold.select("id", tokens), "id")
+    return matched.select(
+        *published.columns[:-1],
+        "created",
+        "bronze_comments",
+        "n_comments",
+        "comment_text",
+        "cleaned_post_body_tokens",
+    )
 
 
 def extract_listings(
@@ -57,17 +104,17 @@ def extract_listings(
     communities: Sequence[str] | None = None,
     listing_size: int = LISTING_SIZE,
     heat: str = HEAT,
+    dumps: str | None = None,
 ) -> DataFrame:
     """Write each community's new and hot listings, with human comments nested in thread order.
 
-    Returns the table ``listings`` flattened to one row per comment, or one with ordinal 0 for a
-    post that has none.
+    Returns the content of the table ``listings`` as one row per comment, or one with ordinal 0
+    for a post that has none.
     """
-    archive = Archive(spark, data_dir)
     settings = ExtractSettings(communities, listing_size, heat)
-    listed = current_listings(archive.read("forum_posts"), archive.comments(), settings)
-    stored = write_table(listed, f"{output_folder(spark, out_dir)}/listings")
-    return stored.select("*", F.posexplode_outer("comments").alias("index", "comment")).selectExpr(
+    listings = _listings(Archive(spark, data_dir), dumps, settings)
+    write_table(listings.nested(), f"{output_folder(spark, out_dir)}/listings")
+    return listings.flat().selectExpr(
         "community",
         "category",
         "post_id",
@@ -76,7 +123,7 @@ def extract_listings(
         "url",
         "created_utc",
         "post_body",
-        "coalesce(index + 1, 0) AS ordinal",
+        "ordinal",
         "comment.body AS comment_body",
         "comment.score AS comment_score",
         "comment.created_utc AS comment_created_utc",
@@ -92,6 +139,7 @@ def extract_and_publish(
     heat: str = HEAT,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
+    dumps: str | None = None,
 ) -> DataFrame:
     """Run the extractor once: publish each valid listed post and report what became of all.
 
@@ -99,6 +147,7 @@ def extract_and_publish(
     """
     outcomes = _publish_listings(
         Archive(spark, data_dir),
+        dumps,
         _publisher(spark, out_dir, topic, brokers),
         ExtractSettings(communities, listing_size, heat),
     )
@@ -118,17 +167,22 @@ def poll_and_publish_stream(
     brokers: str | None = None,
     pause_seconds: float = POLL_PAUSE_SECONDS,
     follow: bool = False,
+    dumps: str | None = None,
 ) -> DataFrame:
     """Publish both listings for every landed poll that earlier runs have not handled.
 
     With ``follow`` it looks for new poll files after each pause, until it is interrupted.
     """
+
+    def source(session: SparkSession) -> Archive | Dumps:
+        return Dumps(session, dumps, communities) if dumps else Archive(session, data_dir)
+
     poller = Poller(
-        lambda session: Archive(session, data_dir).comments(),
+        lambda session: source(session).comments(),
         _publisher(spark, out_dir, topic, brokers),
         ExtractSettings(communities, listing_size, heat),
     )
-    poller.run(Archive(spark, data_dir).polls(), pause_seconds if follow else None)
+    poller.run(source(spark).polls(), pause_seconds if follow else None)
     return poller.report(spark).read()
 
 
@@ -139,7 +193,10 @@ def validate_and_publish(
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Check pulled JSON records, convert lenient values and publish the valid records."""
+    """Check pulled JSON records, convert lenient values and publish the valid records.
+
+    A record that an earlier run into ``out_dir`` dealt with is reported, but not sent again.
+    """
     archive = Archive(spark, data_dir)
     label = archive.fingerprint(["pulled_records"])
     checked = check_payloads(archive.pulled_records(), "payload").selectExpr(
@@ -153,7 +210,7 @@ def validate_and_publish(
         "array_size(post.comments) AS n_comments",
     )
     publisher = _publisher(spark, out_dir, topic, brokers)
-    return publisher.publish(checked, ["record_id"], label).select(
+    return publisher.publish_records(checked, ["record_id"], label).select(
         "record_id", "status", "score", "created_utc", "n_comments", "preview", "message"
     )
 
@@ -181,6 +238,8 @@ def dumps_to_gold(
     heat: str = HEAT,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
+    dumps: str | None = None,
+    sink: str | None = None,
 ) -> DataFrame:
     """Run everything: extract, validate, publish, and stream the messages into the three layers.
 
@@ -189,48 +248,56 @@ def dumps_to_gold(
     archive = Archive(spark, data_dir)
     publisher = _publisher(spark, out_dir, topic, brokers)
     settings = ExtractSettings(communities, listing_size, heat)
-    if not publisher.has_published(spark, _pass_label(archive, settings)):
-        _publish_listings(archive, publisher, settings)
+    if not publisher.has_published(spark, _pass_label(archive, dumps, settings)):
+        _publish_listings(archive, dumps, publisher, settings)
+    feed, progress = _layer_feed(archive, publisher, sink)
+    feed.run(publisher.log.stream(spark), progress)
+    return _matched_layers(spark, feed)
 
-    store = FolderStore(publisher.folder)
-    feed = LayerFeed(store, gold_rules=GoldRules(archive.stop_words()))
-    feed.run(publisher.log.stream(spark), progress_folder(spark, f"{store.path}/progress/layers"))
 
-    bronze, silver, gold = (store.layer(spark, name).read() for name in feed.layers)
-    published = bronze.selectExpr(
-        "id", "category", "title", "score", "url", "json_array_length(comments) AS bronze_comments"
-    )
-    cleaned = from_stored(silver).select("id", "created", "comments")
-    return (
-        published.join(cleaned, "id")
-        .join(gold.select("id", "cleaned_post_body_tokens"), "id")
-        .select(
-            "id",
-            "category",
-            "title",
-            "score",
-            "url",
-            "created",
-            "bronze_comments",
-            F.array_size("comments").alias("n_comments"),
-            comment_text(F.col("comments")).alias("comment_text"),
-            F.array_join("cleaned_post_body_tokens", " ").alias("cleaned_post_body_tokens"),
-        )
+def community_polls_to_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    community: str = "Morocco",
+    listing_size: int = LISTING_SIZE,
+    topic: str = DEFAULT_TOPIC,
+    brokers: str | None = None,
+    dumps: str | None = None,
+    sink: str | None = None,
+    batches: int = 2,
+) -> DataFrame:
+    """Publish each landed poll of one community, and keep the three layers in the keyed store.
+
+    Without ``dumps``, the first run lands the archive as JSON in ``out_dir``. A later run picks up
+    the polls that have landed since, and repeats none.
+    """
+    archive, publisher = Archive(spark, data_dir), _publisher(spark, out_dir, topic, brokers)
+    if not dumps:
+        dumps = f"{publisher.folder}/dumps"
+        if not Folder(spark, dumps).exists():
+            pending = f"_pending-{new_label()}"
+            _land(archive, f"{publisher.folder}/{pending}", POLL)
+            Folder(spark, publisher.folder).rename(pending, "dumps")
+    poller = Poller(
+        lambda session: Dumps(session, dumps, [community]).comments(),
+        publisher,
+        ExtractSettings([community], listing_size),
     )
+    poller.run(Dumps(spark, dumps, [community]).polls(batches), None)
+    feed, progress = _layer_feed(archive, publisher, sink)
+    if poller.report(spark).last_number():
+        feed.run(publisher.log.stream(spark), progress)
+    return _matched_layers(spark, feed)
 
 
 def community_dump_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, community: str = "Morocco"
 ) -> DataFrame:
     """Land all posts and comments as JSON by community, then load one community's posts."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
-    run_together(
-        spark,
-        partial(land_dump, archive.read("forum_posts"), f"{folder}/posts"),
-        partial(land_dump, archive.comments(), f"{folder}/comments"),
-    )
-    posts = latest_posts(read_dump(spark, f"{folder}/posts", FORUM_POSTS, [community]))
-    comments = latest_comments(read_dump(spark, f"{folder}/comments", FORUM_COMMENTS, [community]))
+    landed = Dumps(spark, output_folder(spark, out_dir), [community])
+    _land(Archive(spark, data_dir), landed.path)
+    posts, comments = latest_posts(landed.posts()), latest_comments(landed.comments())
     placeholder = is_placeholder(F.col("kind"))
     counts = comments.groupBy("post_id").agg(
         F.count_if(~placeholder).alias("n_comments"),

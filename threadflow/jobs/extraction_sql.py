@@ -54,28 +54,37 @@ SELECT community, category, post_id, status, n_comments, if(valid, 'posts', NULL
        if(valid, left(title, 50) || '...', NULL) AS preview, if(valid, {_MESSAGE}, NULL) AS message
 FROM checked"""
 
-PUBLISHED_POLLS = f"""
-WITH RECURSIVE {listed("(SELECT DISTINCT * FROM forum_posts)", "community, polled_at")},
+
+def _polls(wanted: str) -> str:
+    return f"""
+WITH RECURSIVE
+{listed(f"(SELECT DISTINCT * FROM forum_posts WHERE {wanted})", "community, polled_at")},
 polled AS (SELECT DISTINCT post_id, polled_at FROM listed),
 versions AS (
     SELECT *, lead(fetched_at) OVER (PARTITION BY comment_id ORDER BY fetched_at) AS replaced_at
-    FROM (SELECT DISTINCT * FROM forum_comments)),
+    FROM (SELECT DISTINCT * FROM forum_comments WHERE {wanted})),
 seen AS (
     SELECT * FROM versions JOIN polled USING (post_id)
     WHERE fetched_at <= polled_at AND (replaced_at IS NULL OR replaced_at > polled_at)),
-{sql.tree("seen", "post_id, polled_at")}, {_checked("post_id, polled_at")}
+{sql.tree("seen", "post_id, polled_at")}, {_checked("post_id, polled_at")}"""
+
+
+PUBLISHED_POLLS = f"""{_polls("true")}
 SELECT community, {sql.utc("polled_at")} AS polled_at, category, place, post_id, score,
        n_comments, status
 FROM checked"""
 
 # Without the id, which depends on the order in which the messages were published.
-LAYERS_OF_LISTINGS = f"""{_CURRENT}, {sql.STOPS}
+_LAYERS = f"""{sql.STOPS}
 SELECT category, title, score, url, {sql.created("created_utc")} AS created,
        n_comments AS bronze_comments, len(cleaned)::INT AS n_comments,
        {sql.comment_text("cleaned")} AS comment_text,
        {sql.joined(sql.terms("post_body"))} AS cleaned_post_body_tokens
 FROM (SELECT *, {sql.silver_comments("comments")} AS cleaned FROM checked WHERE valid), stops"""
 
+LAYERS_OF_LISTINGS = f"{_CURRENT}, {_LAYERS}"
+LAYERS_OF_ONE_COMMUNITY = f"""{_polls("community = 'Morocco'")}, {_LAYERS}"""
+
 PUBLISHED_RECORDS = f"""{_RECORD_PROBLEMS},
 valid AS (
     SELECT record_id, doc ->> 'category' AS category, doc ->> 'title' AS title,

@@ -5,28 +5,28 @@ is a Cassandra address or a folder, and by default ``out_dir``, which also holds
 A job ends when it has caught up, unless ``every_seconds`` keeps it looking for more.
 """
 
-import logging
+import hashlib
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import NOTICE_OPENINGS, comment_text
+from threadflow.functions.messages import message_id
 from threadflow.functions.text import ASCII_WORD, LINK, UNICODE_WORD
 from threadflow.plans.layers import LEGACY_SILVER, GoldRules, SilverRules, bronze, from_stored, gold
 from threadflow.plans.sightings import drop_redeliveries, parse_only
 from threadflow.schemas import LAYERS, POSITION, TOKENIZED_COMMENTS
 from threadflow.sources.archive import Archive
+from threadflow.sources.files import Folder
 from threadflow.sources.message_log import FolderLog
-from threadflow.sources.stores import FolderStore, open_store
+from threadflow.sources.stores import open_store
 from threadflow.streaming.dead_letters import GuardedFeed
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.runner import progress_folder
-from threadflow.workspace import output_folder, run_together
-
-log = logging.getLogger(__name__)
+from threadflow.workspace import output_folder
 
 # Where the restart and replay drills cut the log in two.
 DRILL_CUT = datetime(2025, 3, 17, tzinfo=UTC)
@@ -56,6 +56,27 @@ def _progress(spark: SparkSession, folder: str, replay: bool = False) -> str:
     return progress_folder(spark, f"{folder}/progress/layers", replay)
 
 
+def _resume(
+    archive: Archive, folder: str, source: str | None, replay: bool, batches: int = 1
+) -> tuple[DataFrame, str]:
+    """The stream of messages for the three layers, and the progress that belongs to its source.
+
+    The archive's own log is read the way that the first run read it: in place, or from the copy
+    that split a single file into ``batches``.
+    """
+    spark, split_dir = archive.spark, f"{folder}/split_log"
+    if source:
+        name = hashlib.sha256(source.partition("?")[0].encode()).hexdigest()[:16]
+        progress = progress_folder(spark, f"{folder}/progress/layers-{name}", replay)
+        return archive.message_stream(source), progress
+    is_first_run = not Folder(spark, _progress(spark, folder)).exists()
+    if Folder(spark, split_dir).exists() or (is_first_run and batches > 1):
+        messages = archive.stream_in_batches("post_messages", batches, split_dir)
+    else:
+        messages = archive.message_stream()
+    return messages, _progress(spark, folder, replay)
+
+
 def _position(stored: DataFrame) -> list[str]:
     """The position columns of a layer, where its store keeps them."""
     return [name for name in POSITION if name in stored.columns]
@@ -218,11 +239,8 @@ def layers_fanout_stream(
     """
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     feed = _full_feed(archive, sink or folder)
-    if source or every_seconds is not None:
-        messages = archive.message_stream(source)
-    else:
-        messages = archive.stream_in_batches("post_messages", batches, f"{folder}/split_log")
-    feed.run(messages, _progress(spark, folder, replay), every_seconds)
+    batches = batches if every_seconds is None else 1
+    feed.run(*_resume(archive, folder, source, replay, batches), every_seconds)
 
     raw, cleaned, tokenized = (feed.store.layer(spark, name).read() for name in feed.layers)
     length = F.json_array_length("comments")
@@ -271,8 +289,7 @@ def layers_supervised_run(
         silver_rules=SilverRules(notice_openings, link_pattern),
         gold_rules=GoldRules(archive.stop_words(), token_pattern, tokenize_comments),
     )
-    messages = archive.message_stream(source)
-    written = feed.run_and_report(messages, _progress(spark, folder, replay), every_seconds)
+    written = feed.run_and_report(*_resume(archive, folder, source, replay), every_seconds)
     reports = (
         feed.store.layer(spark, name)
         .read()
@@ -282,36 +299,6 @@ def layers_supervised_run(
     return reduce(DataFrame.union, reports)
 
 
-def layers_compact(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    source: str | None = None,
-    skip_catch_up: bool = False,
-) -> DataFrame:
-    """Catch up with the log, then fold each layer into one snapshot that is read without a shuffle.
-
-    Use ``skip_catch_up`` while another job feeds the layers. Nothing is deleted: the batch folders
-    that are no longer needed are counted and logged.
-    """
-    archive, store = Archive(spark, data_dir), FolderStore(output_folder(spark, out_dir))
-    if not skip_catch_up:
-        feed = _full_feed(archive, store.path)
-        feed.run(archive.message_stream(source), _progress(spark, store.path))
-
-    def compact(name: str) -> DataFrame:
-        table = store.layer(spark, name)
-        table.compact()
-        if spare := table.spare_folders():
-            log.warning("%s no longer needs the folders from %s to %s", name, spare[0], spare[-1])
-        return table.read().selectExpr(
-            f"'{name}' AS layer", "count(*) AS n_rows", f"{len(spare)} AS n_spare_folders"
-        )
-
-    reports = run_together(spark, *(partial(compact, name) for name in LAYERS))
-    return reduce(DataFrame.union, reports)
-
-
 def layers_resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: datetime = DRILL_CUT
 ) -> DataFrame:
@@ -382,20 +369,26 @@ def stream_dead_letter(
     data_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
+    sink: str | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
-    """Validate messages in front of bronze, divert bad ones, and tell where each one went."""
-    store = FolderStore(output_folder(spark, out_dir))
-    guarded = GuardedFeed(LayerFeed(store, ["bronze"]), f"{store.path}/dead_letters")
+    """Validate messages in front of bronze, divert bad ones, and tell where each one went.
+
+    Messages are named by position, or by id where the sink keeps no positions.
+    """
+    folder = output_folder(spark, out_dir)
+    store = open_store(sink or folder)
+    guarded = GuardedFeed(LayerFeed(store, ["bronze"]), f"{folder}/dead_letters")
     messages = Archive(spark, data_dir).message_stream(source)
-    guarded.run(messages, f"{store.path}/progress/guarded", every_seconds)
+    guarded.run(messages, f"{folder}/progress/guarded", every_seconds)
 
     passed = store.layer(spark, "bronze").read()
-    diverted = guarded.dead_letters(spark).read()
+    diverted = guarded.dead_letters(spark).read().withColumn("id", message_id())
+    name = _position(passed) or ["id"]
     return passed.selectExpr(
-        *POSITION, "'bronze' AS route", "0 AS n_problems", "string(NULL) AS first_path", "score"
+        *name, "'bronze' AS route", "0 AS n_problems", "string(NULL) AS first_path", "score"
     ).union(
         diverted.selectExpr(
-            *POSITION, "'dead_letter'", "size(problems)", "array_min(problems.path)", "int(NULL)"
+            *name, "'dead_letter'", "size(problems)", "array_min(problems.path)", "int(NULL)"
         )
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import comment_text
+from threadflow.functions.messages import message_id, parse_json
 from threadflow.plans import maintenance
 from threadflow.plans.layers import GoldRules, bronze, from_stored
 from threadflow.plans.sightings import drop_redeliveries
-from threadflow.schemas import POSITION, STORED_POSTS
+from threadflow.schemas import POSITION, STORED_POSTS, WORDS
 from threadflow.sources.archive import Archive
-from threadflow.sources.stores import FolderStore
-from threadflow.sources.tables import KeyedTable, new_label, write_table
+from threadflow.sources.stores import FolderStore, open_store
+from threadflow.sources.tables import MAX_FOLDERS, KeyedTable, new_label, write_table
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.runner import run_stream
 from threadflow.workspace import materialize, output_folder, run_together
@@ -31,20 +32,51 @@ def keyed_table_upsert(
     archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
     archive.check_columns("stored_posts")
     table = KeyedTable(spark, f"{folder}/raw", STORED_POSTS, key=["id"], recency=["written_at"])
-    run_stream(
-        archive.stream_in_batches("stored_posts", batches, f"{folder}/writes"),
-        lambda writes, label: table.upsert(maintenance.latest_writes(writes), label),
-        f"{folder}/progress/raw",
-    )
+    table.take_over()
+
+    def apply(writes: DataFrame, label: str) -> None:
+        table.upsert(maintenance.latest_writes(archive.check_batch("stored_posts", writes)), label)
+        table.compact(MAX_FOLDERS)
+
+    writes = archive.stream_in_batches("stored_posts", batches, f"{folder}/writes")
+    writes = writes.withColumn("_file", F.col("_metadata.file_path"))
+    run_stream(writes, apply, f"{folder}/progress/raw")
     return table.read()
 
 
+def raw_table_takeover(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream the log into the old raw table, under its columns and 32-bit times, beside its rows.
+
+    Returns the table, with the ``stored_id`` of each old row and the log position of each new one.
+    """
+    archive, folder = Archive(spark, data_dir), output_folder(spark, out_dir)
+    store = FolderStore(folder, positions=False, epochs="float")
+    table = store.layer(spark, "bronze")
+    if not table.last_number():
+        archive.check_columns("stored_posts")
+        history = maintenance.latest_writes(archive.read("stored_posts"))
+        table.upsert(history.drop("written_at"), "history")
+    messages = archive.stream_in_batches("post_messages", batches, f"{folder}/split_log")
+    LayerFeed(store, ["bronze"]).run(messages, f"{folder}/progress/takeover")
+
+    logged = drop_redeliveries(archive.read("post_messages").select(*POSITION))
+    rows = table.read().join(logged.withColumn("id", message_id()), "id", "left")
+    return rows.select(
+        F.when(F.isnull("msg_offset"), F.col("id")).alias("stored_id"),
+        *POSITION,
+        *table.schema.names,
+        F.array_size(parse_json("comments", WORDS)).alias("n_comments"),
+    )
+
+
 def layers_rebuild_from_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: str | None = None
 ) -> DataFrame:
     """Rebuild silver and gold from the stored raw table, for history that the log has lost."""
     archive = Archive(spark, data_dir)
-    store = FolderStore(output_folder(spark, out_dir), positions=False)
+    store = open_store(sink or output_folder(spark, out_dir), positions=False)
     feed = LayerFeed(store, ["silver", "gold"], gold_rules=GoldRules(archive.stop_words()))
     feed.write(from_stored(maintenance.latest_writes(archive.read("stored_posts"))), new_label())
 

@@ -7,6 +7,17 @@ SELECT id, category, title, score, url, created_utc, post_body, comments,
        {sql.utc("written_at")} AS written_at
 FROM stored_posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC) = 1"""
 
+# Without the comments of new rows, since engines spell a 32-bit time differently.
+RAW_TABLE_WITH_LOG = f"""WITH {sql.BRONZE}
+SELECT NULL AS stored_id, {sql.POSITION}, id, category, title, score, url,
+       created_utc::FLOAT AS created_utc, post_body, NULL AS comments,
+       len(comments)::INT AS n_comments
+FROM bronze
+UNION ALL
+SELECT id, NULL, NULL, NULL, id, category, title, score, url, created_utc, post_body, comments,
+       len({sql.json_comments("try(comments::JSON)")})::INT
+FROM ({LATEST_WRITES})"""
+
 REBUILT_LAYERS = f"""WITH {sql.STOPS},
 parsed AS (
     SELECT *, {sql.json_comments("try(comments::JSON)")} AS items FROM ({LATEST_WRITES}))

@@ -19,9 +19,10 @@ from threadflow.plans.threads import (
     nest_in_pages,
     tree_nodes,
 )
+from threadflow.schemas import COMMENT
 from threadflow.sources.archive import Archive
 from threadflow.sources.tables import write_table
-from threadflow.workspace import output_folder
+from threadflow.workspace import output_folder, stage
 
 
 def thread_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def nest_all_threads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write every post of the archive, listed or not, with its comments nested in order."""
     archive = Archive(spark, data_dir)
     posts = latest_posts(archive.posts()).withColumnRenamed("selftext", "post_body")
-    nested = attach_comments(posts, comments.latest_comments(archive.comments()))
+    ordered = human_comments_in_order(comments.latest_comments(archive.comments()))
+    of_known = ordered.join(archive.read("forum_posts"), "post_id", "left_semi")
+    nested = attach_comments(posts, stage(of_known.select("post_id", "ordinal", *COMMENT.names)))
     return write_table(nested, f"{output_folder(spark, out_dir)}/threads").select(
         "post_id",
         "community",
@@ -86,4 +89,4 @@ def comment_table_merge(
     cuts = sorted({first + (last + 1 - first) * load // loads for load in range(loads + 1)})
     for start, end in pairwise(f"timestamp_seconds({cut * DAY})" for cut in cuts):
         merge_load(table, fetches.where(f"fetched_at >= {start} AND fetched_at < {end}"))
-    return table.read().drop("days_applied")
+    return table.read()

@@ -5,7 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.workspace import stage
+from threadflow.functions.times import DAY, MICROS
+from threadflow.workspace import stage, task_count
+
+MAX_RANGES = 64
+# Per type of key: the SQL functions to a number and back, and how many numbers make a stretch.
+_AS_NUMBER = {
+    "timestamp": ("unix_micros", "timestamp_micros", DAY * MICROS),
+    "date": ("unix_date", "date_from_unix_date", 1),
+    "bigint": ("bigint", "bigint", 2**16),
+    "int": ("bigint", "int", 2**16),
+}
+PAIRS_PER_TASK = 1_000_000
 
 
 def skew_join(
@@ -15,7 +26,8 @@ def skew_join(
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
     nothing later relies on the join's partitioning. Joining rows to their own group totals breaks
-    that condition. Packing the key into a struct restores it. Null keys match each other.
+    that condition. Packing the key into a struct restores it. Null keys match each other. The
+    keys must have the same types on both sides.
     """
     # The hash comes first, because Spark sorts by a number much faster than by a struct.
     key = {"_hash": F.xxhash64(*on), "_key": F.struct(*on)}
@@ -23,23 +35,71 @@ def skew_join(
     return rows.withColumns(key).join(packed, list(key), how).drop(*key)
 
 
+def fanout_join(
+    rows: DataFrame, few: DataFrame, on: str, spread_by: str, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Adaptive execution sees only the size of a join's input. Here each key is cut into as many
+    parts as its output needs: ``rows`` by the column ``spread_by``, while ``few`` goes to all.
+    """
+    counts = [side.groupBy(on).agg(F.count("*").alias(n)) for side, n in ((rows, "a"), (few, "b"))]
+    parts = F.ceil(F.col("a") * F.col("b") / pairs_per_task).alias("_parts")
+    sizes = counts[0].join(counts[1], on).select(on, parts)
+    sides = (
+        skew_join(side, sizes, [on]).withColumn("_part", F.expr(part)).drop("_parts")
+        for side, part in (
+            (rows, f"pmod(xxhash64({spread_by}), _parts)"),
+            (few, "explode(sequence(0, _parts - 1))"),
+        )
+    )
+    left, right = (side.repartition(task_count(rows.sparkSession), on, "_part") for side in sides)
+    return left.join(right, [on, "_part"]).drop("_part")
+
+
+def ranges_of(keys: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all values of a column of ids, days or times, as plain numbers.
+
+    There is one for each day or stretch of ids that occurs, so one old key does not widen the
+    range of the recent ones. Where that would give too many, the stretches grow.
+    """
+    as_number, _, width = _AS_NUMBER[dict(keys.dtypes)[column]]
+    values = keys.selectExpr(f"{as_number}({column}) AS value").dropna()
+    while True:
+        stretches = values.groupBy(F.expr(f"value DIV {width}")).agg(F.min("value"), F.max("value"))
+        found = stretches.take(MAX_RANGES + 1)
+        if len(found) <= MAX_RANGES:
+            return sorted((low, high) for _, low, high in found)
+        width *= MAX_RANGES // 2
+
+
+def in_ranges(rows: DataFrame, column: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """The rows whose ``column`` lies in one of the ranges that ``ranges_of`` gives."""
+    _, value, _ = _AS_NUMBER[dict(rows.dtypes)[column]]
+    tests = [f"{column} >= {value}({low}) AND {column} <= {value}({high})" for low, high in ranges]
+    return rows.where(" OR ".join(tests) or "false")
+
+
 def in_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` lies between its least and greatest value in ``keys``.
+    """The rows whose ``column`` lies near one of its values in ``keys``.
 
     Ahead of a join, this lets a Parquet scan skip files: where the column is a time or a growing
     id, recent keys read only recent files.
     """
-    # Only literal bounds reach the reader. Arrow hands times over with their zone.
-    [bounds] = keys.agg(F.min(column), F.max(column)).toArrow().to_pylist()
-    return rows.where(F.col(column).between(*bounds.values()))
+    return in_ranges(rows, column, ranges_of(keys, column))
 
 
-def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching_rows(rows: DataFrame, keys: DataFrame, day: str | None = None) -> DataFrame:
     """The rows that equal one of ``keys`` in its columns, of which the first must not be null.
 
-    The keys are stored first. While they are few, ``rows`` is filtered without a shuffle.
+    The keys are stored first. While they are few, ``rows`` is filtered without a shuffle. ``day``
+    names a partition column of ``rows`` that holds the first column's days since the epoch.
     """
     keys = stage(keys.distinct())
+    ranges = ranges_of(keys, keys.columns[0])
+    if day:
+        days = [(low // (DAY * MICROS), high // (DAY * MICROS)) for low, high in ranges]
+        rows = in_ranges(rows, day, days)
     renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
     matches = F.expr(" AND ".join(f"{name} <=> _{name}" for name in keys.columns))
-    return in_range_of(rows, keys, keys.columns[0]).join(renamed, matches, "left_semi")
+    return in_ranges(rows, keys.columns[0], ranges).join(renamed, matches, "left_semi")

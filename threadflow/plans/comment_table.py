@@ -1,15 +1,14 @@
 """Keep a table of current comments up to date from daily dumps, noting edits and deletions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from threadflow.functions.times import utc_day
-from threadflow.operators.joins import skew_join
-from threadflow.operators.ranking import drop_copies
 from threadflow.plans.comments import FETCH
-from threadflow.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, record
-from threadflow.sources.tables import KeyedTable, new_label
+from threadflow.schemas import FLAG, INT, LONG, TEXT, TIME, record
+from threadflow.sources.tables import MAX_FOLDERS, KeyedTable, new_label
+from threadflow.workspace import run_together
 
 CURRENT_COMMENTS = record(
     comment_id=LONG,
@@ -22,7 +21,6 @@ CURRENT_COMMENTS = record(
     n_fetches=LONG,
     body_changed=FLAG,
     deleted=FLAG,
-    days_applied=ArrayType(DATE),
 )
 
 
@@ -31,41 +29,41 @@ def comment_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_load(table: KeyedTable, fetches: DataFrame) -> None:
-    """Insert new comments and update known ones from a load of whole UTC days.
+    """Insert new comments and update known ones from a load of fetches.
 
-    Each row remembers the days that it has absorbed, so loads may repeat, overlap and come in
-    any order. Only the comments that the load changes are written.
+    A second table remembers every fetch, so loads may repeat, overlap, end in the middle of a day
+    and come in any order. Only the comments that the load changes are written.
     """
-    known = table.lookup(fetches.select("comment_id"))
-    load = drop_copies(fetches, FETCH).withColumn("day", utc_day("fetched_at"))
-    fresh = (
-        skew_join(load, known.select("comment_id", "days_applied"), ["comment_id"], "left")
-        .where("array_contains(days_applied, day) IS NOT TRUE")
-        .selectExpr(
-            *CURRENT_COMMENTS.names[:5],
-            "fetched_at AS first_fetched",
-            "fetched_at AS last_fetched",
-            "1L AS n_fetches",
-            "false AS body_changed",
-            "false AS deleted",
-            "array(day) AS days_applied",
-            "true AS is_fresh",
-        )
+    seen = KeyedTable(table.spark, f"{table.path}_fetches", fetches.select(*FETCH).schema, FETCH)
+    wanted, label = fetches.select("comment_id"), new_label()
+    known, earlier = run_together(table.spark, *(partial(t.lookup, wanted) for t in (table, seen)))
+    fresh = fetches.select(*FETCH).subtract(earlier)
+    load = fetches.selectExpr(
+        *CURRENT_COMMENTS.names[:5],
+        "fetched_at AS first_fetched",
+        "fetched_at AS last_fetched",
+        "0L AS n_fetches",
+        "false AS body_changed",
+        "false AS deleted",
     )
+    # Taking in a fetch a second time changes none of these.
     measures = [
         "max_by(struct(post_id, author, body, score), last_fetched) AS latest",
         "min(first_fetched) AS first_fetched",
         "max(last_fetched) AS last_fetched",
-        "sum(n_fetches) AS n_fetches",
+        "max(n_fetches) AS n_merged",
         "any(body_changed) OR min(struct(body)) != max(struct(body)) AS body_changed",
         "any(deleted OR author IS NOT NULL) AND isnull(max_by(author, last_fetched)) AS deleted",
-        "sort_array(flatten(collect_set(days_applied))) AS days_applied",
-        "any(is_fresh) AS is_changed",
     ]
+    counts = fresh.union(earlier).groupBy("comment_id").agg(F.count("*").alias("n_fetches"))
     merged = (
-        fresh.unionByName(known, allowMissingColumns=True)
+        load.unionByName(known)
         .groupBy("comment_id")
         .agg(*map(F.expr, measures))
-        .where("is_changed")
+        .join(counts, "comment_id")
+        .where("n_fetches != n_merged")
     )
-    table.upsert(merged.select("*", "latest.*").select(*CURRENT_COMMENTS.names), new_label())
+    seen.upsert(fresh, label)
+    table.upsert(merged.select("*", "latest.*").select(*CURRENT_COMMENTS.names), label)
+    for stored in (seen, table):
+        stored.compact(MAX_FOLDERS)

@@ -2,20 +2,17 @@
 
 Posts are ranked on a few narrow columns. Texts are fetched only for the posts that made a
 listing, so the bulk of the archive is scanned but never shuffled.
-
-One faulty comment rejects a post, which is the usual fate of the largest threads. Jobs that go on
-to validate pass ``is_faulty``, so that such a post carries only its faulty comments.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER
-from threadflow.operators.joins import in_range_of
-from threadflow.operators.ordered import scan_in_order
+from threadflow.operators.joins import fanout_join, in_range_of, skew_join
+from threadflow.operators.ordered import number_rows, scan_in_order
 from threadflow.operators.ranking import drop_copies
 from threadflow.plans.comments import FETCH, latest_comments
 from threadflow.plans.posts import (
@@ -27,7 +24,8 @@ from threadflow.plans.posts import (
     latest_posts,
     list_posts,
 )
-from threadflow.plans.threads import THREAD, attach_comments
+from threadflow.plans.threads import THREAD, attach_comments, human_comments_in_order
+from threadflow.schemas import COMMENT
 from threadflow.workspace import materialize, stage
 
 
@@ -41,26 +39,66 @@ class ExtractSettings:
     bot_marker: str = BOT_MARKER
 
 
+@dataclass(frozen=True)
+class Listings:
+    """Listed posts, and their kept comments as rows with an ``ordinal`` from 1 per ``thread``."""
+
+    posts: DataFrame
+    comments: DataFrame
+    thread: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, posts: DataFrame, nodes: DataFrame, thread: Sequence[str], marker: str
+    ) -> "Listings":
+        kept = human_comments_in_order(nodes, thread, marker)
+        kept = kept.select(*thread, F.col("ordinal").alias("in_tree"), *COMMENT.names)
+        numbered = number_rows(kept, thread, ["in_tree"], "ordinal")
+        return cls(posts, numbered.selectExpr(*thread, "int(ordinal)", *COMMENT.names), thread)
+
+    def nested(self) -> DataFrame:
+        """One row per listed post, with its comments as an array."""
+        return attach_comments(self.posts, self.comments, self.thread)
+
+    def flat(self) -> DataFrame:
+        """One row per listed post and ``comment``, or one with ordinal 0 for a post without any."""
+        comments = self.comments.select(
+            *self.thread, "ordinal", F.struct(*COMMENT.names).alias("comment")
+        )
+        silent = self.posts.join(comments.where("ordinal = 1"), list(self.thread), "left_anti")
+        return skew_join(comments, self.posts, self.thread).unionByName(
+            silent.withColumn("ordinal", F.lit(0)), allowMissingColumns=True
+        )
+
+
 def current_listings(
-    posts: DataFrame,
-    fetches: DataFrame,
-    settings: ExtractSettings = ExtractSettings(),
-    is_faulty: Column | None = None,
-) -> DataFrame:
+    posts: DataFrame, fetches: DataFrame, settings: ExtractSettings = ExtractSettings()
+) -> Listings:
     """Both listings of each community, from the latest state of posts and comments."""
-    entries = _listing_entries(latest_posts(posts), ["community"], settings)
+    entries = _listing_entries(_latest_of_communities(posts, settings), ["community"], settings)
     seen = _comments_under(entries, fetches)
     comments = materialize(latest_comments(fetches.join(seen, "comment_id", "left_semi")))
-    listed = _listed_posts(entries, posts)
-    return attach_comments(listed, comments, THREAD, settings.bot_marker, is_faulty)
+    listed = _listed_posts(entries, _of_communities(posts, settings))
+    return Listings.of(listed, comments, THREAD, settings.bot_marker)
+
+
+def _latest_of_communities(posts: DataFrame, settings: ExtractSettings) -> DataFrame:
+    """The latest row of each post ever seen in a wanted community, which it may have left since."""
+    if settings.communities is None:
+        return latest_posts(posts)
+    ids = stage(_of_communities(posts, settings).select("post_id").distinct())
+    return latest_posts(posts.join(ids, "post_id", "left_semi"))
+
+
+def _of_communities(posts: DataFrame, settings: ExtractSettings) -> DataFrame:
+    if settings.communities is None:
+        return posts
+    return posts.where(F.col("community").isin(list(settings.communities)))
 
 
 def listings_per_poll(
-    polls: DataFrame,
-    fetches: DataFrame,
-    settings: ExtractSettings = ExtractSettings(),
-    is_faulty: Column | None = None,
-) -> DataFrame:
+    polls: DataFrame, fetches: DataFrame, settings: ExtractSettings = ExtractSettings()
+) -> Listings:
     """Both listings of every poll, with the comments as they stood at the time of that poll.
 
     Polls list recent posts, so files of older comments are skipped by their ranges of ids.
@@ -72,18 +110,16 @@ def listings_per_poll(
         drop_copies(history, FETCH), ["comment_id"], ["fetched_at"], neighbours=["fetched_at"]
     )
     at_poll_time = (
-        versions.join(entries.select(*SNAPSHOT).distinct(), "post_id")
+        fanout_join(versions, entries.select(*SNAPSHOT).distinct(), "post_id", "comment_id")
         .where("fetched_at <= polled_at AND (following.fetched_at <= polled_at) IS NOT TRUE")
-        .drop("following", "community")
+        .drop("previous", "following", "community")
     )
     listed = _listed_posts(entries, polls)
-    return attach_comments(listed, at_poll_time, SNAPSHOT, settings.bot_marker, is_faulty)
+    return Listings.of(listed, materialize(at_poll_time), SNAPSHOT, settings.bot_marker)
 
 
 def _listing_entries(posts: DataFrame, per: Sequence[str], settings: ExtractSettings) -> DataFrame:
-    if settings.communities is not None:
-        posts = posts.where(F.col("community").isin(list(settings.communities)))
-    listed = list_posts(posts, per, settings.listing_size, settings.heat)
+    listed = list_posts(_of_communities(posts, settings), per, settings.listing_size, settings.heat)
     return stage(listed.select(*SNAPSHOT, "category", "place"))
 
 

@@ -11,7 +11,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FloatType, StructType
 
 from threadflow.functions import text
 from threadflow.functions.comments import (
@@ -37,6 +37,10 @@ from threadflow.operators.word_lists import (
 from threadflow.schemas import POST
 
 
+def _comments_type(epoch_type: str) -> str:
+    return f"array<struct<body: string, score: int, created_utc: {epoch_type}>>"
+
+
 @dataclass(frozen=True)
 class SilverRules:
     """Which comments are notices, what a link is, and how precisely epochs are read."""
@@ -47,8 +51,8 @@ class SilverRules:
 
     def comments(self) -> Column:
         """The silver comments of a bronze row."""
-        typed = f"array<struct<body: string, score: int, created_utc: {self.epoch_type}>>"
-        kept = drop_notices(F.col("comments").cast(typed), self.notice_openings)
+        typed = F.col("comments").cast(_comments_type(self.epoch_type))
+        kept = drop_notices(typed, self.notice_openings)
         return strip_comment_links(kept, self.link_pattern)
 
     def created(self) -> Column:
@@ -104,7 +108,13 @@ def gold(rows: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
 
 
 def to_stored(rows: DataFrame, schema: StructType) -> DataFrame:
-    """A layer's rows with the columns of its table, comments as JSON text."""
+    """A layer's rows with the columns of its table, comments as JSON text.
+
+    Where the table keeps the post's epoch in 32 bits, those of its comments are rounded alike.
+    """
+    if "created_utc" in schema.names and schema["created_utc"].dataType == FloatType():
+        rounded = {"created_utc": "float", "comments": _comments_type("float")}
+        rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in rounded.items()})
     return rows.withColumn("comments", to_json_text("comments")).select(*schema.names)
 
 

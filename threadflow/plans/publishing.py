@@ -7,16 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.functions.messages import title_preview, to_json_text
-from threadflow.plans.validation import check_posts
-from threadflow.schemas import record
+from threadflow.plans.extract import Listings
+from threadflow.plans.threads import attach_comments
+from threadflow.plans.validation import comment_problems, post_problems
+from threadflow.schemas import POST, record
 from threadflow.sources.message_log import MessageLog
 from threadflow.sources.tables import BatchTable
-from threadflow.workspace import materialize, run_together
+from threadflow.workspace import materialize, run_together, stage
 
 
-def check_listings(listed: DataFrame) -> DataFrame:
-    """Check listed posts. Valid ones then hold their comments only in ``post``."""
-    return check_posts(listed).withColumn("comments", F.expr("if(post IS NULL, comments, NULL)"))
+def check_listings(listings: Listings) -> tuple[DataFrame, DataFrame]:
+    """The listed posts with ``problems`` and, if valid, ``post``; and the comments of the others.
+
+    One faulty comment rejects a post, which is the usual fate of the largest threads. So only the
+    threads of valid posts are gathered. The others stay rows, each with its own ``problems``,
+    and the post names those of its first faulty comment.
+    """
+    thread = list(listings.thread)
+    comments = listings.comments.withColumn("problems", comment_problems())
+    threads = comments.groupBy(*thread).agg(
+        F.expr("int(count(*)) AS n_comments"),
+        F.expr("min(if(size(problems) > 0, struct(ordinal, problems), NULL)).problems AS faults"),
+    )
+    judged = stage(
+        listings.posts.join(threads, thread, "left")
+        .withColumn("problems", F.concat(post_problems(), F.coalesce("faults", F.array())))
+        .withColumn("n_comments", F.zeroifnull("n_comments"))
+        .drop("faults")
+    )
+    valid, rejected = (judged.where(f"size(problems) {test} 0") for test in "=>")
+    nested = attach_comments(valid.drop("n_comments"), comments.join(valid, thread, "semi"), thread)
+    whole = nested.withColumn("post", F.struct(*POST.names)).drop("comments")
+    checked = whole.unionByName(rejected, allowMissingColumns=True)
+    return checked, comments.join(rejected, thread, "semi")
 
 
 def with_messages(checked: DataFrame, topic: str) -> DataFrame:
@@ -34,7 +57,10 @@ def with_messages(checked: DataFrame, topic: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Publisher:
-    """Sends valid posts to ``log`` and keeps the tables ``audit`` and ``rejects`` in a folder."""
+    """Sends valid posts to ``log`` and keeps the tables ``audit`` and ``rejects`` in a folder.
+
+    Both ways to publish return all rows of the batch with their outcome.
+    """
 
     log: MessageLog
     folder: str
@@ -43,14 +69,41 @@ class Publisher:
         """Whether a batch went out in full. Its audit is written last."""
         return BatchTable(spark, f"{self.folder}/audit", record()).holds(label)
 
-    def publish(self, checked: DataFrame, key: Sequence[str], label: str) -> DataFrame:
-        """Publish one batch and return all its rows with their outcome.
+    def publish_listings(self, listings: Listings, key: Sequence[str], label: str) -> DataFrame:
+        """Check and publish listings. Rejected posts leave all their ``rejected_comments``."""
+        checked, set_aside = check_listings(listings)
+        table = BatchTable(
+            checked.sparkSession, f"{self.folder}/rejected_comments", set_aside.schema
+        )
+        outcomes, _ = run_together(
+            table.spark,
+            lambda: materialize(with_messages(checked, self.log.topic)),
+            lambda: table.append(set_aside, label),
+        )
+        self._send(outcomes, key, label)
+        return outcomes
+
+    def publish_records(self, checked: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+        """Publish checked rows, except those whose ``key`` an earlier batch has dealt with."""
+        outcomes = materialize(with_messages(checked, self.log.topic))
+        audit, rejects = (
+            BatchTable(checked.sparkSession, f"{self.folder}/{name}", checked.select(*key).schema)
+            for name in ("audit", "rejects")
+        )
+        unsent = outcomes
+        if audit.last_number():
+            unsent = materialize(
+                outcomes.join(audit.read().union(rejects.read()), list(key), "anti")
+            )
+        self._send(unsent, key, label)
+        return outcomes
+
+    def _send(self, outcomes: DataFrame, key: Sequence[str], label: str) -> None:
+        """Send one stored batch, unless its label was published before.
 
         ``key`` names a post in the audit table. A rejected row is stored with all its columns.
-        A label that was published before is not sent again.
         """
-        spark = checked.sparkSession
-        outcomes = materialize(with_messages(checked, self.log.topic))
+        spark = outcomes.sparkSession
         published = outcomes.where("status = 'published'")
         entries = published.select(*key, "preview", "topic")
         rejected = outcomes.where("status = 'rejected'").drop("topic", "preview", "message")
@@ -63,4 +116,3 @@ class Publisher:
                 lambda: rejects.append(rejected, label),
             )
             audit.append(entries, label)
-        return outcomes

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER, is_human
-from threadflow.operators.joins import skew_join
 from threadflow.operators.trees import LINKS, place_in_threads
 from threadflow.plans.comments import drop_placeholders
 from threadflow.schemas import COMMENT
@@ -14,6 +13,13 @@ from threadflow.workspace import materialize
 
 THREAD = ("post_id",)
 PAGE_SIZE = 100
+# A nested thread is one value in one task, and is copied a few times on its way out.
+MAX_THREAD_BYTES = 256 << 20
+COMMENT_OVERHEAD_BYTES = 64
+
+
+class ThreadTooLarge(ValueError):
+    """A post's comments do not fit one record."""
 
 
 def tree_nodes(comments: DataFrame, *columns: str) -> DataFrame:
@@ -35,19 +41,21 @@ def human_comments_in_order(
     return comments.where(is_human("author", bot_marker)).join(reachable.hint("merge"), key)
 
 
-def nest_comments(
-    ordered: DataFrame, group: Sequence[str] = THREAD, is_faulty: Column | None = None
-) -> DataFrame:
+def refuse_oversized(comments: DataFrame, thread: Sequence[str] = THREAD) -> None:
+    """Measure each thread without gathering it, and name those too large to be nested."""
+    size = F.expr(f"sum(coalesce(octet_length(body), 0) + {COMMENT_OVERHEAD_BYTES}L) AS size")
+    oversized = comments.groupBy(*thread).agg(size).where(F.col("size") > MAX_THREAD_BYTES)
+    if named := oversized.orderBy(F.desc("size")).take(10):
+        sizes = ", ".join(f"post {row.post_id} has {row.size} bytes of comments" for row in named)
+        raise ThreadTooLarge(f"{sizes}; a record holds {MAX_THREAD_BYTES}, so store them in pages")
+
+
+def nest_comments(ordered: DataFrame, group: Sequence[str] = THREAD) -> DataFrame:
     """One row per group, with ``n_comments`` and its ``comments`` as an array sorted by ordinal.
 
-    A row has to fit a task. Where a thread may outgrow that, use ``nest_in_pages``. With
-    ``is_faulty``, a group that has faulty comments gathers only those, though it counts all.
+    A row has to fit a task. Where a thread may outgrow that, use ``nest_in_pages``.
     """
     entry = F.struct("ordinal", F.struct(*COMMENT.names).alias("comment"))
-    if is_faulty is not None:
-        spoiled = ordered.where(is_faulty).selectExpr(*group, "true AS _spoiled").distinct()
-        ordered = skew_join(ordered, spoiled, group, "left")
-        entry = F.when(F.isnull("_spoiled") | is_faulty, entry)
     in_order = F.sort_array(F.collect_list(entry))["comment"].alias("comments")
     return ordered.groupBy(*group).agg(F.expr("int(count(*)) AS n_comments"), in_order)
 
@@ -59,14 +67,14 @@ def nest_in_pages(ordered: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def attach_comments(
-    posts: DataFrame,
-    comments: DataFrame,
-    thread: Sequence[str] = THREAD,
-    bot_marker: str = BOT_MARKER,
-    is_faulty: Column | None = None,
+    posts: DataFrame, ordered: DataFrame, thread: Sequence[str] = THREAD
 ) -> DataFrame:
-    """Give each post ``n_comments`` and its array of ``comments``, empty if none is left."""
-    nested = nest_comments(human_comments_in_order(comments, thread, bot_marker), thread, is_faulty)
+    """Give each post ``n_comments`` and its array of ``comments``, empty if it has none.
+
+    The ordered comments are read twice, so that an oversized thread fails before it is gathered.
+    """
+    refuse_oversized(ordered, thread)
+    nested = nest_comments(ordered, thread)
     return posts.join(nested, list(thread), "left").withColumns(
         {"n_comments": F.zeroifnull("n_comments"), "comments": F.coalesce("comments", F.array())}
     )

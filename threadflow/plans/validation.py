@@ -1,6 +1,6 @@
 """The producer's rules for a post: every field present, lenient numbers converted.
 
-Both checks add an array ``problems`` of (path, problem). It is empty for a valid post. A problem
+The checks give an array ``problems`` of (path, problem). It is empty for a valid post. A problem
 is 'unreadable', 'missing', 'null' or 'invalid', and one bad comment fails the whole post.
 """
 
@@ -100,24 +100,24 @@ def _lacks_value(value: str, kind: DataType) -> str:
     return f"{value} IS NULL"
 
 
-def is_faulty_comment() -> Column:
-    """Whether a row with the typed columns of a comment would make its post fail."""
-    return F.expr(" OR ".join(_lacks_value(field.name, field.dataType) for field in COMMENT))
+def _typed_problems(schema: StructType, prefix: str) -> Column:
+    found = (
+        _problem(
+            _lacks_value(field.name, field.dataType),
+            f"{prefix} || '{field.name}'",
+            f"if({field.name} IS NULL, 'null', 'invalid')",
+        )
+        for field in schema
+        if field.dataType in _CONVERSIONS
+    )
+    return F.expr(f"array_compact(array({', '.join(found)}))")
 
 
-def check_posts(posts: DataFrame) -> DataFrame:
-    """Check rows that already have the typed columns of a post. Adds ``post`` and ``problems``."""
+def post_problems() -> Column:
+    """The problems of a row with the typed columns of a post, its comments aside."""
+    return _typed_problems(POST, "''")
 
-    def problems(source: str, schema: StructType, prefix: str) -> list[str]:
-        found = []
-        for field in schema:
-            value = f"{source}.{field.name}"
-            failed = _lacks_value(value, field.dataType)
-            why = f"if({value} IS NULL, 'null', 'invalid')"
-            found.append(_problem(failed, f"{prefix} || '{field.name}'", why))
-        return found
 
-    of_comment = ", ".join(problems("comment", COMMENT, "'comments[' || i || '].'"))
-    every = _all_problems(problems("post", POST, "''"), f"array({of_comment})")
-    whole = posts.withColumn("post", F.struct(*POST.names))
-    return _without_invalid(whole.withColumn("problems", F.expr(every)))
+def comment_problems() -> Column:
+    """The problems of a row with the typed columns of a comment and its ``ordinal`` from 1."""
+    return _typed_problems(COMMENT, "'comments[' || (ordinal - 1) || '].'")

@@ -75,6 +75,10 @@ STORED_POSTS = record(
     comments=TEXT,
     written_at=TIME,
 )
+# A layer's export of the values that all layers share, with the message that each row came from.
+LAYER_EXPORT = record(
+    record(row_id=LONG), LOG_POSITION, category=TEXT, title=TEXT, score=INT, written_at=TIME
+)
 SENTIMENT_LABELS = record(comment_id=LONG, sentiment=TEXT, holdout=FLAG)
 STOP_WORDS = record(word=TEXT, word_list=TEXT)
 SENTIMENT_LEXICON = record(word=TEXT, polarity=INT)
@@ -91,6 +95,12 @@ LAYERS = {
 }
 
 
+def layer_schema(name: str, epochs: str = "double") -> T.StructType:
+    """The columns of a stored layer, with epochs as 'double' or, in old raw tables, 'float'."""
+    retyped = {"created_utc": {"double": DOUBLE, "float": T.FloatType()}[epochs]}
+    return record(**{field.name: retyped.get(field.name, field.dataType) for field in LAYERS[name]})
+
+
 class SchemaMismatch(ValueError):
     """Rows do not have the columns that their table declares."""
 

@@ -3,9 +3,13 @@
 import hashlib
 import logging
 import math
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadflow import schemas
 from threadflow.functions.text import default_stop_words
@@ -23,6 +27,7 @@ TABLES = {
     "pulled_records": schemas.PULLED_RECORDS,
     "post_messages": schemas.MESSAGE,
     "stored_posts": schemas.STORED_POSTS,
+    **{f"stored_{layer}": schemas.LAYER_EXPORT for layer in schemas.LAYERS},
     "sentiment_labels": schemas.SENTIMENT_LABELS,
     "stop_words": schemas.STOP_WORDS,
     "sentiment_lexicon": schemas.SENTIMENT_LEXICON,
@@ -32,6 +37,8 @@ TABLES = {
 # Up to this size a table has too few splits to occupy the cores, and is cheap to shuffle whole.
 SMALL_TABLE_BYTES = 32 << 20
 
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 class Archive:
     """Tables named ``<table>.parquet`` in one folder; each is a file or a folder of files."""
@@ -53,9 +60,31 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
 
-    def check_columns(self, table: str) -> None:
-        """Refuse files whose columns differ from the declared ones, which a read would hide."""
-        schemas.conform(self.spark.read.parquet(self._path(table), mergeSchema=True), TABLES[table])
+    def check_columns(self, table: str, *files: str) -> None:
+        """Refuse these files, or the table's, if together they have other columns than declared."""
+        paths = [
+            _GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)) for file in files
+        ] or [self._path(table)]
+        try:
+            found = self.spark.read.parquet(*paths, mergeSchema=True)
+        except Exception as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise schemas.SchemaMismatch(f"the files of {table} differ in their types") from error
+        schemas.conform(found, TABLES[table])
+
+    def check_batch(self, table: str, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that names each row's ``_file``, if every file has the right columns.
+
+        A read fills a missing column with nulls, so each file with such a column is looked into.
+        """
+        unfilled = F.least(*(F.count(name) for name in TABLES[table].names)) == 0
+        files = dict(batch.groupBy("_file").agg(unfilled).collect())
+        if files:
+            self.check_columns(table, *files)
+        for file in filter(files.get, files):
+            self.check_columns(table, file)
+        return batch.drop("_file")
 
     def stream(self, table: str) -> DataFrame:
         """The whole table as a stream, followed by the files that are added to it."""
@@ -83,9 +112,8 @@ class Archive:
         return self.read("forum_comments")
 
     def polls(self) -> DataFrame:
-        """The posts as a stream whose batches take all landed files, so no poll is cut in two."""
-        path = self._pattern("forum_posts")
-        return stream_files(self.spark, path, schemas.FORUM_POSTS, batch_bytes=None)
+        """The posts as a stream. Batches take whole files, so a poll must land within one."""
+        return self.stream("forum_posts")
 
     def messages(self) -> DataFrame:
         return self._read_texts("post_messages", schemas.POSITION)
@@ -108,6 +136,11 @@ class Archive:
         states = [Folder(self.spark, self._path(table)).summary() for table in tables]
         return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:32]
 
+    def layer_exports(self) -> DataFrame:
+        """The exported rows of all three layers, each with the name of its ``layer``."""
+        exports = (self.read(f"stored_{n}").withColumn("layer", F.lit(n)) for n in schemas.LAYERS)
+        return reduce(DataFrame.union, exports)
+
     def labels(self) -> DataFrame:
         return self.read("sentiment_labels")
 

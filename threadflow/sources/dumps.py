@@ -1,26 +1,34 @@
 """Post and comment dumps as JSON lines, in one folder per community."""
 
+import hashlib
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadflow.sources.files import Folder
+from threadflow.schemas import FORUM_COMMENTS, FORUM_POSTS
+from threadflow.sources.files import Folder, stream_files
 from threadflow.sources.tables import no_rows
+from threadflow.workspace import task_count
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def land_dump(rows: DataFrame, path: str) -> None:
+def land_dump(rows: DataFrame, path: str, unit: Sequence[str] = ()) -> None:
     """Write rows under a new ``path``. A large community is written by many tasks.
 
-    Folders carry a plain ASCII form of the name. The exact name stays in the records.
+    Rows that agree in the columns ``unit`` land in one file, as a poll must. Folders carry a
+    plain ASCII form of the community's name. The exact name stays in the records.
     """
     folder = F.concat(F.lit("r_"), F.translate(F.url_encode("community"), "%*+", "___"))
-    by_folder = rows.withColumn("folder", folder).hint("rebalance", "folder")
-    by_folder.write.partitionBy("folder").options(**JSON_OPTIONS).json(path)
+    rows = rows.withColumn("folder", folder)
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.repartition(tasks, *unit) if unit else rows.hint("rebalance", "folder")
+    dealt.write.partitionBy("folder").options(**JSON_OPTIONS).json(path)
 
 
 def _folder_name(community: str) -> str:
@@ -43,3 +51,38 @@ def read_dump(
     if not landed:
         return no_rows(spark, schema)
     return reader.json(landed).where(F.col("community").isin(*communities))
+
+
+@dataclass(frozen=True)
+class Dumps:
+    """The landed ``posts`` and ``comments`` of some communities, as an input of the extractor."""
+
+    spark: SparkSession
+    path: str
+    communities: Sequence[str] | None = None
+
+    def posts(self) -> DataFrame:
+        return read_dump(self.spark, f"{self.path}/posts", FORUM_POSTS, self.communities)
+
+    def comments(self) -> DataFrame:
+        return read_dump(self.spark, f"{self.path}/comments", FORUM_COMMENTS, self.communities)
+
+    def polls(self, batches: int = 1) -> DataFrame:
+        """The posts as a stream, in which those landed so far take about this many batches."""
+        landed = sum(folder.summary().bytes for folder in self._folders("posts"))
+        batch_bytes = landed / (batches - 0.5) if landed and batches > 1 else math.inf
+        names = ",".join(map(_folder_name, self.communities)) if self.communities else "folder=*"
+        pattern = f"{self.path}/posts/{{{names}}}"
+        return stream_files(self.spark, pattern, FORUM_POSTS, batch_bytes, "json")
+
+    def fingerprint(self, settings: str) -> str:
+        """A label that changes when the settings do, or the files of these communities."""
+        states = [
+            folder.summary() for dump in ("posts", "comments") for folder in self._folders(dump)
+        ]
+        return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:32]
+
+    def _folders(self, dump: str) -> list[Folder]:
+        names = [""] if self.communities is None else sorted(map(_folder_name, self.communities))
+        folders = (Folder(self.spark, f"{self.path}/{dump}/{name}") for name in names)
+        return [folder for folder in folders if folder.exists()]

@@ -11,19 +11,20 @@ BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: float | None = math.inf
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_bytes: float = math.inf,
+    kind: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files under ``path`` as a stream, oldest first.
+    """The Parquet or JSON files under ``path`` as a stream, oldest first.
 
     A backlog comes in batches that the cluster can hold, or of ``batch_bytes`` if that is less.
-    With None, each batch takes all files that have landed.
     """
+    bound = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark would ignore a file that lands with a date over a week old.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if batch_bytes is not None:
-        bound = min(batch_bytes, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        reader = reader.option("maxBytesPerTrigger", int(bound) + 1)
-    return reader.parquet(path, recursiveFileLookup=True)
+    options = {"maxBytesPerTrigger": int(bound) + 1, "maxFileAge": "36500d", "timeZone": "UTC"}
+    return spark.readStream.load(path, kind, schema, recursiveFileLookup=True, **options)
 
 
 class Summary(NamedTuple):
@@ -46,6 +47,10 @@ class Folder:
     def create(self) -> None:
         self._storage.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for intermediate tables that the same run made."""
+        self._storage.delete(self._path, True)
+
     def is_mounted(self) -> bool:
         """Whether the path is a plain or network-mounted disk, not HDFS or an object store."""
         return self._storage.getUri().getScheme() == "file"

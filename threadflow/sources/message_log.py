@@ -5,16 +5,15 @@ Both kinds publish a column ``message`` as unkeyed UTF-8 values and stream ``sch
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import accumulate
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadflow.schemas import MESSAGE
 from threadflow.sources.files import Folder, stream_files
 from threadflow.sources.tables import BatchTable
-from threadflow.workspace import materialize
 
 DEFAULT_TOPIC = "posts"
 OFFSETS_PER_CORE = 100_000
@@ -69,33 +68,32 @@ class FolderLog:
         """Add the messages exactly once, to partition 0, with offsets that leave no gap.
 
         A batch is numbered by the messages published up to its end, which is the next offset.
+        The messages are read twice and must split into the same tasks, as stored rows do.
         """
         table = self.table(messages.sparkSession)
         if table.holds(label):
             return
         # The low 33 bits of this id count the rows of a task.
-        numbered = materialize(
-            messages.selectExpr(
-                "message",
-                "spark_partition_id() AS task",
-                f"monotonically_increasing_id() & {2**33 - 1} AS place",
-            )
+        numbered = messages.selectExpr(
+            "message",
+            "spark_partition_id() AS task",
+            f"monotonically_increasing_id() & {2**33 - 1} AS place",
         )
-        per_task = dict(numbered.groupBy("task").count().collect())
-        if not per_task:
+        tasks = numbered.groupBy("task").count().toArrow().sort_by("task")
+        if not len(tasks):
             Folder(table.spark, self.path).create()
             return
-        sizes = [per_task.get(task, 0) for task in range(max(per_task) + 1)]
-        starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=table.last_number()))
-        envelopes = numbered.withColumn("topic", F.lit(self.topic)).selectExpr(
+        ends = table.spark.createDataFrame(tasks.append_column("end", pc.cumulative_sum(tasks[1])))
+        placed = numbered.join(F.broadcast(ends), "task")
+        envelopes = placed.withColumn("topic", F.lit(self.topic)).selectExpr(
             "topic",
             "0 AS msg_partition",
-            f"array({starts})[task] + place AS msg_offset",
+            f"{table.last_number()}L + end - count + place AS msg_offset",
             "current_timestamp() AS msg_time",
             "CAST(NULL AS BINARY) AS msg_key",
             "CAST(message AS BINARY) AS msg_value",
         )
-        table.append(envelopes, label, step=sum(sizes))
+        table.append(envelopes, label, step=pc.sum(tasks["count"]).as_py())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the start, then those that are added."""

@@ -7,7 +7,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadflow.schemas import LAYERS, LOG_POSITION, conform, record
+from threadflow.schemas import LOG_POSITION, conform, layer_schema, record
 from threadflow.sources.tables import KeyedTable
 
 
@@ -17,9 +17,11 @@ class FolderStore:
 
     path: str
     positions: bool = True
+    epochs: str = "double"
 
     def layer(self, spark: SparkSession, name: str) -> KeyedTable:
-        schema = record(LOG_POSITION, LAYERS[name]) if self.positions else LAYERS[name]
+        schema = layer_schema(name, self.epochs)
+        schema = record(LOG_POSITION, schema) if self.positions else schema
         return KeyedTable(spark, f"{self.path}/{name}", schema, key=["id"])
 
 
@@ -32,9 +34,10 @@ class ConnectorTable:
     options: Mapping[str, str]
     schema: StructType
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
+    def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace rows. A retry writes the same rows again, so needs no label."""
         conform(rows, self.schema).write.save(format=self.connector, mode="append", **self.options)
+        return True
 
     def read(self) -> DataFrame:
         return self.spark.read.load(format=self.connector, **self.options)
@@ -50,6 +53,7 @@ class CassandraStore:
     host: str
     keyspace: str
     tables: Mapping[str, str] = field(default_factory=dict)
+    epochs: str = "double"
 
     def layer(self, spark: SparkSession, name: str) -> ConnectorTable:
         options = {
@@ -57,15 +61,21 @@ class CassandraStore:
             "keyspace": self.keyspace,
             "table": self.tables.get(name, name),
         }
-        return ConnectorTable(spark, "org.apache.spark.sql.cassandra", options, LAYERS[name])
+        schema = layer_schema(name, self.epochs)
+        return ConnectorTable(spark, "org.apache.spark.sql.cassandra", options, schema)
 
 
 LayerStore = FolderStore | CassandraStore
 
 
-def open_store(location: str) -> LayerStore:
-    """The store at ``cassandra://host[:port]/keyspace[?layer=table]``, or in a folder."""
+def open_store(location: str, positions: bool = True) -> LayerStore:
+    """The store at ``cassandra://host[:port]/keyspace[?layer=table]``, or in a folder.
+
+    The option ``epochs=float`` suits a raw table that keeps ``created_utc`` in 32 bits.
+    """
     address = urlsplit(location)
+    options = dict(parse_qsl(address.query))
+    epochs = options.pop("epochs", "double")
     if address.scheme != "cassandra":
-        return FolderStore(location)
-    return CassandraStore(address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))
+        return FolderStore(location.partition("?epochs=")[0], positions, epochs)
+    return CassandraStore(address.netloc, address.path.strip("/"), options, epochs)

@@ -6,21 +6,27 @@ retries harmless. A table has one writer at a time and needs storage with atomic
 """
 
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadflow.functions.times import utc_day
 from threadflow.operators.joins import matching_rows
 from threadflow.operators.ranking import latest_rows
-from threadflow.schemas import FLAG, TEXT, conform, record
+from threadflow.schemas import FLAG, INT, TEXT, conform, record
 from threadflow.sources.files import Folder
 
 # Starts the label of a merged folder, followed by how many batches it stands for. It sorts after
 # every other label, so the folder comes right behind the last of them.
 _MERGED = "~"
+_DAY = "epoch_day"
+
+# Streams keep the tables that they write to this many folders.
+MAX_FOLDERS = 24
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -70,9 +76,9 @@ class BatchTable:
         folders = self._folders()
         return _number(folders[-1]) if folders else 0
 
-    def append(self, rows: DataFrame, label: str, step: int = 1) -> None:
-        """Add a batch, numbered ``step`` above the last, unless its label is present."""
-        self._commit(conform(rows, self.schema), label, step)
+    def append(self, rows: DataFrame, label: str, step: int = 1) -> bool:
+        """Add a batch, numbered ``step`` above the last. False if its label was present."""
+        return self._commit(conform(rows, self.schema), label, step)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Columns that older batches lack are null there."""
@@ -87,13 +93,18 @@ class BatchTable:
     def _folders(self, label: str = "*") -> Sequence[str]:
         return self._root.names(f"batch={'[0-9]' * 19}_{label}")
 
-    def _commit(self, rows: DataFrame, label: str, step: int = 1) -> None:
-        if not self.holds(label):
-            self._write(rows, _folder_name(self.last_number() + step, label))
+    def _commit(self, rows: DataFrame, label: str, step: int = 1) -> bool:
+        if self.holds(label):
+            return False
+        self._write(rows, _folder_name(self.last_number() + step, label))
+        return True
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{pending}")
+        self._writer(rows).parquet(f"{self.path}/{pending}")
         self._root.rename(pending, folder)
 
 
@@ -101,7 +112,8 @@ class KeyedTable(BatchTable):
     """A table with one row per key, where a later write replaces the whole row.
 
     A write costs only its own rows; reading picks the winner of each key. With ``recency``, the
-    row with the greatest value in these columns wins, whenever it was written.
+    row with the greatest value in these columns wins, whenever it was written. With ``daily``,
+    the key starts with a time, and each UTC day has files of its own that lookups can skip.
     """
 
     def __init__(
@@ -111,14 +123,25 @@ class KeyedTable(BatchTable):
         schema: StructType,
         key: Sequence[str],
         recency: Sequence[str] = (),
+        daily: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.recency = list(recency)
+        self.daily = daily
+        self._known: list[str] | None = None
+
+    def take_over(self) -> None:
+        """List the folders once and track them from here on, as a stream's only writer may.
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace rows, which must hold each key at most once."""
-        self.append(rows, label)
+        Only the live folders and the last batch are remembered, since no other can be retried.
+        """
+        self._known = None
+        self._forget_spare()
+
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Insert or replace rows, which must hold each key at most once. False for a retry."""
+        return self.append(rows, label)
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Upsert ``new`` and, in the same step, drop the keys that only ``old`` has."""
@@ -159,6 +182,8 @@ class KeyedTable(BatchTable):
             count += 1
         label = f"{_MERGED}{sum(sizes[:count]):019d}"
         self._write(self._winners(live[:count]), _folder_name(_number(live[0]), label))
+        if self._known is not None:
+            self._forget_spare()
 
     def spare_folders(self) -> list[str]:
         """The folders that no new read needs, for the owner to remove in due course.
@@ -169,6 +194,28 @@ class KeyedTable(BatchTable):
         older = (folder for folder in self._folders() if _number(folder) < last)
         return [f"{self.path}/{folder}" for folder in older if folder not in live]
 
+    def _forget_spare(self) -> None:
+        folders = self._folders()
+        last = bisect_left(folders, _folder_name(self.last_number(), ""))
+        newest = (folders[at] for at in range(last, len(folders)))
+        self._known = sorted({*self._live_folders(), *newest})
+
+    def _folders(self, label: str = "*") -> Sequence[str]:
+        if self._known is None:
+            return super()._folders(label)
+        return [name for name in self._known if fnmatchcase(name.partition("_")[2], label)]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.daily:
+            return rows.write
+        by_day = rows.withColumn(_DAY, F.unix_date(utc_day(self.key[0])))
+        return by_day.hint("rebalance", _DAY).write.partitionBy(_DAY)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(rows, folder)
+        if self._known is not None:
+            insort(self._known, folder)
+
     def _live_folders(self) -> list[str]:
         """The folders that no merged one stands for, newest first."""
         folders, live = self._folders(), []
@@ -184,13 +231,15 @@ class KeyedTable(BatchTable):
         stored = record(self.schema, _kept=FLAG)
         if not folders:
             return no_rows(self.spark, stored)
-        reader = self.spark.read.schema(record(stored, batch=TEXT)).option("basePath", self.path)
+        day = _DAY if self.daily else None
+        on_disk = record(stored, batch=TEXT, **({day: INT} if day else {}))
+        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
         writes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         if wanted is not None:
-            writes = matching_rows(writes, wanted)
+            writes = matching_rows(writes, wanted, day)
         if len(folders) > 1:
             writes = latest_rows(writes, self.key, *self.recency, "batch")
-        return writes.drop("batch")
+        return writes.drop("batch", _DAY)
 
     def _visible(self, winners: DataFrame) -> DataFrame:
         return winners.where("_kept IS NOT FALSE").drop("_kept")

@@ -75,7 +75,8 @@ class SlidingTerms(LiveView):
         self.step_seconds = step_seconds
         counted = record(comment_id=LONG, fetched_at=TIME, step=TIME, terms=WORDS)
         self.counted = self.table("counted", counted, ["comment_id"])
-        self.counts = self.table("counts", record(step=TIME, term=TEXT, n=LONG), ["step", "term"])
+        count = record(step=TIME, term=TEXT, n=LONG)
+        self.counts = self.table("counts", count, ["step", "term"], daily=True)
 
     def update(self, batch: DataFrame, label: str) -> None:
         # Counts change relative to the counted comments, so they are stored before those move on.

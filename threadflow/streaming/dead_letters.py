@@ -10,7 +10,7 @@ from threadflow.functions.messages import decode_text, message_id
 from threadflow.plans.sightings import drop_redeliveries
 from threadflow.plans.validation import check_payloads
 from threadflow.schemas import MESSAGE, POSITION, PROBLEMS, record
-from threadflow.sources.tables import KeyedTable
+from threadflow.sources.tables import MAX_FOLDERS, KeyedTable
 from threadflow.streaming.layers import LayerFeed
 from threadflow.streaming.runner import run_stream
 from threadflow.workspace import cached, run_together
@@ -28,20 +28,23 @@ class GuardedFeed:
     def dead_letters(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, self.path, DEAD_LETTERS, POSITION)
 
-    def route(self, batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        payload = decode_text(F.col("msg_value"))
-        with cached(check_payloads(drop_redeliveries(batch), payload)) as checked:
-            valid = checked.where("post IS NOT NULL")
-            parsed = valid.select(*POSITION, message_id().alias("id"), "post.*")
-            invalid = checked.where("post IS NULL").drop("post")
-            run_together(
-                spark,
-                partial(self.dead_letters(spark).upsert, invalid, label),
-                *(partial(self.feed.write_layer, name, parsed, label) for name in self.feed.layers),
-            )
-
     def run(
         self, messages: DataFrame, progress_dir: str, every_seconds: float | None = None
     ) -> None:
-        run_stream(messages, self.route, progress_dir, every_seconds)
+        feed, dead_letters = self.feed.for_stream(), self.dead_letters(messages.sparkSession)
+        dead_letters.take_over()
+
+        def route(batch: DataFrame, label: str) -> None:
+            payload = decode_text(F.col("msg_value"))
+            with cached(check_payloads(drop_redeliveries(batch), payload)) as checked:
+                valid = checked.where("post IS NOT NULL")
+                parsed = valid.select(*POSITION, message_id().alias("id"), "post.*")
+                invalid = checked.where("post IS NULL").drop("post")
+                run_together(
+                    batch.sparkSession,
+                    partial(dead_letters.upsert, invalid, label),
+                    *(partial(feed.write_layer, name, parsed, label) for name in feed.layers),
+                )
+            dead_letters.compact(MAX_FOLDERS)
+
+        run_stream(messages, route, progress_dir, every_seconds)

@@ -2,15 +2,16 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from threadflow.plans.layers import GoldRules, SilverRules, bronze, gold, silver, to_stored
 from threadflow.plans.sightings import drop_redeliveries
 from threadflow.schemas import LAYERS
-from threadflow.sources.stores import LayerStore
+from threadflow.sources.stores import ConnectorTable, LayerStore
+from threadflow.sources.tables import MAX_FOLDERS, KeyedTable
 from threadflow.streaming.runner import run_stream
 from threadflow.workspace import cached, run_together
 
@@ -27,14 +28,30 @@ class LayerFeed:
     layers: Sequence[str] = tuple(LAYERS)
     silver_rules: SilverRules = SilverRules()
     gold_rules: GoldRules = GoldRules()
-
-    def write_layer(self, name: str, parsed: DataFrame, label: str) -> None:
-        """Derive one layer from bronze rows with distinct ids and upsert it."""
+    taken_over: dict[str, KeyedTable] | None = field(default=None, compare=False)
+
+    def for_stream(self) -> "LayerFeed":
+        """The feed as the only writer of its tables, whose cost per batch then stays flat."""
+        return replace(self, taken_over={})
+
+    def _table(self, spark: SparkSession, name: str) -> KeyedTable | ConnectorTable:
+        table = self.store.layer(spark, name)
+        if self.taken_over is None or not isinstance(table, KeyedTable):
+            return table
+        if self.taken_over.setdefault(name, table) is table:
+            table.take_over()
+        return self.taken_over[name]
+
+    def write_layer(self, name: str, parsed: DataFrame, label: str) -> bool:
+        """Derive one layer from bronze rows with distinct ids and upsert it. False for a retry."""
         rows = parsed if name == "bronze" else silver(parsed, self.silver_rules)
         if name == "gold":
             rows = gold(rows, self.gold_rules)
-        table = self.store.layer(parsed.sparkSession, name)
-        table.upsert(to_stored(rows, table.schema), label)
+        table = self._table(parsed.sparkSession, name)
+        is_written = table.upsert(to_stored(rows, table.schema), label)
+        if isinstance(table, KeyedTable):
+            table.compact(MAX_FOLDERS)
+        return is_written
 
     def write(self, parsed: DataFrame, label: str, tally: Counter | None = None) -> None:
         """Write bronze rows to all layers side by side, adding each layer's rows to ``tally``."""
@@ -43,8 +60,7 @@ class LayerFeed:
             return
 
         def write_and_count(name: str) -> None:
-            self.write_layer(name, parsed, label)
-            if tally is not None:
+            if self.write_layer(name, parsed, label) and tally is not None:
                 tally[name] += parsed.count()
 
         with cached(parsed):
@@ -62,9 +78,10 @@ class LayerFeed:
 
         An unused ``progress_dir`` replays the log from its start.
         """
+        feed = self.for_stream()
 
         def write_batch(batch: DataFrame, label: str) -> None:
-            self.write(bronze(drop_redeliveries(batch)), label, tally)
+            feed.write(bronze(drop_redeliveries(batch)), label, tally)
 
         run_stream(messages, write_batch, progress_dir, every_seconds)
 

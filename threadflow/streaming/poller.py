@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadflow.plans.extract import ExtractSettings, listings_per_poll
 from threadflow.plans.posts import POLL
-from threadflow.plans.publishing import Publisher, check_listings
-from threadflow.plans.validation import is_faulty_comment
+from threadflow.plans.publishing import Publisher
 from threadflow.schemas import INT, LONG, TEXT, TIME, record
 from threadflow.sources.tables import BatchTable
 from threadflow.streaming.runner import run_stream
@@ -45,9 +44,9 @@ class Poller:
     def publish_polls(self, polls: DataFrame, label: str) -> None:
         spark = polls.sparkSession
         fetches = self.read_comments(spark)
-        listed = listings_per_poll(polls, fetches, self.settings, is_faulty_comment())
+        listed = listings_per_poll(polls, fetches, self.settings)
         key = [*POLL, "category", "post_id"]
-        outcomes = self.publisher.publish(check_listings(listed), key, label)
+        outcomes = self.publisher.publish_listings(listed, key, label)
         self.report(spark).append(outcomes.select(*POLL_REPORT.names), label)
 
     def run(self, polls: DataFrame, every_seconds: float | None = POLL_PAUSE_SECONDS) -> None:

@@ -35,7 +35,7 @@ from threadflow.streaming.views import LiveView
 from threadflow.workspace import materialize
 
 _POST = record(url=TEXT, created=TIME)
-# With the time first in a key, looking up recent posts skips the files of old ones.
+# With the time first in a key, a lookup reads only the days on which its posts were created.
 _BY_AGE = ("created", "url")
 
 
@@ -86,6 +86,7 @@ class DistinctTexts(LiveView):
 
     schema = record(_POST, text=BYTES, post_body=TEXT, terms=WORDS)
     key = (*_BY_AGE, "text")
+    daily = True
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: WordList):
         super().__init__(spark, folder)
@@ -167,11 +168,13 @@ class NewToHot(LiveView):
 
     schema = record(_POST, first_new=TIME, first_hot=TIME, wait_seconds=DOUBLE)
     key = _BY_AGE
+    daily = True
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_seconds: int = DAY):
         super().__init__(spark, folder)
         self.max_wait_seconds = max_wait_seconds
-        self.hot = self.table("hot", record(_POST, msg_time=TIME), [*_BY_AGE, "msg_time"])
+        sighting = record(_POST, msg_time=TIME)
+        self.hot = self.table("hot", sighting, [*_BY_AGE, "msg_time"], daily=True)
 
     def update(self, batch: DataFrame, label: str) -> None:
         seen = materialize(delivered_sightings(batch, "category").drop(*POSITION).distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadflow.sources.files import Folder
-from threadflow.workspace import SHUFFLE_PARTITIONS, default_settings, task_count
+from threadflow.workspace import SHUFFLE_PARTITIONS, default_settings, releasing_stages, task_count
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -50,7 +50,8 @@ def start_stream(
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}.{number}")
+        with releasing_stages():
+            handle(batch, f"{stream_id}.{number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
     if every_seconds is None:

@@ -6,12 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadflow.sources.tables import KeyedTable
+from threadflow.sources.tables import MAX_FOLDERS, KeyedTable
 from threadflow.streaming.runner import run_stream
 
-# A view reads its own tables for every batch, so it keeps them to this many folders.
-MAX_FOLDERS = 24
-
 
 class LiveView(ABC):
     """Keeps its result, helper tables and progress together in one folder.
@@ -23,16 +20,20 @@ class LiveView(ABC):
 
     schema: StructType
     key: Sequence[str]
+    daily = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.tables: list[KeyedTable] = []
-        self.result = self.table("result", self.schema, self.key)
-
-    def table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        """Declare a table of this view."""
-        self.tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
+        self.result = self.table("result", self.schema, self.key, self.daily)
+
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str], daily: bool = False
+    ) -> KeyedTable:
+        """Declare a table of this view; ``daily`` where batches mix old and recent times."""
+        path = f"{self.folder}/{name}"
+        self.tables.append(KeyedTable(self.spark, path, schema, key, daily=daily))
         return self.tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,5 +52,7 @@ class LiveView(ABC):
             for table in self.tables:
                 table.compact(MAX_FOLDERS)
 
+        for table in self.tables:
+            table.take_over()
         run_stream(self.prepare(stream), apply, f"{self.folder}/progress", every_seconds)
         return self.result.read()

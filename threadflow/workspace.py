@@ -6,14 +6,18 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from threadflow.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _changing_settings = threading.Lock()
+_staged: ContextVar[list[Folder] | None] = ContextVar("staged", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -71,10 +75,25 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
+    if (staged := _staged.get()) is not None:
+        staged.append(Folder(spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Remove the tables that ``stage`` makes inside this block, when the block ends."""
+    staged = []
+    token = _staged.set(staged)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in staged:
+            folder.remove()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Briefly apply the settings that the user has not made, for a stream or cache to copy."""
@@ -105,5 +124,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in started]
