@@ -112,5 +112,4 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
         samples.append(draw_sample(docs, tickets, ["lang"], 30, max_bytes))
     assert samples[0].texts == samples[1].texts
     assert sorted(samples[0].labels) == [(lang,) for lang in SYLLABLES for _ in range(10)]
-    assert samples[0].weights.sum() == len(TRAINING + hot)
     assert 4000 < sum(len(text.encode()) for text in samples[2].texts.to_pylist()) <= 6000

@@ -10,8 +10,11 @@ from threadflow.llm.arrays import sigmoid
 from threadflow.llm.toxicity import (
     Network,
     Sequence,
+    apply_thresholds,
     calibrate,
+    calibrate_thresholds,
     score_toxicity,
+    toxicity_logits,
     train_toxicity_model,
 )
 
@@ -36,24 +39,43 @@ def model(spark):
     return train_toxicity_model(documents(spark, rows, "lang string"), frame(spark, labels, LABELS))
 
 
-def test_unseen_texts_are_classified_and_their_language_found(spark, model):
+@pytest.fixture
+def no_labels(spark):
+    return frame(spark, [], LABELS)
+
+
+def test_unseen_texts_are_classified_and_their_language_found(spark, model, no_labels):
     rows = list(map(example, range(1000, 1200)))
-    found = score_toxicity(documents(spark, [row[:2] for row in rows]), model)
+    found = score_toxicity(documents(spark, [row[:2] for row in rows]), model, no_labels)
     wanted = [(number, int(number % 3 == 0), lang) for number, _, lang in rows]
     assert_rows(found.select("doc_id", "predicted", "lang_pred"), wanted)
-    assert set(model.thresholds) == {"aa", "bb"}
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange" not in plan_of(toxicity_logits(documents(spark, []), model))
+
+
+def test_each_language_gets_a_threshold_from_all_its_labels(spark, model):
+    logits = spark.range(8000).selectExpr(
+        "id AS doc_id",
+        "id AS lot",
+        "if(id % 2 = 0, 'aa', 'bb') AS lang_pred",
+        "id / 400 - 10 AS logit",
+    )
+    labels = logits.selectExpr("doc_id", "int(logit > if(lang_pred = 'aa', 3, -1)) AS toxic")
+    thresholds = calibrate_thresholds(logits, labels, model)
+    assert thresholds == pytest.approx({"aa": 3, "bb": -1, "und": 1}, abs=0.05)
+    judged = apply_thresholds(logits, thresholds).join(labels, "doc_id")
+    assert judged.where("predicted != toxic").count() < 20
 
 
 def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
     long = prose("long", 40) + " kaki" * 100_000
-    assert model.predict(pa.array([long, long + " SNARP!"]))["predicted"].tolist() == [False, True]
+    clean, toxic = model.respond(pa.array([long, long + " SNARP!"]))["logit"]
+    assert clean < 0 < toxic
 
 
 def test_a_score_does_not_depend_on_neighbouring_texts(model):
     texts = ["snarp", "", "kaki", "grokle snarp", None, "ma no grokle"]
-    alone = [model.predict(pa.array([text], pa.string()))["score"][0] for text in texts]
-    assert model.predict(pa.array(texts))["score"] == pytest.approx(alone, abs=1e-9)
+    alone = [model.respond(pa.array([text], pa.string()))["logit"][0] for text in texts]
+    assert model.respond(pa.array(texts))["logit"] == pytest.approx(alone, abs=1e-9)
     assert alone[1] == alone[4]
 
 
@@ -92,11 +114,13 @@ def test_calibration_finds_a_shifted_threshold_and_falls_back_without_examples()
     assert calibrate(logits, toxic, np.zeros(5000), 0.7) == pytest.approx(0.7)
 
 
-def test_awkward_rows_and_empty_tables(spark, model):
+def test_awkward_rows_and_empty_tables(spark, model, no_labels):
     docs = documents(spark, [(*row, None) for row in awkward_rows()], "lang string")
     sound = "score BETWEEN 0 AND 1 AND predicted = int(score >= 0.5)"
     wanted = [(doc_id, True) for doc_id, _ in awkward_rows()]
-    assert_rows(score_toxicity(docs, model).selectExpr("doc_id", sound), wanted)
-    untaught = train_toxicity_model(docs, frame(spark, [], LABELS))
-    assert_rows(score_toxicity(docs, untaught).selectExpr("doc_id", "predicted = 0"), wanted)
-    assert score_toxicity(docs.limit(0), model).collect() == []
+    assert_rows(score_toxicity(docs, model, no_labels).selectExpr("doc_id", sound), wanted)
+    untaught = train_toxicity_model(docs, no_labels)
+    assert_rows(
+        score_toxicity(docs, untaught, no_labels).selectExpr("doc_id", "predicted = 0"), wanted
+    )
+    assert score_toxicity(docs.limit(0), model, no_labels).collect() == []

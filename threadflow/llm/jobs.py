@@ -68,9 +68,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity. A fifth of them is held out from training."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
-    labels = read_table(spark, data_dir, "labels")
-    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
-    return _mark_held_out(score_toxicity(docs, model), held_out)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = train_toxicity_model(docs.where(~held_out), labels)
+    return _mark_held_out(score_toxicity(docs, model, labels), held_out)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from threadflow.workspace import stage
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts, the label values of each, and how many texts each stands for."""
+    """Whole texts, with the label values of each and the hash by which it was drawn."""
 
     texts: pa.Array
     labels: list[tuple]
-    weights: np.ndarray
+    lots: np.ndarray
 
 
 def ticket(text: Column) -> Column:
@@ -41,13 +41,13 @@ def draw_sample(
     """
     tickets = stage(tickets.select(F.struct(*labels).alias("labels"), "ticket.*").distinct())
     strata = tickets.groupBy("labels").count().limit(max_texts + 1)
-    sizes = dict(strata.collect())
-    if len(sizes) > max_texts:
+    n_strata = strata.count()
+    if n_strata > max_texts:
         raise ValueError(f"{', '.join(labels)} has more values than the sample has room for")
-    if not sizes:
-        return Sample(pa.array([], pa.string()), [], np.zeros(0))
+    if not n_strata:
+        return Sample(pa.array([], pa.string()), [], np.zeros(0, np.int64))
 
-    share, byte_share = max_texts // len(sizes), max_bytes // len(sizes)
+    share, byte_share = max_texts // n_strata, max_bytes // n_strata
     lucky = F.col("lot") / 2.0**64 + 0.5 <= (2 * share + 32) / F.col("count")
     shortlist = tickets.join(F.broadcast(strata), "labels").where(lucky).collect()
     drawn, taken, spent = [], Counter(), Counter()
@@ -59,9 +59,8 @@ def draw_sample(
 
     # Rare labels reach to higher lots, so the low bits give an order that mixes the labels.
     drawn.sort(key=lambda row: row.lot & 0xFFFFFFFF)
-    texts = _texts_of(docs, np.array([row.lot for row in drawn], np.int64))
-    weights = np.array([sizes[row.labels] / taken[row.labels] for row in drawn])
-    return Sample(texts, [tuple(row.labels) for row in drawn], weights)
+    lots = np.array([row.lot for row in drawn], np.int64)
+    return Sample(_texts_of(docs, lots), [tuple(row.labels) for row in drawn], lots)
 
 
 def _texts_of(docs: DataFrame, lots: np.ndarray) -> pa.Array:

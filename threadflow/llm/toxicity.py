@@ -3,7 +3,7 @@
 Filters of several widths slide over a text, each keeps its strongest response, and a linear
 layer turns these into a logit (Kim, 2014). One insult therefore counts in a text of any length.
 The logit is then measured against the threshold of the text's language, as identified from the
-text itself.
+text itself. The network is fitted to a bounded sample; the thresholds come from all labels.
 """
 
 from dataclasses import dataclass
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from threadflow.llm.arrays import bounds_of, distinct, mix, owners_of, ranges, sigmoid
 from threadflow.llm.columns import Columns, ids_and_texts, per_text
-from threadflow.llm.language import LanguageModel, fit_language_model
+from threadflow.llm.language import UNDETERMINED, LanguageModel, fit_language_model
 from threadflow.llm.sampling import Sample, draw_sample, ticket
 from threadflow.llm.words import ALPHANUMERIC, Words, parts_of
+from threadflow.workspace import stage
 
-VERDICT = "score double, predicted int, lang_pred string"
+RESPONSE = "lang_pred string, logit double"
 
 # A word is embedded by three rows: two hashes of the word, which rarely collide together, and
 # one of its stem, which its inflections share. Row 0 is the padding between texts.
@@ -39,6 +40,8 @@ DENSE_RATE = 0.1
 EMBEDDING_RATE = 0.02
 CALIBRATION_EVERY = 5
 LANGUAGE_SAMPLE_BYTES = 2 << 20
+# Thresholds are found from counts of logits in steps of a tenth, up to this size.
+LARGEST_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class Sequence:
 
 
 class Network:
-    """Embeddings, filters and the output layer, with the AdaGrad step that trains them."""
+    """Embeddings, filters and the output layer, and the gradients that train them."""
 
     def __init__(self):
         random = np.random.default_rng(0)
@@ -157,23 +160,24 @@ class _Evidence:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network of 13 MB, and the logit from which a text is toxic in each language."""
+    """A network of 13 MB and a language model.
+
+    ``sampled`` has the ``lot`` of each text in the training sample. Those that the filters were
+    not fitted to also have the ``unseen_logit`` that they would get as new texts.
+    """
 
     network: Network
     languages: LanguageModel
-    thresholds: dict[str, float]
-    default_threshold: float
+    sampled: pa.Table
 
-    def predict(self, texts: pa.Array) -> Columns:
-        languages = self.languages.predict(texts)["lang_pred"]
-        limits = [self.thresholds.get(name, self.default_threshold) for name in languages.tolist()]
-        scores = sigmoid(self.network.logits(Sequence.of(texts)) - limits)
-        return {"score": scores, "predicted": scores >= 0.5, "lang_pred": languages}
+    def respond(self, texts: pa.Array) -> Columns:
+        language = self.languages.predict(texts)["lang_pred"]
+        return {"lang_pred": language, "logit": self.network.logits(Sequence.of(texts))}
 
 
 def calibrate(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, prior: float) -> float:
     """The threshold at which the scores add up to the toxic texts; ``prior`` if there are few."""
-    low, high = prior - 30, prior + 30
+    low, high = prior - LARGEST_LOGIT, prior + LARGEST_LOGIT
     for _ in range(50):
         middle = (low + high) / 2
         surplus = weights @ (sigmoid(logits - middle) - toxic) - (middle - prior)
@@ -212,7 +216,7 @@ def _fit_network(
 
 
 def fit_toxicity_model(sample: Sample) -> ToxicityModel:
-    """Fit to texts labelled (toxic, language). Every fifth is kept back to set the thresholds."""
+    """Fit to texts labelled (toxic, language). Every fifth is spared, to help set thresholds."""
     texts, toxic = sample.texts, np.array([label for label, _ in sample.labels], np.int64)
     named = pa.table({"text": texts, "lang": pa.array([lang for _, lang in sample.labels], "str")})
     named = named.drop_null()
@@ -221,16 +225,13 @@ def fit_toxicity_model(sample: Sample) -> ToxicityModel:
 
     spare = np.arange(len(toxic)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
     network, logits = _fit_network(texts, toxic, ~spare)
-    texts, toxic, logits = texts.filter(spare), toxic[spare], logits[spare]
-    weights = sample.weights[spare] * len(spare) / max(sample.weights.sum(), 1)
-    found = [languages.predict(texts[part])["lang_pred"].tolist() for part in parts_of(texts)]
-    found = np.array([name for names in found for name in names], object)
-    default = calibrate(logits, toxic, weights, 0.0)
-    thresholds = {
-        name: calibrate(logits, toxic, weights * (found == name), default)
-        for name in languages.languages
-    }
-    return ToxicityModel(network, languages, thresholds, default)
+    sampled = pa.table({"lot": sample.lots, "unseen_logit": pa.array(logits, mask=~spare)})
+    return ToxicityModel(network, languages, sampled)
+
+
+def _marks(labels: DataFrame) -> DataFrame:
+    toxic = (F.col("toxic").cast("int") > 0).alias("toxic")
+    return labels.select("doc_id", toxic).dropna().distinct()
 
 
 def train_toxicity_model(
@@ -243,19 +244,64 @@ def train_toxicity_model(
     the sample. Null labels and ids teach nothing, and a repeated text counts once per label and
     language. With no labelled text, the model finds nothing toxic.
     """
-    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     tickets = docs.select("doc_id", F.col("lang").cast("string"), ticket(F.col("text")))
-    tickets = tickets.join(marks.distinct(), "doc_id")
+    tickets = tickets.join(_marks(labels), "doc_id")
     return fit_toxicity_model(draw_sample(docs, tickets, ["toxic", "lang"], max_texts, max_bytes))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def toxicity_logits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """For each row: ``doc_id``, the ``lot`` of its text, its ``lang_pred`` and its ``logit``."""
+    text = F.col("text")
+    response = per_text(model.respond, RESPONSE, text).alias("response")
+    rows = ids_and_texts(docs).select("doc_id", ticket(text), response)
+    return rows.select("doc_id", "ticket.lot", "response.*")
+
+
+def calibrate_thresholds(
+    logits: DataFrame, labels: DataFrame, model: ToxicityModel
+) -> dict[str, float]:
+    """The logit from which a text is toxic in each language, and in ``und``.
+
+    Every distinct labelled text counts, except those that the filters were fitted to. A language
+    with few of them stays near the threshold of all languages together.
+    """
+    sampled = logits.sparkSession.createDataFrame(model.sampled).withColumn("known", F.lit(True))
+    fair = f"least(greatest(if(known, unseen_logit, logit), -{LARGEST_LOGIT}), {LARGEST_LOGIT})"
+    columns = ["lang_pred", "logit", "toxic"]
+    counts = (
+        logits.join(_marks(labels), "doc_id")
+        .join(F.broadcast(sampled), "lot", "left")
+        .where("known IS NULL OR unseen_logit IS NOT NULL")
+        .withColumn("logit", F.expr(f"round({fair}, 1)"))
+        .groupBy(*columns)
+        .agg(F.count_distinct("lot"))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in columns])
+    )
+    languages, values, toxic, weights = map(np.asarray, counts.columns)
+    common = calibrate(values, toxic, weights, 0.0)
+    return {
+        name: calibrate(values, toxic, weights * (languages == name), common)
+        for name in (*model.languages.languages, UNDETERMINED)
+    }
+
+
+def apply_thresholds(logits: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    """Turn logits into a ``score`` that is 0.5 at the threshold of the text's language."""
+    lookup = F.create_map(*(F.lit(item) for entry in thresholds.items() for item in entry))
+    score = 1 / (1 + F.exp(lookup[F.col("lang_pred")] - F.col("logit")))
+    scored = logits.select("doc_id", score.alias("score"), "lang_pred")
+    return scored.selectExpr("doc_id", "score", "int(score >= 0.5) AS predicted", "lang_pred")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, labels: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and the ``lang_pred``.
 
-    ``predicted`` is 1 from a score of 0.5, which is the threshold of the identified language.
-    Only the text is an input, and nothing is shuffled. A null text scores as an empty one. Every
-    row gets a result of its own, also with a null or repeated id, and an empty table gives an
-    empty result.
+    The thresholds are calibrated on the documents that ``labels`` marks. Given these, only its
+    text is an input of a row's score, and no text is shuffled. ``predicted`` is 1 from 0.5.
+
+    A null text scores as an empty one. Every row gets a result of its own, also with a null or
+    repeated id, and an empty table gives an empty result.
     """
-    verdict = per_text(model.predict, VERDICT, F.col("text")).alias("verdict")
-    return ids_and_texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
+    logits = stage(toxicity_logits(docs, model))
+    return apply_thresholds(logits, calibrate_thresholds(logits, labels, model))
