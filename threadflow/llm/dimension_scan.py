@@ -29,18 +29,18 @@ def row_slices(rows: int, cost: int) -> list[slice]:
 
 @dataclass(frozen=True)
 class Quantizer:
-    """A random rotation about the mean, and the centroid of each list in the rotated space."""
+    """A random rotation about the median, and the centroid of each list in the rotated space."""
 
-    mean: np.ndarray
+    centre: np.ndarray
     rotation: np.ndarray
     centroids: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
-        random, mean = np.random.default_rng(0), sample.mean(axis=0)
-        rotation = np.linalg.qr(random.normal(size=(len(mean), len(mean))))[0]
-        points = (sample - mean) @ rotation
-        fitted = cls(mean, rotation, random.permutation(points)[:lists].copy())
+        random, centre = np.random.default_rng(0), np.median(sample, axis=0)
+        rotation = np.linalg.qr(random.normal(size=(len(centre), len(centre))))[0]
+        points = (sample - centre) @ rotation
+        fitted = cls(centre, rotation, random.permutation(points)[:lists].copy())
         for _ in range(KMEANS_STEPS):
             nearest, sums = fitted.assign(points), np.zeros_like(fitted.centroids)
             np.add.at(sums, nearest, points)
@@ -49,7 +49,7 @@ class Quantizer:
         return fitted
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.mean) @ self.rotation
+        return (vectors - self.centre) @ self.rotation
 
     def assign(self, points: np.ndarray) -> np.ndarray:
         parts = row_slices(len(points), len(self.centroids))

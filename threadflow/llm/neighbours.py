@@ -57,7 +57,7 @@ class Layout:
 
     @property
     def dimensions(self) -> int:
-        return len(self.quantizer.mean)
+        return len(self.quantizer.centre)
 
     def store(self, vectors: np.ndarray) -> bytes:
         return vectors.astype(self.precision).tobytes()
