@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict, deque
+from itertools import groupby
 
 import pytest
 
 from tests.support import assert_rows, frame
-from threadflow.operators.trees import place_in_threads, subtree_totals
+from threadflow.operators.trees import number_kept, place_in_threads, subtree_totals
 
 NODES = "post_id long, comment_id long, parent_id long, sibling_pos int, score int"
 
@@ -71,6 +72,14 @@ def test_trees_agree_with_a_plain_walk(spark, max_in_task):
     assert max(place[2] or 0 for place in places) > 128
     assert_rows(place_in_threads(frame(spark, nodes, NODES), max_in_task=max_in_task), places)
     assert_rows(subtree_totals(frame(spark, nodes, NODES), max_in_task=max_in_task), totals)
+    kept = sorted((post, place, node) for post, node, _, _, place in places if place and node % 3)
+    numbered = [
+        (post_id, node, number)
+        for _, thread in groupby(kept, key=lambda row: row[0])
+        for number, (post_id, _, node) in enumerate(thread, 1)
+    ]
+    marked = frame(spark, nodes, NODES).selectExpr("*", "comment_id % 3 > 0 AS is_kept")
+    assert_rows(number_kept(marked, max_in_task=max_in_task), numbered)
 
 
 @pytest.mark.parametrize("max_in_task", [10, 1])

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadflow.functions.comments import comment_text
+from threadflow.functions.comments import comment_text, is_human
 from threadflow.functions.messages import to_json_text
 from threadflow.functions.times import DAY, utc_day
 from threadflow.operators.trees import place_in_threads, subtree_totals
@@ -17,12 +17,13 @@ from threadflow.plans.threads import (
     attach_comments,
     human_comments_in_order,
     nest_in_pages,
+    nested_bytes,
+    refuse_oversized,
     tree_nodes,
 )
-from threadflow.schemas import COMMENT
 from threadflow.sources.archive import Archive
 from threadflow.sources.tables import write_table
-from threadflow.workspace import output_folder, stage
+from threadflow.workspace import output_folder
 
 
 def thread_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,12 @@ def nest_all_threads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write every post of the archive, listed or not, with its comments nested in order."""
     archive = Archive(spark, data_dir)
     posts = latest_posts(archive.posts()).withColumnRenamed("selftext", "post_body")
-    ordered = human_comments_in_order(comments.latest_comments(archive.comments()))
-    of_known = ordered.join(archive.read("forum_posts"), "post_id", "left_semi")
-    nested = attach_comments(posts, stage(of_known.select("post_id", "ordinal", *COMMENT.names)))
+    latest = comments.latest_comments(archive.comments().withColumn("size", nested_bytes()))
+    sizes = latest.where(is_human("author")).groupBy("post_id").agg(F.sum("size").alias("size"))
+    known = archive.read("forum_posts")
+    refuse_oversized(sizes.join(known, "post_id", "left_semi"))
+    ordered = human_comments_in_order(latest).join(known, "post_id", "left_semi")
+    nested = attach_comments(posts, ordered)
     return write_table(nested, f"{output_folder(spark, out_dir)}/threads").select(
         "post_id",
         "community",

@@ -46,6 +46,17 @@ class _Forest:
             level = by_parent[shift + np.arange(ends[-1])]
         return levels
 
+    def ordinals(self, counted: np.ndarray | None = None) -> np.ndarray:
+        """Each node's breadth-first place among the ``counted`` ones of its thread, else 0."""
+        visited = np.concatenate([np.empty(0, dtype=np.int64), *self.levels])
+        if counted is not None:
+            visited = visited[counted[visited]]
+        visited = visited[np.argsort(self.thread[visited], kind="stable")]
+        threads = self.thread[visited]
+        ordinal = np.zeros(self.size, dtype=np.int32)
+        ordinal[visited] = np.arange(len(visited)) - np.searchsorted(threads, threads) + 1
+        return ordinal
+
 
 def places(nodes: pa.Table, thread: Sequence[str]) -> pa.Table:
     """Depth, top-level ancestor and breadth-first place of each node; null if unreachable."""
@@ -57,18 +68,20 @@ def places(nodes: pa.Table, thread: Sequence[str]) -> pa.Table:
         if number:
             root[level] = root[forest.parent[level]]
 
-    visited = np.concatenate([np.empty(0, dtype=np.int64), *forest.levels])
-    visited = visited[np.argsort(forest.thread[visited], kind="stable")]
-    threads = forest.thread[visited]
-    ordinal = np.zeros(forest.size, dtype=np.int32)
-    ordinal[visited] = np.arange(len(visited)) - np.searchsorted(threads, threads) + 1
-
     result = forest.nodes.select([*thread, "comment_id"])
-    for name, values in {"depth": depth, "root_id": root, "ordinal": ordinal}.items():
+    for name, values in {"depth": depth, "root_id": root, "ordinal": forest.ordinals()}.items():
         result = result.append_column(name, pa.array(values, mask=depth < 0))
     return result
 
 
+def kept_ordinals(nodes: pa.Table, thread: Sequence[str]) -> pa.Table:
+    """The breadth-first place of each reachable node that ``is_kept``, among such nodes."""
+    forest = _Forest(nodes, thread)
+    ordinal = forest.ordinals(forest.nodes["is_kept"].fill_null(False).to_numpy())
+    result = forest.nodes.select([*thread, "comment_id"])
+    return result.append_column("ordinal", pa.array(ordinal)).filter(ordinal > 0)
+
+
 def subtrees(nodes: pa.Table, thread: Sequence[str]) -> pa.Table:
     """Size, height and total score of the subtree under each reachable node."""
     forest = _Forest(nodes, thread)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadflow.operators import tree_jumps, tree_walk
+from threadflow.operators.ordered import number_rows
 from threadflow.schemas import INT, LONG, record
 from threadflow.workspace import stage
 
@@ -45,6 +46,28 @@ def place_in_threads(
     )
 
 
+def number_kept(
+    nodes: DataFrame, thread: Sequence[str] = ("post_id",), max_in_task: int = MAX_NODES_IN_TASK
+) -> DataFrame:
+    """Number the reachable nodes marked ``is_kept`` from 1, in the order of the whole tree."""
+
+    def on_cluster(large: DataFrame, thread: Sequence[str]) -> DataFrame:
+        key = [*thread, "comment_id"]
+        places = tree_jumps.places(large.drop("is_kept"), thread).where("ordinal IS NOT NULL")
+        kept = stage(places.join(large.where("is_kept"), key, "left_semi"))
+        numbered = number_rows(kept, thread, ["ordinal"], "number")
+        return numbered.selectExpr(*key, "int(number) AS ordinal")
+
+    return _by_thread_size(
+        nodes.select(*thread, *LINKS, "is_kept"),
+        thread,
+        max_in_task,
+        record(ordinal=INT),
+        tree_walk.kept_ordinals,
+        on_cluster,
+    )
+
+
 def subtree_totals(
     nodes: DataFrame, thread: Sequence[str] = ("post_id",), max_in_task: int = MAX_NODES_IN_TASK
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER
 from threadflow.operators.joins import fanout_join, in_range_of, skew_join
-from threadflow.operators.ordered import number_rows, scan_in_order
+from threadflow.operators.ordered import scan_in_order
 from threadflow.operators.ranking import drop_copies
 from threadflow.plans.comments import FETCH, latest_comments
 from threadflow.plans.posts import (
@@ -24,9 +24,15 @@ from threadflow.plans.posts import (
     latest_posts,
     list_posts,
 )
-from threadflow.plans.threads import THREAD, attach_comments, human_comments_in_order
+from threadflow.plans.threads import (
+    THREAD,
+    attach_comments,
+    nested_bytes,
+    number_human_comments,
+    refuse_oversized,
+)
 from threadflow.schemas import COMMENT
-from threadflow.workspace import materialize, stage
+from threadflow.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -47,17 +53,11 @@ class Listings:
     comments: DataFrame
     thread: Sequence[str]
 
-    @classmethod
-    def of(
-        cls, posts: DataFrame, nodes: DataFrame, thread: Sequence[str], marker: str
-    ) -> "Listings":
-        kept = human_comments_in_order(nodes, thread, marker)
-        kept = kept.select(*thread, F.col("ordinal").alias("in_tree"), *COMMENT.names)
-        numbered = number_rows(kept, thread, ["in_tree"], "ordinal")
-        return cls(posts, numbered.selectExpr(*thread, "int(ordinal)", *COMMENT.names), thread)
-
     def nested(self) -> DataFrame:
         """One row per listed post, with its comments as an array."""
+        refuse_oversized(
+            self.comments.groupBy(*self.thread).agg(F.sum(nested_bytes()).alias("size"))
+        )
         return attach_comments(self.posts, self.comments, self.thread)
 
     def flat(self) -> DataFrame:
@@ -77,9 +77,9 @@ def current_listings(
     """Both listings of each community, from the latest state of posts and comments."""
     entries = _listing_entries(_latest_of_communities(posts, settings), ["community"], settings)
     seen = _comments_under(entries, fetches)
-    comments = materialize(latest_comments(fetches.join(seen, "comment_id", "left_semi")))
+    comments = latest_comments(fetches.join(seen, "comment_id", "left_semi"))
     listed = _listed_posts(entries, _of_communities(posts, settings))
-    return Listings.of(listed, comments, THREAD, settings.bot_marker)
+    return Listings(listed, number_human_comments(comments, THREAD, settings.bot_marker), THREAD)
 
 
 def _latest_of_communities(posts: DataFrame, settings: ExtractSettings) -> DataFrame:
@@ -115,7 +115,8 @@ def listings_per_poll(
         .drop("previous", "following", "community")
     )
     listed = _listed_posts(entries, polls)
-    return Listings.of(listed, materialize(at_poll_time), SNAPSHOT, settings.bot_marker)
+    comments = number_human_comments(at_poll_time, SNAPSHOT, settings.bot_marker)
+    return Listings(listed, comments, SNAPSHOT)
 
 
 def _listing_entries(posts: DataFrame, per: Sequence[str], settings: ExtractSettings) -> DataFrame:

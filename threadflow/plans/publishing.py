@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadflow.functions.messages import title_preview, to_json_text
 from threadflow.plans.extract import Listings
-from threadflow.plans.threads import attach_comments
+from threadflow.plans.threads import attach_comments, nested_bytes, refuse_oversized
 from threadflow.plans.validation import comment_problems, post_problems
 from threadflow.schemas import POST, record
 from threadflow.sources.message_log import MessageLog
@@ -27,6 +27,7 @@ def check_listings(listings: Listings) -> tuple[DataFrame, DataFrame]:
     comments = listings.comments.withColumn("problems", comment_problems())
     threads = comments.groupBy(*thread).agg(
         F.expr("int(count(*)) AS n_comments"),
+        F.sum(nested_bytes()).alias("size"),
         F.expr("min(if(size(problems) > 0, struct(ordinal, problems), NULL)).problems AS faults"),
     )
     judged = stage(
@@ -35,10 +36,11 @@ def check_listings(listings: Listings) -> tuple[DataFrame, DataFrame]:
         .withColumn("n_comments", F.zeroifnull("n_comments"))
         .drop("faults")
     )
-    valid, rejected = (judged.where(f"size(problems) {test} 0") for test in "=>")
+    valid, rejected = judged.where("size(problems) = 0"), judged.where("size(problems) > 0")
+    refuse_oversized(valid)
     nested = attach_comments(valid.drop("n_comments"), comments.join(valid, thread, "semi"), thread)
     whole = nested.withColumn("post", F.struct(*POST.names)).drop("comments")
-    checked = whole.unionByName(rejected, allowMissingColumns=True)
+    checked = whole.unionByName(rejected, allowMissingColumns=True).drop("size")
     return checked, comments.join(rejected, thread, "semi")
 
 

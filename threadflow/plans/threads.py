@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER, is_human
-from threadflow.operators.trees import LINKS, place_in_threads
+from threadflow.operators.trees import LINKS, number_kept, place_in_threads
 from threadflow.plans.comments import drop_placeholders
 from threadflow.schemas import COMMENT
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, stage
 
 THREAD = ("post_id",)
 PAGE_SIZE = 100
@@ -41,10 +41,22 @@ def human_comments_in_order(
     return comments.where(is_human("author", bot_marker)).join(reachable.hint("merge"), key)
 
 
-def refuse_oversized(comments: DataFrame, thread: Sequence[str] = THREAD) -> None:
-    """Measure each thread without gathering it, and name those too large to be nested."""
-    size = F.expr(f"sum(coalesce(octet_length(body), 0) + {COMMENT_OVERHEAD_BYTES}L) AS size")
-    oversized = comments.groupBy(*thread).agg(size).where(F.col("size") > MAX_THREAD_BYTES)
+def number_human_comments(comments: DataFrame, thread: Sequence[str], bot_marker: str) -> DataFrame:
+    """Like ``human_comments_in_order``, but stored, and numbered from 1 without gaps."""
+    marked = drop_placeholders(comments).withColumn("is_kept", is_human("author", bot_marker))
+    nodes = stage(marked.select(*thread, *LINKS, *COMMENT.names, "is_kept"))
+    numbered = nodes.join(number_kept(nodes, thread).hint("merge"), [*thread, "comment_id"])
+    return stage(numbered.select(*thread, "ordinal", *COMMENT.names))
+
+
+def nested_bytes() -> Column:
+    """What a comment adds to the record of its post."""
+    return F.zeroifnull(F.octet_length("body")) + COMMENT_OVERHEAD_BYTES
+
+
+def refuse_oversized(threads: DataFrame) -> None:
+    """Name the posts whose ``size``, a sum of ``nested_bytes``, is too large for one record."""
+    oversized = threads.select("post_id", "size").where(F.col("size") > MAX_THREAD_BYTES)
     if named := oversized.orderBy(F.desc("size")).take(10):
         sizes = ", ".join(f"post {row.post_id} has {row.size} bytes of comments" for row in named)
         raise ThreadTooLarge(f"{sizes}; a record holds {MAX_THREAD_BYTES}, so store them in pages")
@@ -69,11 +81,7 @@ def nest_in_pages(ordered: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def attach_comments(
     posts: DataFrame, ordered: DataFrame, thread: Sequence[str] = THREAD
 ) -> DataFrame:
-    """Give each post ``n_comments`` and its array of ``comments``, empty if it has none.
-
-    The ordered comments are read twice, so that an oversized thread fails before it is gathered.
-    """
-    refuse_oversized(ordered, thread)
+    """Give each post ``n_comments`` and its array of ``comments``, empty if it has none."""
     nested = nest_comments(ordered, thread)
     return posts.join(nested, list(thread), "left").withColumns(
         {"n_comments": F.zeroifnull("n_comments"), "comments": F.coalesce("comments", F.array())}
