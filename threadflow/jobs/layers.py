@@ -32,20 +32,28 @@ from threadflow.workspace import output_folder
 DRILL_CUT = datetime(2025, 3, 17, tzinfo=UTC)
 
 
+def _progress_name(name: str, source: str | None) -> str:
+    """Each source has progress of its own, since offsets mean nothing in another."""
+    if not source:
+        return f"progress/{name}"
+    return f"progress/{name}-{hashlib.sha256(source.partition('?')[0].encode()).hexdigest()[:16]}"
+
+
 def _fill_layer(
     name: str,
-    messages: DataFrame,
+    archive: Archive,
+    source: str | None,
     out_dir: str | None,
     sink: str | None,
     every_seconds: float | None,
     **rules,
 ) -> DataFrame:
     """Stream messages into one layer and read its table back."""
-    spark = messages.sparkSession
-    folder = output_folder(spark, out_dir)
+    folder = output_folder(archive.spark, out_dir)
     feed = LayerFeed(open_store(sink or folder), [name], **rules)
-    feed.run(messages, f"{folder}/progress/{name}", every_seconds)
-    return feed.store.layer(spark, name).read()
+    progress = f"{folder}/{_progress_name(name, source)}"
+    feed.run(archive.message_stream(source), progress, every_seconds)
+    return feed.store.layer(archive.spark, name).read()
 
 
 def _full_feed(archive: Archive, sink: str) -> LayerFeed:
@@ -66,8 +74,7 @@ def _resume(
     """
     spark, split_dir = archive.spark, f"{folder}/split_log"
     if source:
-        name = hashlib.sha256(source.partition("?")[0].encode()).hexdigest()[:16]
-        progress = progress_folder(spark, f"{folder}/progress/layers-{name}", replay)
+        progress = progress_folder(spark, f"{folder}/{_progress_name('layers', source)}", replay)
         return archive.message_stream(source), progress
     is_first_run = not Folder(spark, _progress(spark, folder)).exists()
     if Folder(spark, split_dir).exists() or (is_first_run and batches > 1):
@@ -105,8 +112,7 @@ def bronze_ingest(
     every_seconds: float | None = None,
 ) -> DataFrame:
     """Stream the log into bronze: decode each message, parse it and give it an id."""
-    messages = Archive(spark, data_dir).message_stream(source)
-    stored = _fill_layer("bronze", messages, out_dir, sink, every_seconds)
+    stored = _fill_layer("bronze", Archive(spark, data_dir), source, out_dir, sink, every_seconds)
     return stored.withColumn("n_comments", F.json_array_length("comments"))
 
 
@@ -121,9 +127,10 @@ def silver_clean(
     link_pattern: str = LINK,
 ) -> DataFrame:
     """Stream the log into silver: drop notices, strip links from comments, convert the epoch."""
-    messages = Archive(spark, data_dir).message_stream(source)
-    rules = SilverRules(notice_openings, link_pattern)
-    stored = _fill_layer("silver", messages, out_dir, sink, every_seconds, silver_rules=rules)
+    archive, rules = Archive(spark, data_dir), SilverRules(notice_openings, link_pattern)
+    stored = _fill_layer(
+        "silver", archive, source, out_dir, sink, every_seconds, silver_rules=rules
+    )
     parsed = from_stored(stored.withColumn("as_text", F.col("comments")))
     return parsed.withColumns(
         {
@@ -145,9 +152,8 @@ def gold_tokenize(
 ) -> DataFrame:
     """Stream the log into gold: lower-case each body, tokenize it and remove stop words."""
     archive = Archive(spark, data_dir)
-    messages = archive.message_stream(source)
     rules = GoldRules(archive.stop_words(), token_pattern)
-    stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
+    stored = _fill_layer("gold", archive, source, out_dir, sink, every_seconds, gold_rules=rules)
     return stored.select(
         *_position(stored),
         "id",
@@ -172,9 +178,8 @@ def gold_comment_tokens(
 ) -> DataFrame:
     """Build gold with tokenized comments, and return one row per stored comment."""
     archive = Archive(spark, data_dir)
-    messages = archive.message_stream(source)
     rules = GoldRules(archive.stop_words(), tokenize_comments=True)
-    stored = _fill_layer("gold", messages, out_dir, sink, every_seconds, gold_rules=rules)
+    stored = _fill_layer("gold", archive, source, out_dir, sink, every_seconds, gold_rules=rules)
     comments = F.posexplode(F.from_json("comments", TOKENIZED_COMMENTS)).alias("index", "comment")
     return stored.select("*", comments).selectExpr(
         *(_position(stored) or ["id"]),
@@ -380,7 +385,7 @@ def stream_dead_letter(
     store = open_store(sink or folder)
     guarded = GuardedFeed(LayerFeed(store, ["bronze"]), f"{folder}/dead_letters")
     messages = Archive(spark, data_dir).message_stream(source)
-    guarded.run(messages, f"{folder}/progress/guarded", every_seconds)
+    guarded.run(messages, f"{folder}/{_progress_name('guarded', source)}", every_seconds)
 
     passed = store.layer(spark, "bronze").read()
     diverted = guarded.dead_letters(spark).read().withColumn("id", message_id())
