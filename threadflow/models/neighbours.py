@@ -11,7 +11,7 @@ from threadflow.analytics.terms import TIE_DECIMALS, with_terms
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import top_rows
 from threadflow.operators.word_lists import WordList
-from threadflow.workspace import materialize
+from threadflow.workspace import materialize, stage, task_count
 
 CONTEXT_REACH = 4
 
@@ -59,8 +59,10 @@ def closest_words(
     vectors = materialize(vectors)
     terms = watch_terms.select("term").distinct()
     searches = vectors.selectExpr("word AS term", "context", "weight AS term_weight")
+    # While the watched vectors are small enough to broadcast, each word is summed up in one task.
     similar = (
-        skew_join(vectors, searches.join(terms, "term"), ["context"])
+        vectors.repartition(task_count(vectors.sparkSession), "word")
+        .join(stage(searches.join(terms, "term")), "context")
         .where(f"word != term AND n_contexts >= {min_contexts:d}")
         .groupBy("term", F.col("word").alias("neighbour"))
         .agg(F.expr("sum(weight * term_weight) AS similarity"))
