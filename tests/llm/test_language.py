@@ -110,6 +110,6 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
         docs = documents(spark, TRAINING + hot, "lang string").repartition(partitions)
         tickets = docs.select("lang", ticket(F.col("text")))
         samples.append(draw_sample(docs, tickets, ["lang"], 30, max_bytes))
-    assert samples[0].texts == samples[1].texts
-    assert sorted(samples[0].labels) == [(lang,) for lang in SYLLABLES for _ in range(10)]
-    assert 4000 < sum(len(text.encode()) for text in samples[2].texts.to_pylist()) <= 6000
+    assert_rows(samples[0], samples[1])
+    assert_rows(samples[0].groupBy("lang").count(), [(lang, 10) for lang in SYLLABLES])
+    assert 4000 < samples[2].selectExpr("sum(octet_length(text))").first()[0] <= 6000

@@ -80,7 +80,7 @@ def test_a_score_does_not_depend_on_neighbouring_texts(model):
 
 
 def test_gradients_match_finite_differences():
-    network, toxic = Network(), np.array([1, 0])
+    network, toxic = Network.untrained(), np.array([1, 0])
     network.embeddings[1:] = np.random.default_rng(0).normal(size=network.embeddings[1:].shape)
     sequence = Sequence.of(pa.array([prose(1, 9), prose(2, 6)]))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadflow.llm.arrays import bounds_of, distinct, owners_of, segment_sums, sigmoid
 from threadflow.llm.columns import Columns, ids_and_texts, per_text
-from threadflow.llm.sampling import draw_sample, ticket
+from threadflow.llm.sampling import draw_sample, fit_in_task, ticket
 from threadflow.llm.words import LETTERS, Words, bytes_of, parts_of
 
 UNDETERMINED = "und"
@@ -189,8 +189,12 @@ def train_language_model(
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}"))
     tickets = usable.select(F.col("lang").cast("string"), ticket(F.col("text")))
+
+    def fit(sample: pa.Table) -> dict:
+        return vars(fit_language_model(sample["text"].combine_chunks(), sample["lang"].to_pylist()))
+
     sample = draw_sample(usable, tickets, ["lang"], max_texts, max_bytes)
-    return fit_language_model(sample.texts, [lang for (lang,) in sample.labels])
+    return LanguageModel(**fit_in_task(sample, fit))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

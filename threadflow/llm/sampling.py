@@ -1,28 +1,18 @@
 """Draw the bounded samples of labelled texts on which classifiers are fitted."""
 
+import pickle
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from threadflow.llm.arrays import find
 from threadflow.llm.columns import valid_text
 from threadflow.workspace import stage
 
 
-@dataclass(frozen=True)
-class Sample:
-    """Whole texts, with the label values of each and the hash by which it was drawn."""
-
-    texts: pa.Array
-    labels: list[tuple]
-    lots: np.ndarray
-
-
 def ticket(text: Column) -> Column:
     """What a text is drawn by: its hash and its size."""
     text = F.coalesce(text.cast("string"), F.lit(""))
@@ -30,46 +20,61 @@ def ticket(text: Column) -> Column:
     return F.struct(*fields).alias("ticket")
 
 
-def draw_sample(
-    docs: DataFrame, tickets: DataFrame, labels: Sequence[str], max_texts: int, max_bytes: int
-) -> Sample:
-    """Up to ``max_texts`` distinct texts of ``docs`` with up to ``max_bytes`` in all.
-
-    ``tickets`` holds the ``ticket`` and ``labels`` of the rows that may be drawn. Each
-    combination of labels gets an equal share of both bounds. The draw depends only on texts and
-    labels, and no text outside the sample is shuffled.
-    """
-    tickets = stage(tickets.select(F.struct(*labels).alias("labels"), "ticket.*").distinct())
+def _draw_tickets(tickets: DataFrame, max_texts: int, max_bytes: int) -> list[dict]:
     strata = tickets.groupBy("labels").count().limit(max_texts + 1)
-    n_strata = strata.count()
+    n_strata = max(strata.count(), 1)
     if n_strata > max_texts:
-        raise ValueError(f"{', '.join(labels)} has more values than the sample has room for")
-    if not n_strata:
-        return Sample(pa.array([], pa.string()), [], np.zeros(0, np.int64))
-
+        raise ValueError("the labels have more values than the sample has room for")
     share, byte_share = max_texts // n_strata, max_bytes // n_strata
     lucky = F.col("lot") / 2.0**64 + 0.5 <= (2 * share + 32) / F.col("count")
     shortlist = tickets.join(F.broadcast(strata), "labels").where(lucky).collect()
     drawn, taken, spent = [], Counter(), Counter()
-    for row in sorted(shortlist, key=lambda row: (row.lot, repr(row.labels))):
+    for row in sorted(shortlist, key=lambda row: row.lot):
         if taken[row.labels] < share and spent[row.labels] + row.size <= byte_share:
-            drawn.append(row)
+            drawn.append({"lot": row.lot, **row.labels.asDict()})
             taken[row.labels] += 1
             spent[row.labels] += row.size
+    return drawn
 
-    # Rare labels reach to higher lots, so the low bits give an order that mixes the labels.
-    drawn.sort(key=lambda row: row.lot & 0xFFFFFFFF)
-    lots = np.array([row.lot for row in drawn], np.int64)
-    return Sample(_texts_of(docs, lots), [tuple(row.labels) for row in drawn], lots)
 
+def draw_sample(
+    docs: DataFrame, tickets: DataFrame, labels: Sequence[str], max_texts: int, max_bytes: int
+) -> DataFrame:
+    """The ``lot``, whole ``text`` and labels of up to ``max_texts`` texts of ``max_bytes`` in all.
 
-def _texts_of(docs: DataFrame, lots: np.ndarray) -> pa.Array:
-    wanted = docs.sparkSession.createDataFrame(pa.table({"lot": lots}))
-    found = (
+    ``tickets`` holds the ``ticket`` and ``labels`` of the rows of ``docs`` that may be drawn. Each
+    combination of labels gets an equal share of both bounds. The draw depends only on texts and
+    labels, and no text outside the sample is shuffled.
+    """
+    tickets = stage(tickets.select(F.struct(*labels).alias("labels"), "ticket.*").distinct())
+    schema = to_arrow_schema(tickets.select("lot", "labels.*").schema)
+    drawn = pa.Table.from_pylist(_draw_tickets(tickets, max_texts, max_bytes), schema)
+    drawn = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    return (
         docs.select(ticket(F.col("text")).lot.alias("lot"), "text")
-        .join(F.broadcast(wanted), "lot", "left_semi")
+        .join(drawn, "lot", "left_semi")
         .select("lot", valid_text(F.col("text")).alias("text"))
         .distinct()
-        .toArrow()
+        .join(drawn, "lot")
+    )
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
+    """The arrays and plain values that ``fit`` makes of a drawn sample, in a fixed, mixed order.
+
+    Fitting happens on an executor, so the process that started the job holds only the outcome.
+    """
+    schema = to_arrow_schema(sample.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_tables(
+            [schema.empty_table(), *(pa.table(b).cast(schema) for b in batches)]
+        )
+        yield pa.record_batch({"fitted": [pickle.dumps(fit(rows))]})
+
+    # Rare labels reach to higher lots, so it is the low bits that mix the labels.
+    ordered = sample.repartition(1).sortWithinPartitions(
+        F.pmod("lot", F.lit(2**32)), *sample.columns
     )
-    return found["text"].combine_chunks().take(find(lots, np.asarray(found["lot"])))
+    fitted = ordered.mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(fitted[0].fitted) if fitted else fit(schema.empty_table())

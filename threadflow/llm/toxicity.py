@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadflow.llm.arrays import bounds_of, distinct, mix, owners_of, ranges, sigmoid
 from threadflow.llm.columns import Columns, ids_and_texts, per_text
 from threadflow.llm.language import UNDETERMINED, LanguageModel, fit_language_model
-from threadflow.llm.sampling import Sample, draw_sample, ticket
+from threadflow.llm.sampling import draw_sample, fit_in_task, ticket
 from threadflow.llm.words import ALPHANUMERIC, Words, parts_of
 from threadflow.workspace import stage
 
@@ -67,20 +67,31 @@ class Sequence:
         return np.pad(owners_of(self.windows), (0, max(WIDTHS) - 1), "edge")
 
 
+@dataclass(frozen=True)
 class Network:
     """Embeddings, filters and the output layer, and the gradients that train them."""
 
-    def __init__(self):
-        random = np.random.default_rng(0)
+    embeddings: np.ndarray
+    in_width: np.ndarray
+    filters: np.ndarray
+    biases: np.ndarray
+    output: np.ndarray
+    intercept: np.ndarray
+
+    @classmethod
+    def untrained(cls) -> "Network":
         taps = np.arange(max(WIDTHS)).repeat(HASHES * ROW_SIZE)
-        self.embeddings = np.zeros((1 + (HASHES << BUCKET_BITS), ROW_SIZE), np.float32)
-        self.in_width = taps < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
-        self.filters = random.normal(0, 0.1, self.in_width.shape).astype(np.float32)
-        self.filters[:, ::ROW_SIZE] = np.abs(self.filters[:, ::ROW_SIZE])
-        self.filters *= self.in_width
-        self.biases = np.zeros(len(self.filters), np.float32)
-        self.output = np.full(len(self.filters), 0.1, np.float32)
-        self.intercept = np.full(1, -2, np.float32)
+        in_width = taps < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
+        filters = np.random.default_rng(0).normal(0, 0.1, in_width.shape).astype(np.float32)
+        filters[:, ::ROW_SIZE] = np.abs(filters[:, ::ROW_SIZE])
+        return cls(
+            embeddings=np.zeros((1 + (HASHES << BUCKET_BITS), ROW_SIZE), np.float32),
+            in_width=in_width,
+            filters=filters * in_width,
+            biases=np.zeros(len(filters), np.float32),
+            output=np.full(len(filters), 0.1, np.float32),
+            intercept=np.full(1, -2, np.float32),
+        )
 
     def logits(self, sequence: Sequence, inputs: np.ndarray | None = None) -> np.ndarray:
         peaks, _ = self._pool(sequence, inputs)
@@ -189,7 +200,7 @@ def _fit_network(
     texts: pa.Array, toxic: np.ndarray, fitted: np.ndarray
 ) -> tuple[Network, np.ndarray]:
     """Train on the texts marked ``fitted``. Also give the logit of every text."""
-    network, parts = Network(), list(parts_of(texts, BATCH_BYTES))
+    network, parts = Network.untrained(), list(parts_of(texts, BATCH_BYTES))
     batches = [(Sequence.of(texts[part]), toxic[part]) for part in parts]
     evidence = _Evidence(batches, len(network.embeddings))
 
@@ -215,18 +226,17 @@ def _fit_network(
     return network, np.concatenate([[], *logits])
 
 
-def fit_toxicity_model(sample: Sample) -> ToxicityModel:
-    """Fit to texts labelled (toxic, language). Every fifth is spared, to help set thresholds."""
-    texts, toxic = sample.texts, np.array([label for label, _ in sample.labels], np.int64)
-    named = pa.table({"text": texts, "lang": pa.array([lang for _, lang in sample.labels], "str")})
-    named = named.drop_null()
+def _fit_parts(sample: pa.Table) -> dict:
+    """Fit both models to a sample. Every fifth text is spared, to help set thresholds."""
+    texts, toxic = sample["text"].combine_chunks(), np.asarray(sample["toxic"], np.int64)
+    named = sample.select(["text", "lang"]).drop_null()
     named = named[next(parts_of(named["text"], LANGUAGE_SAMPLE_BYTES), slice(0))]
     languages = fit_language_model(named["text"].combine_chunks(), named["lang"].to_pylist())
 
     spare = np.arange(len(toxic)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
     network, logits = _fit_network(texts, toxic, ~spare)
-    sampled = pa.table({"lot": sample.lots, "unseen_logit": pa.array(logits, mask=~spare)})
-    return ToxicityModel(network, languages, sampled)
+    sampled = pa.table({"lot": sample["lot"], "unseen_logit": pa.array(logits, mask=~spare)})
+    return {"network": vars(network), "languages": vars(languages), "sampled": sampled}
 
 
 def _marks(labels: DataFrame) -> DataFrame:
@@ -246,7 +256,10 @@ def train_toxicity_model(
     """
     tickets = docs.select("doc_id", F.col("lang").cast("string"), ticket(F.col("text")))
     tickets = tickets.join(_marks(labels), "doc_id")
-    return fit_toxicity_model(draw_sample(docs, tickets, ["toxic", "lang"], max_texts, max_bytes))
+    sample = draw_sample(docs, tickets, ["toxic", "lang"], max_texts, max_bytes)
+    parts = fit_in_task(sample, _fit_parts)
+    network, languages = Network(**parts["network"]), LanguageModel(**parts["languages"])
+    return ToxicityModel(network, languages, parts["sampled"])
 
 
 def toxicity_logits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
