@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadflow.workspace import stage
+
 REDACTED = "[SECRET]"
 NEIGHBOUR_CHARACTERS = 48
 
@@ -122,9 +124,11 @@ def train_secret_forest(
     """
     labelled = findings.select("value", "before", "after", "path", "is_secret").distinct()
     labelled = labelled.where(F.col("is_secret").isNotNull())
+    # Training reads its input several times.
+    labelled = stage(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings))
     if labelled.isEmpty():
         return SecretForest("1D", tuple(dictionary))
-    examples = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings).select(
+    examples = labelled.select(
         array_to_vector(describe(F.struct(*labelled.columns), dictionary)).alias("features"),
         F.col("is_secret").cast("boolean").cast("double").alias("label"),
     )
