@@ -50,8 +50,11 @@ def test_a_single_window_is_found_at_every_alignment(spark, many_tasks):
     assert plan_of(found).count("ReusedExchange") == 2
 
 
-@pytest.mark.parametrize(("window", "period"), [(13, 7), (13, 13), (9, 1)])
-def test_repetitive_texts_match_brute_force(spark, window, period):
+@pytest.mark.parametrize(
+    ("window", "period", "most_direct"), [(13, 7, 4096), (13, 7, 2), (13, 13, 4096), (9, 1, 4096)]
+)
+def test_repetitive_texts_match_brute_force(spark, monkeypatch, window, period, most_direct):
+    monkeypatch.setattr("threadflow.llm.packets.MOST_DIRECT", most_direct)
     dice = random.Random(window)
     texts = [" ".join(dice.choices(["a", "A"], [3, 1], k=dice.randrange(60))) for _ in range(300)]
     rows = [(dice.randrange(200), text) for text in texts]

@@ -58,8 +58,15 @@ def patterned(seed: int) -> str:
     return " ".join(f"{dice.choice(phrases)} w{int(dice.paretovariate(0.5))}" for _ in range(12))
 
 
-@pytest.mark.parametrize(("min_share", "block_bytes"), [(1e-5, 1 << 20), (0.01, 3000)])
-def test_scores_are_those_of_the_definition(spark, many_tasks, min_share, block_bytes):
+@pytest.mark.parametrize(
+    ("min_share", "block_bytes", "most_direct"),
+    [(1e-5, 1 << 20, 4096), (0.01, 3000, 4096), (1e-5, 1 << 20, 2)],
+    ids=["copied shards", "many shards", "grouped packets"],
+)
+def test_scores_are_those_of_the_definition(
+    spark, many_tasks, monkeypatch, min_share, block_bytes, most_direct
+):
+    monkeypatch.setattr("threadflow.llm.packets.MOST_DIRECT", most_direct)
     training = [(number, patterned(number)) for number in range(120)]
     training += [training[0], (None, None), (500, "")]
     docs = documents(spark, training).repartition(7)

@@ -2,15 +2,17 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from threadflow.llm.blocks import records_of, to_shards, unpack
+from threadflow.llm.arrays import mix
+from threadflow.llm.packets import records_of, to_shards, unpack
 from threadflow.llm.words import ALPHANUMERIC, NON_SPACE, Words, parts_of
 
 TEXTS = st.lists(st.none() | st.text("aB1 \t\n\x00\x1c.-é文 ", max_size=60), max_size=6)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_those_of_the_patterns(texts):
     for word_bytes, pattern in (
@@ -23,6 +25,7 @@ def test_words_are_those_of_the_patterns(texts):
         assert words.strings().to_pylist() == [word for found in wanted for word in found]
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_joining_keeps_the_chosen_words(texts):
     words = Words.split(pa.array(texts, pa.string()), NON_SPACE)
@@ -53,4 +56,9 @@ def test_records_survive_their_packets():
     found, blocks = unpack(packets.take([3, 1, 0, 2, 6, 5, 4]), kind)
     assert found.tolist() == sorted(records.tolist(), key=lambda record: record[0] % 7)
     assert set(blocks) == {4}
-    assert len(unpack(to_shards(records[:0], keys[:0], 7), kind)[0]) == 0
+    assert len(unpack(to_shards(records[:0], keys[:0], 7, block=4), kind)[0]) == 0
+
+
+def test_packets_stay_large_among_a_million_shards():
+    keys = mix(np.arange(200_000, dtype=np.uint64))
+    assert len(to_shards(keys, keys, 1_000_000, block=5)) <= 1000

@@ -2,9 +2,9 @@
 
 Documents are dealt into blocks of bounded size by a hash of their content. A block combines its
 repeated keys and asks the shards that own them; each shard sees all requests for its keys and
-answers the blocks. Both steps are plain Spark shuffles of packets, each holding the compressed
-records that pass between one block and one shard. However common a key is, its shard hears of it
-once per block. Blocks depend on content alone, so a task that is run again asks the same things.
+answers the blocks. Both steps are plain Spark shuffles of ``packets``. However common a key is,
+its shard hears of it once per block. Blocks depend on content alone, so a task that is run again
+asks the same things.
 """
 
 import math
@@ -16,16 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import run_starts
 from threadflow.llm.columns import arrow_schema, as_table
+from threadflow.llm.packets import PACKETS, deliver, pack, per_shard, unpack
 from threadflow.workspace import task_count
 
 BLOCK_BYTES = 8 << 20
 # What a row weighs besides its text, so that short texts do not make blocks of endless rows.
 ROW_BYTES = 256
 
-PACKETS = "block int, shard int, records int, data binary"
-
 
 def count_blocks(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYTES) -> int:
     """How many blocks of ``block_bytes`` the ``text`` of these rows fills; one at least."""
@@ -38,63 +36,6 @@ def busy_block_count(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYT
     return max(count_blocks(rows, block_bytes, row_bytes), task_count(rows.sparkSession))
 
 
-def _packets(records: np.ndarray, blocks: np.ndarray, shards: np.ndarray) -> pa.Table:
-    """Pack each run of records with the same two ends. Byte planes compress better than rows."""
-    starts, codec = run_starts(blocks, shards), pa.Codec("zstd", 1)
-    counts = np.diff(starts, append=len(records))
-    rows = records.view(np.uint8).reshape(len(records), records.itemsize)
-    data = [
-        codec.compress(rows[start : start + count].T.tobytes(), asbytes=True)
-        for start, count in zip(starts.tolist(), counts.tolist())
-    ]
-    numbers = [pa.array(column, pa.int32()) for column in (blocks[starts], shards[starts], counts)]
-    return pa.table([*numbers, pa.array(data, pa.binary())], ["block", "shard", "records", "data"])
-
-
-def to_shards(records: np.ndarray, routes: np.ndarray, shards: int, block: int = 0) -> pa.Table:
-    """Packets from ``block`` that take each record to the shard of its 64-bit route."""
-    order, shard = shard_order(routes, shards)
-    return _packets(records.take(order), np.full(len(records), block), shard[order])
-
-
-def shard_order(routes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which records are sent and answered, and the shard of each."""
-    shard = (routes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    return np.argsort(shard, kind="stable"), shard
-
-
-def to_blocks(records: np.ndarray, blocks: np.ndarray, shard: int) -> pa.Table:
-    """Packets from ``shard`` to the blocks that asked, for records in the order of ``unpack``."""
-    return _packets(records, blocks, np.full(len(records), shard))
-
-
-def unpack(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some packets by shard, then block, and the block of each."""
-    packets = packets.sort_by([("shard", "ascending"), ("block", "ascending")])
-    counts, codec = packets["records"].to_pylist(), pa.Codec("zstd")
-    rows, start = np.empty((sum(counts), kind.itemsize), np.uint8), 0
-    for count, data in zip(counts, packets["data"].to_pylist()):
-        planes = np.frombuffer(codec.decompress(data, count * kind.itemsize), np.uint8)
-        rows[start : start + count] = planes.reshape(-1, count).T
-        start += count
-    return rows.reshape(-1).view(kind), np.repeat(np.asarray(packets["block"]), counts)
-
-
-def records_of(kind: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
-    """Records from their fields. All but the first may be constants."""
-    records = np.empty(len(columns[0]), kind)
-    for name, column in zip(kind.names, columns, strict=True):
-        records[name] = column
-    return records
-
-
-def answer(requests: DataFrame, reply: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """The packets that ``reply(shard, packets)`` makes of each shard's packets."""
-    return requests.groupBy("shard").applyInArrow(
-        lambda key, packets: reply(key[0].as_py(), packets), PACKETS
-    )
-
-
 def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch["hash"].unique()) == len(batch):
@@ -126,6 +67,23 @@ class Blocks:
         )
         return cls(dealt.groupBy("block", *columns).agg(F.sum("copies").alias("copies")), count)
 
+    def answer(
+        self, requests: DataFrame, kind: np.dtype, reply: Callable[[np.ndarray], tuple]
+    ) -> DataFrame:
+        """Packets for the blocks, from as many shards as there are blocks.
+
+        ``reply`` takes all of a shard's records. It gives an answer for each, and a mask of those
+        that are worth sending.
+        """
+        count = self.count
+
+        def run(shard: int, packets: pa.Table) -> pa.Table:
+            records, blocks = unpack(packets, kind)
+            answers, wanted = reply(records)
+            return pack(answers[wanted], blocks[wanted], shard, count)
+
+        return deliver(per_shard(requests, count, run), "block", count)
+
     def apply(
         self, kernel: Callable[..., pa.Table], ddl: str = PACKETS, answers: DataFrame | None = None
     ) -> DataFrame:

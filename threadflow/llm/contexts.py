@@ -10,15 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from threadflow.llm.arrays import GOLDEN, bounds_of, find, mix, ranges, run_starts
-from threadflow.llm.blocks import (
-    BLOCK_BYTES,
+from threadflow.llm.blocks import BLOCK_BYTES
+from threadflow.llm.packets import (
     PACKETS,
-    answer,
+    group_size,
+    pack,
+    per_shard,
     records_of,
-    to_blocks,
     to_shards,
     unpack,
 )
@@ -89,13 +91,16 @@ class ContextTree:
         return nodes
 
 
-def post_from_texts(docs: DataFrame, kernel: Callable[[Tokens], pa.Table]) -> DataFrame:
-    """The packets that ``kernel`` makes of the texts, right where they are read."""
+def post_from_texts(docs: DataFrame, shards: int, kernel: Callable[[Tokens], tuple]) -> DataFrame:
+    """Packets of the records and routes that ``kernel`` makes of the texts where they are read."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Nothing is answered, so the sender only has to spread the tasks evenly over the groups.
+        sender = TaskContext.get().partitionId() * group_size(shards) % shards
         for batch in batches:
             for part in parts_of(batch["text"], BLOCK_BYTES):
-                yield from kernel(Tokens.of(batch["text"][part])).to_batches()
+                records, routes = kernel(Tokens.of(batch["text"][part]))
+                yield from to_shards(records, routes, shards, sender).to_batches()
 
     return docs.select("text").mapInArrow(post, PACKETS)
 
@@ -121,12 +126,12 @@ def _count_contexts(
 ) -> np.ndarray:
     """The root, and the chosen contexts whose counts add up to ``min_share`` of all tokens."""
 
-    def post(tokens: Tokens) -> pa.Table:
+    def post(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         # Every shard needs the number of all tokens, which is the count of the root.
         roots = records_of(CONTEXT, np.zeros(shards), 0, 0, len(tokens.hashes))
         counted = _local_counts(tokens, max_depth, choose)
         routes = np.concatenate([np.arange(shards, dtype=np.uint64), counted["key"]])
-        return to_shards(np.concatenate([roots, counted]), routes, shards)
+        return np.concatenate([roots, counted]), routes
 
     def add_up(shard: int, packets: pa.Table) -> pa.Table:
         counted = unpack(packets, CONTEXT)[0]
@@ -135,9 +140,10 @@ def _count_contexts(
         totals = counted.take(order[starts])
         totals["count"] = np.add.reduceat(counted["count"][order], starts)
         totals = totals[totals["count"] >= min_share * totals["count"][ROOT]][shard > 0 :]
-        return to_blocks(totals, np.zeros(len(totals), int), shard)
+        return pack(totals, 0, shard)
 
-    return unpack(answer(post_from_texts(docs, post), add_up).toArrow(), CONTEXT)[0]
+    totals = per_shard(post_from_texts(docs, shards, post), shards, add_up)
+    return unpack(totals.toArrow(), CONTEXT)[0]
 
 
 def frequent_contexts(
@@ -154,6 +160,7 @@ def frequent_contexts(
         values, counts = np.unique(keys, return_counts=True)
         return values[counts >= min_share / 2 * tokens]
 
+    shards = min(shards, round(1 / min_share))
     shortlist = _count_contexts(docs, shards, max_depth, locally_frequent, min_share / 2)
     levels = [shortlist["key"][shortlist["depth"] == depth] for depth in range(max_depth + 1)]
     found = _count_contexts(docs, shards, max_depth, lambda _, depth, __: levels[depth], min_share)

@@ -20,8 +20,8 @@ from threadflow.llm.arrays import (
     segment_sums,
     unnest,
 )
-from threadflow.llm.blocks import records_of, to_blocks, to_shards, unpack
 from threadflow.llm.columns import Columns, digests_of
+from threadflow.llm.packets import records_of, to_shards, unpack
 from threadflow.llm.words import NON_SPACE, Texts, Words, bytes_of, hash_windows, parts_of
 
 SIGNED = (
@@ -128,13 +128,11 @@ class Signer:
         }
 
 
-def measure_lists(shard: int, packets: pa.Table) -> pa.Table:
-    """Tell each block the length of its posting lists that hold more than one text."""
-    postings, blocks = unpack(packets, POSTING)
+def measure_lists(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings with the whole length of their lists, and which hold more than one text."""
     _, posting = number_values(np.ascontiguousarray(postings["key"]))
     postings["count"] = np.bincount(posting, postings["count"])[posting]
-    shared = postings["count"] > 1
-    return to_blocks(postings[shared], blocks[shared], shard)
+    return postings, postings["count"] > 1
 
 
 class _Lists:

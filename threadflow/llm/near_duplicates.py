@@ -6,15 +6,15 @@
 4. Cells are cut into tiles of bounded size. A tile counts collisions, confirms the pairs above
    the match threshold on their full shingle sets, and emits a spanning forest, not pairs.
 5. In a cell of several tiles, members still outside its largest component meet all others in a
-   second round of tiles. So no link is lost, and none inside a known component is looked for.
+   second pass of tiles. So no link is lost, and none inside a known component is looked for.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.blocks import BLOCK_BYTES, Blocks, answer, busy_block_count
+from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count
 from threadflow.llm.columns import digest, ids_and_texts
-from threadflow.llm.minhash import SIGNED, MinHashRules, Signer, link_tile, measure_lists
+from threadflow.llm.minhash import POSTING, SIGNED, MinHashRules, Signer, link_tile, measure_lists
 from threadflow.operators.graphs import connected_components
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import top_rows
@@ -35,7 +35,7 @@ def _sign_texts(docs: DataFrame, rules: MinHashRules, block_bytes: int) -> DataF
     texts = docs.select("text").where(F.col("text").isNotNull())
     blocks = Blocks.deal(texts, busy_block_count(texts, block_bytes, 8 * rules.coordinates))
     signer = Signer(rules, blocks.count)
-    lengths = answer(blocks.apply(signer.post), measure_lists)
+    lengths = blocks.answer(blocks.apply(signer.post), POSTING, measure_lists)
     return stage(blocks.apply(signer.choose_prefixes, SIGNED, lengths))
 
 

@@ -24,18 +24,9 @@ from threadflow.llm.arrays import (
     run_starts,
     segment_sums,
 )
-from threadflow.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    answer,
-    busy_block_count,
-    records_of,
-    repeat_copies,
-    to_blocks,
-    to_shards,
-    unpack,
-)
+from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count, repeat_copies
 from threadflow.llm.columns import Columns, ids_and_texts
+from threadflow.llm.packets import records_of, to_shards, unpack
 from threadflow.llm.words import NON_SPACE, Words, hash_windows
 
 TRIMMED = (
@@ -145,17 +136,13 @@ def _spans(words: Words, marked: np.ndarray) -> pa.Array:
     return nest(spans, np.bincount(owners[starts], minlength=len(words.counts)))
 
 
-def _shared_anchors(shard: int, packets: pa.Table) -> pa.Table:
-    anchors, blocks = unpack(packets, ANCHOR)
+def _shared_anchors(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(anchors)
-    shared = find(anchors, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0
-    return to_blocks(anchors[shared], blocks[shared], shard)
+    return anchors, find(anchors, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0
 
 
-def _lost_windows(shard: int, packets: pa.Table) -> pa.Table:
-    windows, blocks = unpack(packets, WINDOW)
-    lost = windows["lost"] | _beaten(windows)
-    return to_blocks(windows["place"][lost], blocks[lost], shard)
+def _lost_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return windows["place"], windows["lost"] | _beaten(windows)
 
 
 def remove_repeated_passages(
@@ -177,6 +164,6 @@ def remove_repeated_passages(
     docs = ids_and_texts(docs)
     blocks = Blocks.deal(docs, busy_block_count(docs, block_bytes))
     search = _Search(window, period, difference_cover(period), blocks.count)
-    shared = answer(blocks.apply(search.post_anchors), _shared_anchors)
-    lost = answer(blocks.apply(search.extend_anchors, answers=shared), _lost_windows)
+    shared = blocks.answer(blocks.apply(search.post_anchors), ANCHOR, _shared_anchors)
+    lost = blocks.answer(blocks.apply(search.extend_anchors, answers=shared), WINDOW, _lost_places)
     return repeat_copies(blocks.apply(search.trim, TRIMMED, lost))

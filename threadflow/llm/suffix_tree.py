@@ -9,6 +9,7 @@ Only the nodes, whose number is bounded, are held by every task. The vocabulary
 next-token counts grow with the corpus, and stay in a sharded table on shared storage.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,19 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.llm.arrays import GOLDEN, find, mix, number_values, run_starts, segment_sums
-from threadflow.llm.blocks import (
-    BLOCK_BYTES,
-    PACKETS,
-    Blocks,
-    answer,
-    busy_block_count,
-    records_of,
-    repeat_copies,
-    shard_order,
-    to_blocks,
-    to_shards,
-    unpack,
-)
+from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count, repeat_copies
 from threadflow.llm.columns import Columns, ids_and_texts
 from threadflow.llm.contexts import (
     ROOT,
@@ -39,6 +28,16 @@ from threadflow.llm.contexts import (
     frequent_contexts,
     post_from_texts,
 )
+from threadflow.llm.packets import (
+    PACKETS,
+    deliver,
+    pack,
+    per_shard,
+    records_of,
+    shard_order,
+    to_shards,
+    unpack,
+)
 from threadflow.workspace import stage
 
 SCORES = (
@@ -89,12 +88,12 @@ class _Counter:
     shards: int
     discount: float
 
-    def post(self, tokens: Tokens) -> pa.Table:
+    def post(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Count each token at its deepest context only; the shard adds it to the ancestors."""
         symbols, pairs = _symbol_pairs(self.tree, tokens, self.tree.longest_suffixes(tokens))
         pairs, counts = np.unique(pairs, return_counts=True)
         entries = records_of(ENTRY, symbols[pairs >> 32], pairs & 0xFFFFFFFF, counts)
-        return to_shards(entries, _routes(self.tree, entries), self.shards)
+        return entries, _routes(self.tree, entries)
 
     def build_shard(self, shard: int, packets: pa.Table) -> pa.Table:
         """The shard's part of the table, and its share of each node's sums."""
@@ -119,12 +118,7 @@ class _Counter:
             records_of(SUMS, node[kept], 1, own, parent, own * np.log(own / parent))
         )
         table = records_of(ENTRY, symbol[kept], node[kept], counts[kept])
-        return pa.concat_tables(
-            [
-                to_blocks(table, np.full(len(table), ENTRY_PACKETS), shard),
-                to_shards(sums, sums["node"].astype("u8"), self.shards, SUM_PACKETS),
-            ]
-        )
+        return pa.concat_tables([pack(table, ENTRY_PACKETS, shard), pack(sums, SUM_PACKETS, shard)])
 
     def _in_parent(self, pairs: np.ndarray) -> np.ndarray:
         return pairs >> 32 << 32 | self.tree.parents[pairs & 0xFFFFFFFF]
@@ -143,9 +137,20 @@ def _sum_by_node(sums: np.ndarray) -> np.ndarray:
     )
 
 
-def _merge_sums(shard: int, packets: pa.Table) -> pa.Table:
-    sums = _sum_by_node(unpack(packets, SUMS)[0])
-    return to_blocks(sums, np.zeros(len(sums), int), shard)
+def _merge_sums(packets: DataFrame, shards: int) -> np.ndarray:
+    """Add up the shards' sums on the cluster, so that only one record per node is collected."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packet in (
+            pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch))
+        ):
+            sums, sender = unpack(packet, SUMS)[0], packet["shard"][0].as_py()
+            yield from to_shards(sums, sums["node"].astype("u8"), shards, sender).to_batches()
+
+    def add_up(shard: int, posted: pa.Table) -> pa.Table:
+        return pack(_sum_by_node(unpack(posted, SUMS)[0]), SUM_PACKETS, shard)
+
+    return unpack(per_shard(packets.mapInArrow(post, PACKETS), shards, add_up).toArrow(), SUMS)[0]
 
 
 @dataclass(frozen=True)
@@ -174,9 +179,8 @@ class States:
         questions = records_of(QUESTION, symbols[pairs >> 32], pairs & 0xFFFFFFFF)
         return to_shards(questions, _routes(self.tree, questions), self.shards, block)
 
-    def look_up(self, shard: int, asked: pa.Table, stored: pa.Table) -> pa.Table:
+    def look_up(self, questions: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Walk up from each asked node to the first that has kept the token."""
-        (questions, blocks), entries = unpack(asked, QUESTION), unpack(stored, ENTRY)[0]
         symbols, symbol = number_values(np.ascontiguousarray(entries["symbol"]))
         pairs = np.append(symbol << 32 | entries["node"], np.iinfo(np.int64).max)
         counts = np.append(entries["count"], 0)
@@ -197,7 +201,7 @@ class States:
             answers["depth"][pending] = self.tree.depths[nodes] * (found > 0)
             goes_on = (found == 0) & (self.tree.depths[nodes] > 1)
             pending, nodes = pending[goes_on], self.tree.parents[nodes[goes_on]]
-        return to_blocks(answers, blocks, shard)
+        return answers
 
     def score(self, block: int, docs: pa.Table, packets: pa.Table) -> Columns:
         tokens, symbols, pairs = self._questions(docs["text"])
@@ -288,9 +292,11 @@ def train_suffix_tree(
     shards = busy_block_count(docs, block_bytes)
     tree = frequent_contexts(docs, shards, max_depth, min_share, min_count)
     counter = _Counter(tree, shards, discount)
-    built = stage(answer(post_from_texts(docs, counter.post), counter.build_shard))
-    sums = answer(built.where(F.col("block") == SUM_PACKETS), _merge_sums).toArrow()
-    states = _test_nodes(counter, unpack(sums, SUMS)[0], min_divergence)
+    built = stage(
+        per_shard(post_from_texts(docs, shards, counter.post), shards, counter.build_shard)
+    )
+    sums = _merge_sums(built.where(F.col("block") == SUM_PACKETS), shards)
+    states = _test_nodes(counter, sums, min_divergence)
     return SuffixTreeModel(states, built.where(F.col("block") == ENTRY_PACKETS))
 
 
@@ -307,14 +313,17 @@ def score_texts(
     null or repeated id, and an empty table gives an empty result.
     """
     docs, states = ids_and_texts(docs), model.states
-    blocks = Blocks.deal(docs, busy_block_count(docs, block_bytes))
+    count = busy_block_count(docs, block_bytes)
+
+    def reply(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
+        questions, askers = unpack(asked, QUESTION)
+        answers = states.look_up(questions, unpack(stored, ENTRY)[0])
+        return pack(answers, askers, key[0].as_py(), count)
+
     # A corpus much larger than the training one asks several copies of each shard.
-    lanes = max(round(blocks.count / states.shards), 1)
-    asked = blocks.apply(states.ask).withColumn("lane", F.col("block") % lanes)
+    blocks, lanes = Blocks.deal(docs, count), max(round(count / states.shards), 1)
+    asked = deliver(blocks.apply(states.ask), "shard", states.shards)
+    asked = asked.withColumn("lane", F.col("block") % lanes).groupBy("shard", "lane")
     stored = model.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    answers = (
-        asked.groupBy("shard", "lane")
-        .cogroup(stored.groupBy("shard", "lane"))
-        .applyInArrow(lambda key, left, right: states.look_up(key[0].as_py(), left, right), PACKETS)
-    )
-    return repeat_copies(blocks.apply(states.score, SCORES, answers))
+    answers = asked.cogroup(stored.groupBy("shard", "lane")).applyInArrow(reply, PACKETS)
+    return repeat_copies(blocks.apply(states.score, SCORES, deliver(answers, "block", count)))
