@@ -20,6 +20,7 @@ from threadflow.plans.comments import clean_comments
 from threadflow.plans.sightings import SENT_ORDER, sightings
 from threadflow.schemas import LOG_POSITION, POSITION, SENTIMENT_LABELS
 from threadflow.sources.archive import Archive
+from threadflow.workspace import stage
 
 MIXES = "post_id long, weights array<double>"
 
@@ -217,7 +218,7 @@ def test_words_used_alike_become_neighbours(spark):
 
 def test_neighbours_rediscover_the_subjects_which_the_model_never_sees(spark, large_dir):
     subjects = Archive(spark, large_dir).watch_terms()
-    found = models.watch_term_neighbours(spark, large_dir)
+    found = stage(models.watch_term_neighbours(spark, large_dir))
     assert_matches_sql(found, large_dir, models_sql.CLOSEST_WORDS)
     mates = subjects.withColumnRenamed("term", "neighbour")
     alike = found.join(subjects, "term").join(mates, mates.columns)

@@ -100,7 +100,7 @@ def test_a_table_with_coarse_times_rounds_those_of_comments_too(spark, tmp_path)
     LayerFeed(sink, ["bronze"]).write(bronze(messages(spark, post(comments=[comment()]))), "x")
     stored = sink.layer(spark, "bronze").read().first()
     assert stored.created_utc == 1704067200
-    assert json.loads(stored.comments)[0]["created_utc"] == pytest.approx(1704067328, abs=32)
+    assert json.loads(stored.comments)[0]["created_utc"] == 1704067328
 
 
 def test_writes_that_lack_a_column_are_refused(spark, odd_dir, tmp_path):

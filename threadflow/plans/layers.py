@@ -113,8 +113,9 @@ def to_stored(rows: DataFrame, schema: StructType) -> DataFrame:
     Where the table keeps the post's epoch in 32 bits, those of its comments are rounded alike.
     """
     if "created_utc" in schema.names and schema["created_utc"].dataType == FloatType():
-        rounded = {"created_utc": "float", "comments": _comments_type("float")}
-        rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in rounded.items()})
+        # As doubles again, the rounded times are spelled out in full.
+        comments = F.col("comments").cast(_comments_type("float")).cast(_comments_type("double"))
+        rows = rows.withColumns({"created_utc": F.expr("float(created_utc)"), "comments": comments})
     return rows.withColumn("comments", to_json_text("comments")).select(*schema.names)
 
 
