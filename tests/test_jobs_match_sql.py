@@ -49,6 +49,7 @@ STATEMENTS = {
     store.keyed_table_upsert: store_sql.LATEST_WRITES,
     store.layers_rebuild_from_store: store_sql.REBUILT_LAYERS,
     store.store_duplicate_cleanup: store_sql.COPIES_AND_SURVIVORS,
+    store.removed_post_purge: store_sql.PURGED_LAYERS,
     store.bronze_schema_evolution: store_sql.WIDENED_BRONZE,
     threads.thread_order: threads_sql.PLACES_IN_THREADS,
     threads.comment_subtree_totals: threads_sql.SUBTREE_TOTALS,

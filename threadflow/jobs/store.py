@@ -1,5 +1,6 @@
-"""Jobs that load, rebuild, repair and widen stored tables."""
+"""Jobs that load, rebuild, repair, purge and widen stored tables."""
 
+import warnings
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from threadflow.functions.comments import comment_text
 from threadflow.functions.messages import message_id, parse_json
 from threadflow.plans import maintenance
 from threadflow.plans.layers import GoldRules, bronze, from_stored
+from threadflow.plans.purge import purge_removed_posts
 from threadflow.plans.sightings import drop_redeliveries
-from threadflow.schemas import POSITION, STORED_POSTS, WORDS
+from threadflow.schemas import LAYERS, POSITION, STORED_POSTS, WORDS
 from threadflow.sources.archive import Archive
 from threadflow.sources.stores import FolderStore, open_store
 from threadflow.sources.tables import MAX_FOLDERS, KeyedTable, new_label, write_table
@@ -116,6 +118,38 @@ def store_duplicate_cleanup(
     return verdicts
 
 
+def removed_post_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the three layers, then erase from them every body of a post that was later removed.
+
+    Returns the purged tables matched on id. If ``out_dir`` holds folders of earlier runs, reads
+    no longer use them, and a warning lists them for their owner to remove.
+    """
+    archive, store = Archive(spark, data_dir), FolderStore(output_folder(spark, out_dir))
+    tables = {name: store.layer(spark, name) for name in LAYERS}
+    feed = LayerFeed(store, gold_rules=GoldRules(archive.stop_words()), taken_over=tables)
+    feed.write(bronze(drop_redeliveries(archive.messages())), new_label())
+    purge = purge_removed_posts(tables, archive.read("post_messages"))
+    if purge.leftovers:
+        warnings.warn(f"erased bodies may remain in {', '.join(purge.leftovers)}", stacklevel=2)
+
+    raw, cleaned, tokenized = (table.read() for table in tables.values())
+    return (
+        tokenized.join(raw.selectExpr("id", "post_body AS bronze_body"), "id")
+        .join(cleaned.selectExpr("id", "post_body AS silver_body"), "id")
+        .join(purge.ids.withColumn("purged", F.lit(True)), "id", "left")
+        .selectExpr(
+            *POSITION,
+            "purged IS TRUE AS purged",
+            "bronze_body",
+            "silver_body",
+            "title",
+            "json_array_length(comments) AS n_comments",
+            "cleaned_post_body",
+            "array_join(cleaned_post_body_tokens, ' ') AS cleaned_post_body_tokens",
+        )
+    )
+
+
 def bronze_schema_evolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut: datetime = WIDER_FROM
 ) -> DataFrame:

@@ -32,6 +32,19 @@ SELECT id, first(id) OVER (copies ORDER BY written_at, id) AS kept_id,
 FROM ({LATEST_WRITES})
 WINDOW copies AS (PARTITION BY category, title, score, url, created_utc, post_body, comments)"""
 
+PURGED_LAYERS = f"""WITH {sql.SIGHTINGS}, {sql.STOPS},
+last_bodies AS (
+    SELECT url, created, post_body = '[removed]' AS removed FROM sightings
+    WHERE post_body IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY url, created ORDER BY {sql.LAST_SENT_FIRST}) = 1),
+judged AS (
+    SELECT *, coalesce(removed, false) AS purged, if(removed, NULL, post_body) AS body
+    FROM silver LEFT JOIN last_bodies USING (url, created))
+SELECT {sql.POSITION}, purged, body AS bronze_body, body AS silver_body, title,
+       len(comments)::INT AS n_comments, {sql.lower("body")} AS cleaned_post_body,
+       {sql.joined(sql.terms("body"))} AS cleaned_post_body_tokens
+FROM judged, stops"""
+
 WIDENED_BRONZE = f"""WITH {sql.BRONZE}
 SELECT {sql.POSITION}, if(wide, 2, 1) AS schema_version, title, score,
        coalesce(post_body, if(wide, doc ->> 'selftext', NULL)) AS post_body,

@@ -48,7 +48,7 @@ class Folder:
         self._storage.mkdirs(self._path)
 
     def remove(self) -> None:
-        """Delete the folder. This is only for intermediate tables that the same run made."""
+        """Delete the folder. This is only for folders that the same run made."""
         self._storage.delete(self._path, True)
 
     def is_mounted(self) -> bool:

@@ -1,4 +1,4 @@
-"""Parquet tables that are written batch by batch and never rewritten or deleted from.
+"""Parquet tables that are written batch by batch. What an earlier run wrote is never removed.
 
 Each batch is written to a hidden subfolder and then renamed to ``batch=<number>_<label>``, so
 readers see all of it or none. A label that is present marks a batch as done, which makes
@@ -130,6 +130,7 @@ class KeyedTable(BatchTable):
         self.recency = list(recency)
         self.daily = daily
         self._known: list[str] | None = None
+        self._own: set[str] = set()
 
     def take_over(self) -> None:
         """List the folders once and track them from here on, as a stream's only writer may.
@@ -194,6 +195,12 @@ class KeyedTable(BatchTable):
         older = (folder for folder in self._folders() if _number(folder) < last)
         return [f"{self.path}/{folder}" for folder in older if folder not in live]
 
+    def remove_own_spare_folders(self) -> None:
+        """Remove the spare folders that this very object wrote. Earlier reads then fail."""
+        for path in self._own.intersection(self.spare_folders()):
+            Folder(self.spark, path).remove()
+            self._own.remove(path)
+
     def _forget_spare(self) -> None:
         folders = self._folders()
         last = bisect_left(folders, _folder_name(self.last_number(), ""))
@@ -213,7 +220,9 @@ class KeyedTable(BatchTable):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         super()._write(rows, folder)
-        if self._known is not None:
+        if self._known is None:
+            self._own.add(f"{self.path}/{folder}")
+        else:
             insort(self._known, folder)
 
     def _live_folders(self) -> list[str]:
