@@ -18,7 +18,7 @@ def events(text: str | None, depth: int) -> list[tuple]:
 class PlainTree:
     """The model by its definition, with whole distributions in dictionaries."""
 
-    def __init__(self, texts, depth=3, min_share=1e-5, min_count=10, discount=0.75):
+    def __init__(self, texts, depth=3, min_count=10, discount=0.75):
         self.depth, counts = depth, defaultdict(Counter)
         for token, context in (event for text in texts for event in events(text, depth)):
             for length in range(depth + 1):
@@ -29,7 +29,7 @@ class PlainTree:
         self.retained = {()}
         for context in sorted(counts, key=len)[1:]:
             uses = counts[context].total()
-            if uses < max(min_count, min_share * self.seen.total()):
+            if uses < min_count:
                 continue
             parent = self.chances[context[:-1]]
             kept = {token: (n - discount) / uses for token, n in counts[context].items() if n > 1}
@@ -59,21 +59,22 @@ def patterned(seed: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("min_share", "block_bytes", "most_direct"),
-    [(1e-5, 1 << 20, 4096), (0.01, 3000, 4096), (1e-5, 1 << 20, 2)],
-    ids=["copied shards", "many shards", "grouped packets"],
+    ("depth", "block_bytes", "most_direct"),
+    [(3, 1 << 20, 4096), (3, 3000, 4096), (3, 1 << 20, 2), (5, 1000, 4096)],
+    ids=["few shards", "many shards", "grouped packets", "deep tree"],
 )
 def test_scores_are_those_of_the_definition(
-    spark, many_tasks, monkeypatch, min_share, block_bytes, most_direct
+    spark, many_tasks, monkeypatch, depth, block_bytes, most_direct
 ):
     monkeypatch.setattr("threadflow.llm.packets.MOST_DIRECT", most_direct)
     training = [(number, patterned(number)) for number in range(120)]
     training += [training[0], (None, None), (500, "")]
     docs = documents(spark, training).repartition(7)
-    model = train_suffix_tree(docs, min_share=min_share, block_bytes=block_bytes)
-    plain = PlainTree([text for _, text in training], min_share=min_share)
+    model = train_suffix_tree(docs, max_depth=depth, block_bytes=block_bytes)
+    plain = PlainTree([text for _, text in training], depth)
     assert (b"c", b"b", b"a") in plain.retained and len(plain.retained) < len(plain.chances)
-    assert len(model.states.tree.keys) == len(plain.chances)
+    assert model.nodes.count() + 1 == len(plain.chances)
+    assert model.nodes.where("retained").count() + 1 == len(plain.retained)
     assert model.train_tokens == plain.seen.total()
 
     rows = training + [(number, patterned(number)) for number in range(200, 230)] + awkward_rows()
@@ -86,6 +87,19 @@ def test_scores_are_those_of_the_definition(
     assert all(math.isclose(sum(chances.values()), 1) for chances in plain.chances.values())
 
 
+def test_retained_contexts_keep_growing_beyond_a_million_tokens(spark):
+    retained = []
+    for size in (110, 220):
+        texts = ["x " * 10_000] * size + [f"first{n} second{n}" for n in range(size)] * 10
+        model = train_suffix_tree(documents(spark, enumerate(texts)))
+        assert model.train_tokens > size * 10_000
+        # The first word follows the opening context; the other tokens follow words seen ten times.
+        pair = score_texts(documents(spark, [(1, texts[-1])]), model).first()
+        assert pair.mean_depth == 1
+        retained.append(model.nodes.where("retained").count())
+    assert retained[1] - retained[0] == 2 * 110
+
+
 def test_order_matters_to_the_tree_but_not_to_its_root(spark):
     model = train_suffix_tree(documents(spark, [(n, patterned(n)) for n in range(200)]))
     rows = [(1, patterned(999)), (2, " ".join(sorted(patterned(999).split())))]

@@ -1,36 +1,40 @@
-"""Find the frequent contexts of a corpus: the candidate nodes of a probabilistic suffix tree.
+"""Count the contexts of a corpus and the tokens that follow them, one depth after the other.
 
-A context is the few tokens before a token. Only contexts that precede a set share of all tokens
-are candidates (Ron, Singer and Tishby, 1996), so there are at most 1 / share of each length,
-however large the corpus. That bound is what lets every task hold the tree's nodes.
+A context is the few tokens before a token, and a gram is a token with its context of some depth.
+Blocks of texts ask shards about their grams, and go deeper wherever the answers leave a longer
+gram a chance to matter. Grams are spread by their whole 64-bit key, so no task holds all of them,
+nor all that follow one common word.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import GOLDEN, bounds_of, find, mix, ranges, run_starts
-from threadflow.llm.blocks import BLOCK_BYTES
-from threadflow.llm.packets import (
-    PACKETS,
-    group_size,
-    pack,
-    per_shard,
-    records_of,
-    to_shards,
-    unpack,
-)
-from threadflow.llm.words import NON_SPACE, Texts, Words, parts_of
+from threadflow.llm.arrays import GOLDEN, bounds_of, mix, number_values, ranges
+from threadflow.llm.blocks import Blocks
+from threadflow.llm.packets import records_of, shard_order, to_shards, unpack
+from threadflow.llm.words import NON_SPACE, Texts, Words
+from threadflow.workspace import stage
 
 # The token that ends every text, and that stands before its first word.
 END = np.uint64(1)
-ROOT = 0
+# A depth's plan holds those of all depths before it, so the answers are stored this often.
+DEPTHS_PER_PLAN = 4
+
+COUNTS = (
+    "depth int, context long, key long, count long, parent_count long, "
+    "parent long, uses long, parent_uses long"
+)
 
-CONTEXT = np.dtype([("key", "u8"), ("parent", "u8"), ("depth", "u1"), ("count", "i8")])
+QUESTION = np.dtype([("key", "u8"), ("count", "i8")])
+# A gram's count in the whole corpus, and whether this block is the one to report it.
+TOTAL = np.dtype([("count", "i8"), ("reports", "?")])
 
 
 @dataclass(frozen=True)
@@ -47,125 +51,178 @@ class Tokens:
 
     def before(self, distance: int) -> np.ndarray:
         """For each token, the one that stands this far before it in its text."""
-        earlier = np.roll(self.hashes, distance)
-        earlier[ranges(self.bounds[:-1], np.minimum(np.diff(self.bounds), distance))] = END
+        return self.shifted(self.hashes, END, distance)
+
+    def shifted(self, values: np.ndarray, opening: object, distance: int = 1) -> np.ndarray:
+        """For each token, the value of an earlier one, or ``opening`` if its text has none."""
+        earlier = np.roll(values, distance)
+        earlier[ranges(self.bounds[:-1], np.minimum(np.diff(self.bounds), distance))] = opening
         return earlier
 
 
 def extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of contexts that reach one token further back. The empty context has key 0."""
+    """The keys of grams or contexts that reach one token further back. The empty one has key 0.
+
+    A gram has the same key as the context that it forms for the next token.
+    """
     return mix(keys * GOLDEN + tokens)
 
 
+def opening_contexts(max_depth: int) -> list[int]:
+    """The contexts of a text's first token, as Spark holds their keys."""
+    keys = [np.zeros(1, np.uint64)]
+    for _ in range(max_depth):
+        keys.append(extend(keys[-1], END))
+    return np.concatenate(keys[1:]).view(np.int64).tolist()
+
+
 @dataclass(frozen=True)
-class ContextTree:
-    """Contexts by depth, then key, with their counts. A parent lacks its child's oldest token."""
+class Level:
+    """For each token, the key of its gram of one depth and the number of the answer to it.
+
+    Grams that were not asked about have the last answer, which is all zeros.
+    """
 
     keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    counts: np.ndarray
-
-    def level(self, depth: int) -> np.ndarray:
-        return np.flatnonzero(self.depths == depth)
-
-    @property
-    def height(self) -> int:
-        return int(self.depths[-1])
-
-    def longest_suffixes(self, tokens: Tokens, among: np.ndarray | bool = True) -> np.ndarray:
-        """For each token, the deepest of the marked nodes that the tokens before it end with."""
-        nodes, places = np.zeros(len(tokens.hashes), np.int64), np.arange(len(tokens.hashes))
-        for depth in range(1, self.height + 1):
-            level = np.flatnonzero((self.depths == depth) & among)
-            keys = extend(self.keys[nodes[places]], tokens.before(depth)[places])
-            found = find(keys, self.keys[level])
-            places = places[found >= 0]
-            nodes[places] = level[found[found >= 0]]
-        return nodes
-
-    def ancestors(self, nodes: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
-        """Each node's ancestor at this depth, or the node itself if it is no deeper."""
-        for _ in range(self.height):
-            nodes = np.where(self.depths[nodes] > depths, self.parents[nodes], nodes)
-        return nodes
-
-
-def post_from_texts(docs: DataFrame, shards: int, kernel: Callable[[Tokens], tuple]) -> DataFrame:
-    """Packets of the records and routes that ``kernel`` makes of the texts where they are read."""
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Nothing is answered, so the sender only has to spread the tasks evenly over the groups.
-        sender = TaskContext.get().partitionId() * group_size(shards) % shards
-        for batch in batches:
-            for part in parts_of(batch["text"], BLOCK_BYTES):
-                records, routes = kernel(Tokens.of(batch["text"][part]))
-                yield from to_shards(records, routes, shards, sender).to_batches()
-
-    return docs.select("text").mapInArrow(post, PACKETS)
-
-
-def _local_counts(tokens: Tokens, max_depth: int, choose: Callable) -> np.ndarray:
-    """Count contexts level by level, going deeper only below those that ``choose`` picks."""
-    places, parents = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.uint64)
-    levels = [np.zeros(0, CONTEXT)]
-    for depth in range(1, max_depth + 1):
-        keys = extend(parents, tokens.before(depth)[places])
-        chosen = choose(keys, depth, len(tokens.hashes))
-        found = find(keys, chosen)
-        hits = np.flatnonzero(found >= 0)
-        level = records_of(CONTEXT, chosen, 0, depth, np.bincount(found[hits], None, len(chosen)))
-        level["parent"][found[hits]] = parents[hits]
-        levels.append(level[level["count"] > 0])
-        places, parents = places[hits], keys[hits]
-    return np.concatenate(levels)
-
-
-def _count_contexts(
-    docs: DataFrame, shards: int, max_depth: int, choose: Callable, min_share: float
-) -> np.ndarray:
-    """The root, and the chosen contexts whose counts add up to ``min_share`` of all tokens."""
-
-    def post(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        # Every shard needs the number of all tokens, which is the count of the root.
-        roots = records_of(CONTEXT, np.zeros(shards), 0, 0, len(tokens.hashes))
-        counted = _local_counts(tokens, max_depth, choose)
-        routes = np.concatenate([np.arange(shards, dtype=np.uint64), counted["key"]])
-        return np.concatenate([roots, counted]), routes
-
-    def add_up(shard: int, packets: pa.Table) -> pa.Table:
-        counted = unpack(packets, CONTEXT)[0]
-        order = np.argsort(counted["key"])
-        starts = run_starts(counted["key"][order])
-        totals = counted.take(order[starts])
-        totals["count"] = np.add.reduceat(counted["count"][order], starts)
-        totals = totals[totals["count"] >= min_share * totals["count"][ROOT]][shard > 0 :]
-        return pack(totals, 0, shard)
-
-    totals = per_shard(post_from_texts(docs, shards, post), shards, add_up)
-    return unpack(totals.toArrow(), CONTEXT)[0]
-
-
-def frequent_contexts(
-    docs: DataFrame, shards: int, max_depth: int, min_share: float, min_count: int
-) -> ContextTree:
-    """All contexts that precede at least ``min_count`` tokens and ``min_share`` of all tokens.
-
-    In a first pass each part of the corpus reports only what has half that share in the part. A
-    frequent context can lose less than half its count that way, so it is among the at most
-    2 / ``min_share`` per length that keep half the share. A second pass counts those exactly.
+    numbers: np.ndarray
+    answers: np.ndarray
+
+    def __getitem__(self, field: str) -> np.ndarray:
+        return self.answers[field][self.numbers]
+
+
+@dataclass(frozen=True)
+class Descent:
+    """Asks about all grams of depths 0 and 1, then about the deeper ones that are ``wanted``."""
+
+    shards: int
+    max_depth: int
+    wanted: Callable[[Tokens, list[Level]], np.ndarray]
+
+    def questions(self, blocks: Blocks, answer: Callable, kind: np.dtype) -> list[DataFrame]:
+        """The packets of depth 1 and of each further one. ``answer(packets, depth)`` leads on."""
+        asked, heard = [blocks.apply(partial(self._ask, 1, kind))], []
+        for depth in range(1, self.max_depth):
+            if depth % DEPTHS_PER_PLAN == 0:
+                heard[-DEPTHS_PER_PLAN:] = map(stage, heard[-DEPTHS_PER_PLAN:])
+            heard.append(answer(asked[-1], depth))
+            asked.append(blocks.apply(partial(self._ask, depth + 1, kind), answers=by_depth(heard)))
+        return asked
+
+    def levels(self, tokens: Tokens, packets: pa.Table, kind: np.dtype, depth: int) -> list[Level]:
+        """Retrace a block's questions down to ``depth``, and match them with their answers."""
+        levels = []
+        for reached in range(1, depth + 1):
+            keys, numbers, asked = self._next_grams(tokens, levels)
+            answers = np.zeros(len(asked) + 1, kind)
+            sent, _ = shard_order(asked >> np.uint64(1), self.shards)
+            answers.put(sent, unpack(packets.filter(pc.equal(packets["depth"], reached)), kind)[0])
+            levels += [Level(*level, answers) for level in zip(keys, numbers)]
+        return levels
+
+    def with_shards(self, grams: DataFrame) -> DataFrame:
+        """Add the ``shard`` that is asked about each row's ``key``."""
+        return grams.withColumn("shard", (F.shiftrightunsigned("key", 1) % self.shards).cast("int"))
+
+    def _next_grams(self, tokens: Tokens, levels: list[Level]) -> tuple[np.ndarray, ...]:
+        """Per coming level, each token's key and its number among the distinct keys asked."""
+        if levels:
+            keys = extend(levels[-1].keys, tokens.before(len(levels)))[None]
+            wanted = self.wanted(tokens, levels)[None]
+        else:
+            alone = extend(np.zeros_like(tokens.hashes), tokens.hashes)
+            keys = np.stack([alone, extend(alone, tokens.before(1))])
+            wanted = np.ones(keys.shape, bool)
+        numbers = np.full(keys.shape, -1, np.int32)
+        asked, numbers[wanted] = number_values(keys[wanted])
+        return keys, numbers, asked
+
+    def _ask(
+        self,
+        depth: int,
+        kind: np.dtype,
+        block: int,
+        docs: pa.Table,
+        packets: pa.Table | None = None,
+    ) -> pa.Table:
+        tokens = Tokens.of(docs["text"])
+        _, numbers, asked = self._next_grams(tokens, self.levels(tokens, packets, kind, depth - 1))
+        copies = np.repeat(np.asarray(docs["copies"], float), np.diff(tokens.bounds))
+        counts = sum(np.bincount(level + 1, copies, len(asked) + 1) for level in numbers)
+        questions = records_of(QUESTION, asked, counts[1:])
+        return to_shards(questions, asked >> np.uint64(1), self.shards, block)
+
+
+def by_depth(answers: list[DataFrame]) -> DataFrame:
+    """The answers of depth 1 and of each further one, marked with their ``depth``."""
+    marked = (packets.withColumn("depth", F.lit(depth)) for depth, packets in enumerate(answers, 1))
+    return reduce(DataFrame.union, marked)
+
+
+def _add_up(questions: np.ndarray) -> tuple[np.ndarray, slice]:
+    _, gram = number_values(np.ascontiguousarray(questions["key"]))
+    is_first = np.diff(np.maximum.accumulate(gram), prepend=-1) > 0
+    return records_of(TOTAL, np.bincount(gram, questions["count"])[gram], is_first), slice(None)
+
+
+def _uses(tokens: Tokens, levels: list[Level]) -> np.ndarray:
+    """The count of each token's context at the next depth. As many texts open as end."""
+    return tokens.shifted(levels[-1]["count"], levels[0]["count"][-1])
+
+
+def _reported(level: Level) -> np.ndarray:
+    """Marks one token for each gram that the block has to report."""
+    places, chosen = np.arange(len(level.keys)), np.zeros(len(level.answers), np.int64)
+    chosen[level.numbers] = places
+    return level["reports"] & (chosen[level.numbers] == places)
+
+
+def _count_rows(tokens: Tokens, levels: list[Level], min_count: int) -> pa.Table:
+    contexts = parents = np.zeros_like(tokens.hashes)
+    counts = uses = parent_uses = np.zeros(len(contexts), np.int64)
+    is_context, is_gram, tables = np.zeros(len(contexts), bool), _reported(levels[0]), []
+    reported = is_gram
+    for depth, level in enumerate(levels):
+        parent_counts, counts = counts, level["count"]
+        if depth:
+            parents, contexts = contexts, extend(contexts, tokens.before(depth))
+            parent_uses, uses = uses, _uses(tokens, levels[:depth])
+            is_context, reported = tokens.shifted(reported, False), _reported(level)
+            # The block that reports the end token also reports the contexts that open a text.
+            is_context[0] = levels[0]["reports"][-1]
+            is_context &= uses >= min_count
+            is_gram = reported & (counts > 1) & (uses >= min_count)
+        rows = np.flatnonzero(is_gram | is_context)
+        rows = rows[np.argsort(contexts[rows])]
+        columns = {"depth": np.full(len(rows), depth), "context": contexts[rows].view(np.int64)}
+        for filled, fields in (
+            (is_gram, {"key": level.keys, "count": counts, "parent_count": parent_counts}),
+            (is_context, {"parent": parents, "uses": uses, "parent_uses": parent_uses}),
+        ):
+            for name, values in fields.items():
+                columns[name] = pa.array(values[rows].view(np.int64), mask=~filled[rows])
+        tables.append(pa.table(columns))
+    return pa.concat_tables(tables)
+
+
+def count_contexts(docs: DataFrame, shards: int, max_depth: int, min_count: int) -> DataFrame:
+    """All contexts that precede ``min_count`` tokens, and the tokens that follow them repeatedly.
+
+    One row of each ``context`` has its ``uses``, its ``parent``, which lacks its oldest token, and
+    the ``parent_uses``. A row with a ``key`` has a token's ``count`` after the context and its
+    ``parent_count`` after the parent. The rows of depth 0 count every token of the vocabulary.
     """
+    # No token follows a context repeatedly that is used only once.
+    min_count = max(min_count, 2)
+
+    def may_repeat(tokens: Tokens, levels: list[Level]) -> np.ndarray:
+        return (_uses(tokens, levels) >= min_count) & (levels[-1]["count"] > 1)
+
+    def report(block: int, rows: pa.Table, packets: pa.Table) -> pa.Table:
+        tokens = Tokens.of(rows["text"])
+        return _count_rows(tokens, descent.levels(tokens, packets, TOTAL, max_depth), min_count)
 
-    def locally_frequent(keys: np.ndarray, depth: int, tokens: int) -> np.ndarray:
-        values, counts = np.unique(keys, return_counts=True)
-        return values[counts >= min_share / 2 * tokens]
-
-    shards = min(shards, round(1 / min_share))
-    shortlist = _count_contexts(docs, shards, max_depth, locally_frequent, min_share / 2)
-    levels = [shortlist["key"][shortlist["depth"] == depth] for depth in range(max_depth + 1)]
-    found = _count_contexts(docs, shards, max_depth, lambda _, depth, __: levels[depth], min_share)
-    found = found[(found["count"] >= min_count) | (found["depth"] == 0)]
-    order = np.lexsort((found["key"], found["depth"]))
-    found = found[order] if len(found) else np.zeros(1, CONTEXT)
-    keys, parents, depths, counts = (np.ascontiguousarray(found[name]) for name in CONTEXT.names)
-    return ContextTree(keys, find(parents, keys), depths, counts)
+    blocks, descent = Blocks.deal(docs, shards), Descent(shards, max_depth, may_repeat)
+    totals = partial(blocks.answer, kind=QUESTION, reply=_add_up)
+    asked = descent.questions(blocks, lambda packets, _: totals(packets), TOTAL)
+    return blocks.apply(report, COUNTS, by_depth([*map(totals, asked)]))

@@ -5,272 +5,116 @@ followed its context at least twice, with discounted counts, and shares the rest
 probability as its parent does. A node is retained if that distribution diverges enough from its
 parent's, or if a descendant is. Each token is scored at its longest retained context.
 
-Only the nodes, whose number is bounded, are held by every task. The vocabulary and the
-next-token counts grow with the corpus, and stay in a sharded table on shared storage.
+Nodes, vocabulary and next-token counts all grow with the corpus, and stay in tables on shared
+storage. A token's log probability is the root's plus what each retained node on the way down
+changes about it, so scoring looks these changes up depth by depth and adds them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import GOLDEN, find, mix, number_values, run_starts, segment_sums
+from threadflow.llm.arrays import find, number_values, segment_sums
 from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count, repeat_copies
 from threadflow.llm.columns import Columns, ids_and_texts
 from threadflow.llm.contexts import (
-    ROOT,
-    ContextTree,
+    QUESTION,
+    Descent,
+    Level,
     Tokens,
-    extend,
-    frequent_contexts,
-    post_from_texts,
+    by_depth,
+    count_contexts,
+    opening_contexts,
 )
-from threadflow.llm.packets import (
-    PACKETS,
-    deliver,
-    pack,
-    per_shard,
-    records_of,
-    shard_order,
-    to_shards,
-    unpack,
-)
-from threadflow.workspace import stage
+from threadflow.llm.packets import PACKETS, deliver, pack, records_of, unpack
+from threadflow.sources.tables import write_table
+from threadflow.workspace import new_folder, releasing_stages, stage
 
 SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, "
     "mean_depth double, copies long"
 )
 
-QUESTION = np.dtype([("symbol", "u8"), ("node", "u4")])
-ENTRY = np.dtype([("symbol", "u8"), ("node", "u4"), ("count", "i8")])
-# The depth and count of the deepest node that kept the token, and a rare token's overall count.
-ANSWER = np.dtype([("depth", "u1"), ("count", "i8"), ("overall", "i8")])
-# Sums over the tokens that a node keeps: of 1, their weights, their weights in the parent, and
-# weight * log(weight / weight in the parent).
-SUMS = np.dtype([("node", "u4"), ("kept", "f8"), ("own", "f8"), ("parent", "f8"), ("gain", "f8")])
-
-# Frequent tokens are named by their node of depth 1, and all others by their hash with this bit.
-RARE = np.uint64(1 << 63)
-ENTRY_PACKETS, SUM_PACKETS = 0, 1
-
-
-def _symbol_pairs(tree: ContextTree, tokens: Tokens, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct symbols in order, and each token's symbol number and node in one integer."""
-    hashes, token = number_values(tokens.hashes)
-    node = find(extend(np.zeros_like(hashes), hashes), tree.keys[tree.level(1)]) + 1
-    symbols, rank = np.unique(
-        np.where(node > 0, node.view("u8"), hashes | RARE), return_inverse=True
-    )
-    return symbols, rank[token] << 32 | nodes
-
-
-def _routes(tree: ContextTree, records: np.ndarray) -> np.ndarray:
-    """A rare token has one shard. A frequent one is spread by the token just before it."""
-    salt = tree.ancestors(np.arange(len(tree.keys)), 1).view("u8")[records["node"]]
-    return mix(records["symbol"] * GOLDEN + salt * (records["symbol"] < RARE))
-
-
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+# Whether a retained node keeps the gram's last token, and whether the gram is a retained node.
+PRESENCE = np.dtype([("kept", "?"), ("retained", "?")])
+# Also what the gram adds to a score in both roles, and a single token's overall count.
+ANSWER = np.dtype([*PRESENCE.descr, ("change", "f8"), ("overall", "i8")])
 
 
 @dataclass(frozen=True)
-class _Counter:
-    """Counts which tokens follow each candidate context."""
-
-    tree: ContextTree
-    shards: int
-    discount: float
-
-    def post(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Count each token at its deepest context only; the shard adds it to the ancestors."""
-        symbols, pairs = _symbol_pairs(self.tree, tokens, self.tree.longest_suffixes(tokens))
-        pairs, counts = np.unique(pairs, return_counts=True)
-        entries = records_of(ENTRY, symbols[pairs >> 32], pairs & 0xFFFFFFFF, counts)
-        return entries, _routes(self.tree, entries)
-
-    def build_shard(self, shard: int, packets: pa.Table) -> pa.Table:
-        """The shard's part of the table, and its share of each node's sums."""
-        tree, entries = self.tree, unpack(packets, ENTRY)[0]
-        symbols, symbol = np.unique(entries["symbol"], return_inverse=True)
-        pairs, counts = _add_up(symbol << 32 | entries["node"], entries["count"])
-        depths, levels = tree.depths[pairs & 0xFFFFFFFF], [(pairs[:0], counts[:0])]
-        for depth in range(tree.height, -1, -1):
-            below, below_counts = levels[-1]
-            here = np.concatenate([pairs[depths == depth], self._in_parent(below)])
-            levels.append(_add_up(here, np.concatenate([counts[depths == depth], below_counts])))
-        pairs, counts = _add_up(*map(np.concatenate, zip(*levels)))
-        symbol, node = symbols[pairs >> 32], pairs & 0xFFFFFFFF
-        # Other shards hold the rest of a frequent token, but the tree knows its whole count.
-        known = (node == ROOT) & (symbol < RARE)
-        counts[known] = tree.counts[symbol[known]]
-
-        kept = np.flatnonzero(np.where(node == ROOT, ~known, counts > 1))
-        weights = _weights(counts, node, self.discount)
-        own, parent = weights[kept], weights[np.searchsorted(pairs, self._in_parent(pairs[kept]))]
-        sums = _sum_by_node(
-            records_of(SUMS, node[kept], 1, own, parent, own * np.log(own / parent))
-        )
-        table = records_of(ENTRY, symbol[kept], node[kept], counts[kept])
-        return pa.concat_tables([pack(table, ENTRY_PACKETS, shard), pack(sums, SUM_PACKETS, shard)])
-
-    def _in_parent(self, pairs: np.ndarray) -> np.ndarray:
-        return pairs >> 32 << 32 | self.tree.parents[pairs & 0xFFFFFFFF]
-
-
-def _weights(counts: np.ndarray, nodes: np.ndarray, discount: float) -> np.ndarray:
-    """Smoothed counts: a token's probability at a node is its weight over the node's total."""
-    return np.where(nodes == ROOT, counts + 1.0, counts - discount)
-
-
-def _sum_by_node(sums: np.ndarray) -> np.ndarray:
-    node = sums["node"].astype(np.int64)
-    nodes = np.flatnonzero(np.bincount(node))
-    return records_of(
-        SUMS, nodes, *(np.bincount(node, sums[name])[nodes] for name in SUMS.names[1:])
-    )
-
-
-def _merge_sums(packets: DataFrame, shards: int) -> np.ndarray:
-    """Add up the shards' sums on the cluster, so that only one record per node is collected."""
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in (
-            pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch))
-        ):
-            sums, sender = unpack(packet, SUMS)[0], packet["shard"][0].as_py()
-            yield from to_shards(sums, sums["node"].astype("u8"), shards, sender).to_batches()
-
-    def add_up(shard: int, posted: pa.Table) -> pa.Table:
-        return pack(_sum_by_node(unpack(posted, SUMS)[0]), SUM_PACKETS, shard)
-
-    return unpack(per_shard(packets.mapInArrow(post, PACKETS), shards, add_up).toArrow(), SUMS)[0]
-
-
-@dataclass(frozen=True)
-class States:
-    """Per node of ``tree``: whether it is retained, its total weight and its back-off.
+class SuffixTreeModel:
+    """The tested ``nodes`` below the root, and the ``table`` of grams that scoring looks up.
 
-    ``back_off`` is the log10 of the factor on the root's probability for a token that no node on
-    the way up has kept.
+    ``openings`` are the back-offs of the retained contexts of a text's first token.
     """
 
-    tree: ContextTree
-    retained: np.ndarray
-    totals: np.ndarray
-    back_off: np.ndarray
-    discount: float
+    nodes: DataFrame
+    table: DataFrame
+    openings: tuple[float, ...]
+    train_tokens: int
+    root_total: int
+    max_depth: int
     shards: int
 
-    def _questions(self, texts: pa.ChunkedArray) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        tokens = Tokens.of(texts)
-        nodes = self.tree.longest_suffixes(tokens, self.retained)
-        return tokens, *_symbol_pairs(self.tree, tokens, nodes)
-
-    def ask(self, block: int, docs: pa.Table) -> pa.Table:
-        _, symbols, pairs = self._questions(docs["text"])
-        pairs = np.unique(pairs, return_counts=True)[0]
-        questions = records_of(QUESTION, symbols[pairs >> 32], pairs & 0xFFFFFFFF)
-        return to_shards(questions, _routes(self.tree, questions), self.shards, block)
-
-    def look_up(self, questions: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """Walk up from each asked node to the first that has kept the token."""
-        symbols, symbol = number_values(np.ascontiguousarray(entries["symbol"]))
-        pairs = np.append(symbol << 32 | entries["node"], np.iinfo(np.int64).max)
-        counts = np.append(entries["count"], 0)
-        symbol = find(np.ascontiguousarray(questions["symbol"]), symbols) << 32
-
-        def count_of(wanted: np.ndarray) -> np.ndarray:
-            place = np.searchsorted(pairs, wanted)
-            return counts[place] * (pairs[place] == wanted)
-
-        answers = np.zeros(len(questions), ANSWER)
-        rare = np.flatnonzero(questions["symbol"] >= RARE)
-        answers["overall"][rare] = count_of(symbol[rare])
-        pending = np.flatnonzero(questions["node"] != ROOT)
-        nodes = questions["node"][pending].astype(np.int64)
-        while len(pending):
-            found = count_of(symbol[pending] | nodes)
-            answers["count"][pending] = found
-            answers["depth"][pending] = self.tree.depths[nodes] * (found > 0)
-            goes_on = (found == 0) & (self.tree.depths[nodes] > 1)
-            pending, nodes = pending[goes_on], self.tree.parents[nodes[goes_on]]
-        return answers
-
-    def score(self, block: int, docs: pa.Table, packets: pa.Table) -> Columns:
-        tokens, symbols, pairs = self._questions(docs["text"])
-        pairs, pair = np.unique(pairs, return_inverse=True)
-        symbol, node = symbols[pairs >> 32], pairs & 0xFFFFFFFF
-        sent, _ = shard_order(_routes(self.tree, records_of(QUESTION, symbol, node)), self.shards)
-        place = np.empty_like(sent)
-        place[sent] = np.arange(len(sent))
-        answers = unpack(packets, ANSWER)[0].take(place)
-
-        overall = answers["overall"].copy()
-        overall[symbol < RARE] = self.tree.counts[symbol[symbol < RARE]]
-        source = self.tree.ancestors(node, answers["depth"])
-        counts = np.where(source == ROOT, overall, answers["count"])
-        scores = np.log10(_weights(counts, source, self.discount) / self.totals[source])
-        scores += self.back_off[node] - self.back_off[source]
-        n_tokens = np.diff(tokens.bounds)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return segment_sums(values[pair], tokens.bounds)
-
-        return {
-            "doc_id": docs["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": total(overall > 0),
-            "base_score": total(np.log10((overall + 1) / self.totals[ROOT])),
-            "score": total(scores),
-            "mean_depth": total(self.tree.depths[node]) / n_tokens,
-            "copies": docs["copies"],
-        }
 
+def _test_nodes(weighted: DataFrame, root_total: int, min_divergence: float) -> DataFrame:
+    """Smooth each node's distribution and test its divergence from the parent's.
 
-def _test_nodes(counter: _Counter, node_sums: np.ndarray, min_divergence: float) -> States:
-    """Smooth each node's distribution and test its divergence from the parent's."""
-    tree, sums = counter.tree, np.zeros(len(counter.tree.keys), SUMS)
-    sums[node_sums["node"]] = node_sums
-    totals = tree.counts.astype(float)
-    totals[ROOT] += sums["kept"][ROOT] + len(tree.level(1)) + 1
-    left_over = totals - sums["own"]
-    factors = left_over / totals / (1 - sums["parent"] / totals[tree.parents])
-    divergences = sums["gain"] + sums["own"] * np.log(totals[tree.parents] / totals)
-    divergences += left_over * np.log(factors)
+    ``back_off`` is the log10 of the factor on the parent's probability of a token that the node
+    does not keep. ``scale`` is the log10 of the parent's total weight over the node's.
+    """
+    sums = weighted.groupBy("depth", "context").agg(
+        *(F.max(name).alias(name) for name in ("parent", "uses", "parent_uses")),
+        *(F.sum(name).alias(name) for name in ("own", "inherited")),
+        F.count("key").alias("kept"),
+        F.expr("sum(own * ln(own / inherited)) AS gain"),
+    )
+    uses, own, kept = F.col("uses"), F.col("own"), F.col("kept")
+    parent_total = F.when(F.col("depth") == 1, root_total).otherwise(F.col("parent_uses"))
+    factor = (uses - own) / uses / (1 - F.col("inherited") / parent_total)
+    divergence = F.col("gain") + own * F.ln(parent_total / uses) + (uses - own) * F.ln(factor)
+    return sums.select(
+        "depth",
+        "context",
+        "parent",
+        F.log10(factor).alias("back_off"),
+        F.log10(parent_total / uses).alias("scale"),
+        ((kept > 0) & (divergence >= min_divergence * kept)).alias("retained"),
+    )
 
-    retained = (sums["kept"] > 0) & (divergences >= min_divergence * sums["kept"])
-    for depth in range(tree.height, 0, -1):
-        retained[tree.parents[retained & (tree.depths == depth)]] = True
-    back_off = np.zeros(len(totals))
-    for depth in range(1, tree.height + 1):
-        level = tree.level(depth)
-        back_off[level] = back_off[tree.parents[level]] + np.log10(factors[level])
-    return States(tree, retained, totals, back_off, counter.discount, counter.shards)
 
+def _retain_ancestors(nodes: DataFrame, max_depth: int) -> DataFrame:
+    levels = [nodes.where(F.col("depth") == max_depth)]
+    for depth in range(max_depth - 1, 0, -1):
+        needed = levels[-1].where("retained").selectExpr("parent AS context", "true AS needed")
+        level = nodes.where(F.col("depth") == depth).join(needed.distinct(), "context", "left")
+        level = level.withColumn("retained", F.expr("retained OR needed IS NOT NULL"))
+        levels.append(level.select(nodes.columns))
+    return reduce(DataFrame.union, levels)
 
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """The states of a suffix tree, and the sharded ``table`` of their next-token counts."""
 
-    states: States
-    table: DataFrame
-
-    @property
-    def train_tokens(self) -> int:
-        return int(self.states.tree.counts[ROOT])
+def _gram_table(
+    vocabulary: DataFrame, weighted: DataFrame, retained: DataFrame, max_depth: int
+) -> DataFrame:
+    """A node adds its back-off to any token's score. A kept token takes that back for its own."""
+    kept = weighted.where("key IS NOT NULL").join(retained, ["depth", "context"])
+    inner = retained.where(~F.col("context").isin(opening_contexts(max_depth)))
+    change = "log10(own / inherited) + scale - back_off"
+    return (
+        vocabulary.selectExpr("depth", "key", "true", "false", "0D", "count")
+        .union(kept.selectExpr("depth", "key", "true", "false", change, "0L"))
+        .union(inner.selectExpr("depth - 1", "context", "false", "true", "back_off", "0L"))
+        .toDF("depth", "key", *ANSWER.names)
+    )
 
 
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-5,
     min_count: int = 10,
     min_divergence: float = 1.0,
     discount: float = 0.75,
@@ -278,26 +122,43 @@ def train_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from all tokens of all rows: words with A to Z lower-cased, then an end token.
 
-    Contexts of up to ``max_depth`` tokens are tested if they precede ``min_count`` tokens and
-    ``min_share`` of all. One is retained if its count times the Kullback-Leibler divergence from
-    its parent reaches ``min_divergence`` nats per token it keeps; 1 is Akaike's criterion. No
-    token has more than ``min_share`` of the corpus in one shard, so lower it for huge corpora.
+    Every context of up to ``max_depth`` tokens is tested if it precedes ``min_count`` tokens,
+    however large the corpus. One is retained if its count times the Kullback-Leibler divergence
+    from its parent reaches ``min_divergence`` nats per token it keeps; 1 is Akaike's criterion.
 
     A null text is just an end token, and a repeated row counts each time. Without rows, the
     model knows no token and gives every text the probability 1.
     """
-    if max_depth < 1 or not 0 < discount < 1 or not 0 < min_share <= 1:
-        raise ValueError("max_depth must be positive, and discount and min_share fractions")
-    docs = docs.select(F.col("text").cast("string"))
+    if max_depth < 1 or not 0 < discount < 1:
+        raise ValueError("max_depth must be positive, and discount a fraction")
+    spark, docs = docs.sparkSession, docs.select(F.col("text").cast("string"))
     shards = busy_block_count(docs, block_bytes)
-    tree = frequent_contexts(docs, shards, max_depth, min_share, min_count)
-    counter = _Counter(tree, shards, discount)
-    built = stage(
-        per_shard(post_from_texts(docs, shards, counter.post), shards, counter.build_shard)
-    )
-    sums = _merge_sums(built.where(F.col("block") == SUM_PACKETS), shards)
-    states = _test_nodes(counter, sums, min_divergence)
-    return SuffixTreeModel(states, built.where(F.col("block") == ENTRY_PACKETS))
+    # Smoothed counts: a token's probability at a node is its weight over the node's total.
+    weights = {
+        "own": F.col("count") - discount,
+        "inherited": F.col("parent_count") + F.when(F.col("depth") == 1, 1).otherwise(-discount),
+    }
+    with releasing_stages():
+        counts = stage(count_contexts(docs, shards, max_depth, min_count))
+        vocabulary = counts.where("depth = 0")
+        weighted = counts.where("depth > 0").withColumns(weights)
+        tokens, words = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        root_total = tokens + words + 1
+        tested = stage(_test_nodes(weighted, root_total, min_divergence))
+        nodes = write_table(_retain_ancestors(tested, max_depth), new_folder(spark, "nodes"))
+        retained = nodes.where("retained")
+        table = _gram_table(vocabulary, weighted, retained, max_depth)
+        table = write_table(table, new_folder(spark, "grams"))
+    opening = retained.where(F.col("context").isin(opening_contexts(max_depth)))
+    openings = tuple(node.back_off for node in sorted(opening.collect()))
+    return SuffixTreeModel(nodes, table, openings, tokens, root_total, max_depth, shards)
+
+
+def _look_up(questions: np.ndarray, grams: pa.Table, kind: np.dtype) -> np.ndarray:
+    """For each question, the sum of its gram's rows; zeros for a gram without any."""
+    keys, gram = number_values(grams["key"].to_numpy().view(np.uint64))
+    sums = (np.bincount(gram, grams[name].to_numpy(), len(keys) + 1) for name in kind.names)
+    return records_of(kind, *sums).take(find(np.ascontiguousarray(questions["key"]), keys))
 
 
 def score_texts(
@@ -312,18 +173,45 @@ def score_texts(
     A null or empty text is just an end token. Every row gets a result of its own, also with a
     null or repeated id, and an empty table gives an empty result.
     """
-    docs, states = ids_and_texts(docs), model.states
+    docs = ids_and_texts(docs)
     count = busy_block_count(docs, block_bytes)
+    openings, root_total, max_depth = model.openings, model.root_total, model.max_depth
+
+    def may_be_stored(tokens: Tokens, levels: list[Level]) -> np.ndarray:
+        depth, retained = len(levels), levels[-1]["retained"]
+        may_be_kept = tokens.shifted(retained, depth <= len(openings)) & levels[-1]["kept"]
+        return may_be_kept | retained & (depth < max_depth)
+
+    def answer(kind: np.dtype, packets: DataFrame, depth: int) -> DataFrame:
+        def reply(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
+            questions, askers = unpack(asked, QUESTION)
+            return pack(_look_up(questions, stored, kind), askers, key[0].as_py(), count)
+
+        stored = model.table.where(F.greatest("depth", F.lit(1)) == depth)
+        stored = descent.with_shards(stored.select("key", *kind.names)).groupBy("shard")
+        asked = deliver(packets, "shard", descent.shards).groupBy("shard")
+        return deliver(asked.cogroup(stored).applyInArrow(reply, PACKETS), "block", count)
+
+    def score(block: int, rows: pa.Table, packets: pa.Table) -> Columns:
+        tokens = Tokens.of(rows["text"])
+        levels = descent.levels(tokens, packets, ANSWER, max_depth)
+        total = partial(segment_sums, bounds=tokens.bounds)
+        n_tokens, overall = np.diff(tokens.bounds), levels[0]["overall"]
+        base_score = total(np.log10((overall + 1) / root_total))
+        depths = len(openings) + sum(total(level["retained"]) for level in levels)
+        return {
+            "doc_id": rows["doc_id"],
+            "n_tokens": n_tokens,
+            "n_known": total(overall > 0),
+            "base_score": base_score,
+            "score": base_score + sum(openings) + sum(total(level["change"]) for level in levels),
+            "mean_depth": depths / n_tokens,
+            "copies": rows["copies"],
+        }
 
-    def reply(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
-        questions, askers = unpack(asked, QUESTION)
-        answers = states.look_up(questions, unpack(stored, ENTRY)[0])
-        return pack(answers, askers, key[0].as_py(), count)
-
-    # A corpus much larger than the training one asks several copies of each shard.
-    blocks, lanes = Blocks.deal(docs, count), max(round(count / states.shards), 1)
-    asked = deliver(blocks.apply(states.ask), "shard", states.shards)
-    asked = asked.withColumn("lane", F.col("block") % lanes).groupBy("shard", "lane")
-    stored = model.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    answers = asked.cogroup(stored.groupBy("shard", "lane")).applyInArrow(reply, PACKETS)
-    return repeat_copies(blocks.apply(states.score, SCORES, deliver(answers, "block", count)))
+    # A shard takes its part of the questions and of the table, so the larger sets their number.
+    descent = Descent(max(count, model.shards), max_depth, may_be_stored)
+    blocks = Blocks.deal(docs, count)
+    asked = descent.questions(blocks, partial(answer, PRESENCE), PRESENCE)
+    answers = [answer(ANSWER, packets, depth) for depth, packets in enumerate(asked, 1)]
+    return repeat_copies(blocks.apply(score, SCORES, by_depth(answers)))
