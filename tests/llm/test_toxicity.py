@@ -66,6 +66,16 @@ def test_each_language_gets_a_threshold_from_all_its_labels(spark, model):
     assert judged.where("predicted != toxic").count() < 20
 
 
+def test_long_texts_keep_no_sampled_language_from_being_learned(spark, no_labels):
+    languages = ("aa", "bb", "cc")
+    rows = [(n, prose(n, 200, lang) + " " * (2 << 20), lang) for n, lang in enumerate(languages)]
+    docs = documents(spark, rows, "lang string")
+    model = train_toxicity_model(docs, frame(spark, [(0, 0), (1, 1), (2, 0)], LABELS))
+    logits = toxicity_logits(docs, model)
+    assert_rows(logits.select("doc_id", "lang_pred"), list(enumerate(languages)))
+    assert set(calibrate_thresholds(logits, no_labels, model)) == {*languages, "und"}
+
+
 def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
     long = prose("long", 40) + " kaki" * 100_000
     clean, toxic = model.respond(pa.array([long, long + " SNARP!"]))["logit"]

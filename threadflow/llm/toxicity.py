@@ -39,7 +39,6 @@ BATCH_BYTES = 1 << 17
 DENSE_RATE = 0.1
 EMBEDDING_RATE = 0.02
 CALIBRATION_EVERY = 5
-LANGUAGE_SAMPLE_BYTES = 2 << 20
 # Thresholds are found from counts of logits in steps of a tenth, up to this size.
 LARGEST_LOGIT = 30
 
@@ -230,7 +229,6 @@ def _fit_parts(sample: pa.Table) -> dict:
     """Fit both models to a sample. Every fifth text is spared, to help set thresholds."""
     texts, toxic = sample["text"].combine_chunks(), np.asarray(sample["toxic"], np.int64)
     named = sample.select(["text", "lang"]).drop_null()
-    named = named[next(parts_of(named["text"], LANGUAGE_SAMPLE_BYTES), slice(0))]
     languages = fit_language_model(named["text"].combine_chunks(), named["lang"].to_pylist())
 
     spare = np.arange(len(toxic)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
