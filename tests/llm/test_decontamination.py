@@ -17,7 +17,9 @@ def brute_force(text: str, items: list[tuple], rules: OverlapRules) -> tuple[set
     for item_id, item in items:
         item = re.findall(r"\w+", item.lower())
         width = min(len(item), rules.window)
-        allowed = rules.substitutions if width == rules.window else -(width < rules.min_words)
+        if width < rules.min_words:
+            continue
+        allowed = rules.substitutions if width == rules.window else 1
         for start, offset in itertools.product(
             range(len(words) - width + 1), range(len(item) - width + 1)
         ):
@@ -62,6 +64,31 @@ def test_overlaps_are_those_of_brute_force_with_any_filter(spark, filter_bytes):
         assert row.item_ids == sorted(item_ids)
 
 
+def test_a_short_item_is_found_despite_one_substitution_but_not_two(spark):
+    items = {size: numbered(f"item{size}", size) for size in range(8, 13)}
+    cases = [
+        (" ".join("zzz" if at in changed else word for at, word in enumerate(words)), count < 2)
+        for size, words in items.items()
+        for count in range(3)
+        for changed in itertools.combinations(range(size), count)
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    wanted = list(enumerate(leaks for _, leaks in cases))
+    assert_rows(find_contamination(docs, benchmark).select("doc_id", "contaminated"), wanted)
+    clean = [(doc_id,) for doc_id, leaks in wanted if not leaks]
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), clean)
+
+
+def test_items_too_short_to_search_are_reported_and_found_on_request(spark, caplog):
+    items = [(size, " ".join(numbered(f"é{size}", size))) for size in (2, 7, 8)]
+    docs, benchmark = documents(spark, items), frame(spark, items, ITEMS)
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(2,), (7,)])
+    assert drop_contaminated(docs, benchmark, OverlapRules(min_words=1)).isEmpty()
+    assert caplog.text.count("benchmark items") == 1
+    assert "2 benchmark items have under 8 words" in caplog.text
+
+
 def test_awkward_rows_on_both_sides(spark):
     leak, nameless = " ".join(numbered("a", 20)), " ".join(numbered("b", 15))
     items = [(1, leak), (1, leak), (2, leak), (None, nameless), (3, None), (4, "")]

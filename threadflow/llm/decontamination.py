@@ -6,6 +6,7 @@ Seeds of both sides are joined, and each hit is verified word by word. A Bloom f
 size lets only the few windows that may hit leave the task that reads them.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,6 +30,8 @@ from threadflow.llm.words import ALPHANUMERIC, Words, hash_windows, parts_of
 from threadflow.operators.joins import skew_join
 from threadflow.workspace import stage
 
+log = logging.getLogger(__name__)
+
 WINDOW_COLUMNS = "start long, words array<long>, seeds array<long>"
 
 FILTER_BYTES = 32 << 20
@@ -41,7 +44,8 @@ BIT_FIELDS = (8, 14, 20, 26)
 class OverlapRules:
     """An overlap is ``window`` words that equal an item's but for up to ``substitutions``.
 
-    A shorter item must occur whole and unchanged, and one under ``min_words`` is no evidence.
+    A shorter item must occur whole, with proportionally fewer substitutions: by default one in 8
+    to 12 words. Items under ``min_words`` are no evidence, and a warning says how many there are.
     Words are runs of letters and digits, compared without case.
     """
 
@@ -53,13 +57,22 @@ class OverlapRules:
         if not 0 <= self.substitutions <= self.window - 2 or self.min_words < 1:
             raise ValueError("a window needs two words more than it may have substitutions")
 
+    @property
+    def widths(self) -> range:
+        """The numbers of words that an overlap can have."""
+        return range(min(self.min_words, self.window), self.window + 1)
+
+    def allowed(self, width: int) -> int:
+        """How many words of an overlap of this width may be substituted."""
+        return max(min(self.substitutions * width // self.window, width - 2), 0)
+
     def masks(self, width: int) -> list[list[int]]:
         """The positions that each seed of a window reads.
 
         Positions are dealt into two more classes than there may be substitutions, so two classes
         are always untouched. There is a mask for every two classes.
         """
-        classes = 2 + (self.substitutions if width == self.window else 0)
+        classes = 2 + self.allowed(width)
         return [
             [position for position in range(width) if position % classes in pair]
             for pair in combinations(range(classes), 2)
@@ -103,8 +116,7 @@ def _seeded_windows(
     """
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
     hashes, owners = words.hashes(), words.owners()
-    widths = range(min(rules.min_words, rules.window), rules.window + 1)
-    for width in known.widths if known else widths:
+    for width in known.widths if known else rules.widths:
         starts = words.window_starts(width)
         if not known and width < rules.window:
             starts = starts[words.counts[owners[starts]] == width]
@@ -126,6 +138,17 @@ def _seeded_windows(
         yield owners[starts], columns
 
 
+def _report_short_items(benchmark: DataFrame, rules: OverlapRules) -> None:
+    words = F.regexp_count(valid_text(F.col("text")), F.lit(r"[\p{Alnum}\P{ASCII}]+"))
+    least = rules.widths[0]
+    if short := benchmark.where(words.between(1, least - 1)).count():
+        log.warning(
+            "%d benchmark items have under %d words and are not searched; see min_words",
+            short,
+            least,
+        )
+
+
 def _benchmark_seeds(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
     """Each ``seed`` of each distinct window, with its ``words`` and its least ``item_id``."""
     ddl = f"item_id long, {WINDOW_COLUMNS}"
@@ -167,9 +190,11 @@ def _overlaps(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, filter_bytes: int
 ) -> DataFrame:
     """Each verified window of each text: ``digest``, ``start``, ``end`` and its ``best`` item."""
+    _report_short_items(benchmark, rules)
     seeds = _benchmark_seeds(benchmark, rules)
     suspects = _suspect_windows(docs, rules, _SeedFilter.of(seeds, filter_bytes))
     changed = "size(filter(zip_with(words, item_words, (a, b) -> a != b), differs -> differs))"
+    allowed = F.lit([rules.allowed(width) for width in range(rules.window + 1)])
     # A passage that many documents hold is joined and verified once.
     verified = (
         suspects.select("words", "seeds")
@@ -178,7 +203,7 @@ def _overlaps(
         .join(seeds.withColumnRenamed("words", "item_words"), "seed")
         .withColumn("substitutions", F.expr(changed))
         .where("size(words) = size(item_words)")
-        .where(f"substitutions <= if(size(words) = {rules.window:d}, {rules.substitutions:d}, 0)")
+        .where(F.col("substitutions") <= F.get(allowed, F.size("words")))
         .groupBy("words")
         .agg(F.min(F.struct("substitutions", "item_id")).alias("best"))
     )
