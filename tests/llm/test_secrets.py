@@ -49,6 +49,43 @@ def test_secrets_are_located_and_redacted(spark, forest):
         assert spans == [(len(before), len(before + value))]
 
 
+def test_values_after_secret_names_and_long_key_blocks_are_redacted_whole(spark, forest):
+    # The passwords and keys are made up for the test.
+    unclosed = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: made-up 1.0\n" + f"\n{CODE}" * 9000
+    cases = [
+        ("password=", "p@ssw0rd123", ""),
+        ("password=", "Tr0ub4dor&3xyz", " next"),
+        ("pwd: ", "x9(Tq,2;v:L?m)4z", "\n"),
+        ("pwd=", "x9T!q2v", ""),
+        ('password = "', "x9Tq 2'vLm4z", '" next'),
+        ('run -e "PASSWORD=', "x9@Tq2vLm4z", '" now'),
+        ("Note: password=", "x9@Tq2vLm4z", ""),
+        ("myDatabaseAdminPassword=", "x9@Tq2vLm4z", ""),
+        ("auth=true;password=", "x9@Tq2vLm4z", ""),
+        ('password := "', "x9@Tq2vLm4z", '"'),
+        ("https://host/a?password=", "x9@Tq2&vLm4z", "&page=2"),
+        ('{"key":1,"token":"', HEX, '"}'),
+        ('private_key = "', KEY_BLOCK, '"'),
+        ("", f"{unclosed}\n-----END PGP PRIVATE KEY BLOCK-----", "\nand more"),
+        ("", unclosed, ""),
+    ]
+    found = scan_secrets(documents(spark, enumerate(map("".join, cases))), forest)
+    texts = [row.text[:200] for row in found.orderBy("doc_id").collect()]
+    assert texts == [f"{before}[SECRET]{after}" for before, _, after in cases]
+
+
+def test_prose_and_code_after_secret_names_stay(spark, forest):
+    texts = [
+        "Here is the key: never give up.",
+        "Her secret: butter, and lots of it.",
+        'The secret: "keep it simple" always',
+        "token = read_token(path)",
+        "def login(password: str, key=None):",
+    ]
+    found = scan_secrets(documents(spark, enumerate(texts)), forest)
+    assert_rows(found.select("doc_id", "text"), list(enumerate(texts)))
+
+
 def test_the_forest_removes_false_positives(spark, forest):
     found = scan_secrets(documents(spark, enumerate(HARMLESS)), forest)
     wanted = [(text, True, 0) for text in HARMLESS]

@@ -38,6 +38,12 @@ _PLACEHOLDERS = (
     "example-secret xxxxxxxxxxxxxxxx 00000000000000000000 ************ os.environ password "
     "placeholder undefined required {{secret}} test_token_1 dummy_password"
 ).split()
+_SHORT_WORDS = (
+    "a I in to the The you We it's der la und yes no None null true str int 0 1 42"
+).split()
+_CODE = (
+    "get_token() os.getenv( self.key) config[ args.password, $TOKEN %s { [] ... str) input("
+).split()
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/settings.py", "src/client.js", "web", "")
 _SAMPLE_PATHS = ("docs/example.md", "tests/fixtures.py", "README.md", "src/client.js", "web", "")
 
@@ -75,10 +81,14 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
     encoded = _one_of(
         "code", [_random("b62", _BASE62, 16, 64), _random("b64", _BASE62 + "+/", 24, 88)]
     )
-    password = _random("password", _BASE62 + "!#%*_", 8, 20)
+    password = _random("password", _BASE62 + "!#%*_@&?,;:()", 6, 20)
     weak_password = F.concat(
         F.initcap(_one_of("w0", _OTHER_WORDS)), _random("year", "0123456789!", 2, 5)
     )
+    respelled_password = F.concat(
+        F.translate(_one_of("w0", _WORDS + _OTHER_WORDS), "aoe", "@03"),
+        _random("tail", "0123456789&?", 1, 4),
+    )
     prefixed = F.concat(_one_of("prefix", _KEY_PREFIXES), _random("key", _BASE62, 16, 48))
     key_block = F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), _random("block", _BASE62, 64, 400))
     words = [_one_of(f"w{n}", _WORDS + _OTHER_WORDS) for n in range(3)]
@@ -91,10 +101,15 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
         ],
     )
     word = _one_of("case", [words[0], F.initcap(words[0]), F.upper(words[0]), F.concat(*words)])
+    short_word = _one_of("short", _SHORT_WORDS)
+    wording = F.concat(
+        _one_of("wording", [short_word, word, F.concat_ws(" ", words[0], short_word, words[1])]),
+        _one_of("stop", ["", "", ",", ".", ";", ")"]),
+    )
     return [
         (True, secret_name, hashed),
         (True, secret_name, encoded),
-        (True, secret_name, _one_of("strength", [password, weak_password])),
+        (True, secret_name, _one_of("strength", [password, weak_password, respelled_password])),
         (True, _one_of("header", ["Authorization: Bearer ", "the access token is "]), encoded),
         (True, _one_of("login", ["postgres://admin:", "https://deploy:"]), password),
         (True, any_name, _one_of("format", [prefixed, prefixed, key_block])),
@@ -102,6 +117,7 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
         (False, _one_of("mention", [prose, "commit ", _assigned_to(_PLAIN_NAMES)]), hashed),
         (False, _one_of("data", [prose, "data:image/png;base64,", "/watch?v="]), encoded),
         (False, secret_name, _one_of("placeholder", _PLACEHOLDERS)),
+        (False, secret_name, _one_of("talk", [wording, wording, _one_of("call", _CODE)])),
         (False, any_name, identifier),
         (False, any_name, _one_of("plain", [word, word, _random("count", "0123456789", 8, 14)])),
     ]

@@ -22,18 +22,39 @@ NEIGHBOUR_CHARACTERS = 48
 
 _QUOTE = "[\"'`]"
 _LEAD = r"[:=][ \t]{0,4}+"
+_SECRET_WORD = "(?i:key|token|secret|passw(?:or)?d|pwd|credential|auth|bearer)"
+# The search for an END line stops at the next BEGIN line, so unclosed blocks take linear time.
 _KEY_BLOCK = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
-    r"(?:(?s:.){0,16384}?-----END [A-Z ]{1,40}-----|[\w+/=\r\n]*+)"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{1,40}-----"
+    r"|(?:\r?\n[\w-]++: [^\r\n]*+)*+[\w+/=\r\n]*+)"
 )
-_QUOTED_VALUE = rf"{_QUOTE}(?![\w+]{{1,20}}://)[^\s\"'`]{{8,}}+"
-_BARE_VALUE = r"(?!//)[^\s\"'`,;:=&?@()\[\]]{8,}+={0,2}"
+_SECRET_SIGN = rf"{_SECRET_WORD}[sS]?{_QUOTE}?[ \t]{{0,4}}[:=]{{1,2}}"
+_NO_BLOCK = f"(?!{_QUOTE}?-----BEGIN)"
+_NO_URL = rf"(?!{_QUOTE}?[\w+]{{1,20}}://)"
+# An equals sign after a secret-like name leads to a value; elsewhere it may pad Base64.
+_PADDING = rf"(?:(?<!{_SECRET_WORD}[sS]?)={{1,2}})?"
+_TO_CLOSING_QUOTE = "|".join(rf"{q}(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'`")
+_URL_PARAMETER = r"(?<=[?&][\w.-]{1,64}=)(?:[^\s\"'`&]++|&(?![\w.;%\[\]-]++=))++"
+# Up to white space, a quote that opens or closes a string, or the next secret-like assignment.
+_WHOLE_RUN = (
+    rf"(?![:=]|>[\s\"'`]){_QUOTE}?+(?:[^\s\"'`,;&]++|[,;&](?![\w.-]*?{_SECRET_SIGN})"
+    rf"|(?<![\s\"'`,:=(\[{{]){_QUOTE}(?=[^\s\"'`,;:)\]}}>]))++"
+)
+_NAMED_VALUE = (
+    rf"[:=](?<={_SECRET_SIGN})[ \t]{{0,4}}+{_NO_BLOCK}{_NO_URL}"
+    f"(?:{_TO_CLOSING_QUOTE}|{_URL_PARAMETER}|{_WHOLE_RUN})"
+)
+_QUOTED_VALUE = rf"{_NO_URL}{_QUOTE}[^\s\"'`]{{8,}}+"
+_BARE_VALUE = rf"(?!//)[^\s\"'`,;:=&?@()\[\]]{{8,}}+{_PADDING}"
 # Twenty characters or more, with a digit or a change of case, and perhaps two dotted parts.
 _TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*?(?:\d|[a-z][A-Z])|AKIA)"
-    r"[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}"
+    rf"[\w+/-]++(?:\.[\w-]{{10,}}+){{0,2}}{_PADDING}"
+)
+CANDIDATE = (
+    f"{_KEY_BLOCK}|{_NAMED_VALUE}|{_LEAD}{_NO_BLOCK}(?:{_QUOTED_VALUE}|{_BARE_VALUE})|{_TOKEN}"
 )
-CANDIDATE = f"{_KEY_BLOCK}|{_LEAD}(?:{_QUOTED_VALUE}|(?!-----BEGIN){_BARE_VALUE})|{_TOKEN}"
 
 # Words of prose, code and placeholders. Random strings hold few of them.
 DICTIONARY = tuple(
@@ -51,7 +72,7 @@ DICTIONARY = tuple(
 )
 
 _NAME_END = r"s?\W{0,8}(?:is\W{1,3})?$"
-_SECRET_NAME = rf"(?:key|token|secret|passw(?:or)?d|pwd|credential|auth|bearer){_NAME_END}"
+_SECRET_NAME = f"{_SECRET_WORD}{_NAME_END}"
 _HARMLESS_NAME = (
     r"(?:sha\d*|md5|hash|checksum|digest|commit|revision|etag|uuid|fingerprint|integrity|base64"
     rf"|(?<![a-z])id){_NAME_END}"
@@ -159,8 +180,10 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str | None, threshold: fl
     values = F.transform("hits", lambda hit: F.regexp_replace(hit, f"^{_LEAD}{_QUOTE}?", ""))
     gaps = F.when(F.size("hits") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
     leads = "zip_with(hits, values, (hit, value) -> left(hit, length(hit) - length(value)))"
+    # A value's name may itself be the previous hit.
+    before = "concat_ws('', get(openings, i - 1), get(values, i - 1), openings[i])"
     candidate = (
-        f"named_struct('value', value, 'before', right(openings[i], {reach}), "
+        f"named_struct('value', value, 'before', right({before}, {reach}), "
         f"'after', left(gaps[i + 1], {reach}), 'path', path)"
     )
     features = F.transform(
