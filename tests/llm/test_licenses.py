@@ -14,7 +14,27 @@ BSD = """Redistribution and use in source and binary forms, with or without
  * 2. Redistributions in binary form must reproduce the above copyright notice, this list of
  *    conditions and the following disclaimer in the documentation and/or other materials
  *    provided with the distribution.
- * THIS SOFTWARE IS PROVIDED BY THE WIDGET MAKERS "AS IS" AND ANY EXPRESS"""
+ * THIS SOFTWARE IS PROVIDED BY THE WIDGET MAKERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+ * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+ * PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY DIRECT,
+ * INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+ * TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+ * INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+ * LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+ * SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_LABELS = {"bsd-2-clause", "bsd-2-clause-opening"}
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 
 def labels_of(spark, texts):
@@ -31,8 +51,8 @@ def test_optional_and_replaceable_regions_may_vary_but_mandatory_wording_may_not
         "GNU Lesser General Public License version 2.1": {"lgpl-2.1"},
         "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc-4.0"},
         "// SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
-        BSD: {"bsd-2-clause"},
-        BSD.replace("1.", "").replace("2.", "b)").replace("WIDGET", "OTHER FINE"): {"bsd-2-clause"},
+        BSD: BSD_LABELS,
+        BSD.replace("1.", "").replace("2.", "b)").replace("WIDGET", "OTHER FINE"): BSD_LABELS,
         BSD.replace("are permitted", "are not permitted"): set(),
         BSD.replace("must retain", "may retain"): set(),
         BSD.replace("THE WIDGET MAKERS", ""): set(),
@@ -41,6 +61,23 @@ def test_optional_and_replaceable_regions_may_vary_but_mandatory_wording_may_not
     assert labels_of(spark, cases) == list(cases.values())
 
 
+def test_a_licence_text_needs_all_its_wording(spark):
+    # The altered licences are made up for the test.
+    cases = {
+        MIT: {"mit-text", "mit-text-opening"},
+        MIT.replace('"AS IS"', "“AS IS”"): {"mit-text", "mit-text-opening"},
+        MIT.replace("\n\n", " The Software shall not be used for profit. "): {"mit-text-opening"},
+        BSD.replace("IN NO EVENT", "IN ANY EVENT"): {"bsd-2-clause-opening"},
+        BSD.partition(" OR IMPLIED")[0]: {"bsd-2-clause-opening"},
+        "This is free and unencumbered software released into the public domain. Do not sell it.": {
+            "unlicense-opening"
+        },
+    }
+    assert labels_of(spark, cases) == list(cases.values())
+    whole = scan_licenses(documents(spark, enumerate([MIT, BSD])))
+    assert_rows(whole.select("score"), [(1.0,), (1.0,)])
+
+
 def test_no_match_reaches_into_the_next_text(spark):
     docs = documents(spark, enumerate(["under the MIT", None, "", "License"])).coalesce(1)
     assert scan_licenses(docs).where("size(matches) > 0").isEmpty()

@@ -30,7 +30,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the licence wording in each document.
 
     The base columns count the places that name a licence family. ``labels`` adds the notices,
-    versions and full texts that were matched.
+    versions and full texts that were matched. A text that is cut off or changed after its opening
+    gets only a label that ends in ``-opening``.
     """
     matches = F.col("matches")
     base = F.filter(matches, lambda match: match.template < len(FAMILY_NAMES))
