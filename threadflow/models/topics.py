@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadflow.analytics.terms import counts_by_term_id, vocabulary
 from threadflow.functions.times import epoch_to_timestamp, utc_week
+from threadflow.models.topic_training import fit_topics
 from threadflow.operators.joins import skew_join
 from threadflow.operators.ranking import top_rows
 from threadflow.schemas import LONG, TEXT, record
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 N_TOPICS = 10
 SEED = 7
 ITERATIONS = 40
-# Training keeps the model distributed, but scoring hands every task a weight per term and topic.
+# Training and scoring hand every task a weight per term and topic.
 MAX_WEIGHTS = 2**27
 DOCUMENTS_PER_TASK = 2000
 
@@ -94,17 +95,9 @@ class TopicModel:
             blank = _sparse_vector(corpus.width, "array(0)", "array(1)")
             documents, n_documents = spark.range(1).select(F.expr("id AS post_id"), blank), 1
         n_tasks = min(math.ceil(n_documents / DOCUMENTS_PER_TASK), task_count(spark))
-        learner = LDA(
-            k=n_topics,
-            seed=seed,
-            optimizer="em",
-            maxIter=ITERATIONS,
-            docConcentration=[1.1],
-            topicConcentration=1.1,
-            checkpointInterval=10,
-        )
         in_order = documents.repartition(n_tasks, "post_id").sortWithinPartitions("post_id")
-        return cls(learner.fit(in_order).toLocal(), corpus.vocabulary)
+        lda = fit_topics(in_order, corpus.width, n_topics, seed, ITERATIONS)
+        return cls(lda, corpus.vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
