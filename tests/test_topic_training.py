@@ -39,3 +39,12 @@ def test_the_model_and_its_mixes_are_those_of_mllib(corpus):
     assert np.allclose(found.topicsMatrix().toArray(), wanted.topicsMatrix().toArray(), rtol=1e-9)
     mixes = (topics.TopicModel(lda, corpus.vocabulary).mixes(corpus) for lda in (found, wanted))
     assert np.allclose(*([row.weights for row in sorted(mix.collect())] for mix in mixes))
+
+
+def test_what_a_task_sends_does_not_grow_with_its_documents():
+    def sent(n_documents: int) -> list[np.ndarray]:
+        found = topic_steps.start((4, 6), 7, 0, [([0, 5], [1.0, 2.0])] * n_documents)
+        return [sums for first_term, sums in found if first_term is not None]
+
+    (few,), (many,) = sent(2), sent(2000)
+    assert few.nbytes == many.nbytes and many.sum() == pytest.approx(6000)
