@@ -4,44 +4,65 @@ A word's vector holds every context word it attracts, weighted by count and mutu
 The vectors are ordinary rows, so their number is not limited by the memory of any machine.
 """
 
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.analytics.terms import TIE_DECIMALS, with_terms
-from threadflow.operators.joins import skew_join
+from threadflow.models import nearby_words
+from threadflow.operators.joins import broadcast_up_to, skew_join
+from threadflow.operators.ordered import number_rows
 from threadflow.operators.ranking import top_rows
 from threadflow.operators.word_lists import WordList
-from threadflow.workspace import materialize, stage, task_count
+from threadflow.workspace import stage, task_count
+
+TERMS_PER_TASK = 2_500_000
+TERMS_PER_SEARCH = 25
+# Either bound holds a broadcast to about 250 MB. Larger tables are joined by a shuffle.
+MAX_BROADCAST_WORDS = 3_000_000
+MAX_BROADCAST_SEARCHES = 1_000_000
 
-CONTEXT_REACH = 4
+# The counting is sent along with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(nearby_words)
 
 
 def context_counts(clean: DataFrame, stop_words: WordList) -> DataFrame:
-    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side."""
-    ahead = ", ".join(f"get(terms, i + {step})" for step in range(1, CONTEXT_REACH + 1))
+    """How often (``n``) a ``word`` has a ``context`` word among its nearest terms, either side.
+
+    Tasks count their own texts first and send a row per word, not per pair. This one shuffle
+    also brings each word's contexts together, which keeps all later sums per word small.
+    """
+    texts = stage(with_terms(clean, "body", stop_words).select("terms"))
+    n_terms = texts.agg(F.sum(F.array_size("terms"))).first()[0] or 0
+    n_tasks = max(math.ceil(n_terms / TERMS_PER_TASK), task_count(clean.sparkSession))
     return (
-        with_terms(clean, "body", stop_words)
-        .selectExpr(f"inline(transform(terms, (term, i) -> (term, array({ahead})))) AS (a, ahead)")
-        .selectExpr("a", "explode(ahead) AS b")
-        .where("a != b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("n"))
-        .selectExpr("stack(2, a, b, b, a) AS (word, context)", "n")
+        texts.mapInArrow(nearby_words.count_nearby, nearby_words.NEARBY)
+        .repartition(n_tasks, "word")
+        .selectExpr("word", "inline(arrays_zip(split(contexts, ' '), counts)) AS (context, n)")
+        .groupBy("word", "context")
+        .agg(F.sum("n").alias("n"))
     )
 
 
 def word_vectors(counts: DataFrame) -> DataFrame:
-    """Unit vectors as rows of (word, context, weight, n_contexts)."""
-    counts = materialize(counts)
-    totals = counts.groupBy("word").agg(F.sum("n"))
-    weighed = counts.withColumn("n_all", counts.select(F.sum("n")).scalar())
+    """Unit vectors as rows of (word, context, weight, n_contexts).
+
+    Only the counts and two figures per word are stored; weights are cheaper to derive again.
+    """
+    counts = stage(counts)
+    totals = stage(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    weighed = counts.withColumn("n_all", totals.select(F.sum("n")).scalar())
+    totals = broadcast_up_to(totals, MAX_BROADCAST_WORDS)
     for side in ("word", "context"):
         weighed = skew_join(weighed, totals.toDF(side, f"n_{side}"), [side])
     weighed = weighed.withColumn("weight", F.expr("n * ln(n / n_word / n_context * n_all)"))
-    attracted = materialize(weighed.where("weight > 1e-9").select("word", "context", "weight"))
+    attracted = weighed.where("weight > 1e-9").select("word", "context", "weight")
     lengths = attracted.groupBy("word").agg(
         F.expr("sqrt(sum(weight * weight)) AS length"), F.count("*").alias("n_contexts")
     )
+    lengths = broadcast_up_to(stage(lengths), MAX_BROADCAST_WORDS)
     return skew_join(attracted, lengths, ["word"]).selectExpr(
         "word", "context", "weight / length AS weight", "n_contexts"
     )
@@ -55,17 +76,33 @@ def closest_words(
     Vectors meet through the contexts they share, so the work grows with the vocabulary and not
     with its square. ``watched`` marks words that are on the list already. Words with fewer than
     ``min_contexts`` contexts are not suggested; by default every word may be.
+
+    ``vectors`` is read twice. A search takes several terms side by side, so that a common context
+    does not multiply the rows by the length of the watch list.
     """
-    vectors = materialize(vectors)
     terms = watch_terms.select("term").distinct()
-    searches = vectors.selectExpr("word AS term", "context", "weight AS term_weight")
-    # While the watched vectors are small enough to broadcast, each word is summed up in one task.
+    places = stage(
+        number_rows(terms, [], ["term"], "number").selectExpr(
+            "term",
+            f"(number - 1) DIV {TERMS_PER_SEARCH} AS search",
+            f"int((number - 1) % {TERMS_PER_SEARCH}) AS slot",
+        )
+    )
+    slots = range(TERMS_PER_SEARCH)
+    searches = stage(
+        vectors.join(places.selectExpr("term AS word"), "word", "left_semi")
+        .join(places.withColumnRenamed("term", "word"), "word")
+        .groupBy("search", "context")
+        .agg(*(F.expr(f"sum(if(slot = {n}, weight, NULL)) AS weight_{n}") for n in slots))
+    )
     similar = (
-        vectors.repartition(task_count(vectors.sparkSession), "word")
-        .join(stage(searches.join(terms, "term")), "context")
-        .where(f"word != term AND n_contexts >= {min_contexts:d}")
-        .groupBy("term", F.col("word").alias("neighbour"))
-        .agg(F.expr("sum(weight * term_weight) AS similarity"))
+        vectors.where(f"n_contexts >= {min_contexts:d}")
+        .join(broadcast_up_to(searches, MAX_BROADCAST_SEARCHES), "context")
+        .groupBy("search", F.col("word").alias("neighbour"))
+        .agg(F.array(*(F.expr(f"sum(weight * weight_{n})") for n in slots)).alias("sums"))
+        .select("search", "neighbour", F.posexplode("sums").alias("slot", "similarity"))
+        .join(places, ["search", "slot"])
+        .where("similarity IS NOT NULL AND neighbour != term")
     )
     order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbour"]
     return (

@@ -19,6 +19,14 @@ _AS_NUMBER = {
 PAIRS_PER_TASK = 1_000_000
 
 
+def broadcast_up_to(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Have a stored table broadcast while it has at most this many rows.
+
+    For joins whose other side is so large that Spark's usual threshold is far too cautious.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
