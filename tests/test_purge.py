@@ -8,12 +8,13 @@ import pytest
 
 from tests.odd_archive import write_archive
 from tests.posts import SENT_AT, comment, messages, post
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from threadflow.jobs.store import removed_post_purge
 from threadflow.plans.layers import bronze
 from threadflow.plans.purge import purge_removed_posts
 from threadflow.schemas import LAYERS
 from threadflow.sources.stores import FolderStore
+from threadflow.sources.tables import KeyedTable
 from threadflow.streaming.layers import LayerFeed
 
 # Each message, and whether it is purged.
@@ -97,3 +98,14 @@ def test_a_purge_that_was_cut_off_is_completed(log, tmp_path, open_tables, monke
     assert files_holding(tmp_path, "private")
     purge_removed_posts(tables, log)
     assert not files_holding(tmp_path, "private")
+
+
+def test_each_layer_is_rewritten_once_without_a_shuffle(log, tmp_path, open_tables, monkeypatch):
+    tables, plans = open_tables(), []
+    LayerFeed(FolderStore(str(tmp_path / "out")), taken_over=tables).write(bronze(log), "all")
+    monkeypatch.setattr(
+        KeyedTable, "_writer", lambda _, rows: plans.append(plan_of(rows)) or rows.write
+    )
+    purge_removed_posts(tables, log)
+    assert len(plans) == len(LAYERS)
+    assert not any("hashpartitioning" in plan for plan in plans)

@@ -133,8 +133,10 @@ def removed_post_purge(spark: SparkSession, data_dir: str, out_dir: str | None =
         warnings.warn(f"erased bodies may remain in {', '.join(purge.leftovers)}", stacklevel=2)
 
     raw, cleaned, tokenized = (table.read() for table in tables.values())
+    # Counted ahead of the joins, so that the comments are not shuffled.
+    counted = tokenized.withColumn("n_comments", F.json_array_length("comments"))
     return (
-        tokenized.join(raw.selectExpr("id", "post_body AS bronze_body"), "id")
+        counted.join(raw.selectExpr("id", "post_body AS bronze_body"), "id")
         .join(cleaned.selectExpr("id", "post_body AS silver_body"), "id")
         .join(purge.ids.withColumn("purged", F.lit(True)), "id", "left")
         .selectExpr(
@@ -143,7 +145,7 @@ def removed_post_purge(spark: SparkSession, data_dir: str, out_dir: str | None =
             "bronze_body",
             "silver_body",
             "title",
-            "json_array_length(comments) AS n_comments",
+            "n_comments",
             "cleaned_post_body",
             "array_join(cleaned_post_body_tokens, ' ') AS cleaned_post_body_tokens",
         )

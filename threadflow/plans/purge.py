@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadflow.functions.messages import message_id
-from threadflow.operators.joins import skew_join
+from threadflow.operators.joins import broadcast_up_to, skew_join
 from threadflow.operators.ranking import latest_rows
 from threadflow.plans.sightings import POST_KEY, SENT_ORDER, drop_redeliveries
-from threadflow.sources.tables import KeyedTable, new_label
+from threadflow.sources.tables import KeyedTable
 from threadflow.workspace import run_together, stage
 
 REMOVED_BODY = "[removed]"
@@ -20,6 +20,8 @@ BODY_COLUMNS = {
     "silver": ("post_body",),
     "gold": ("cleaned_post_body", "cleaned_post_body_tokens"),
 }
+# Up to this many purged rows, about 200 MB of ids, the layers are rewritten without a shuffle.
+MAX_BROADCAST_IDS = 1_500_000
 
 
 class Purge(NamedTuple):
@@ -47,11 +49,15 @@ def messages_of_removed_posts(silver: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _erase(table: KeyedTable, columns: tuple[str, ...], ids: DataFrame) -> None:
+    def without_bodies(rows: DataFrame) -> DataFrame:
+        marked = rows.join(ids.withColumn("_purged", F.lit(True)), "id", "left")
+        spared = {name: F.when(F.isnull("_purged"), F.col(name)) for name in columns}
+        return marked.withColumns(spared).select(*rows.columns)
+
     holding = table.read().where(F.isnotnull(columns[0])).join(ids, "id", "left_semi")
     if not holding.isEmpty():
-        nulls = {name: F.lit(None).cast(table.schema[name].dataType) for name in columns}
-        table.upsert(holding.withColumns(nulls), new_label())
-    # Also with nothing left to erase, since an earlier purge may have stopped at this point.
+        table.rewrite(without_bodies)
+    # Also with nothing left to erase, since older versions of the rows may still hold bodies.
     table.compact()
     table.remove_own_spare_folders()
 
@@ -63,9 +69,10 @@ def purge_removed_posts(tables: Mapping[str, KeyedTable], log: DataFrame) -> Pur
     it says which posts are removed; so a purge that was cut off is completed by the next.
     """
     ids = stage(messages_of_removed_posts(tables["silver"].read(), log))
+    wanted = broadcast_up_to(ids, MAX_BROADCAST_IDS)
 
     def erase(layer: str) -> None:
-        _erase(tables[layer], BODY_COLUMNS[layer], ids)
+        _erase(tables[layer], BODY_COLUMNS[layer], wanted)
 
     run_together(log.sparkSession, partial(erase, "bronze"), partial(erase, "gold"))
     erase("silver")

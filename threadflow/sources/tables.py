@@ -7,7 +7,7 @@ retries harmless. A table has one writer at a time and needs storage with atomic
 
 import uuid
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -186,6 +186,12 @@ class KeyedTable(BatchTable):
         if self._known is not None:
             self._forget_spare()
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all folders by one that holds ``change(rows)``, with equal keys and columns."""
+        number = self.last_number() + 1
+        rows = change(self._winners(self._live_folders()))
+        self._write(rows, _folder_name(number, f"{_MERGED}{number:019d}"))
+
     def spare_folders(self) -> list[str]:
         """The folders that no new read needs, for the owner to remove in due course.
 
