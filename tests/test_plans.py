@@ -82,3 +82,14 @@ def test_the_community_filter_reaches_the_scan(archive, monkeypatch):
 def test_exploded_rows_are_not_broadcast_on_a_guess(spark):
     exploded = materialize(spark.range(1).select(F.expr("explode(sequence(1L, 9999L)) AS id")))
     assert "Broadcast" not in plan_of(spark.range(10**9).join(exploded, "id"))
+
+
+def test_comments_meet_their_polls_without_their_texts(spark, odd_dir, monkeypatch):
+    def checked_scan(rows, *arguments, **settings):
+        assert "body" not in rows.columns
+        return scan_in_order(rows, *arguments, **settings)
+
+    monkeypatch.setattr(extract, "scan_in_order", checked_scan)
+    archive = Archive(spark, odd_dir)
+    listed = extract.listings_per_poll(archive.read("forum_posts"), archive.comments())
+    assert "body" in listed.comments.columns

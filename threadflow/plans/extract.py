@@ -102,20 +102,21 @@ def listings_per_poll(
     """Both listings of every poll, with the comments as they stood at the time of that poll.
 
     Polls list recent posts, so files of older comments are skipped by their ranges of ids.
+    Versions are matched with polls and put in order without their texts.
     """
     entries = _listing_entries(distinct_snapshots(polls), POLL, settings)
     seen = _comments_under(entries, in_range_of(fetches, entries, "post_id"))
     history = in_range_of(fetches, seen, "comment_id").join(seen, "comment_id", "left_semi")
-    versions = scan_in_order(
-        drop_copies(history, FETCH), ["comment_id"], ["fetched_at"], neighbours=["fetched_at"]
-    )
+    outlines = drop_copies(history.drop(*COMMENT.names, "community"), FETCH)
+    contents = drop_copies(history.select(*FETCH, *COMMENT.names), FETCH)
+    versions = scan_in_order(outlines, ["comment_id"], ["fetched_at"], neighbours=["fetched_at"])
     at_poll_time = (
         fanout_join(versions, entries.select(*SNAPSHOT).distinct(), "post_id", "comment_id")
         .where("fetched_at <= polled_at AND (following.fetched_at <= polled_at) IS NOT TRUE")
-        .drop("previous", "following", "community")
+        .drop("previous", "following")
     )
     listed = _listed_posts(entries, polls)
-    comments = number_human_comments(at_poll_time, SNAPSHOT, settings.bot_marker)
+    comments = number_human_comments(at_poll_time, SNAPSHOT, settings.bot_marker, contents)
     return Listings(listed, comments, SNAPSHOT)
 
 

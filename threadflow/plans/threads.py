@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadflow.functions.comments import BOT_MARKER, is_human
 from threadflow.operators.trees import LINKS, number_kept, place_in_threads
-from threadflow.plans.comments import drop_placeholders
+from threadflow.plans.comments import FETCH, drop_placeholders
 from threadflow.schemas import COMMENT
 from threadflow.workspace import materialize, stage
 
@@ -41,11 +41,20 @@ def human_comments_in_order(
     return comments.where(is_human("author", bot_marker)).join(reachable.hint("merge"), key)
 
 
-def number_human_comments(comments: DataFrame, thread: Sequence[str], bot_marker: str) -> DataFrame:
-    """Like ``human_comments_in_order``, but stored, and numbered from 1 without gaps."""
+def number_human_comments(
+    comments: DataFrame, thread: Sequence[str], bot_marker: str, contents: DataFrame | None = None
+) -> DataFrame:
+    """Like ``human_comments_in_order``, but stored, and numbered from 1 without gaps.
+
+    With ``contents``, which has one row per fetch, ``comments`` needs no body, score or creation
+    time. They are looked up last, for the comments that are kept.
+    """
     marked = drop_placeholders(comments).withColumn("is_kept", is_human("author", bot_marker))
-    nodes = stage(marked.select(*thread, *LINKS, *COMMENT.names, "is_kept"))
+    carried = COMMENT.names if contents is None else ["fetched_at"]
+    nodes = stage(marked.select(*thread, *LINKS, *carried, "is_kept"))
     numbered = nodes.join(number_kept(nodes, thread).hint("merge"), [*thread, "comment_id"])
+    if contents is not None:
+        numbered = numbered.join(contents.hint("merge"), list(FETCH))
     return stage(numbered.select(*thread, "ordinal", *COMMENT.names))
 
 
