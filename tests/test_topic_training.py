@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
 
+from threadflow.jobs import models
 from threadflow.models import topic_steps, topics
 from threadflow.models.topic_training import fit_topics
 
@@ -48,3 +49,9 @@ def test_what_a_task_sends_does_not_grow_with_its_documents():
 
     (few,), (many,) = sent(2), sent(2000)
     assert few.nbytes == many.nbytes and many.sum() == pytest.approx(6000)
+
+
+def test_trends_are_learned_without_a_graph_of_the_posts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("the posts became a graph"))
+    trends = models.topic_trends(spark, odd_dir).toPandas()
+    assert len(trends) and np.allclose(trends.groupby("week").share.sum(), 1)
