@@ -55,3 +55,11 @@ def test_trends_are_learned_without_a_graph_of_the_posts(spark, odd_dir, monkeyp
     monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("the posts became a graph"))
     trends = models.topic_trends(spark, odd_dir).toPandas()
     assert len(trends) and np.allclose(trends.groupby("week").share.sum(), 1)
+
+
+def test_a_trained_model_scores_alike_after_saving(spark, corpus, tmp_path):
+    lda = fit_topics(corpus.documents, corpus.width, n_topics=3, seed=7, iterations=2)
+    model = topics.TopicModel(lda, corpus.vocabulary)
+    model.save(str(tmp_path))
+    mixes = (one.mixes(corpus) for one in (model, topics.TopicModel.load(spark, str(tmp_path))))
+    assert np.allclose(*([row.weights for row in sorted(mix.collect())] for mix in mixes))
