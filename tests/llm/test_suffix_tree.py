@@ -1,12 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import awkward_rows, documents, prose
 from tests.support import assert_rows, rows_of
+from threadflow.llm.arrays import mix, unique_hashes
 from threadflow.llm.suffix_tree import score_texts, train_suffix_tree
+from threadflow.workspace import SHUFFLE_CLEANUP
 
 
 def events(text: str | None, depth: int) -> list[tuple]:
@@ -115,3 +119,37 @@ def test_empty_tables(spark):
         score_texts(documents(spark, [(1, prose(1, 4))]), model), [(1, 5, 0, 0.0, 0.0, 0.0)]
     )
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_the_shuffles_of_training_and_scoring_do_not_pile_up_on_disk(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks.localDirsString() for file in Path(disk).rglob("shuffle_*")}
+
+    rows, earlier = [(n, prose(n, 4000)) for n in range(30)], shuffle_files()
+    docs = documents(spark, rows)
+    scores = score_texts(docs, train_suffix_tree(docs))
+    assert [row.n_tokens for row in scores.collect()] == [4001] * 30
+    left = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert left < sum(len(text) for _, text in rows) / 10
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
+def test_scoring_in_shares_gives_every_row_the_same_score(spark):
+    rows = [(n, patterned(n)) for n in range(60)] + [(0, patterned(0)), (None, None)]
+    docs = documents(spark, rows)
+    model = train_suffix_tree(docs, max_depth=2)
+    whole, in_shares = (
+        rows_of(score_texts(docs, model, size).orderBy("doc_id")) for size in (1 << 20, 200)
+    )
+    assert len(whole) == len(rows)
+    assert in_shares == [pytest.approx(row, rel=1e-12) for row in whole]
+
+
+@pytest.mark.parametrize("size", [0, 1, 1024])
+def test_hashes_that_differ_only_in_their_lowest_bits_stay_apart(size):
+    close = np.random.default_rng(1).integers(0, 300, size, np.uint64)
+    for hashes in (close, mix(close)):
+        wanted = np.unique(hashes, return_index=True, return_inverse=True)
+        assert all(map(np.array_equal, unique_hashes(hashes), wanted))

@@ -58,6 +58,26 @@ def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
+def unique_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in rising order, the first place of each, and each hash's number.
+
+    Sorting is several times faster than ``argsort``, so the places ride in the lowest bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes.take(order)
+    starts, numbers = run_starts(ordered), np.empty(len(hashes), np.int64)
+    numbers[order] = owners_of(np.diff(starts, append=len(hashes)))
+    return ordered.take(starts), order.take(starts), numbers
+
+
 def find(values: np.ndarray | pa.Array, among: np.ndarray | pa.Array) -> np.ndarray:
     """The place of each value in ``among``, or -1."""
     places = pc.index_in(pa.array(values), value_set=pa.array(among))

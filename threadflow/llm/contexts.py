@@ -1,31 +1,15 @@
-"""Count the contexts of a corpus and the tokens that follow them, one depth after the other.
+"""Count the contexts of a corpus and the tokens that follow them, one depth after the other."""
 
-A context is the few tokens before a token, and a gram is a token with its context of some depth.
-Blocks of texts ask shards about their grams, and go deeper wherever the answers leave a longer
-gram a chance to matter. Grams are spread by their whole 64-bit key, so no task holds all of them,
-nor all that follow one common word.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import GOLDEN, bounds_of, mix, number_values, ranges
+from threadflow.llm.arrays import unique_hashes
 from threadflow.llm.blocks import Blocks
-from threadflow.llm.packets import records_of, shard_order, to_shards, unpack
-from threadflow.llm.words import NON_SPACE, Texts, Words
-from threadflow.workspace import stage
-
-# The token that ends every text, and that stands before its first word.
-END = np.uint64(1)
-# A depth's plan holds those of all depths before it, so the answers are stored this often.
-DEPTHS_PER_PLAN = 4
+from threadflow.llm.descent import Descent, Grams, Tokens, gram_keys, load
+from threadflow.llm.packets import records_of, unpack
 
 COUNTS = (
     "depth int, context long, key long, count long, parent_count long, "
@@ -37,171 +21,77 @@ QUESTION = np.dtype([("key", "u8"), ("count", "i8")])
 TOTAL = np.dtype([("count", "i8"), ("reports", "?")])
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """The hashed words and end tokens of some texts; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
-
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Texts) -> "Tokens":
-        words = Words.split(texts, NON_SPACE, lower=True)
-        return cls(np.insert(words.hashes(), words.bounds[1:], END), bounds_of(words.counts + 1))
-
-    def before(self, distance: int) -> np.ndarray:
-        """For each token, the one that stands this far before it in its text."""
-        return self.shifted(self.hashes, END, distance)
-
-    def shifted(self, values: np.ndarray, opening: object, distance: int = 1) -> np.ndarray:
-        """For each token, the value of an earlier one, or ``opening`` if its text has none."""
-        earlier = np.roll(values, distance)
-        earlier[ranges(self.bounds[:-1], np.minimum(np.diff(self.bounds), distance))] = opening
-        return earlier
-
-
-def extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of grams or contexts that reach one token further back. The empty one has key 0.
-
-    A gram has the same key as the context that it forms for the next token.
-    """
-    return mix(keys * GOLDEN + tokens)
+def _own_counts(tokens: Tokens, grams: Grams) -> np.ndarray:
+    copies = np.repeat(load(tokens.arrays, "copies").astype(float), np.diff(tokens.bounds))
+    copies = copies[grams.places] if grams.depth else np.bincount(tokens.numbers, copies)
+    return records_of(QUESTION, grams.keys, np.bincount(grams.numbers, copies))
 
 
-def opening_contexts(max_depth: int) -> list[int]:
-    """The contexts of a text's first token, as Spark holds their keys."""
-    keys = [np.zeros(1, np.uint64)]
-    for _ in range(max_depth):
-        keys.append(extend(keys[-1], END))
-    return np.concatenate(keys[1:]).view(np.int64).tolist()
+def _add_up(questions: np.ndarray) -> tuple[np.ndarray, slice]:
+    _, firsts, gram = unique_hashes(np.ascontiguousarray(questions["key"]))
+    totals = records_of(TOTAL, np.bincount(gram, questions["count"])[gram], False)
+    totals["reports"][firsts] = True
+    return totals, slice(None)
 
 
-@dataclass(frozen=True)
-class Level:
-    """For each token, the key of its gram of one depth and the number of the answer to it.
+def _note_totals(tokens: Tokens, grams: Grams, packets: pa.Table) -> dict[str, np.ndarray]:
+    totals, _ = unpack(packets, TOTAL)
+    counts = totals["count"].astype(np.min_scalar_type(totals["count"].max(initial=0)))
+    # Below the root, a gram that occurs once is as good as absent.
+    counts *= counts > min(grams.depth, 1)
+    reports = np.zeros(grams.size, bool)
+    reports[grams.places[grams.firsts[totals["reports"] & (counts > 0)]]] = True
+    return {f"count {grams.depth}": grams.spread(counts), f"reports {grams.depth}": reports}
 
-    Grams that were not asked about have the last answer, which is all zeros.
-    """
 
-    keys: np.ndarray
-    numbers: np.ndarray
-    answers: np.ndarray
-
-    def __getitem__(self, field: str) -> np.ndarray:
-        return self.answers[field][self.numbers]
-
-
-@dataclass(frozen=True)
-class Descent:
-    """Asks about all grams of depths 0 and 1, then about the deeper ones that are ``wanted``."""
-
-    shards: int
-    max_depth: int
-    wanted: Callable[[Tokens, list[Level]], np.ndarray]
-
-    def questions(self, blocks: Blocks, answer: Callable, kind: np.dtype) -> list[DataFrame]:
-        """The packets of depth 1 and of each further one. ``answer(packets, depth)`` leads on."""
-        asked, heard = [blocks.apply(partial(self._ask, 1, kind))], []
-        for depth in range(1, self.max_depth):
-            if depth % DEPTHS_PER_PLAN == 0:
-                heard[-DEPTHS_PER_PLAN:] = map(stage, heard[-DEPTHS_PER_PLAN:])
-            heard.append(answer(asked[-1], depth))
-            asked.append(blocks.apply(partial(self._ask, depth + 1, kind), answers=by_depth(heard)))
-        return asked
-
-    def levels(self, tokens: Tokens, packets: pa.Table, kind: np.dtype, depth: int) -> list[Level]:
-        """Retrace a block's questions down to ``depth``, and match them with their answers."""
-        levels = []
-        for reached in range(1, depth + 1):
-            keys, numbers, asked = self._next_grams(tokens, levels)
-            answers = np.zeros(len(asked) + 1, kind)
-            sent, _ = shard_order(asked >> np.uint64(1), self.shards)
-            answers.put(sent, unpack(packets.filter(pc.equal(packets["depth"], reached)), kind)[0])
-            levels += [Level(*level, answers) for level in zip(keys, numbers)]
-        return levels
-
-    def with_shards(self, grams: DataFrame) -> DataFrame:
-        """Add the ``shard`` that is asked about each row's ``key``."""
-        return grams.withColumn("shard", (F.shiftrightunsigned("key", 1) % self.shards).cast("int"))
-
-    def _next_grams(self, tokens: Tokens, levels: list[Level]) -> tuple[np.ndarray, ...]:
-        """Per coming level, each token's key and its number among the distinct keys asked."""
-        if levels:
-            keys = extend(levels[-1].keys, tokens.before(len(levels)))[None]
-            wanted = self.wanted(tokens, levels)[None]
-        else:
-            alone = extend(np.zeros_like(tokens.hashes), tokens.hashes)
-            keys = np.stack([alone, extend(alone, tokens.before(1))])
-            wanted = np.ones(keys.shape, bool)
-        numbers = np.full(keys.shape, -1, np.int32)
-        asked, numbers[wanted] = number_values(keys[wanted])
-        return keys, numbers, asked
-
-    def _ask(
-        self,
-        depth: int,
-        kind: np.dtype,
-        block: int,
-        docs: pa.Table,
-        packets: pa.Table | None = None,
-    ) -> pa.Table:
-        tokens = Tokens.of(docs["text"])
-        _, numbers, asked = self._next_grams(tokens, self.levels(tokens, packets, kind, depth - 1))
-        copies = np.repeat(np.asarray(docs["copies"], float), np.diff(tokens.bounds))
-        counts = sum(np.bincount(level + 1, copies, len(asked) + 1) for level in numbers)
-        questions = records_of(QUESTION, asked, counts[1:])
-        return to_shards(questions, asked >> np.uint64(1), self.shards, block)
-
-
-def by_depth(answers: list[DataFrame]) -> DataFrame:
-    """The answers of depth 1 and of each further one, marked with their ``depth``."""
-    marked = (packets.withColumn("depth", F.lit(depth)) for depth, packets in enumerate(answers, 1))
-    return reduce(DataFrame.union, marked)
+def _text_count(tokens: Tokens) -> int:
+    """The uses of the contexts that open a text. As many texts open as end."""
+    return int(load(tokens.arrays, "count 0")[tokens.numbers[-1]])
 
 
-def _add_up(questions: np.ndarray) -> tuple[np.ndarray, slice]:
-    _, gram = number_values(np.ascontiguousarray(questions["key"]))
-    is_first = np.diff(np.maximum.accumulate(gram), prepend=-1) > 0
-    return records_of(TOTAL, np.bincount(gram, questions["count"])[gram], is_first), slice(None)
-
+def _may_repeat(min_count: int, tokens: Tokens, depth: int) -> np.ndarray:
+    counts = tokens.noted("count", depth - 1)
+    return tokens.shifted(counts >= min_count, _text_count(tokens) >= min_count) & (counts > 1)
 
-def _uses(tokens: Tokens, levels: list[Level]) -> np.ndarray:
-    """The count of each token's context at the next depth. As many texts open as end."""
-    return tokens.shifted(levels[-1]["count"], levels[0]["count"][-1])
 
-
-def _reported(level: Level) -> np.ndarray:
+def _reported(tokens: Tokens, depth: int) -> np.ndarray:
     """Marks one token for each gram that the block has to report."""
-    places, chosen = np.arange(len(level.keys)), np.zeros(len(level.answers), np.int64)
-    chosen[level.numbers] = places
-    return level["reports"] & (chosen[level.numbers] == places)
-
-
-def _count_rows(tokens: Tokens, levels: list[Level], min_count: int) -> pa.Table:
-    contexts = parents = np.zeros_like(tokens.hashes)
-    counts = uses = parent_uses = np.zeros(len(contexts), np.int64)
-    is_context, is_gram, tables = np.zeros(len(contexts), bool), _reported(levels[0]), []
-    reported = is_gram
-    for depth, level in enumerate(levels):
-        parent_counts, counts = counts, level["count"]
+    reports = tokens.noted("reports", depth)
+    if depth:
+        return reports
+    places, chosen = np.arange(len(reports)), np.zeros(len(tokens.words), np.int64)
+    chosen[tokens.numbers] = places
+    return reports & (chosen[tokens.numbers] == places)
+
+
+def _count_rows(max_depth: int, min_count: int, block: int, arrays: pa.Table) -> pa.Table:
+    tokens = Tokens(arrays)
+    counts = uses = parent_uses = np.zeros(len(tokens.numbers), np.int64)
+    is_context, is_gram, tables = np.zeros(len(counts), bool), _reported(tokens, 0), []
+    # The block that reports the end token also reports the contexts that open a text.
+    reported, reports_end = is_gram, is_gram[tokens.bounds[1:] - 1].any()
+    for depth in range(max_depth + 1):
+        parent_counts, counts = counts, tokens.noted("count", depth).astype(np.int64)
         if depth:
-            parents, contexts = contexts, extend(contexts, tokens.before(depth))
-            parent_uses, uses = uses, _uses(tokens, levels[:depth])
-            is_context, reported = tokens.shifted(reported, False), _reported(level)
-            # The block that reports the end token also reports the contexts that open a text.
-            is_context[0] = levels[0]["reports"][-1]
+            parent_uses, uses = uses, tokens.shifted(parent_counts, _text_count(tokens))
+            is_context, reported = tokens.shifted(reported, False), _reported(tokens, depth)
+            is_context[0] = reports_end
             is_context &= uses >= min_count
-            is_gram = reported & (counts > 1) & (uses >= min_count)
+            is_gram = reported
         rows = np.flatnonzero(is_gram | is_context)
-        rows = rows[np.argsort(contexts[rows])]
-        columns = {"depth": np.full(len(rows), depth), "context": contexts[rows].view(np.int64)}
+        history = tokens.history(rows, depth)
+        keys, contexts, parents = (
+            gram_keys(some, len(rows)).view(np.int64)
+            for some in (history, history[1:], history[1:-1])
+        )
+        columns = {"depth": np.full(len(rows), depth), "context": contexts}
         for filled, fields in (
-            (is_gram, {"key": level.keys, "count": counts, "parent_count": parent_counts}),
-            (is_context, {"parent": parents, "uses": uses, "parent_uses": parent_uses}),
+            (is_gram, {"key": keys, "count": counts[rows], "parent_count": parent_counts[rows]}),
+            (is_context, {"parent": parents, "uses": uses[rows], "parent_uses": parent_uses[rows]}),
         ):
             for name, values in fields.items():
-                columns[name] = pa.array(values[rows].view(np.int64), mask=~filled[rows])
-        tables.append(pa.table(columns))
+                columns[name] = pa.array(values, mask=~filled[rows])
+        tables.append(pa.table(columns).take(np.argsort(contexts)))
     return pa.concat_tables(tables)
 
 
@@ -214,15 +104,7 @@ def count_contexts(docs: DataFrame, shards: int, max_depth: int, min_count: int)
     """
     # No token follows a context repeatedly that is used only once.
     min_count = max(min_count, 2)
-
-    def may_repeat(tokens: Tokens, levels: list[Level]) -> np.ndarray:
-        return (_uses(tokens, levels) >= min_count) & (levels[-1]["count"] > 1)
-
-    def report(block: int, rows: pa.Table, packets: pa.Table) -> pa.Table:
-        tokens = Tokens.of(rows["text"])
-        return _count_rows(tokens, descent.levels(tokens, packets, TOTAL, max_depth), min_count)
-
-    blocks, descent = Blocks.deal(docs, shards), Descent(shards, max_depth, may_repeat)
-    totals = partial(blocks.answer, kind=QUESTION, reply=_add_up)
-    asked = descent.questions(blocks, lambda packets, _: totals(packets), TOTAL)
-    return blocks.apply(report, COUNTS, by_depth([*map(totals, asked)]))
+    texts = Blocks.deal(docs, shards)
+    descent = Descent(shards, partial(_may_repeat, min_count), _own_counts, _note_totals)
+    counted = descent.run(texts, max_depth, lambda asked, _: texts.answer(asked, QUESTION, _add_up))
+    return Blocks(counted, shards).apply(partial(_count_rows, max_depth, min_count), COUNTS)

@@ -10,6 +10,7 @@ storage. A token's log probability is the root's plus what each retained node on
 changes about it, so scoring looks these changes up depth by depth and adds them.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,31 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import find, number_values, segment_sums
+from threadflow.llm.arrays import segment_sums, unique_hashes
 from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count, repeat_copies
 from threadflow.llm.columns import Columns, ids_and_texts
-from threadflow.llm.contexts import (
-    QUESTION,
-    Descent,
-    Level,
-    Tokens,
-    by_depth,
-    count_contexts,
-    opening_contexts,
-)
+from threadflow.llm.contexts import count_contexts
+from threadflow.llm.descent import Descent, Grams, Tokens, load, opening_contexts
 from threadflow.llm.packets import PACKETS, deliver, pack, records_of, unpack
 from threadflow.sources.tables import write_table
-from threadflow.workspace import new_folder, releasing_stages, stage
+from threadflow.workspace import (
+    new_folder,
+    releasing_shuffles,
+    releasing_stages,
+    scratch_folder,
+    stage,
+    task_count,
+)
 
 SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, "
     "mean_depth double, copies long"
 )
 
-# Whether a retained node keeps the gram's last token, and whether the gram is a retained node.
-PRESENCE = np.dtype([("kept", "?"), ("retained", "?")])
-# Also what the gram adds to a score in both roles, and a single token's overall count.
-ANSWER = np.dtype([*PRESENCE.descr, ("change", "f8"), ("overall", "i8")])
+# Whether a retained node keeps the gram's last token, whether the gram is a retained node, and what
+# it adds to a score in both roles.
+ANSWER = np.dtype([("kept", "?"), ("retained", "?"), ("change", "f8")])
+# A single token also has its overall count. It passes for kept if a deeper node could keep it.
+ROOT_ANSWER = np.dtype([*ANSWER.descr, ("overall", "i8")])
+# A corpus of more blocks than tasks is scored in this many shares, which use the disk in turn.
+SHARES = 2
+
+_PER_TEXT = ("doc_id", "no_id", "copies", "lengths", "n_known", "base_score", "changes", "depths")
 
 
 @dataclass(frozen=True)
@@ -101,14 +107,14 @@ def _gram_table(
     vocabulary: DataFrame, weighted: DataFrame, retained: DataFrame, max_depth: int
 ) -> DataFrame:
     """A node adds its back-off to any token's score. A kept token takes that back for its own."""
-    kept = weighted.where("key IS NOT NULL").join(retained, ["depth", "context"])
+    kept = weighted.where("key IS NOT NULL").join(retained.drop("depth"), "context")
     inner = retained.where(~F.col("context").isin(opening_contexts(max_depth)))
     change = "log10(own / inherited) + scale - back_off"
     return (
-        vocabulary.selectExpr("depth", "key", "true", "false", "0D", "count")
+        vocabulary.selectExpr("depth", "key", "count > 1", "false", "0D", "count")
         .union(kept.selectExpr("depth", "key", "true", "false", change, "0L"))
         .union(inner.selectExpr("depth - 1", "context", "false", "true", "back_off", "0L"))
-        .toDF("depth", "key", *ANSWER.names)
+        .toDF("depth", "key", *ROOT_ANSWER.names)
     )
 
 
@@ -138,8 +144,9 @@ def train_suffix_tree(
         "own": F.col("count") - discount,
         "inherited": F.col("parent_count") + F.when(F.col("depth") == 1, 1).otherwise(-discount),
     }
-    with releasing_stages():
-        counts = stage(count_contexts(docs, shards, max_depth, min_count))
+    with releasing_shuffles(spark), releasing_stages(), scratch_folder(spark, "counts") as folder:
+        with releasing_stages():
+            counts = write_table(count_contexts(docs, shards, max_depth, min_count), folder)
         vocabulary = counts.where("depth = 0")
         weighted = counts.where("depth > 0").withColumns(weights)
         tokens, words = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
@@ -155,10 +162,43 @@ def train_suffix_tree(
 
 
 def _look_up(questions: np.ndarray, grams: pa.Table, kind: np.dtype) -> np.ndarray:
-    """For each question, the sum of its gram's rows; zeros for a gram without any."""
-    keys, gram = number_values(grams["key"].to_numpy().view(np.uint64))
+    """For each key in question, the sum of its gram's rows; zeros for a gram without any."""
+    if not len(grams):
+        return np.zeros(len(questions), kind)
+    keys, _, gram = unique_hashes(grams["key"].to_numpy().view(np.uint64))
     sums = (np.bincount(gram, grams[name].to_numpy(), len(keys) + 1) for name in kind.names)
-    return records_of(kind, *sums).take(find(np.ascontiguousarray(questions["key"]), keys))
+    places = np.searchsorted(keys, questions)
+    places = np.where(keys.take(places, mode="clip") == questions, places, len(keys))
+    return records_of(kind, *sums).take(places)
+
+
+def _note_answers(root_total: int, tokens: Tokens, grams: Grams, packets: pa.Table) -> Columns:
+    def total(values: np.ndarray) -> np.ndarray:
+        return segment_sums(tokens.each(values, grams.depth), tokens.bounds)
+
+    answers, _ = unpack(packets, ANSWER if grams.depth else ROOT_ANSWER)
+    retained = grams.spread(answers["retained"])
+    notes = {
+        f"kept {grams.depth}": grams.spread(answers["kept"]),
+        f"retained {grams.depth}": retained,
+        "changes": total(grams.spread(answers["change"])),
+        "depths": total(retained),
+    }
+    if not grams.depth:
+        overall = grams.spread(answers["overall"])
+        notes["n_known"] = total(overall > 0)
+        notes["base_score"] = total(np.log10((overall + 1) / root_total))
+    return notes
+
+
+def _scores(openings: tuple[float, ...], block: int, arrays: pa.Table) -> Columns:
+    texts = {name: load(arrays, name) for name in _PER_TEXT}
+    return texts | {
+        "doc_id": pa.array(texts["doc_id"], mask=texts["no_id"]),
+        "n_tokens": texts["lengths"],
+        "score": texts["base_score"] + sum(openings) + texts["changes"],
+        "mean_depth": (len(openings) + texts["depths"]) / texts["lengths"],
+    }
 
 
 def score_texts(
@@ -173,45 +213,39 @@ def score_texts(
     A null or empty text is just an end token. Every row gets a result of its own, also with a
     null or repeated id, and an empty table gives an empty result.
     """
-    docs = ids_and_texts(docs)
-    count = busy_block_count(docs, block_bytes)
-    openings, root_total, max_depth = model.openings, model.root_total, model.max_depth
-
-    def may_be_stored(tokens: Tokens, levels: list[Level]) -> np.ndarray:
-        depth, retained = len(levels), levels[-1]["retained"]
-        may_be_kept = tokens.shifted(retained, depth <= len(openings)) & levels[-1]["kept"]
+    spark, docs = docs.sparkSession, ids_and_texts(docs)
+    all_blocks = busy_block_count(docs, block_bytes)
+    shares = SHARES if all_blocks > task_count(spark) else 1
+    count = math.ceil(all_blocks / shares)
+    openings, max_depth = model.openings, model.max_depth
+
+    def may_be_stored(tokens: Tokens, depth: int) -> np.ndarray:
+        kept, retained = (tokens.noted(name, depth - 1) for name in ("kept", "retained"))
+        may_be_kept = tokens.shifted(retained, depth <= len(openings)) & kept
         return may_be_kept | retained & (depth < max_depth)
 
-    def answer(kind: np.dtype, packets: DataFrame, depth: int) -> DataFrame:
+    def answer(packets: DataFrame, depth: int) -> DataFrame:
+        kind = ANSWER if depth else ROOT_ANSWER
+
         def reply(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
-            questions, askers = unpack(asked, QUESTION)
+            questions, askers = unpack(asked, np.dtype(np.uint64))
             return pack(_look_up(questions, stored, kind), askers, key[0].as_py(), count)
 
-        stored = model.table.where(F.greatest("depth", F.lit(1)) == depth)
-        stored = descent.with_shards(stored.select("key", *kind.names)).groupBy("shard")
+        stored = model.table.where(F.col("depth") == depth).select("key", *kind.names)
+        stored = descent.with_shards(stored).groupBy("shard")
         asked = deliver(packets, "shard", descent.shards).groupBy("shard")
         return deliver(asked.cogroup(stored).applyInArrow(reply, PACKETS), "block", count)
 
-    def score(block: int, rows: pa.Table, packets: pa.Table) -> Columns:
-        tokens = Tokens.of(rows["text"])
-        levels = descent.levels(tokens, packets, ANSWER, max_depth)
-        total = partial(segment_sums, bounds=tokens.bounds)
-        n_tokens, overall = np.diff(tokens.bounds), levels[0]["overall"]
-        base_score = total(np.log10((overall + 1) / root_total))
-        depths = len(openings) + sum(total(level["retained"]) for level in levels)
-        return {
-            "doc_id": rows["doc_id"],
-            "n_tokens": n_tokens,
-            "n_known": total(overall > 0),
-            "base_score": base_score,
-            "score": base_score + sum(openings) + sum(total(level["change"]) for level in levels),
-            "mean_depth": depths / n_tokens,
-            "copies": rows["copies"],
-        }
+    def score(share: int) -> DataFrame:
+        # Blocks are dealt by the remainder of the same hash, so shares go by its upper half.
+        some = docs.where(F.shiftrightunsigned(F.xxhash64(*docs.columns), 32) % shares == share)
+        with releasing_shuffles(spark), releasing_stages():
+            arrays = descent.run(Blocks.deal(some, count), max_depth, answer)
+            sums = arrays.where(F.col("name").isin(*_PER_TEXT))
+            sums = write_table(sums, new_folder(spark, "sums"))
+        return Blocks(sums, count).apply(partial(_scores, openings), SCORES)
 
+    hear = partial(_note_answers, model.root_total)
     # A shard takes its part of the questions and of the table, so the larger sets their number.
-    descent = Descent(max(count, model.shards), max_depth, may_be_stored)
-    blocks = Blocks.deal(docs, count)
-    asked = descent.questions(blocks, partial(answer, PRESENCE), PRESENCE)
-    answers = [answer(ANSWER, packets, depth) for depth, packets in enumerate(asked, 1)]
-    return repeat_copies(blocks.apply(score, SCORES, by_depth(answers)))
+    descent = Descent(max(count, model.shards), may_be_stored, lambda _, grams: grams.keys, hear)
+    return repeat_copies(reduce(DataFrame.union, map(score, range(shares))))

@@ -15,6 +15,7 @@ from threadflow.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _changing_settings = threading.Lock()
 _staged: ContextVar[list[Folder] | None] = ContextVar("staged", default=None)
@@ -94,6 +95,31 @@ def releasing_stages() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, unless the user has set otherwise.
+
+    By default they stay on disk until a garbage collection happens to find their plan unused.
+    """
+    if unset := spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder, which is removed when the block ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        Folder(spark, path).remove()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Briefly apply the settings that the user has not made, for a stream or cache to copy."""
