@@ -1,6 +1,8 @@
 """Topic training gives MLlib's model without moving documents. All posts are made up."""
 
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -63,3 +65,34 @@ def test_a_trained_model_scores_alike_after_saving(spark, corpus, tmp_path):
     model.save(str(tmp_path))
     mixes = (one.mixes(corpus) for one in (model, topics.TopicModel.load(spark, str(tmp_path))))
     assert np.allclose(*([row.weights for row in sorted(mix.collect())] for mix in mixes))
+
+
+def _sums(state: list[tuple]) -> np.ndarray:
+    return np.hstack([sums for first_term, sums in state if first_term is not None])
+
+
+def test_a_step_holds_no_number_per_entry_and_topic():
+    n_topics, n_documents, width = 20, 500, 400
+    documents = [(range(width), [1.0] * width)] * n_documents
+    state = list(topic_steps.start((n_topics, width), 7, 0, documents))
+    tracemalloc.start()
+    state = list(topic_steps.step(SimpleNamespace(value=_sums(state)), state))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(_sums(state).sum(axis=0), n_documents)
+    assert peak_bytes < n_topics * n_documents * width
+
+
+def test_the_sizes_of_chunks_and_tiles_do_not_change_the_sums(monkeypatch):
+    documents = [(range(n % 7, n % 7 + n % 9 + 1), [n + 1.0] * (n % 9 + 1)) for n in range(450)]
+
+    def learn() -> np.ndarray:
+        state = list(topic_steps.start((3, 20), 7, 0, documents))
+        for _ in range(3):
+            state = list(topic_steps.step(SimpleNamespace(value=_sums(state)), state))
+        return _sums(state)
+
+    wanted = learn()
+    monkeypatch.setattr(topic_steps, "ENTRIES_PER_CHUNK", 600)
+    monkeypatch.setattr(topic_steps, "ENTRIES_PER_TILE", 8)
+    assert np.allclose(learn(), wanted, rtol=1e-12)

@@ -1,7 +1,9 @@
 """One task's share of a step of expectation-maximization for a topic model.
 
-A chunk of documents is a tuple of four arrays: the number of entries of each document, the term
-and the count of each entry, and the tokens that each topic (row) explains in each document.
+An entry is the count of one term in one document. A chunk of documents is a tuple of its entries
+tiled by document, the same entries tiled by term, and the tokens that each topic (column) explains
+in each document. A tile holds owners with equally many entries, so a step is a few matrix products
+per tile, and never stores or scatters a number per entry and topic.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +13,9 @@ import numpy as np
 
 # The concentration of both Dirichlet priors.
 PRIOR = 1.1
-DOCUMENTS_PER_CHUNK = 500
+DOCUMENTS_PER_DRAW = 100
+ENTRIES_PER_CHUNK = 1 << 19
+ENTRIES_PER_TILE = 1 << 12
 TERMS_PER_SLICE = 8192
 
 
@@ -22,13 +26,28 @@ def _draw(state: int, size: int) -> tuple[np.ndarray, int]:
     return ((states[::2] >> 22 << 27) + (states[1::2] >> 21)) / 2**53, int(states[-1])
 
 
-def _assign(chunk: tuple, chances: np.ndarray, by_term: np.ndarray) -> tuple:
-    """Split each entry's count among the topics, and add it up by document and ``by_term``."""
-    lengths, terms, counts = chunk[:3]
-    chances *= counts / chances.sum(axis=0)
-    for total, shares in zip(by_term, chances):
-        np.add.at(total, terms, shares)
-    return lengths, terms, counts, np.add.reduceat(chances, lengths.cumsum() - lengths, axis=1)
+def _tiled(owners: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> tuple:
+    """The shape of each tile, then the owners, partners and counts of all tiles end to end."""
+    sizes = np.bincount(owners)
+    order = np.argsort(sizes[owners] << 32 | owners, kind="stable")
+    used, shapes = np.flatnonzero(sizes), []
+    for size, n_owners in np.column_stack(np.unique_counts(sizes[used])).tolist():
+        most = max(ENTRIES_PER_TILE // size, 1)
+        shapes += [(min(most, n_owners - first), size) for first in range(0, n_owners, most)]
+    arrays = used[np.argsort(sizes[used], kind="stable")], partners[order], counts[order]
+    return shapes, *(values.astype(np.min_scalar_type(values.max())) for values in arrays)
+
+
+def _add_explained(tiles: tuple, own: np.ndarray, other: np.ndarray, sums: np.ndarray) -> None:
+    """Split each count among the topics by the product of both weights, and add it to its owner."""
+    shapes, owners, partners, counts = tiles
+    weights, row, entry = own.take(owners, axis=0), 0, 0
+    for n_owners, size in shapes:
+        entries, mine = slice(entry, entry + n_owners * size), weights[row : row + n_owners, None]
+        theirs = other.take(partners[entries].reshape(n_owners, size), axis=0)
+        mine *= counts[entries].reshape(n_owners, 1, size) / (mine @ theirs.mT) @ theirs
+        row, entry = row + n_owners, entries.stop
+    sums[owners] += weights
 
 
 def _slices(by_term: np.ndarray) -> Iterator[tuple]:
@@ -36,32 +55,48 @@ def _slices(by_term: np.ndarray) -> Iterator[tuple]:
         yield first, by_term[:, first : first + TERMS_PER_SLICE]
 
 
+def _as_chunk(draws: list[tuple]) -> tuple:
+    lengths, terms, counts, by_document = map(np.concatenate, zip(*draws))
+    documents = np.arange(len(lengths)).repeat(lengths)
+    return _tiled(documents, terms, counts), _tiled(terms, documents, counts), by_document
+
+
 def start(shape: tuple[int, int], seed: int, task: int, documents: Iterable) -> Iterator[tuple]:
     """Assign (terms, counts) to topics at random.
 
     Gives (None, chunk) for the documents, then (first term, sums) for each slice of the terms.
     """
     by_term, state = np.zeros(shape), ((seed + task) ^ 0x5DEECE66D) % 2**48
-    for some in batched(documents, DOCUMENTS_PER_CHUNK):
+    draws, n_entries = [], 0
+    for some in batched(documents, DOCUMENTS_PER_DRAW):
         lengths = np.array([len(terms) for terms, _ in some])
         terms, counts = (np.fromiter(chain.from_iterable(side), np.int32) for side in zip(*some))
-        counts = counts.astype(np.min_scalar_type(counts.max()))
         drawn, state = _draw(state, len(terms) * shape[0])
         chances = np.ascontiguousarray(drawn.reshape(len(terms), -1).T)
-        yield None, _assign((lengths, terms, counts), chances, by_term)
+        chances *= counts / chances.sum(axis=0)
+        for total, shares in zip(by_term, chances):
+            np.add.at(total, terms, shares)
+        by_document = np.add.reduceat(chances, lengths.cumsum() - lengths, axis=1)
+        draws.append((lengths, terms, counts, by_document.T.copy()))
+        n_entries += len(terms)
+        if n_entries >= ENTRIES_PER_CHUNK:
+            yield None, _as_chunk(draws)
+            draws, n_entries = [], 0
+    if draws:
+        yield None, _as_chunk(draws)
     yield from _slices(by_term)
 
 
 def step(shared_sums, earlier: Iterable[tuple]) -> Iterator[tuple]:
     """Assign all entries anew, given the broadcast sums of all tasks' ``earlier`` results."""
-    topics = shared_sums.value + (PRIOR - 1)
-    topics /= topics.sum(axis=1, keepdims=True)
+    topics = np.add(shared_sums.value.T, PRIOR - 1, order="C")
+    topics /= topics.sum(axis=0)
     by_term = np.zeros(topics.shape)
     for first_term, chunk in earlier:
         if first_term is None:
-            lengths, terms, _, by_document = chunk
-            chances = np.empty((len(topics), len(terms)))
-            for row, topic, mix in zip(chances, topics, by_document + (PRIOR - 1)):
-                np.multiply(topic.take(terms), mix.repeat(lengths), out=row)
-            yield None, _assign(chunk, chances, by_term)
-    yield from _slices(by_term)
+            document_tiles, term_tiles, by_document = chunk
+            mixes, by_document = by_document + (PRIOR - 1), np.zeros(by_document.shape)
+            _add_explained(document_tiles, mixes, topics, by_document)
+            _add_explained(term_tiles, topics, mixes, by_term)
+            yield None, (document_tiles, term_tiles, by_document)
+    yield from _slices(by_term.T)
