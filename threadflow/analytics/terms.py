@@ -1,5 +1,7 @@
 """Term statistics: frequencies, vocabulary, keywords, phrases and trends."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -39,10 +41,21 @@ def post_terms(posts: DataFrame, stop_words: WordList) -> DataFrame:
     return with_terms(latest_posts(posts), "selftext", stop_words)
 
 
-def term_counts(posts: DataFrame, stop_words: WordList) -> DataFrame:
-    """How often (``tf``) each post uses each term, stored for repeated reading."""
-    uses = post_terms(posts, stop_words).select("post_id", each_token("terms").alias("term"))
-    return materialize(uses.groupBy("post_id", "term").agg(F.count("*").alias("tf")))
+def term_counts(
+    posts: DataFrame, stop_words: WordList, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """How often (``tf``) each post uses each term, stored for repeated reading.
+
+    Each post counts the runs of its own sorted terms, so no task holds a table of all its posts.
+    """
+    ends = "transform(terms, (term, i) -> if(term = get(terms, i + 1), NULL, i))"
+    run = "struct(terms[at] AS term, bigint(at - nvl(get(ends, i - 1), -1)) AS tf)"
+    return store(
+        post_terms(posts, stop_words)
+        .selectExpr("post_id", "sort_array(terms) AS terms")
+        .selectExpr("*", f"array_compact({ends}) AS ends")
+        .selectExpr("post_id", f"inline(transform(ends, (at, i) -> {run}))")
+    )
 
 
 def vocabulary(counts: DataFrame, min_posts: int = 2) -> DataFrame:

@@ -20,12 +20,17 @@ from threadflow.sources.archive import Archive
 from threadflow.sources.files import Folder
 from threadflow.sources.tables import write_table
 from threadflow.streaming.scoring import PredictedSentiment
-from threadflow.workspace import output_folder, run_together
+from threadflow.workspace import output_folder, run_together, stage
 
 # Posts created before this time train the hot-post model.
 TRAIN_BEFORE = datetime(2025, 3, 24, tzinfo=UTC)
 
 
+def _term_counts(archive: Archive) -> DataFrame:
+    """As Parquet, which holds so many narrow rows in far less space than a checkpoint."""
+    return term_counts(archive.posts(), archive.stop_words(), stage)
+
+
 def topic_model_terms(
     spark: SparkSession,
     data_dir: str,
@@ -35,14 +40,14 @@ def topic_model_terms(
 ) -> DataFrame:
     """Learn topics from the posts, save the model and describe each topic by its leading terms."""
     archive = Archive(spark, data_dir)
-    corpus = Corpus.learn(term_counts(archive.posts(), archive.stop_words()))
+    corpus = Corpus.learn(_term_counts(archive))
     model = TopicModel.fit(corpus, n_topics, seed)
     model.save(f"{output_folder(spark, out_dir)}/topic_model")
     return model.leading_terms()
 
 
 def _topic_mixes(archive: Archive, out_dir: str | None, model_dir: str | None) -> DataFrame:
-    counts = term_counts(archive.posts(), archive.stop_words())
+    counts = _term_counts(archive)
     if model_dir:
         model = TopicModel.load(archive.spark, model_dir)
         return model.mixes(model.encode(counts))
@@ -75,7 +80,7 @@ def topic_count_selection(
 ) -> DataFrame:
     """Compare topic models of several sizes by held-out perplexity and choose the best."""
     archive = Archive(spark, data_dir)
-    return topics.compare_sizes(term_counts(archive.posts(), archive.stop_words()), sizes, seed)
+    return topics.compare_sizes(_term_counts(archive), sizes, seed)
 
 
 def sentiment_classifier(
