@@ -56,16 +56,18 @@ class Corpus:
     @classmethod
     def encode(cls, counts: DataFrame, terms: DataFrame, width: int) -> "Corpus":
         """The corpus over a given vocabulary. Posts without any of its terms are left out."""
+        # Id and count share a number, which Spark collects and sorts much faster than a struct.
         entries = (
             counts_by_term_id(counts, terms)
-            .repartition(task_count(counts.sparkSession), "post_id")
             .groupBy("post_id")
             .agg(
                 F.expr("int(sum(tf)) AS n_tokens"),
-                F.expr("sort_array(collect_list(struct(term_id, tf))) AS entries"),
+                F.expr("sort_array(collect_list(shiftleft(bigint(term_id), 32) + tf)) AS entries"),
             )
+            .repartition(task_count(counts.sparkSession), "post_id")
         )
-        features = _sparse_vector(width, "entries.term_id", "entries.tf")
+        ids = "transform(entries, entry -> shiftright(entry, 32))"
+        features = _sparse_vector(width, ids, f"transform(entries, entry -> entry % {2**32})")
         return cls(terms, width, materialize(entries.select("post_id", "n_tokens", features)))
 
 
