@@ -144,7 +144,8 @@ def test_scoring_in_shares_gives_every_row_the_same_score(spark):
         rows_of(score_texts(docs, model, size).orderBy("doc_id")) for size in (1 << 20, 200)
     )
     assert len(whole) == len(rows)
-    assert in_shares == [pytest.approx(row, rel=1e-12) for row in whole]
+    for one, other in zip(in_shares, whole, strict=True):
+        assert one[0] == other[0] and one[1:] == pytest.approx(other[1:], rel=1e-12)
 
 
 @pytest.mark.parametrize("size", [0, 1, 1024])
