@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import awkward_rows, documents, prose
 from tests.support import assert_rows, rows_of
 from threadflow.llm.arrays import mix, unique_hashes
+from threadflow.llm.blocks import busy_block_count, count_blocks
 from threadflow.llm.suffix_tree import score_texts, train_suffix_tree
 from threadflow.workspace import SHUFFLE_CLEANUP
 
@@ -148,6 +149,28 @@ def test_scoring_in_shares_gives_every_row_the_same_score(spark):
         assert one[0] == other[0] and one[1:] == pytest.approx(other[1:], rel=1e-12)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
+def test_packets_follow_the_text_and_not_the_square_of_the_tasks(spark, monkeypatch, block_bytes):
+    docs, counts = documents(spark, [(n, patterned(n)) for n in range(200)]), {}
+    for tasks in (1, 8, 200, 2000):
+        monkeypatch.setattr("threadflow.llm.blocks.task_count", lambda _, tasks=tasks: tasks)
+        counts[tasks] = busy_block_count(docs, block_bytes)
+    full = count_blocks(docs, block_bytes)
+    assert (counts[1], counts[8]) == (full, max(full, 8))
+    assert full < counts[200] == counts[2000]
+    assert counts[2000] ** 2 <= 128 * full
+
+
+def test_thousands_of_grams_from_hundreds_of_copies_take_a_few_rows_per_shard(spark):
+    texts = [" ".join(f"w{n}" for n in range(700))] * 300 + ["w1 w0", "w5", None]
+    model = train_suffix_tree(documents(spark, enumerate(texts)), max_depth=2)
+    assert model.table.count() <= 13 * model.shards
+    plain, probes = PlainTree(texts, 2), texts[-4:]
+    found = rows_of(score_texts(documents(spark, enumerate(probes)), model).orderBy("doc_id"))
+    for row, text in zip(found, probes, strict=True):
+        assert row[1:] == pytest.approx(plain.score(text), rel=1e-9)
+
+
 @pytest.mark.parametrize("size", [0, 1, 1024])
 def test_hashes_that_differ_only_in_their_lowest_bits_stay_apart(size):
     close = np.random.default_rng(1).integers(0, 300, size, np.uint64)

@@ -73,9 +73,10 @@ def unique_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered = hashes.take(order)
-    starts, numbers = run_starts(ordered), np.empty(len(hashes), np.int64)
-    numbers[order] = owners_of(np.diff(starts, append=len(hashes)))
-    return ordered.take(starts), order.take(starts), numbers
+    starts, numbers = run_starts(ordered), np.zeros(len(hashes), np.min_scalar_type(len(hashes)))
+    numbers[starts[1:]] = 1
+    numbers[order] = np.cumsum(numbers, dtype=numbers.dtype)
+    return ordered.take(starts), order.take(starts), numbers.astype(np.int64)
 
 
 def find(values: np.ndarray | pa.Array, among: np.ndarray | pa.Array) -> np.ndarray:

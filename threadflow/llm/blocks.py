@@ -23,6 +23,8 @@ from threadflow.workspace import task_count
 BLOCK_BYTES = 8 << 20
 # What a row weighs besides its text, so that short texts do not make blocks of endless rows.
 ROW_BYTES = 256
+# Blocks shrink to feed idle tasks only while a full one's text yields at most so many packets.
+PACKETS_PER_FULL_BLOCK = 128
 
 
 def count_blocks(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYTES) -> int:
@@ -32,8 +34,14 @@ def count_blocks(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYTES)
 
 
 def busy_block_count(rows: DataFrame, block_bytes: int, row_bytes: int = ROW_BYTES) -> int:
-    """Like ``count_blocks``, but enough to occupy the cluster."""
-    return max(count_blocks(rows, block_bytes, row_bytes), task_count(rows.sparkSession))
+    """Like ``count_blocks``, but more to occupy the cluster, as far as the text is worth it.
+
+    Every block sends a packet to as many shards as there are blocks. A block for each task would
+    make the packets grow with the square of the tasks, however little text there is.
+    """
+    full = count_blocks(rows, block_bytes, row_bytes)
+    worthwhile = math.isqrt(full * PACKETS_PER_FULL_BLOCK)
+    return max(full, min(worthwhile, task_count(rows.sparkSession)))
 
 
 def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,25 +6,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from threadflow.llm.arrays import unique_hashes
+from threadflow.llm.arrays import run_starts, unique_hashes
 from threadflow.llm.blocks import Blocks
-from threadflow.llm.descent import Descent, Grams, Tokens, gram_keys, load
+from threadflow.llm.columns import Columns
+from threadflow.llm.descent import ARRAYS, Descent, Grams, Tokens, gram_keys, load, store
 from threadflow.llm.packets import records_of, unpack
 
-COUNTS = (
-    "depth int, context long, key long, count long, parent_count long, "
-    "parent long, uses long, parent_uses long"
-)
-
 QUESTION = np.dtype([("key", "u8"), ("count", "i8")])
 # A gram's count in the whole corpus, and whether this block is the one to report it.
 TOTAL = np.dtype([("count", "i8"), ("reports", "?")])
 
 
 def _own_counts(tokens: Tokens, grams: Grams) -> np.ndarray:
-    copies = np.repeat(load(tokens.arrays, "copies").astype(float), np.diff(tokens.bounds))
-    copies = copies[grams.places] if grams.depth else np.bincount(tokens.numbers, copies)
-    return records_of(QUESTION, grams.keys, np.bincount(grams.numbers, copies))
+    """Sorting counts every place once. Only those that stand for more are traced to their key."""
+    copies = load(tokens.arrays, "copies")
+    copies = np.repeat(copies.astype(np.min_scalar_type(copies.max())), np.diff(tokens.bounds))
+    copies = copies.take(grams.places) if grams.depth else np.bincount(tokens.numbers, copies)
+    keys, repeated = np.sort(grams.keys), np.flatnonzero(copies > 1)
+    starts = run_starts(keys)
+    keys, counts = keys.take(starts), np.diff(starts, append=len(keys))
+    again, _, numbers = unique_hashes(grams.keys.take(repeated))
+    more = np.bincount(numbers, copies.take(repeated) - 1)
+    counts[np.searchsorted(keys, again)] += more.astype(np.int64)
+    return records_of(QUESTION, keys, counts)
 
 
 def _add_up(questions: np.ndarray) -> tuple[np.ndarray, slice]:
@@ -39,8 +43,7 @@ def _note_totals(tokens: Tokens, grams: Grams, packets: pa.Table) -> dict[str, n
     counts = totals["count"].astype(np.min_scalar_type(totals["count"].max(initial=0)))
     # Below the root, a gram that occurs once is as good as absent.
     counts *= counts > min(grams.depth, 1)
-    reports = np.zeros(grams.size, bool)
-    reports[grams.places[grams.firsts[totals["reports"] & (counts > 0)]]] = True
+    reports = grams.mark_once(totals["reports"] & (counts > 0))
     return {f"count {grams.depth}": grams.spread(counts), f"reports {grams.depth}": reports}
 
 
@@ -64,47 +67,49 @@ def _reported(tokens: Tokens, depth: int) -> np.ndarray:
     return reports & (chosen[tokens.numbers] == places)
 
 
-def _count_rows(max_depth: int, min_count: int, block: int, arrays: pa.Table) -> pa.Table:
-    tokens = Tokens(arrays)
-    counts = uses = parent_uses = np.zeros(len(tokens.numbers), np.int64)
-    is_context, is_gram, tables = np.zeros(len(counts), bool), _reported(tokens, 0), []
+def _report_counts(max_depth: int, min_count: int, block: int, arrays: pa.Table) -> Columns:
+    tokens, parts = Tokens(arrays), []
+    counts = uses = tokens.noted("count", 0)
+    parent_counts = parent_uses = np.zeros_like(counts)
+    is_context = is_gram = _reported(tokens, 0)
     # The block that reports the end token also reports the contexts that open a text.
-    reported, reports_end = is_gram, is_gram[tokens.bounds[1:] - 1].any()
+    reports_end, texts = is_gram[tokens.bounds[1:] - 1].any(), _text_count(tokens)
     for depth in range(max_depth + 1):
-        parent_counts, counts = counts, tokens.noted("count", depth).astype(np.int64)
         if depth:
-            parent_uses, uses = uses, tokens.shifted(parent_counts, _text_count(tokens))
-            is_context, reported = tokens.shifted(reported, False), _reported(tokens, depth)
+            parent_counts, counts = counts, tokens.noted("count", depth).astype(counts.dtype)
+            parent_uses, uses = uses, tokens.shifted(parent_counts, texts)
+            is_context, is_gram = tokens.shifted(is_gram, False), _reported(tokens, depth)
             is_context[0] = reports_end
             is_context &= uses >= min_count
-            is_gram = reported
         rows = np.flatnonzero(is_gram | is_context)
         history = tokens.history(rows, depth)
         keys, contexts, parents = (
-            gram_keys(some, len(rows)).view(np.int64)
-            for some in (history, history[1:], history[1:-1])
+            gram_keys(some, len(rows)) for some in (history, history[1:], history[1:-1])
         )
-        columns = {"depth": np.full(len(rows), depth), "context": contexts}
+        depths = np.full(len(rows), depth, np.min_scalar_type(max_depth))
+        parts.append({"depth": depths, "context": contexts})
         for filled, fields in (
             (is_gram, {"key": keys, "count": counts[rows], "parent_count": parent_counts[rows]}),
             (is_context, {"parent": parents, "uses": uses[rows], "parent_uses": parent_uses[rows]}),
         ):
-            for name, values in fields.items():
-                columns[name] = pa.array(values, mask=~filled[rows])
-        tables.append(pa.table(columns).take(np.argsort(contexts)))
-    return pa.concat_tables(tables)
+            parts[-1] |= {name: values * filled[rows] for name, values in fields.items()}
+    entries = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    order = np.argsort(entries["context"])
+    return store(block, {name: values.take(order) for name, values in entries.items()})
 
 
 def count_contexts(docs: DataFrame, shards: int, max_depth: int, min_count: int) -> DataFrame:
     """All contexts that precede ``min_count`` tokens, and the tokens that follow them repeatedly.
 
-    One row of each ``context`` has its ``uses``, its ``parent``, which lacks its oldest token, and
-    the ``parent_uses``. A row with a ``key`` has a token's ``count`` after the context and its
-    ``parent_count`` after the parent. The rows of depth 0 count every token of the vocabulary.
+    The ``ARRAYS`` of each block hold entries by rising ``context``. One entry of each context has
+    its ``uses``, its ``parent``, which lacks its oldest token, and the ``parent_uses``. An entry
+    with a ``key`` has a token's ``count`` after the context and its ``parent_count`` after the
+    parent. All else is zero. The entries of ``depth`` 0 count every token of the vocabulary, and
+    share the uses of the root.
     """
     # No token follows a context repeatedly that is used only once.
     min_count = max(min_count, 2)
     texts = Blocks.deal(docs, shards)
     descent = Descent(shards, partial(_may_repeat, min_count), _own_counts, _note_totals)
     counted = descent.run(texts, max_depth, lambda asked, _: texts.answer(asked, QUESTION, _add_up))
-    return Blocks(counted, shards).apply(partial(_count_rows, max_depth, min_count), COUNTS)
+    return Blocks(counted, shards).apply(partial(_report_counts, max_depth, min_count), ARRAYS)

@@ -11,15 +11,15 @@ depth needs the shuffles of an earlier one.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import GOLDEN, bounds_of, mix, unique_hashes
+from threadflow.llm.arrays import GOLDEN, bounds_of, unique_hashes
 from threadflow.llm.blocks import Blocks
 from threadflow.llm.columns import Columns
 from threadflow.llm.packets import pack
@@ -28,6 +28,8 @@ from threadflow.workspace import stage
 
 # The token that ends every text, and that stands before its first word.
 END = np.uint64(1)
+# A question that is nothing but a key.
+KEY = np.dtype([("key", "u8")])
 # One named array of one block, compressed.
 ARRAYS = "block int, name string, kind string, size long, data binary"
 # Keys are computed for this many tokens at a time, so that the arrays stay in the cache.
@@ -43,7 +45,6 @@ def gram_keys(history: list[np.ndarray], size: int) -> np.ndarray:
     for tokens in history:
         keys *= GOLDEN
         keys += tokens
-        keys = mix(keys)
     return keys
 
 
@@ -52,14 +53,26 @@ def opening_contexts(max_depth: int) -> list[int]:
     return [gram_keys([END] * depth, 1).view(np.int64).item() for depth in range(1, max_depth + 1)]
 
 
-def _store(block: int, arrays: Mapping[str, np.ndarray]) -> Columns:
-    planes = (values.view(np.uint8).reshape(len(values), -1).T for values in arrays.values())
+def send(records: np.ndarray, block: int, shards: int) -> pa.Table:
+    """Each shard owns a range of keys, so records by rising ``key`` are answered in that order."""
+    return pack(records, block, ((records["key"] >> 33) * shards >> 31).astype(np.int32), shards)
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group rows by the ``shard`` that owns their ``key``."""
+    shard = F.shiftright(F.shiftrightunsigned("key", 33) * shards, 31).cast("int")
+    return rows.toDF(*rows.columns).withColumn("shard", shard).groupBy("shard")
+
+
+def store(block: int, arrays: Mapping[str, np.ndarray]) -> Columns:
+    """A row of ``ARRAYS`` for each of these arrays."""
+    planes = (values.view(np.uint8).reshape(-1, values.itemsize).T for values in arrays.values())
     return {
         "block": [block] * len(arrays),
         "name": list(arrays),
         "kind": [values.dtype.str for values in arrays.values()],
         "size": [values.nbytes for values in arrays.values()],
-        "data": [pa.Codec("zstd", 1).compress(some.tobytes(), asbytes=True) for some in planes],
+        "data": [pa.Codec("zstd", 1).compress(some.ravel(), asbytes=True) for some in planes],
     }
 
 
@@ -90,20 +103,21 @@ def _encode(block: int, rows: pa.Table) -> Columns:
     if "doc_id" in rows.column_names:
         arrays["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()
         arrays["no_id"] = rows["doc_id"].is_null().to_numpy()
-    return _store(block, arrays)
+    return store(block, arrays)
 
 
 class Tokens:
-    """The words and end tokens of a block; text ``i`` has ``bounds[i]:bounds[i + 1]``.
-
-    ``numbers`` has the place of each token among the distinct hashed ``words``.
-    """
+    """The words and end tokens of a block; text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, arrays: pa.Table):
         self.arrays, self.words = arrays, load(arrays, "words")
-        self.numbers = load(arrays, "numbers").astype(np.intp)
         self.bounds = bounds_of(load(arrays, "lengths"))
 
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """The place of each token among the distinct hashed ``words``."""
+        return load(self.arrays, "numbers").astype(np.intp)
+
     def history(self, places: np.ndarray, depth: int) -> list[np.ndarray]:
         """The tokens at these places, then those that stand 1 to ``depth`` before them."""
         found = []
@@ -135,23 +149,31 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Grams:
-    """The distinct ``keys`` that a block asks about at one depth.
+    """The grams that a block asks about at one depth: the one at ``places[i]`` has ``keys[i]``.
 
-    The gram at ``places[i]`` has the key ``numbers[i]``, and ``firsts`` has the least such ``i``
-    for each key. Places lie among ``size`` tokens, or among the distinct words at depth 0.
+    Places lie among ``size`` tokens, or among the distinct words at depth 0. Questions and answers
+    are about the distinct keys, in rising order.
     """
 
     depth: int
     size: int
     places: np.ndarray
     keys: np.ndarray
-    firsts: np.ndarray
-    numbers: np.ndarray
+
+    @cached_property
+    def _numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        return unique_hashes(self.keys)[1:]
+
+    def mark_once(self, chosen: np.ndarray) -> np.ndarray:
+        """Marks the first place of each chosen key."""
+        (firsts, _), marks = self._numbered, np.zeros(self.size, bool)
+        marks[self.places.take(firsts.compress(chosen))] = True
+        return marks
 
     def spread(self, answers: np.ndarray) -> np.ndarray:
         """For each place, the answer about its key; zero where nothing was asked."""
-        values = np.zeros(self.size, answers.dtype)
-        values[self.places] = answers.take(self.numbers)
+        (_, numbers), values = self._numbered, np.zeros(self.size, answers.dtype)
+        values[self.places] = answers.take(numbers)
         return values
 
 
@@ -159,7 +181,7 @@ class Grams:
 class Descent:
     """Asks about all single tokens, then about the deeper grams that are ``wanted``.
 
-    ``ask`` gives a record for each key, and ``hear`` the arrays to store about their answers.
+    ``ask`` gives a record for each ``key``, and ``hear`` the arrays to store about their answers.
     """
 
     shards: int
@@ -176,11 +198,6 @@ class Descent:
             arrays = arrays.union(stage(blocks.apply(partial(self._hear, depth), ARRAYS, answers)))
         return arrays
 
-    def with_shards(self, grams: DataFrame) -> DataFrame:
-        """Add the ``shard`` that is asked about each row's ``key``."""
-        shard = F.shiftright(F.shiftrightunsigned("key", 33) * self.shards, 31)
-        return grams.withColumn("shard", shard.cast("int"))
-
     def _grams(self, tokens: Tokens, depth: int) -> Grams:
         if depth:
             size, places = len(tokens.numbers), np.flatnonzero(self.wanted(tokens, depth))
@@ -188,16 +205,12 @@ class Descent:
         else:
             size = len(tokens.words)
             places, keys = np.arange(size), gram_keys([tokens.words], size)
-        keys, firsts, numbers = unique_hashes(keys)
-        return Grams(depth, size, places, keys, firsts, numbers)
+        return Grams(depth, size, places, keys)
 
     def _ask(self, depth: int, block: int, arrays: pa.Table) -> pa.Table:
-        """Each shard owns a range of keys, so sorted keys are answered in the order asked."""
         tokens = Tokens(arrays)
-        grams = self._grams(tokens, depth)
-        shard = ((grams.keys >> 33) * self.shards >> 31).astype(np.int32)
-        return pack(self.ask(tokens, grams), block, shard, self.shards)
+        return send(self.ask(tokens, self._grams(tokens, depth)), block, self.shards)
 
     def _hear(self, depth: int, block: int, arrays: pa.Table, packets: pa.Table) -> Columns:
         tokens = Tokens(arrays)
-        return _store(block, self.hear(tokens, self._grams(tokens, depth), packets))
+        return store(block, self.hear(tokens, self._grams(tokens, depth), packets))

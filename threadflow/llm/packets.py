@@ -40,7 +40,7 @@ def _compress(rows: np.ndarray, block: np.ndarray | int, shard: np.ndarray | int
     starts, codec = run_starts(block, shard), pa.Codec("zstd", 1)
     counts = np.diff(starts, append=len(rows))
     data = [
-        codec.compress(rows[start : start + count].T.tobytes(), asbytes=True)
+        codec.compress(rows[start : start + count].T.ravel(), asbytes=True)
         for start, count in zip(starts.tolist(), counts.tolist())
     ]
     numbers = block[starts], shard[starts], counts, np.full(len(starts), rows.shape[1])
@@ -84,7 +84,7 @@ def unpack(packets: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         return rows.ravel().view(kind), np.repeat(packets["block"], packets["records"])
     ends = _addresses(rows)
     order = np.lexsort((ends["block"], ends["shard"]))
-    return rows[order, _ADDRESS_BYTES:].ravel().view(kind), ends["block"][order]
+    return rows[:, _ADDRESS_BYTES:].ravel().view(kind).take(order), ends["block"][order]
 
 
 def shard_order(routes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,7 @@ def deliver(packets: DataFrame, end: str, receivers: int) -> DataFrame:
         receiver = _addresses(rows)[end]
         order = np.argsort(receiver, kind="stable")
         ends = {name: group[name][0].as_py() for name in _ENDS} | {end: receiver[order]}
-        return _compress(rows[order], **ends)
+        return _compress(rows.take(order, axis=0), **ends)
 
     if group_size(receivers) == 1:
         return packets

@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadflow.llm.arrays import segment_sums, unique_hashes
+from threadflow.llm.arrays import distinct, segment_sums
 from threadflow.llm.blocks import BLOCK_BYTES, Blocks, busy_block_count, repeat_copies
 from threadflow.llm.columns import Columns, ids_and_texts
 from threadflow.llm.contexts import count_contexts
-from threadflow.llm.descent import Descent, Grams, Tokens, load, opening_contexts
+from threadflow.llm.descent import KEY, Descent, Grams, Tokens, load, opening_contexts
+from threadflow.llm.nodes import ANSWER, GRAM_TABLE, ROOT_ANSWER, gram_table, sum_nodes
 from threadflow.llm.packets import PACKETS, deliver, pack, records_of, unpack
 from threadflow.sources.tables import write_table
 from threadflow.workspace import (
@@ -40,11 +41,6 @@ SCORES = (
     "mean_depth double, copies long"
 )
 
-# Whether a retained node keeps the gram's last token, whether the gram is a retained node, and what
-# it adds to a score in both roles.
-ANSWER = np.dtype([("kept", "?"), ("retained", "?"), ("change", "f8")])
-# A single token also has its overall count. It passes for kept if a deeper node could keep it.
-ROOT_ANSWER = np.dtype([*ANSWER.descr, ("overall", "i8")])
 # A corpus of more blocks than tasks is scored in this many shares, which use the disk in turn.
 SHARES = 2
 
@@ -55,6 +51,7 @@ _PER_TEXT = ("doc_id", "no_id", "copies", "lengths", "n_known", "base_score", "c
 class SuffixTreeModel:
     """The tested ``nodes`` below the root, and the ``table`` of grams that scoring looks up.
 
+    ``table`` holds ``ARRAYS`` for each ``depth``, with a block for each of the ``shards``.
     ``openings`` are the back-offs of the retained contexts of a text's first token.
     """
 
@@ -67,18 +64,12 @@ class SuffixTreeModel:
     shards: int
 
 
-def _test_nodes(weighted: DataFrame, root_total: int, min_divergence: float) -> DataFrame:
+def _test_nodes(sums: DataFrame, root_total: int, min_divergence: float) -> DataFrame:
     """Smooth each node's distribution and test its divergence from the parent's.
 
     ``back_off`` is the log10 of the factor on the parent's probability of a token that the node
     does not keep. ``scale`` is the log10 of the parent's total weight over the node's.
     """
-    sums = weighted.groupBy("depth", "context").agg(
-        *(F.max(name).alias(name) for name in ("parent", "uses", "parent_uses")),
-        *(F.sum(name).alias(name) for name in ("own", "inherited")),
-        F.count("key").alias("kept"),
-        F.expr("sum(own * ln(own / inherited)) AS gain"),
-    )
     uses, own, kept = F.col("uses"), F.col("own"), F.col("kept")
     parent_total = F.when(F.col("depth") == 1, root_total).otherwise(F.col("parent_uses"))
     factor = (uses - own) / uses / (1 - F.col("inherited") / parent_total)
@@ -103,21 +94,6 @@ def _retain_ancestors(nodes: DataFrame, max_depth: int) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _gram_table(
-    vocabulary: DataFrame, weighted: DataFrame, retained: DataFrame, max_depth: int
-) -> DataFrame:
-    """A node adds its back-off to any token's score. A kept token takes that back for its own."""
-    kept = weighted.where("key IS NOT NULL").join(retained.drop("depth"), "context")
-    inner = retained.where(~F.col("context").isin(opening_contexts(max_depth)))
-    change = "log10(own / inherited) + scale - back_off"
-    return (
-        vocabulary.selectExpr("depth", "key", "count > 1", "false", "0D", "count")
-        .union(kept.selectExpr("depth", "key", "true", "false", change, "0L"))
-        .union(inner.selectExpr("depth - 1", "context", "false", "true", "back_off", "0L"))
-        .toDF("depth", "key", *ROOT_ANSWER.names)
-    )
-
-
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
@@ -139,34 +115,34 @@ def train_suffix_tree(
         raise ValueError("max_depth must be positive, and discount a fraction")
     spark, docs = docs.sparkSession, docs.select(F.col("text").cast("string"))
     shards = busy_block_count(docs, block_bytes)
-    # Smoothed counts: a token's probability at a node is its weight over the node's total.
-    weights = {
-        "own": F.col("count") - discount,
-        "inherited": F.col("parent_count") + F.when(F.col("depth") == 1, 1).otherwise(-discount),
-    }
     with releasing_shuffles(spark), releasing_stages(), scratch_folder(spark, "counts") as folder:
         with releasing_stages():
             counts = write_table(count_contexts(docs, shards, max_depth, min_count), folder)
-        vocabulary = counts.where("depth = 0")
-        weighted = counts.where("depth > 0").withColumns(weights)
-        tokens, words = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        root_total = tokens + words + 1
-        tested = stage(_test_nodes(weighted, root_total, min_divergence))
-        nodes = write_table(_retain_ancestors(tested, max_depth), new_folder(spark, "nodes"))
-        retained = nodes.where("retained")
-        table = _gram_table(vocabulary, weighted, retained, max_depth)
-        table = write_table(table, new_folder(spark, "grams"))
+        counts = Blocks(counts.repartition("block"), shards)
+        with releasing_stages():
+            sums = stage(sum_nodes(counts, discount))
+            root = sums.where("depth = 0").select("uses", "kept").collect()
+            tokens, words = root[0] if root else (0, 0)
+            root_total = tokens + words + 1
+            tested = _test_nodes(sums.where("depth > 0"), root_total, min_divergence)
+            nodes = write_table(_retain_ancestors(tested, max_depth), new_folder(spark, "nodes"))
+        retained, path = nodes.where("retained"), new_folder(spark, "grams")
+        gram_table(counts, retained, discount, max_depth).write.partitionBy("depth").parquet(path)
+    table = spark.read.schema(GRAM_TABLE).parquet(path)
     opening = retained.where(F.col("context").isin(opening_contexts(max_depth)))
     openings = tuple(node.back_off for node in sorted(opening.collect()))
     return SuffixTreeModel(nodes, table, openings, tokens, root_total, max_depth, shards)
 
 
+def _questions(tokens: Tokens, grams: Grams) -> np.ndarray:
+    return distinct(grams.keys).view(KEY)
+
+
 def _look_up(questions: np.ndarray, grams: pa.Table, kind: np.dtype) -> np.ndarray:
-    """For each key in question, the sum of its gram's rows; zeros for a gram without any."""
+    """For each key in question, what its shard has stored; zeros for any other gram."""
     if not len(grams):
         return np.zeros(len(questions), kind)
-    keys, _, gram = unique_hashes(grams["key"].to_numpy().view(np.uint64))
-    sums = (np.bincount(gram, grams[name].to_numpy(), len(keys) + 1) for name in kind.names)
+    keys, *sums = (load(grams, name) for name in ("key", *kind.names))
     places = np.searchsorted(keys, questions)
     places = np.where(keys.take(places, mode="clip") == questions, places, len(keys))
     return records_of(kind, *sums).take(places)
@@ -217,6 +193,8 @@ def score_texts(
     all_blocks = busy_block_count(docs, block_bytes)
     shares = SHARES if all_blocks > task_count(spark) else 1
     count = math.ceil(all_blocks / shares)
+    # A shard takes the questions of a block's worth of text, so more blocks need finer shards.
+    splits = math.ceil(count / model.shards)
     openings, max_depth = model.openings, model.max_depth
 
     def may_be_stored(tokens: Tokens, depth: int) -> np.ndarray:
@@ -228,11 +206,13 @@ def score_texts(
         kind = ANSWER if depth else ROOT_ANSWER
 
         def reply(key: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
-            questions, askers = unpack(asked, np.dtype(np.uint64))
-            return pack(_look_up(questions, stored, kind), askers, key[0].as_py(), count)
+            questions, askers = unpack(asked, KEY)
+            return pack(_look_up(questions["key"], stored, kind), askers, key[0].as_py(), count)
 
-        stored = model.table.where(F.col("depth") == depth).select("key", *kind.names)
-        stored = descent.with_shards(stored).groupBy("shard")
+        first = F.col("block") * splits
+        shard = F.explode(F.sequence(first, first + (splits - 1)))
+        stored = model.table.where(F.col("depth") == depth)
+        stored = stored.withColumn("shard", shard).groupBy("shard")
         asked = deliver(packets, "shard", descent.shards).groupBy("shard")
         return deliver(asked.cogroup(stored).applyInArrow(reply, PACKETS), "block", count)
 
@@ -246,6 +226,5 @@ def score_texts(
         return Blocks(sums, count).apply(partial(_scores, openings), SCORES)
 
     hear = partial(_note_answers, model.root_total)
-    # A shard takes its part of the questions and of the table, so the larger sets their number.
-    descent = Descent(max(count, model.shards), may_be_stored, lambda _, grams: grams.keys, hear)
+    descent = Descent(model.shards * splits, may_be_stored, _questions, hear)
     return repeat_copies(reduce(DataFrame.union, map(score, range(shares))))
